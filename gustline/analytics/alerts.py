@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.headers import EQUIPMENT_ALERT, WEATHER_ALERT, header_flag
 from gustline.functions.numbers import is_finite
+from gustline.functions.payloads import may_contain
 from gustline.functions.signals import is_hot
 from gustline.functions.times import utc_date
 from gustline.operators.decode import with_reading
@@ -12,11 +13,11 @@ from gustline.operators.decode import with_reading
 
 def weather_flag_audit(messages: DataFrame) -> DataFrame:
     """Per device, how often its weather flag agreed with the alert rule applied to its own temperature."""
-    rule, flag = F.col("rule"), F.col("flag")
+    rule, flag = is_hot("temperature"), F.col("flag")
+    candidates = messages.where(may_contain("value", "temperature")).withColumn("flag", header_flag(WEATHER_ALERT))
     return (
-        with_reading(messages, ["deviceId", "temperature"])
+        with_reading(candidates, ["deviceId", "temperature"])
         .where(is_finite("temperature"))
-        .select("deviceId", is_hot("temperature").alias("rule"), header_flag(WEATHER_ALERT).alias("flag"))
         .groupBy("deviceId")
         .agg(
             F.count("*").alias("n"),
@@ -30,12 +31,12 @@ def weather_flag_audit(messages: DataFrame) -> DataFrame:
 
 def daily_equipment_alerts(messages: DataFrame) -> DataFrame:
     """Each device's daily reports and equipment alerts. Messages of one device and time are a single report."""
+    flagged = messages.withColumn("flag", header_flag(EQUIPMENT_ALERT)).where(F.col("flag").isNotNull())
     reports = (
-        with_reading(messages, ["timestamp", "deviceId"])
+        with_reading(flagged, ["timestamp", "deviceId"])
         .dropna(subset=["timestamp", "deviceId"])
         .groupBy("deviceId", "timestamp")
-        .agg(F.bool_or(header_flag(EQUIPMENT_ALERT)).alias("is_alert"))
-        .where(F.col("is_alert").isNotNull())
+        .agg(F.bool_or("flag").alias("is_alert"))
     )
     alert_time = F.when(F.col("is_alert"), F.col("timestamp"))
     return reports.groupBy("deviceId", utc_date("timestamp").alias("date")).agg(

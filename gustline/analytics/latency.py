@@ -79,7 +79,7 @@ def out_of_order(messages: DataFrame, max_lead: int = HOUR) -> DataFrame:
         .select(*LOG_ORDER, "deviceId", "timestamp")
     )
     return (
-        with_greatest_before(readings, "newest_before", F.col("timestamp"), ["deviceId"], LOG_ORDER)
+        with_greatest_before(readings, {"newest_before": "timestamp"}, ["deviceId"], LOG_ORDER)
         .where(F.col("timestamp") < F.col("newest_before"))
         .select(*MESSAGE_KEY, "deviceId", "timestamp", "newest_before")
         .withColumn("behind_ms", millis_between("timestamp", "newest_before"))

@@ -21,19 +21,18 @@ def offset_gaps(messages: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE)
     log = common_envelope(messages).select("partition_id", "msg_offset", "logged_at")
     neighbours = with_previous(
         log,
-        "before",
-        F.struct("msg_offset", "logged_at"),
+        {"offset_before": "msg_offset", "time_before": "logged_at"},
         keys=["partition_id"],
         order=["msg_offset"],
         slice_of=floor_div("msg_offset", offsets_per_slice),
     )
-    n_missing = F.col("msg_offset") - F.col("before.msg_offset") - 1
+    n_missing = F.col("msg_offset") - F.col("offset_before") - 1
     return neighbours.where(n_missing > 0).select(
         "partition_id",
-        (F.col("before.msg_offset") + 1).alias("first_missing"),
+        (F.col("offset_before") + 1).alias("first_missing"),
         (F.col("msg_offset") - 1).alias("last_missing"),
         n_missing.alias("n_missing"),
-        F.col("before.logged_at").alias("time_before"),
+        "time_before",
         F.col("logged_at").alias("time_after"),
     )
 

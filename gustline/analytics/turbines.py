@@ -38,7 +38,7 @@ def _rpm_points(turbines: DataFrame) -> DataFrame:
 
 def rolling_rpm(turbines: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
     """Each reading with the rotor speed statistics of the trailing period, and the speed before it."""
-    points = with_previous(_rpm_points(turbines), "previous_rpm", F.col("rpm"), ["deviceId"], ["timestamp"])
+    points = with_previous(_rpm_points(turbines), {"previous_rpm": "rpm"}, ["deviceId"], ["timestamp"])
     statistics = {"n_points": "count", "sum_rpm": "sum", "min_rpm": "min", "max_rpm": "max"}
     return with_trailing(points, ["deviceId"], "timestamp", seconds, "rpm", statistics).select(
         "deviceId",

@@ -14,16 +14,20 @@ EQUIPMENT_ALERT = "equipmentAlert"
 
 # An AMQP timestamp is one type byte followed by eight bytes of big-endian epoch milliseconds.
 _AMQP_TIMESTAMP_BYTES = 9
-_LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
+_END_OF_9999_IN_HEX = f"{253_402_300_799_999:016X}"
 
 
-def header_position(key: Column | str) -> Column:
-    """The index, from 0, of the last entry of `headers` with exactly this key; null without one.
+def _last_index(key: Column | str) -> Column:
+    """The index of the key's last entry, or the length of the list if there is none.
 
     Array functions do the search because, unlike `filter` with a lambda, they compile to generated code.
     """
-    from_end = F.array_position(F.reverse(F.col("headers.key")), key)
-    return (F.size("headers") - F.nullif(from_end, F.lit(0))).cast("int")
+    return (F.size("headers") - F.array_position(F.reverse(F.col("headers.key")), key)).cast("int")
+
+
+def header_position(key: Column | str) -> Column:
+    """The index, from 0, of the last entry of `headers` with exactly this key; null without one."""
+    return F.nullif(_last_index(key), F.size("headers"))
 
 
 def header_at(index: Column | int) -> Column:
@@ -33,7 +37,7 @@ def header_at(index: Column | int) -> Column:
 
 def header_value(key: Column | str) -> Column:
     """The bytes of the last entry of `headers` with exactly this key."""
-    return header_at(header_position(key))["value"]
+    return header_at(_last_index(key))["value"]
 
 
 def header_keys() -> Column:
@@ -56,14 +60,9 @@ def header_flag(key: str) -> Column:
 
 def decode_amqp_time(encoded: Column) -> Column:
     """The instant in an AMQP timestamp; null if it has the wrong length or lies beyond the year 9999."""
-    millis = F.conv(F.hex(F.substring(encoded, 2, 8)), 16, 10).try_cast("bigint")
-    valid = (F.octet_length(encoded) == _AMQP_TIMESTAMP_BYTES) & (millis <= _LAST_MILLISECOND_OF_9999)
-    return F.timestamp_millis(F.when(valid, millis))
-
-
-def enqueued_time() -> Column:
-    """When the hub took the message, decoded from `headers`."""
-    return decode_amqp_time(header_value(ENQUEUED_TIME))
+    digits = F.hex(F.substring(encoded, 2, 8))
+    valid = (F.octet_length(encoded) == _AMQP_TIMESTAMP_BYTES) & (digits <= _END_OF_9999_IN_HEX)
+    return F.when(valid, F.timestamp_millis(F.conv(digits, 16, 10).try_cast("bigint")))
 
 
 def register_sql_functions(spark: SparkSession) -> None:
@@ -75,14 +74,13 @@ def register_sql_functions(spark: SparkSession) -> None:
     - `decode_enqueued_at(bytes)`: the enqueued time as a timestamp with milliseconds
     - `decode_enqueuedtime_sql(bytes)`: the same as UTC text, cut to the second
     """
-    millis = "try_cast(conv(hex(substring(encoded, 2, 8)), 16, 10) AS BIGINT)"
+    digits = "hex(substring(encoded, 2, 8))"
     definitions = (
         """header_value(headers ARRAY<STRUCT<key: STRING, value: BINARY>>, name STRING) RETURNS BINARY
         RETURN get(headers, CAST(size(headers) - array_position(reverse(headers.key), name) AS INT)).value""",
         f"""decode_enqueued_at(encoded BINARY) RETURNS TIMESTAMP
-        RETURN timestamp_millis(
-            CASE WHEN octet_length(encoded) = {_AMQP_TIMESTAMP_BYTES} AND {millis} <= {_LAST_MILLISECOND_OF_9999}
-            THEN {millis} END)""",
+        RETURN CASE WHEN octet_length(encoded) = {_AMQP_TIMESTAMP_BYTES} AND {digits} <= '{_END_OF_9999_IN_HEX}'
+            THEN timestamp_millis(try_cast(conv({digits}, 16, 10) AS BIGINT)) END""",
         """decode_enqueuedtime_sql(encoded BINARY) RETURNS STRING
         RETURN CAST(
             timestampadd(SECOND, unix_seconds(decode_enqueued_at(encoded)), TIMESTAMP_NTZ '1970-01-01 00:00:00')

@@ -1,6 +1,8 @@
 """Expressions over a message's payload: UTF-8 bytes that should, but need not, be JSON."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +27,16 @@ def payload_digest(payload: Column | str) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
+def may_contain(payload: Column | str, *texts: str) -> Column:
+    """False if the JSON cannot hold any of the texts, which must be letters, digits and hyphens.
+
+    Searching bytes is many times cheaper than parsing them. A payload with a Unicode escape could spell the
+    text in another way, so it always passes.
+    """
+    raw = as_column(payload).cast("string")
+    return reduce(or_, (raw.contains(text) for text in (*texts, "\\u")))
+
+
 def _wire_type(fields: Sequence[str]) -> str:
     """The struct in which the fields travel: JSON has no time type, so the timestamp is text."""
     types = {**READING_TYPES, "timestamp": "string"}

@@ -57,8 +57,12 @@ def utc_text(time: Column | str) -> Column:
 def parse_device_time(text: Column | str) -> Column:
     """Read `yyyy-MM-dd HH:mm:ss` as UTC, or ISO 8601 with a zone; anything else is null.
 
-    A plain cast would also accept a bare year, or a time of day to which it adds today's date.
+    A plain cast would also accept the year 0, a bare year, or a time of day to which it adds today's date.
     """
     text = as_column(text)
-    zoned = F.when(F.octet_length(text) == _DEVICE_TIME_LENGTH, F.concat(text, F.lit("Z")))
-    return zoned.when(text.rlike(_ISO_TIME_WITH_ZONE), text).try_cast("timestamp")
+    zoned = (
+        F.when(text < "0001", None)
+        .when(F.octet_length(text) == _DEVICE_TIME_LENGTH, F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ISO_TIME_WITH_ZONE), text)
+    )
+    return zoned.try_cast("timestamp")

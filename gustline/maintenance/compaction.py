@@ -34,10 +34,10 @@ def compact(table: Table, partitions: Collection | None = None, rows_per_file: i
     table.rewrite(lambda rows: _pack(rows, partition, rows_per_task), partitions, rows_per_file=rows_per_file)
 
 
-def file_report(table: Table) -> DataFrame:
+def file_report(table: Table, partitions: Collection | None = None) -> DataFrame:
     """Per partition: its rows, the number of files that hold them, and the rows in its largest file."""
     partition = table.spec.partition
-    files = table.read().groupBy(partition, F.col("_metadata.file_name")).count()
+    files = table.read(partitions).groupBy(partition, F.col("_metadata.file_name")).count()
     return files.groupBy(partition).agg(
         F.sum("count").alias("n"), F.count("*").alias("n_files"), F.max("count").alias("largest_file")
     )

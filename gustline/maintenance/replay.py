@@ -5,7 +5,8 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.decode import with_reading
+from gustline.functions.payloads import may_contain
+from gustline.operators.decode import common_envelope, with_reading
 from gustline.operators.route import turbine_rows, weather_rows
 from gustline.schemas import READING_FIELDS
 from gustline.storage.lake import Lake
@@ -21,7 +22,10 @@ def replay_date(messages: DataFrame, lake: Lake, date: datetime.date) -> None:
     A table for which there are none loses the date's rows.
     """
     turbines, weather = lake.open(TURBINE_RAW), lake.open(WEATHER_RAW)
-    of_date = with_reading(messages).where(F.col("date") == date)
+    # A time with a zone may be written with the date before or after its UTC date; other payloads need no parsing.
+    spellings = [str(date + datetime.timedelta(days)) for days in (-1, 0, 1)]
+    candidates = common_envelope(messages).where(may_contain("payload", *spellings))
+    of_date = with_reading(candidates).where(F.col("date") == date)
     readings = materialize(of_date.select("date", *READING_FIELDS), "replay")
     overwrite(turbines, turbine_rows(readings), [date])
     overwrite(weather, weather_rows(readings), [date])

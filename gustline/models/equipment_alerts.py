@@ -26,7 +26,7 @@ def turbine_features(messages: DataFrame) -> DataFrame:
     from_turbine = F.coalesce(is_turbine("deviceId"), F.lit(False))
     is_air = ~from_turbine & F.col("sender").isNotNull() & F.col("temperature").between(*AIR_TEMPERATURES)
     log = (
-        with_reading(messages, ["deviceId", "temperature"])
+        with_reading(messages.withColumn("label", header_flag(EQUIPMENT_ALERT)), ["deviceId", "temperature"])
         .where(from_turbine | is_air)
         .select(
             *LOG_ORDER,
@@ -34,11 +34,10 @@ def turbine_features(messages: DataFrame) -> DataFrame:
             F.col("sender").isNull().alias("is_anonymous"),
             F.when(from_turbine, F.col("deviceId")).alias("deviceId"),
             F.when(is_air, F.col("temperature")).alias("temperature"),
-            header_flag(EQUIPMENT_ALERT).alias("label"),
+            "label",
         )
     )
-    keys = ["gateway", "is_anonymous"]
-    warmed = with_previous(materialize(log, "alert_log"), "last_temperature", F.col("temperature"), keys, LOG_ORDER)
+    warmed = with_previous(log, {"last_temperature": "temperature"}, ["gateway", "is_anonymous"], LOG_ORDER)
     return warmed.where(F.col("deviceId").isNotNull()).select(*LOG_ORDER, "deviceId", "label", "last_temperature")
 
 

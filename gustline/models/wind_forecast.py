@@ -2,13 +2,13 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.signals import is_speed
 from gustline.functions.times import DAY, MINUTE, period_start, plus_seconds, seconds_between
 from gustline.models.least_squares import fit_linear
-from gustline.operators.sequences import SLICE, time_slice, with_overlap
+from gustline.operators.sequences import SLICE, slice_window, time_slice, with_overlap
 
 # Means of a minute that favour its end, with these time constants in seconds, show where the wind was heading.
 RECENCY_SECONDS = (5, 15)
@@ -32,7 +32,7 @@ def _examples(weather: DataFrame) -> DataFrame:
             *((F.sum(weight * F.col("windspeed")) / F.sum(weight)).alias(name) for name, weight in weights.items()),
         )
     )
-    in_order = Window.partitionBy("deviceId", SLICE).orderBy("minute_start")
+    in_order = slice_window("deviceId").orderBy("minute_start")
 
     def minutes_ago(n: int, name: str) -> Column:
         is_that_minute = F.lag("minute_start", n).over(in_order) == plus_seconds("minute_start", -n * MINUTE)

@@ -44,7 +44,8 @@ def with_reading(messages: DataFrame, fields: Sequence[str] = READING_FIELDS) ->
     """Add the payload's fields as columns and, if `timestamp` is among them, its UTC `date`.
 
     Names match exactly. A missing or mistyped field is null on its own, and anything but a complete JSON
-    object gives nulls throughout. Ask only for the fields that you need: the parser skips the others.
+    object gives nulls throughout. Ask only for the fields that you need: the parser skips the others. Take
+    what you need from `headers` beforehand, so that the list is not copied along.
     """
     return _with_typed_time(expand_once(common_envelope(messages), json_fields("payload", fields)))
 
@@ -59,10 +60,16 @@ def explode_batches(messages: DataFrame, fields: Sequence[str] = READING_FIELDS)
     return _with_typed_time(exploded.select("*", "_element.*").drop("payload", "_element"))
 
 
+def with_enqueued_time(messages: DataFrame) -> DataFrame:
+    """Add to Kafka messages `enqueued_at`, the time at which the hub took them."""
+    found = messages.withColumn("_encoded", headers.header_value(headers.ENQUEUED_TIME))
+    decoded = F.struct(headers.decode_amqp_time(F.col("_encoded")).alias("enqueued_at"))
+    return expand_once(found, decoded).drop("_encoded")
+
+
 def with_latency(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add to Kafka messages `enqueued_at`, the delays from device to hub and from hub to log, and `fields`."""
-    readings = with_reading(messages, ("timestamp", *fields))
-    return expand_once(readings, F.struct(headers.enqueued_time().alias("enqueued_at"))).withColumns(
+    return with_reading(with_enqueued_time(messages), ("timestamp", *fields)).withColumns(
         {
             "device_latency_ms": millis_between("timestamp", "enqueued_at"),
             "ingest_latency_ms": millis_between("enqueued_at", "logged_at"),
@@ -77,8 +84,7 @@ def readable_bodies(events: DataFrame) -> DataFrame:
 
 def envelope_view(messages: DataFrame) -> DataFrame:
     """Kafka messages with `value` as text and the hub's enqueued time as UTC text."""
-    timed = expand_once(messages, F.struct(headers.enqueued_time().alias("enqueued_at")))
-    return timed.select(
+    return with_enqueued_time(messages).select(
         *MESSAGE_KEY,
         payload_text("value").alias("value"),
         "timestamp",

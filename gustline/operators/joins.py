@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.times import plus_seconds
-from gustline.operators.sequences import SLICE, SLICE_SECONDS, time_slice, with_overlap
+from gustline.operators.sequences import SLICE, SLICE_SECONDS, slice_window, time_slice, with_overlap
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,7 +45,7 @@ def asof_join(
         instants.withColumn(SLICE, time_slice(time, slice_seconds)), allowMissingColumns=True
     )
     is_row = F.col("_candidate").isNull()
-    so_far = Window.partitionBy(key, SLICE).orderBy(time, is_row).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = slice_window(key).orderBy(time, is_row).rowsBetween(Window.unboundedPreceding, 0)
     matches = (
         timeline.withColumn("_match", F.last("_candidate", ignorenulls=True).over(so_far))
         .where(is_row & (F.col(time) <= plus_seconds(F.col("_match")[candidate_time], tolerance)))

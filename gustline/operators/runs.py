@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.times import plus_seconds
-from gustline.operators.sequences import SLICE, SLICE_SECONDS, time_slice
+from gustline.operators.sequences import SLICE, SLICE_SECONDS, slice_window, time_slice
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def _merge(spans: DataFrame, keys: Sequence[str], rule: RunRule, must_differ: st
 
 def merge_within(spans: DataFrame, part: str, rule: RunRule) -> DataFrame:
     """Merge each device's spans separately in each `part` of time, giving pieces of runs."""
-    return _merge(spans, ["deviceId", part], rule)
+    return _merge(spans, [part, "deviceId"], rule)
 
 
 def stitch(pieces: DataFrame, part: str, at_edge: Column, rule: RunRule) -> DataFrame:
@@ -71,7 +71,7 @@ def find_runs(points: DataFrame, rule: RunRule, wanted: Column, slice_seconds: i
             SLICE: time_slice("timestamp", slice_seconds),
         }
     )
-    in_slice = Window.partitionBy("deviceId", SLICE)
+    in_slice = slice_window("deviceId")
     first_or_last = F.col("started_at").isin(F.min("started_at").over(in_slice), F.max("started_at").over(in_slice))
     pieces = merge_within(spans, SLICE, rule).withColumn("_at_edge", first_or_last)
     at_edge = F.col("_at_edge")

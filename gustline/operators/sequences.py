@@ -5,9 +5,9 @@ device and slice of time. What a slice needs from its past comes from a second w
 slice, so that window's size depends on the time span and not on the number of rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.functions.times import MINUTE, period_number, plus_seconds
@@ -16,9 +16,19 @@ SLICE = "_slice"
 SLICE_SECONDS = 10 * MINUTE
 
 
+def _never_null(slice_number: Column) -> Column:
+    """On a nullable join key Spark adds a null filter to one side, which would stop the sides sharing a shuffle."""
+    return F.coalesce(slice_number, F.lit(0))
+
+
 def time_slice(time: Column | str, seconds: int = SLICE_SECONDS) -> Column:
     """The number of the slice that holds a time."""
-    return period_number(time, seconds)
+    return _never_null(period_number(time, seconds))
+
+
+def slice_window(*keys: str) -> WindowSpec:
+    """A window over one key's slice. The slice leads because device names, which begin alike, sort slowly."""
+    return Window.partitionBy(SLICE, *keys)
 
 
 def with_overlap(rows: DataFrame, time: str, reach: int, seconds: int = SLICE_SECONDS) -> DataFrame:
@@ -35,45 +45,48 @@ def to_points(rows: DataFrame, value: str, usable: Column) -> DataFrame:
 
 def _look_back(
     rows: DataFrame,
-    name: str,
-    value: Column,
+    values: Mapping[str, str],
     keys: Sequence[str],
     order: Sequence[str],
     slice_of: Column | None,
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add `name`, the aggregate of `value` over a key's earlier rows. `combine(later, earlier)` joins two parts."""
+    """Add the aggregate of each value over a key's earlier rows. `combine(later, earlier)` joins two parts."""
+    # The other columns never get to break a tie. Naming them makes the rows and the summaries need the same
+    # columns, so that Spark feeds both from one shuffle instead of computing `rows` twice.
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    in_order = slice_window(*keys).orderBy(*order, *others)
     earlier = (Window.unboundedPreceding, -1)
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    sliced = rows.withColumn(SLICE, time_slice(order[0]) if slice_of is None else slice_of)
-    scanned = sliced.withColumns(
-        {
-            name: aggregate(value).over(in_slice.rowsBetween(*earlier)),
-            "_ends_slice": F.lead(SLICE).over(in_slice).isNull(),
-        }
+    scanned = (
+        rows.withColumn(SLICE, time_slice(order[0]) if slice_of is None else _never_null(slice_of))
+        .withColumns({name: aggregate(F.col(v)).over(in_order.rowsBetween(*earlier)) for name, v in values.items()})
+        .withColumn("_ends_slice", F.lead(SLICE).over(in_order).isNull())
     )
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*earlier)
-    carried = scanned.where("_ends_slice").select(
-        *keys, SLICE, aggregate(combine(value, F.col(name))).over(earlier_slices).alias("_carried")
-    )
-    joined = scanned.join(carried, [*keys, SLICE])
-    return joined.select(*rows.columns, combine(F.col(name), F.col("_carried")).alias(name))
+    inherited = [
+        aggregate(combine(F.col(value), F.col(name))).over(earlier_slices).alias(f"_inherited_{name}")
+        for name, value in values.items()
+    ]
+    summaries = scanned.where("_ends_slice").select(SLICE, *keys, *inherited)
+    complete = [combine(F.col(name), F.col(f"_inherited_{name}")).alias(name) for name in values]
+    return scanned.join(summaries, [SLICE, *keys]).select(*rows.columns, *complete)
 
 
 def with_previous(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str], slice_of: Column | None = None
+    rows: DataFrame, values: Mapping[str, str], keys: Sequence[str], order: Sequence[str], slice_of: Column | None = None
 ) -> DataFrame:
-    """Add `name`, the last non-null `value` among the key's earlier rows, however far back it lies.
+    """Add a column's last non-null value among the key's earlier rows, however far back it lies.
 
-    `keys` and `order` must be free of nulls and together identify a row. `slice_of` must never fall as `order`
-    rises; by default the first order column is taken for a time and cut into `time_slice`s.
+    `values` maps each new column to the one it looks at. `keys` and `order` must be free of nulls and together
+    identify a row. `slice_of` must never fall as `order` rises; by default the first order column is taken for
+    a time and cut into `time_slice`s.
     """
-    return _look_back(rows, name, value, keys, order, slice_of, lambda v: F.last(v, ignorenulls=True), F.coalesce)
+    return _look_back(rows, values, keys, order, slice_of, lambda value: F.last(value, ignorenulls=True), F.coalesce)
 
 
 def with_greatest_before(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str], slice_of: Column | None = None
+    rows: DataFrame, values: Mapping[str, str], keys: Sequence[str], order: Sequence[str], slice_of: Column | None = None
 ) -> DataFrame:
-    """Add `name`, the greatest `value` among the key's earlier rows. Arguments as for `with_previous`."""
-    return _look_back(rows, name, value, keys, order, slice_of, F.max, F.greatest)
+    """Add a column's greatest value among the key's earlier rows. Arguments as for `with_previous`."""
+    return _look_back(rows, values, keys, order, slice_of, F.max, F.greatest)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.numbers import floor_div
 from gustline.functions.times import MICROS_PER_SECOND, seconds_between
-from gustline.operators.sequences import SLICE, SLICE_SECONDS, time_slice, with_overlap
+from gustline.operators.sequences import SLICE, SLICE_SECONDS, slice_window, time_slice, with_overlap
 
 _HALF_LIVES_PER_SLICE = 10
 
@@ -20,7 +20,7 @@ def resample(points: DataFrame, value: str, step: int, max_gap: int, slice_secon
     """
     step_micros = step * MICROS_PER_SECOND
     now, before, grid = F.unix_micros("timestamp"), F.col("_before"), F.col("_tick") * step_micros
-    in_slice = Window.partitionBy("deviceId", SLICE).orderBy("timestamp")
+    in_slice = slice_window("deviceId").orderBy("timestamp")
     segments = (
         with_overlap(points, "timestamp", max_gap, slice_seconds)
         .withColumns({"_before": F.lag(now).over(in_slice), "_value_before": F.lag(value).over(in_slice)})
@@ -54,7 +54,7 @@ def smooth(points: DataFrame, value: str, half_life: int) -> DataFrame:
     def growth(time: Column) -> Column:
         return F.pow(2.0, seconds_between(F.timestamp_seconds(F.col(SLICE) * slice_seconds), time) / half_life)
 
-    in_slice = Window.partitionBy("deviceId", SLICE).orderBy("timestamp")
+    in_slice = slice_window("deviceId").orderBy("timestamp")
     step = (F.lag(value).over(in_slice) - F.col(value)) * growth(F.lag("timestamp").over(in_slice))
     scanned = (
         points.withColumn(SLICE, time_slice("timestamp", slice_seconds))
@@ -83,4 +83,4 @@ def smooth(points: DataFrame, value: str, half_life: int) -> DataFrame:
     )
 
     smoothed = F.col(value) + (F.col("_inherited") + F.col("_lag")) / growth(F.col("timestamp"))
-    return scanned.join(carried, ["deviceId", SLICE]).select(*points.columns, smoothed.alias("smoothed"))
+    return scanned.join(carried, [SLICE, "deviceId"]).select(*points.columns, smoothed.alias("smoothed"))

@@ -7,10 +7,11 @@ own block plus the end of the block before, and both are plain running aggregate
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.times import MICROS_PER_SECOND, period_number
+from gustline.functions.times import MICROS_PER_SECOND
+from gustline.operators.sequences import SLICE, slice_window, time_slice
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -32,12 +33,12 @@ def with_trailing(
     shifts = F.when(F.col(value).isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
     entries = rows.withColumn("_shift", F.explode(shifts)).withColumns(
         {
-            "_block": period_number(time, seconds) + F.col("_shift"),
+            SLICE: time_slice(time, seconds) + F.col("_shift"),
             "_offset": F.pmod(F.unix_micros(time), F.lit(seconds * MICROS_PER_SECOND)),
         }
     )
     is_own = F.col("_shift") == 0
-    block = Window.partitionBy(*keys, "_block")
+    block = slice_window(*keys)
     up_to_here, from_here_on = block.orderBy("_offset"), block.orderBy(F.desc("_offset"))
 
     def over_period(kind: str) -> Column:

@@ -10,12 +10,17 @@ from string import Template
 SQL_FOLDER = Path(__file__).parent / "sql"
 
 
-def _expand(path: Path) -> str:
-    template = Template(path.read_text(encoding="utf-8").strip())
-    fragments = {name: f"({_expand(SQL_FOLDER / 'shared' / f'{name}.sql')})" for name in template.get_identifiers()}
-    return template.safe_substitute(fragments)
+def _load(path: Path) -> str:
+    return expand(path.read_text(encoding="utf-8").strip())
+
+
+def expand(statement: str) -> str:
+    """The statement with the shared fragments that it names filled in."""
+    template = Template(statement)
+    fragments = {name: _load(SQL_FOLDER / "shared" / f"{name}.sql") for name in template.get_identifiers()}
+    return template.safe_substitute({name: f"({text})" for name, text in fragments.items()})
 
 
 def statements(folder: Path = SQL_FOLDER) -> dict[str, str]:
     """The complete statement of each `.sql` file in the folder, by the name of its query."""
-    return {path.stem: _expand(path) for path in sorted(folder.glob("*.sql"))}
+    return {path.stem: _load(path) for path in sorted(folder.glob("*.sql"))}

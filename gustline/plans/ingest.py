@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators.decode import envelope_view, readable_bodies
 from gustline.schemas import MESSAGE_KEY, READING_FIELDS
 from gustline.sources.archive import stream_table
 from gustline.storage import specs
@@ -69,17 +68,15 @@ def hub_to_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_counts(lake)
 
 
-def _previewed(stream: DataFrame, name: str) -> DataFrame:
-    lake = Lake.temporary(stream.sparkSession, name)
-    ingest.start_preview(stream, lake, name).awaitTermination()
-    return lake.read(ingest.preview_table(stream, name))
-
-
 def stream_decoded_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preview of the event-hub stream, bodies as text."""
-    return _previewed(readable_bodies(stream_table(spark, data_dir, "hub_events")), "hub_preview")
+    lake = Lake.temporary(spark, "preview")
+    ingest.start_hub_preview(stream_table(spark, data_dir, "hub_events"), lake).awaitTermination()
+    return spark.table(f"{lake.database}.hub_preview")
 
 
 def kafka_envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preview of the Kafka stream, payloads as text and the enqueued time decoded."""
-    return _previewed(envelope_view(stream_table(spark, data_dir, "kafka_messages")), "kafka_preview")
+    lake = Lake.temporary(spark, "preview")
+    ingest.start_kafka_preview(stream_table(spark, data_dir, "kafka_messages"), lake).awaitTermination()
+    return spark.table(f"{lake.database}.kafka_preview")

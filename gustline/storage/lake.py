@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gustline.storage.files import FileSystem, name_of
+from gustline.storage.files import FileSystem, glob_escape, name_of
 from gustline.storage.scratch import scratch_folder
 from gustline.storage.table import Table, TableSpec, sql_text
 
@@ -60,16 +60,21 @@ class Lake:
         table.register()
         return table
 
+    def open_all(self, pattern: str = "*") -> list[Table]:
+        """Register the tables that were created below the root, or those whose names match a pattern."""
+        return [self.open(self._read_spec(file)) for file in self._files.glob(self.path(), f"*/{pattern}/{_SPEC_FILE}")]
+
+    def find(self, name: str) -> Table:
+        """Register the table of this name, with the definition that it was created with."""
+        if found := self.open_all(glob_escape(name)):
+            return found[0]
+        raise FileNotFoundError(f"there is no table {name} below {self.root}")
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The present rows of a registered table, also while a stream writes to it."""
         self.spark.catalog.refreshTable(self.table_name(spec))
         return self.spark.table(self.table_name(spec)).select(*StructType.fromDDL(spec.columns).names)
 
-    def specs(self) -> dict[str, TableSpec]:
-        """The definitions of all tables created below the root, by name."""
-        stored = map(self._read_spec, self._files.glob(self.path(), f"*/*/{_SPEC_FILE}"))
-        return {spec.name: spec for spec in stored}
-
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.root)

@@ -17,10 +17,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def touched_partitions(table: Table, rows: DataFrame) -> list | None:
-    """The partitions of the table that the rows fall in; None, which stands for all, if it has no partitions."""
-    partition = table.spec.partition
-    return [value for (value,) in rows.select(partition).distinct().collect()] if partition else None
+def touched_partitions(table: Table, rows: DataFrame) -> list[str | None] | None:
+    """The partitions of the table that the rows fall in; None, which stands for all, if it has no partitions.
+
+    The values come as text, because a broken clock can produce dates that Python's calendar lacks.
+    """
+    if not table.spec.partition:
+        return None
+    values = rows.select(table.spec.partition).distinct()
+    return [text for (text,) in values.select(values[0].cast("string")).collect()]
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:

@@ -98,8 +98,8 @@ class Table:
         rows = self.spark.table(self.name).select(*self.schema.names)
         if partitions is None:
             return rows
-        column = F.col(self.spec.partition)
-        wanted = column.isin([value for value in partitions if value is not None])
+        column, column_type = F.col(self.spec.partition), self.schema[self.spec.partition].dataType
+        wanted = column.isin([F.lit(str(value)).cast(column_type) for value in partitions if value is not None])
         return rows.where(wanted | column.isNull() if None in partitions else wanted)
 
     def follow(self) -> DataFrame:

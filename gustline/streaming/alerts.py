@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions.headers import EQUIPMENT_ALERT, WEATHER_ALERT, header_flag
 from gustline.functions.numbers import finite
+from gustline.functions.payloads import may_contain
 from gustline.functions.signals import ALERT_TEMPERATURE, is_station
 from gustline.functions.times import plus_seconds, utc_date
 from gustline.operators.decode import LOG_ORDER, with_reading
@@ -23,12 +24,8 @@ _ALERT_KEY = ["deviceId", "alert"]
 def _flags(messages: DataFrame) -> DataFrame:
     """One row per message of a named device and flag that it carries."""
     names = [WEATHER_ALERT, EQUIPMENT_ALERT]
-    flags = F.map_from_arrays(F.lit(names), F.array(*map(header_flag, names)))
-    return (
-        with_reading(messages, ["deviceId"])
-        .select(*LOG_ORDER, "deviceId", F.explode(flags).alias("alert", "raised"))
-        .dropna(subset=["deviceId", "raised"])
-    )
+    flagged = with_reading(messages.withColumns({name: header_flag(name) for name in names}), ["deviceId"])
+    return flagged.unpivot([*LOG_ORDER, "deviceId"], names, "alert", "raised").dropna(subset=["deviceId", "raised"])
 
 
 def start_alert_transitions(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -41,7 +38,7 @@ def start_alert_transitions(messages: DataFrame, lake: Lake, every: str | None =
     transitions, states = lake.create(specs.ALERT_TRANSITIONS), lake.create(specs.ALERT_STATES)
 
     def notify(flags: DataFrame, label: str) -> None:
-        ordered = with_previous(flags, "before", F.col("raised"), _ALERT_KEY, LOG_ORDER)
+        ordered = with_previous(flags, {"before": "raised"}, _ALERT_KEY, LOG_ORDER)
         with cached(ordered.where(~F.col("before").eqNullSafe(F.col("raised")))) as turns:
             changes = (
                 turns.join(states.read().withColumnRenamed("raised", "stored"), _ALERT_KEY, "left")
@@ -59,13 +56,15 @@ def start_alert_transitions(messages: DataFrame, lake: Lake, every: str | None =
 def _evidence(messages: DataFrame) -> DataFrame:
     """The equipment alerts, and the station temperatures of known gateways, in the columns of `alert_evidence`."""
     is_weather = is_station("deviceId") & F.col("sender").isNotNull()
+    flagged = messages.withColumn("is_alert", header_flag(EQUIPMENT_ALERT).eqNullSafe(True))
+    candidates = flagged.where(may_contain("value", "temperature") | F.col("is_alert"))
     return (
-        with_reading(messages, ["deviceId", "temperature"])
+        with_reading(candidates, ["deviceId", "temperature"])
         .select(
             *LOG_ORDER,
             "sender",
             "deviceId",
-            header_flag(EQUIPMENT_ALERT).eqNullSafe(True).alias("is_alert"),
+            "is_alert",
             F.when(is_weather, finite("temperature")).alias("temperature"),
             utc_date("logged_at").alias("date"),
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions.times import utc_date
-from gustline.operators.decode import explode_batches, with_reading
+from gustline.operators.decode import envelope_view, explode_batches, readable_bodies, with_reading
 from gustline.operators.route import (
     DEVICE_SCHEMAS,
     DeviceSchema,
@@ -23,9 +23,9 @@ from gustline.operators.route import (
     weather_rows,
 )
 from gustline.schemas import MESSAGE_KEY, MESSAGE_KEY_DDL, READING_FIELDS, reading_ddl
+from gustline.storage import specs
 from gustline.storage.lake import Lake
 from gustline.storage.merge import cached
-from gustline.storage.specs import BATCHED_TURBINE_RAW, BATCHED_WEATHER_RAW, IOT_RAW, QUARANTINE, TURBINE_RAW, WEATHER_RAW
 from gustline.storage.table import TableSpec
 from gustline.streaming.runner import start_batches, start_file_sink
 
@@ -54,7 +54,8 @@ def start_bronze_ingest(
     need a `name` of their own.
     """
     readings = with_reading(messages).select("date", *READING_FIELDS)
-    return start_fan_out(readings, {TURBINE_RAW: turbine_rows, WEATHER_RAW: weather_rows}, lake, name, every)
+    routes = {specs.TURBINE_RAW: turbine_rows, specs.WEATHER_RAW: weather_rows}
+    return start_fan_out(readings, routes, lake, name, every)
 
 
 def start_batched_ingest(
@@ -64,8 +65,8 @@ def start_batched_ingest(
     origin = (*MESSAGE_KEY, "position")
     readings = explode_batches(batches).select(*origin, "date", *READING_FIELDS)
     routes = {
-        BATCHED_TURBINE_RAW: partial(turbine_rows, keep=origin),
-        BATCHED_WEATHER_RAW: partial(weather_rows, keep=origin),
+        specs.BATCHED_TURBINE_RAW: partial(turbine_rows, keep=origin),
+        specs.BATCHED_WEATHER_RAW: partial(weather_rows, keep=origin),
     }
     return start_fan_out(readings, routes, lake, name, every)
 
@@ -98,18 +99,13 @@ def start_routed_ingest(
         return batch.where(F.col("deviceType").isin(types))
 
     routes = {spec: partial(of_types, types=types) for spec, types in routed_tables(schemas).items()}
-    routes[QUARANTINE] = lambda batch: quarantine_rows(batch.where(unmatched), F.lit("no_schema"))
+    routes[specs.QUARANTINE] = lambda batch: quarantine_rows(batch.where(unmatched), F.lit("no_schema"))
     return start_fan_out(routed, routes, lake, name, every)
 
 
 def start_raw_landing(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep Kafka messages unchanged in `iot_raw`, by date of arrival, for replays and for further streams."""
-    return start_file_sink(messages.withColumn("date", utc_date("timestamp")), lake, IOT_RAW, every)
-
-
-def preview_table(stream: DataFrame, name: str) -> TableSpec:
-    """The table in which `start_preview` shows a stream."""
-    return TableSpec("preview", name, stream.schema.toNullable().toDDL(), partition=None)
+    return start_file_sink(messages.withColumn("date", utc_date("timestamp")), lake, specs.IOT_RAW, every)
 
 
 def start_preview(stream: DataFrame, lake: Lake, name: str, every: str | None = None) -> StreamingQuery:
@@ -117,4 +113,15 @@ def start_preview(stream: DataFrame, lake: Lake, name: str, every: str | None =
 
     Spark's memory sink would do that by gathering all rows in one process; here the executors write them.
     """
-    return start_batches(stream, lake.create(preview_table(stream, name)).append, lake, name, every)
+    table = lake.create(TableSpec("preview", name, stream.schema.toNullable().toDDL(), partition=None))
+    return start_batches(stream, table.append, lake, name, every)
+
+
+def start_hub_preview(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Show event-hub messages in `hub_preview`, bodies as text."""
+    return start_preview(readable_bodies(events), lake, "hub_preview", every)
+
+
+def start_kafka_preview(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Show Kafka messages in `kafka_preview`, payloads as text and the enqueued time decoded."""
+    return start_preview(envelope_view(messages), lake, "kafka_preview", every)

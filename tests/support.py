@@ -4,8 +4,13 @@ import datetime
 import json
 import math
 import struct
+import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import replace
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,7 +21,9 @@ from pyspark.sql.types import StructType
 
 from gustline.schemas import INPUT_TABLES
 from gustline.sources.archive import read_table, stream_table
+from gustline.storage.lake import Lake
 
+DAY = 86_400
 MIDNIGHT = datetime.datetime(2025, 7, 9)
 
 
@@ -104,6 +111,28 @@ class Archive:
         return stream_table(self.spark, self.path, name)
 
 
+def in_new_catalog(lake: Lake) -> Lake:
+    """The same folders under a database that knows nothing of them yet."""
+    return replace(lake, database=f"test_{uuid.uuid4().hex}")
+
+
+def data_files(folder: str) -> dict[Path, int]:
+    """The Parquet files below a local folder, each with the time of its last change."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder.removeprefix("file:")).rglob("*.parquet")}
+
+
+def failing(owner: type, method: str, after: int = 0) -> AbstractContextManager:
+    """Inside this context the method works `after` times and raises from then on."""
+    original, calls = getattr(owner, method), count()
+
+    def maybe_fail(*args, **kwargs):
+        if next(calls) >= after:
+            raise OSError("staged failure")
+        return original(*args, **kwargs)
+
+    return mock.patch.object(owner, method, maybe_fail)
+
+
 def payload(device: str | None, seconds: float, **signals: object) -> bytes:
     """The JSON that a device sends."""
     return json.dumps({"timestamp": f"{at(seconds):%Y-%m-%d %H:%M:%S}", "deviceId": device, **signals}).encode()
