@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.sketches import merge_lane
 from gustline.functions.times import HOUR, millis_between, plus_seconds, utc_date
-from gustline.operators.decode import LOG_ORDER, with_latency, with_reading
+from gustline.operators.decode import LOG_ORDER, with_latency, with_log_slices, with_reading
+from gustline.operators.joins import join_summary
 from gustline.operators.medians import lower_median
-from gustline.operators.sequences import with_greatest_before
+from gustline.operators.sequences import SLICE, with_greatest_before
 from gustline.schemas import MESSAGE_KEY
 from gustline.storage.scratch import materialize
 
 # A message is expected to reach the hub within this time of its device's timestamp.
 EXPECTED_LATENCY_MS = 1000
 
+# A KLL sketch of this size misses a rank by less than 0.04 percent of the values, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8192
+
 
 def _measured(messages: DataFrame, *fields: str) -> DataFrame:
     """The messages that have a device latency, which is renamed `ms`."""
@@ -41,14 +46,17 @@ def latency_by_device(messages: DataFrame) -> DataFrame:
     )
 
 
-def daily_latency_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median and tail latency per day of arrival, from mergeable sketches with a rank error of `1 / accuracy`."""
+def daily_latency_quantiles(messages: DataFrame) -> DataFrame:
+    """Median and tail latency per day of arrival, from mergeable sketches. Each estimate is a latency of that day."""
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    estimates = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in quantiles.items())
     return (
         _measured(messages)
-        .groupBy(utc_date("logged_at").alias("date"))
-        .agg(F.count("*").alias("n"), F.percentile_approx("ms", list(quantiles.values()), accuracy).alias("found"))
-        .select("date", "n", *(F.col("found")[i].alias(name) for i, name in enumerate(quantiles)))
+        .groupBy(utc_date("logged_at").alias("date"), merge_lane())
+        .agg(F.kll_sketch_agg_bigint("ms", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("date")
+        .agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select("date", F.kll_sketch_get_n_bigint("sketch").alias("n"), *estimates)
     )
 
 
@@ -59,8 +67,9 @@ def clock_offsets(messages: DataFrame) -> DataFrame:
     """
     measured = _measured(messages).where(F.col("sender").isNotNull())
     latencies = materialize(measured.select("sender", "ms"), "latencies")
-    offsets = materialize(lower_median(latencies, ["sender"], "ms", "offset_ms"), "offsets")
-    distances = latencies.join(offsets, "sender").withColumn("distance", F.abs(F.col("ms") - F.col("offset_ms")))
+    centred = join_summary(latencies, lower_median(latencies, ["sender"], "ms", "offset_ms"), ["sender"])
+    distance = F.abs(F.col("ms") - F.col("offset_ms")).alias("distance")
+    distances = materialize(centred.select("sender", "offset_ms", distance), "distances")
     spreads = lower_median(distances, ["sender", "offset_ms"], "distance", "spread_ms")
     return spreads.select(
         "sender", "n", "offset_ms", "spread_ms", (F.abs("offset_ms") <= EXPECTED_LATENCY_MS).alias("in_sync")
@@ -74,9 +83,9 @@ def out_of_order(messages: DataFrame, max_lead: int = HOUR) -> DataFrame:
     make everything after it look late.
     """
     readings = (
-        with_reading(messages, ["timestamp", "deviceId"])
+        with_reading(with_log_slices(messages), ["timestamp", "deviceId"])
         .where(F.col("deviceId").isNotNull() & (F.col("timestamp") <= plus_seconds("logged_at", max_lead)))
-        .select(*LOG_ORDER, "deviceId", "timestamp")
+        .select(SLICE, *LOG_ORDER, "deviceId", "timestamp")
     )
     return (
         with_greatest_before(readings, {"newest_before": "timestamp"}, ["deviceId"], LOG_ORDER)

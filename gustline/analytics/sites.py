@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gustline.functions.numbers import band_start, finite, is_finite
 from gustline.functions.signals import expected_rpm, is_speed, speed
 from gustline.functions.times import DAY, MINUTE, period_start, plus_seconds, utc_date
-from gustline.operators.joins import asof_join, join_null_safe
+from gustline.operators.joins import asof_join, join_null_safe, join_summary
 from gustline.operators.medians import lower_median, lower_median_of_slices
 from gustline.storage.scratch import materialize
 
@@ -26,7 +26,7 @@ def sited_speeds(rows: DataFrame, signal: str, devices: DataFrame) -> DataFrame:
 def rpm_in_wind(turbines: DataFrame, weather: DataFrame, devices: DataFrame) -> DataFrame:
     """Usable turbine rows with `wind`, the median wind speed of their site in their minute."""
     winds = lower_median_of_slices(sited_speeds(weather, "windspeed", devices), SITE_MINUTE, "windspeed", "wind")
-    return sited_speeds(turbines, "rpm", devices).join(winds.drop("n"), SITE_MINUTE)
+    return join_summary(sited_speeds(turbines, "rpm", devices), winds.drop("n"), SITE_MINUTE)
 
 
 def roll_call(turbines: DataFrame, weather: DataFrame, devices: DataFrame, silent_after: int = DAY) -> DataFrame:

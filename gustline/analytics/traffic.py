@@ -1,13 +1,14 @@
 """The load on the hub: holes in its log, bursts in its partitions, and who sends through whom."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.numbers import floor_div
+from gustline.functions.sketches import merge_lane
 from gustline.functions.times import HOUR, period_start, utc_date
 from gustline.operators.components import component_roots
 from gustline.operators.decode import common_envelope, with_reading
-from gustline.operators.sequences import with_previous
+from gustline.operators.sequences import SLICE, with_previous
 from gustline.storage.scratch import materialize
 
 OFFSETS_PER_SLICE = 2**16
@@ -20,11 +21,10 @@ def offset_gaps(messages: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE)
     """The holes between neighbouring offsets of each partition, with the arrival times on either side."""
     log = common_envelope(messages).select("partition_id", "msg_offset", "logged_at")
     neighbours = with_previous(
-        log,
+        log.withColumn(SLICE, floor_div("msg_offset", offsets_per_slice)),
         {"offset_before": "msg_offset", "time_before": "logged_at"},
         keys=["partition_id"],
         order=["msg_offset"],
-        slice_of=floor_div("msg_offset", offsets_per_slice),
     )
     n_missing = F.col("msg_offset") - F.col("offset_before") - 1
     return neighbours.where(n_missing > 0).select(
@@ -61,19 +61,21 @@ def active_devices(messages: DataFrame, trailing_days: int = 7) -> DataFrame:
     """
     readings = with_reading(messages, ["timestamp", "deviceId"]).dropna(subset=["timestamp", "deviceId"])
     # Names are hashed first because the sketch ignores empty text, which is a device name like any other.
-    days = readings.groupBy(utc_date("logged_at").alias("day")).agg(
+    lanes = readings.groupBy(utc_date("logged_at").alias("day"), merge_lane()).agg(
         F.count("*").alias("n"),
         F.hll_sketch_agg(F.xxhash64("deviceId"), SKETCH_BITS).alias("devices"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("deviceId", "timestamp"), SKETCH_BITS)).alias("reports"),
+        F.hll_sketch_agg(F.xxhash64("deviceId", "timestamp"), SKETCH_BITS).alias("reports"),
     )
-    contributions = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(trailing_days - 1))))
-    own_figures = {"n": F.col("n"), "devices": F.hll_sketch_estimate("devices"), "reports": F.col("reports")}
+    contributions = lanes.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(trailing_days - 1))))
+
+    def own(name: str) -> Column:
+        return F.when(F.col("age") == 0, F.col(name))
+
+    sketches = {"devices": own("devices"), "reports": own("reports"), f"devices_{trailing_days}d": F.col("devices")}
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(name) for name, sketch in sketches.items())
     return (
         contributions.groupBy(F.date_add("day", "age").alias("date"))
-        .agg(
-            *(F.max(F.when(F.col("age") == 0, figure)).alias(name) for name, figure in own_figures.items()),
-            F.hll_sketch_estimate(F.hll_union_agg("devices")).alias(f"devices_{trailing_days}d"),
-        )
+        .agg(F.sum(own("n")).alias("n"), *estimates)
         .where(F.col("n").isNotNull())
     )
 

@@ -8,7 +8,7 @@ from gustline.functions.signals import is_speed
 from gustline.functions.times import MINUTE, period_start, plus_seconds
 from gustline.operators.clipping import clipped_statistics
 from gustline.operators.runs import RunRule, find_runs
-from gustline.operators.sequences import to_points, with_previous
+from gustline.operators.sequences import SLICE, time_slice, to_points, with_previous
 from gustline.operators.series import resample
 from gustline.operators.trailing import with_trailing
 
@@ -38,9 +38,10 @@ def _rpm_points(turbines: DataFrame) -> DataFrame:
 
 def rolling_rpm(turbines: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
     """Each reading with the rotor speed statistics of the trailing period, and the speed before it."""
-    points = with_previous(_rpm_points(turbines), {"previous_rpm": "rpm"}, ["deviceId"], ["timestamp"])
-    statistics = {"n_points": "count", "sum_rpm": "sum", "min_rpm": "min", "max_rpm": "max"}
-    return with_trailing(points, ["deviceId"], "timestamp", seconds, "rpm", statistics).select(
+    sliced = _rpm_points(turbines).withColumn(SLICE, time_slice("timestamp"))
+    points = with_previous(sliced, {"previous_rpm": "rpm"}, ["deviceId"], ["timestamp"])
+    statistics = {"n_points": ("count", "rpm"), **{f"{kind}_rpm": (kind, "rpm") for kind in ("sum", "min", "max")}}
+    return with_trailing(points, ["deviceId"], "timestamp", seconds, statistics).select(
         "deviceId",
         "timestamp",
         "rpm",

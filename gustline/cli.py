@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -12,15 +13,17 @@ from gustline.functions.headers import register_sql_functions
 from gustline.maintenance.backfill import merge_uploads
 from gustline.maintenance.cleaning import clean_turbines, quarantine_nameless
 from gustline.maintenance.compaction import ROWS_PER_FILE, compact, file_report
+from gustline.maintenance.loading import load_archive
 from gustline.maintenance.replay import replay_date
 from gustline.plans.registry import named_queries
 from gustline.schemas import INPUT_TABLES
 from gustline.session import build_session
-from gustline.sources.archive import read_table, stream_table
 from gustline.sources.brokers import PLAIN_LOGIN_MODULE, EventHubSource, KafkaSource
+from gustline.sources.inputs import Inputs, LakeInputs, read_table, stream_table
 from gustline.storage import specs
 from gustline.storage.lake import Lake
 from gustline.streaming import alerts, counts, flows, ingest, sessions, signals, statistics
+from gustline.streaming.views import register_views
 
 STREAMS = {
     "bronze": ingest.start_bronze_ingest,
@@ -75,8 +78,8 @@ def _source_stream(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return KafkaSource(args.servers, args.topic, args.username, secret, **settings).stream(lake.spark)
 
 
-def _stored_messages(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    return read_table(lake.spark, args.archive, args.table) if args.archive else lake.open(specs.IOT_RAW).read()
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+    return args.archive or LakeInputs(_lake(spark, args), args.first, args.last)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -100,13 +103,28 @@ def register(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Query a lake's tables by name; the header functions are available too."""
-    _lake(spark, args).open_all()
+    """Query a lake's tables by name; the views and header functions are available too."""
+    lake = _lake(spark, args)
+    if not lake.open_all():
+        raise FileNotFoundError(f"there are no tables below {lake.root}")
+    register_views(lake)
     register_sql_functions(spark)
     spark.catalog.setCurrentDatabase(args.database)
     _deliver(spark.sql(args.statement), args)
 
 
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring an archive's histories and device register into a lake."""
+    load_archive(args.archive, _lake(spark, args))
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that rewrites have replaced, for a retention job to remove."""
+    for table in _lake(spark, args).open_all():
+        for folder in table.superseded():
+            print(folder)
+
+
 def compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table's small files into large ones."""
     table = _lake(spark, args).find(args.table)
@@ -116,8 +134,7 @@ def compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild one date of the bronze tables from stored messages."""
-    lake = _lake(spark, args)
-    replay_date(_stored_messages(lake, args), lake, args.date)
+    replay_date(read_table(spark, _inputs(spark, args), args.table), _lake(spark, args), args.date)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,13 +151,12 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set aside the stored messages that name no device."""
-    lake = _lake(spark, args)
-    quarantine_nameless(_stored_messages(lake, args), lake)
+    quarantine_nameless(read_table(spark, _inputs(spark, args), args.table), _lake(spark, args))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query over an archive."""
-    _deliver(named_queries()[args.name](spark, args.archive), args)
+    """Run a named query over an archive or over a lake's tables."""
+    _deliver(named_queries()[args.name](spark, _inputs(spark, args)), args)
 
 
 def _summary(function: Callable) -> str:
@@ -151,43 +167,68 @@ def _listing(title: str, functions: dict[str, Callable]) -> str:
     return "\n".join([f"{title}:", *(f"  {name:30}{_summary(function)}" for name, function in functions.items())])
 
 
+def _lake_options(required: bool) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--root", required=required, help="storage root of the lake's tables and checkpoints")
+    options.add_argument("--database", default="default", help="database in which the tables are registered")
+    return options
+
+
+def _input_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--archive", help="read from this folder of archived tables instead of the lake")
+    options.add_argument("--first", type=datetime.date.fromisoformat, help="first partition date to read in the lake")
+    options.add_argument("--last", type=datetime.date.fromisoformat, help="last partition date to read in the lake")
+    return options
+
+
+def _result_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--output", help="new folder for the whole result as Parquet")
+    options.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
+    return options
+
+
+def _stream_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("job", choices=STREAMS, metavar="JOB")
+    options.add_argument("--every", help='interval between micro-batches, such as "30 seconds"; default: run once')
+    options.add_argument("--source", choices=SOURCE_OPTIONS, required=True)
+    options.add_argument("--secret-file", type=Path, help="file with the password or the hub's connection string")
+    options.add_argument("--servers", help="Kafka bootstrap servers")
+    options.add_argument("--topic", help="Kafka topic; a hub's connection string mostly names it already")
+    options.add_argument("--username", help="Kafka user")
+    options.add_argument("--login-module", default=PLAIN_LOGIN_MODULE, help="class of the Kafka login")
+    options.add_argument("--consumer-group", default=EventHubSource.consumer_group, help="of the event hub")
+    options.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="connector option")
+    options.add_argument("--archive", help="folder of archived tables")
+    options.add_argument("--table", help=f"table of the lake, or of the archive: {', '.join(INPUT_TABLES)}")
+    return options
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The command line's grammar."""
-    in_lake = argparse.ArgumentParser(add_help=False)
-    in_lake.add_argument("--root", required=True, help="storage root of the lake's tables and checkpoints")
-    in_lake.add_argument("--database", default="default", help="database in which the tables are registered")
-    with_result = argparse.ArgumentParser(add_help=False)
-    with_result.add_argument("--output", help="new folder for the whole result as Parquet")
-    with_result.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
-    from_messages = argparse.ArgumentParser(add_help=False)
-    from_messages.add_argument("--archive", help="read the messages from this archive instead of iot_raw")
-    from_messages.add_argument("--table", choices=["kafka_messages", "hub_events"], default="kafka_messages")
-
     parser = argparse.ArgumentParser(prog="gustline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable, *parents: argparse.ArgumentParser, epilog: str = "") -> argparse.ArgumentParser:
-        texts = {"help": _summary(run), "description": _summary(run), "epilog": epilog}
-        added = commands.add_parser(name, parents=parents, formatter_class=argparse.RawDescriptionHelpFormatter, **texts)
+        added = commands.add_parser(name, parents=parents, help=_summary(run), description=_summary(run), epilog=epilog)
+        added.formatter_class = argparse.RawDescriptionHelpFormatter
         added.set_defaults(run=run)
         return added
 
-    command = add("stream", stream, in_lake, epilog=_listing("jobs", STREAMS))
-    command.add_argument("job", choices=STREAMS, metavar="JOB")
-    command.add_argument("--every", help='interval between micro-batches, such as "30 seconds"; default: run once')
-    command.add_argument("--source", choices=SOURCE_OPTIONS, required=True)
-    command.add_argument("--secret-file", type=Path, help="file with the password or the hub's connection string")
-    command.add_argument("--servers", help="Kafka bootstrap servers")
-    command.add_argument("--topic")
-    command.add_argument("--username")
-    command.add_argument("--login-module", default=PLAIN_LOGIN_MODULE)
-    command.add_argument("--consumer-group", default=EventHubSource.consumer_group)
-    command.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="connector option")
-    command.add_argument("--archive", help="folder of archived tables")
-    command.add_argument("--table", help=f"table of the lake, or of the archive: {', '.join(INPUT_TABLES)}")
+    in_lake = _lake_options(required=True)
+    from_messages = _input_options()
+    from_messages.add_argument("--table", choices=["kafka_messages", "hub_events"], default="kafka_messages")
 
+    add("stream", stream, _stream_options(), in_lake, epilog=_listing("jobs", STREAMS))
     add("register", register, in_lake)
-    add("sql", sql, in_lake, with_result).add_argument("statement")
+    add("sql", sql, in_lake, _result_options()).add_argument("statement")
+
+    queries = named_queries()
+    anywhere = (_lake_options(required=False), _input_options(), _result_options())
+    command = add("query", query, *anywhere, epilog=_listing("queries", queries))
+    command.add_argument("name", choices=queries, metavar="NAME")
 
     command = add("compact", compact_table, in_lake)
     command.add_argument("table")
@@ -198,17 +239,28 @@ def build_parser() -> argparse.ArgumentParser:
     add("backfill", backfill, in_lake).add_argument("--archive", required=True)
     add("clean", clean, in_lake)
     add("quarantine", quarantine, in_lake, from_messages)
-
-    command = add("query", query, with_result, epilog=_listing("queries", named_queries()))
-    command.add_argument("name", choices=named_queries(), metavar="NAME")
-    command.add_argument("--archive", required=True, help="folder of archived tables")
+    add("load", load, in_lake).add_argument("--archive", required=True)
+    add("superseded", superseded, in_lake)
     return parser
 
 
+def _usage_error(args: argparse.Namespace) -> str | None:
+    """What is wrong with a combination of options, if anything."""
+    if args.run is stream and (missing := [name for name in SOURCE_OPTIONS[args.source] if not getattr(args, name)]):
+        return f"--source {args.source} needs " + ", ".join(f"--{name.replace('_', '-')}" for name in missing)
+    if args.run is query and bool(args.archive) == bool(args.root):
+        return "a query needs either --archive or --root"
+    if "first" in args and args.archive and (args.first or args.last):
+        return "--first and --last apply to a lake, not to --archive"
+    return None
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in a new one."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if args.run is stream and (missing := [name for name in SOURCE_OPTIONS[args.source] if not getattr(args, name)]):
-        parser.error(f"--source {args.source} needs " + ", ".join(f"--{name.replace('_', '-')}" for name in missing))
+    if error := _usage_error(args):
+        parser.error(error)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("gustline").setLevel(logging.INFO)
     args.run(spark or build_session(), args)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.schemas import HEADERS_TYPE
+
 # Header keys set by the hub.
 ENQUEUED_TIME = "iothub-enqueuedtime"
 CONNECTION_DEVICE_ID = "iothub-connection-device-id"
@@ -76,7 +78,7 @@ def register_sql_functions(spark: SparkSession) -> None:
     """
     digits = "hex(substring(encoded, 2, 8))"
     definitions = (
-        """header_value(headers ARRAY<STRUCT<key: STRING, value: BINARY>>, name STRING) RETURNS BINARY
+        f"""header_value(headers {HEADERS_TYPE}, name STRING) RETURNS BINARY
         RETURN get(headers, CAST(size(headers) - array_position(reverse(headers.key), name) AS INT)).value""",
         f"""decode_enqueued_at(encoded BINARY) RETURNS TIMESTAMP
         RETURN CASE WHEN octet_length(encoded) = {_AMQP_TIMESTAMP_BYTES} AND {digits} <= '{_END_OF_9999_IN_HEX}'

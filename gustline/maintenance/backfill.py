@@ -33,14 +33,15 @@ def merge_uploads(table: Table, batches: DataFrame) -> DataFrame:
     are rewritten. Those are looked up, since an old row's `date` need not agree with its timestamp.
     """
     uploads = materialize(latest_uploads(batches), "uploads")
-    matching = table.read().join(uploads, READING_KEY, "left_semi")
-    replaced = materialize(matching.select("date", *READING_KEY).distinct(), "replaced")
-    dates = touched_partitions(table, uploads.select("date").union(replaced.select("date")))
+    # Stored before the copies are dropped: Spark splits no hot key in a join whose partitioning is used again.
+    matching = materialize(table.read().select("date", *READING_KEY).join(uploads, READING_KEY, "left_semi"), "matching")
+    replaced = materialize(matching.select(READING_KEY).distinct(), "replaced")
+    dates = touched_partitions(table, uploads.select("date").union(matching.select("date")))
 
     def merge(stored: DataFrame) -> DataFrame:
         return table.clustered(stored.join(replaced, READING_KEY, "left_anti").unionByName(uploads))
 
     if dates:
         table.rewrite(merge, dates)
-    was_stored = replaced.select(*READING_KEY, F.lit("replaced").alias("change")).distinct()
+    was_stored = replaced.withColumn("change", F.lit("replaced"))
     return uploads.select(READING_KEY).join(was_stored, READING_KEY, "left").fillna({"change": "inserted"})

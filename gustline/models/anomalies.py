@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.signals import is_angle, is_speed
+from gustline.operators.joins import join_summary
 
 MIN_HISTORY = 10
 
@@ -42,8 +43,7 @@ def anomaly_scores(turbines: DataFrame, cutoff: datetime.datetime) -> DataFrame:
     r = F.col("r")
     measurable = (F.col("n_train") >= MIN_HISTORY) & (1 - r * r >= MIN_UNEXPLAINED)
     return (
-        sound.where(F.col("timestamp") >= F.lit(cutoff))
-        .join(habits, "deviceId", "left")
+        join_summary(sound.where(F.col("timestamp") >= F.lit(cutoff)), habits, ["deviceId"], "left")
         .select(
             "deviceId",
             "timestamp",

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.headers import EQUIPMENT_ALERT, header_flag
 from gustline.functions.signals import is_turbine
-from gustline.operators.decode import LOG_ORDER, with_reading
-from gustline.operators.sequences import with_previous
+from gustline.operators.decode import LOG_ORDER, with_log_slices, with_reading
+from gustline.operators.sequences import SLICE, with_previous
 from gustline.schemas import MESSAGE_KEY
 from gustline.storage.scratch import materialize
 
@@ -25,10 +25,12 @@ def turbine_features(messages: DataFrame) -> DataFrame:
     """Each turbine message with its flag as `label` and its gateway's `last_temperature`, if there was one."""
     from_turbine = F.coalesce(is_turbine("deviceId"), F.lit(False))
     is_air = ~from_turbine & F.col("sender").isNotNull() & F.col("temperature").between(*AIR_TEMPERATURES)
+    labelled = with_log_slices(messages).withColumn("label", header_flag(EQUIPMENT_ALERT))
     log = (
-        with_reading(messages.withColumn("label", header_flag(EQUIPMENT_ALERT)), ["deviceId", "temperature"])
+        with_reading(labelled, ["deviceId", "temperature"])
         .where(from_turbine | is_air)
         .select(
+            SLICE,
             *LOG_ORDER,
             F.coalesce("sender", F.lit("")).alias("gateway"),
             F.col("sender").isNull().alias("is_anonymous"),

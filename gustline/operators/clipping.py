@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from gustline.storage.scratch import materialize, materialize_and_measure
 
-TASK_ROWS = 1_000_000
+# A group is large if it has more rows than this and also more than one part in MAX_LARGE_GROUPS of all rows.
+# That bounds their number, so their keys and statistics can be broadcast.
+TASK_ROWS = 100_000
+MAX_LARGE_GROUPS = 10_000
 
 # A value that lies exactly on the limit stays; this margin keeps rounding errors from deciding otherwise.
 _MARGIN = 1 + 1e-12
@@ -47,7 +50,7 @@ def _clip_spread_out(rows: DataFrame, key: str, sigmas: float, max_passes: int)
         statistics, n_unsettled = materialize_and_measure(statistics, "clipping", unsettled)
         if not n_unsettled:
             break
-        rows = _discard(rows.join(statistics, key), key, sigmas, number)
+        rows = _discard(rows.join(F.broadcast(statistics), key), key, sigmas, number)
     return rows
 
 
@@ -60,8 +63,10 @@ def clipped_statistics(
     """
     values = rows.select(key, F.col(value).alias("_kept"), F.lit(0).alias("_discarded_in"))
     sizes = values.groupBy(key).count()
-    large, n_large = materialize_and_measure(sizes.where(F.col("count") > task_rows), "large_keys", F.count("*"))
+    limit = F.greatest(F.lit(task_rows), sizes.select(F.sum("count")).scalar() / MAX_LARGE_GROUPS)
+    large, n_large = materialize_and_measure(sizes.where(F.col("count") > limit), "large_keys", F.count("*"))
     if n_large:
+        large = F.broadcast(large)
         clipped = _clip_in_place(values.join(large, key, "left_anti"), key, sigmas, max_passes).unionByName(
             _clip_spread_out(values.join(large, key, "left_semi"), key, sigmas, max_passes)
         )

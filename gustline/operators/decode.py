@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gustline.functions import headers
 from gustline.functions.payloads import json_elements, json_fields, payload_text
 from gustline.functions.times import millis_between, parse_device_time, utc_date, utc_text
+from gustline.operators.sequences import with_even_slices
 from gustline.schemas import MESSAGE_KEY, READING_FIELDS
 
 # The order in which the hub took its messages, in the names of `common_envelope`.
@@ -23,6 +24,11 @@ def common_envelope(messages: DataFrame) -> DataFrame:
     return messages.withColumnsRenamed({"value": "payload", "timestamp": "logged_at"})
 
 
+def with_log_slices(messages: DataFrame) -> DataFrame:
+    """Stored messages, cut into the slices that the operators of `sequences` need to follow `LOG_ORDER`."""
+    return with_even_slices(common_envelope(messages), F.array(F.unix_micros("logged_at"), *MESSAGE_KEY))
+
+
 def expand_once(rows: DataFrame, struct: Column) -> DataFrame:
     """Add a costly struct's fields as columns, evaluating it exactly once per row.
 

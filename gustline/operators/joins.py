@@ -7,13 +7,24 @@ from pyspark.sql import functions as F
 
 from gustline.functions.times import plus_seconds
 from gustline.operators.sequences import SLICE, SLICE_SECONDS, slice_window, time_slice, with_overlap
+from gustline.storage.scratch import materialize
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join on equally named keys in which null matches null."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on equally named keys in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), conditions).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one row per key, although one key may hold a large share of the rows.
+
+    Spark splits a hot key only if it shuffles both sides for the join, and an aggregate arrives partitioned by
+    its key already. Stored and read back it does not, and its true size is known: a small summary is broadcast,
+    which spares the rows their shuffle, and a large one gets a join that adaptive execution can split.
+    """
+    return rows.join(materialize(summary, "summary"), list(keys), how)
 
 
 def asof_join(

@@ -1,8 +1,8 @@
 """Looking back along a key's ordered rows without gathering the key in one task.
 
 A window partitioned by device hands the busiest device to a single task. Here the window is partitioned by
-device and slice of time. What a slice needs from its past comes from a second window over one summary row per
-slice, so that window's size depends on the time span and not on the number of rows.
+device and slice of the order. What a slice needs from its past comes from a second window over one summary row
+per slice, so that window's size depends on the number of slices and not on the number of rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +15,11 @@ from gustline.functions.times import MINUTE, period_number, plus_seconds
 SLICE = "_slice"
 SLICE_SECONDS = 10 * MINUTE
 
+# Even slices hold about this many rows, or more if there would otherwise be too many of them.
+SLICE_ROWS = 20_000
+MAX_SLICES = 2048
+_SAMPLES_PER_SLICE = 16
+
 
 def _never_null(slice_number: Column) -> Column:
     """On a nullable join key Spark adds a null filter to one side, which would stop the sides sharing a shuffle."""
@@ -26,6 +31,30 @@ def time_slice(time: Column | str, seconds: int = SLICE_SECONDS) -> Column:
     return _never_null(period_number(time, seconds))
 
 
+def with_even_slices(rows: DataFrame, place: Column, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add `SLICE`, cutting the order of `place`, an array of integers, into stretches of about equal size.
+
+    Unlike slices of time, these also split a burst of rows that share one instant. A sample only chooses where
+    to cut; every row is kept. That takes two passes over the columns of `place`, which should be cheap to read.
+    """
+    n_rows = rows.count()
+    n_slices = min(n_rows // slice_rows, MAX_SLICES)
+    sliced = rows.withColumn(SLICE, F.lit(0))
+    if n_slices < 2:
+        return sliced
+    sample = rows.select(place.alias("place")).sample(min(n_slices * _SAMPLES_PER_SLICE / n_rows, 1.0), seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % _SAMPLES_PER_SLICE == 0)
+    as_json, n_cuts = sample.agg(F.to_json(spaced), F.size(spaced)).first()
+    cuts = F.from_json(F.lit(as_json), "array<array<bigint>>")
+    # A binary search for the number of cuts at or before the row.
+    sliced = sliced.withColumn("_place", place)
+    for bit in reversed(range(n_cuts.bit_length())):
+        further = F.col(SLICE) + 2**bit
+        is_passed = F.get(cuts, further - 1) <= F.col("_place")
+        sliced = sliced.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
+    return sliced.drop("_place")
+
+
 def slice_window(*keys: str) -> WindowSpec:
     """A window over one key's slice. The slice leads because device names, which begin alike, sort slowly."""
     return Window.partitionBy(SLICE, *keys)
@@ -48,20 +77,19 @@ def _look_back(
     values: Mapping[str, str],
     keys: Sequence[str],
     order: Sequence[str],
-    slice_of: Column | None,
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Add the aggregate of each value over a key's earlier rows. `combine(later, earlier)` joins two parts."""
+    columns = [name for name in rows.columns if name != SLICE]
     # The other columns never get to break a tie. Naming them makes the rows and the summaries need the same
     # columns, so that Spark feeds both from one shuffle instead of computing `rows` twice.
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    in_order = slice_window(*keys).orderBy(*order, *others)
+    in_order = slice_window(*keys).orderBy(*order, *(name for name in columns if name not in (*keys, *order)))
     earlier = (Window.unboundedPreceding, -1)
     scanned = (
-        rows.withColumn(SLICE, time_slice(order[0]) if slice_of is None else _never_null(slice_of))
+        rows.withColumn(SLICE, _never_null(F.col(SLICE)))
         .withColumns({name: aggregate(F.col(v)).over(in_order.rowsBetween(*earlier)) for name, v in values.items()})
-        .withColumn("_ends_slice", F.lead(SLICE).over(in_order).isNull())
+        .withColumn("_ends_slice", F.lead(F.lit(True)).over(in_order).isNull())
     )
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*earlier)
     inherited = [
@@ -70,23 +98,20 @@ def _look_back(
     ]
     summaries = scanned.where("_ends_slice").select(SLICE, *keys, *inherited)
     complete = [combine(F.col(name), F.col(f"_inherited_{name}")).alias(name) for name in values]
-    return scanned.join(summaries, [SLICE, *keys]).select(*rows.columns, *complete)
+    return scanned.join(summaries, [SLICE, *keys]).select(*columns, *complete)
 
 
-def with_previous(
-    rows: DataFrame, values: Mapping[str, str], keys: Sequence[str], order: Sequence[str], slice_of: Column | None = None
-) -> DataFrame:
+def with_previous(rows: DataFrame, values: Mapping[str, str], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a column's last non-null value among the key's earlier rows, however far back it lies.
 
     `values` maps each new column to the one it looks at. `keys` and `order` must be free of nulls and together
-    identify a row. `slice_of` must never fall as `order` rises; by default the first order column is taken for
-    a time and cut into `time_slice`s.
+    identify a row. The rows need a `SLICE` that never falls as `order` rises; it is not returned.
     """
-    return _look_back(rows, values, keys, order, slice_of, lambda value: F.last(value, ignorenulls=True), F.coalesce)
+    return _look_back(rows, values, keys, order, lambda value: F.last(value, ignorenulls=True), F.coalesce)
 
 
 def with_greatest_before(
-    rows: DataFrame, values: Mapping[str, str], keys: Sequence[str], order: Sequence[str], slice_of: Column | None = None
+    rows: DataFrame, values: Mapping[str, str], keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add a column's greatest value among the key's earlier rows. Arguments as for `with_previous`."""
-    return _look_back(rows, values, keys, order, slice_of, F.max, F.greatest)
+    return _look_back(rows, values, keys, order, F.max, F.greatest)

@@ -23,15 +23,14 @@ _KINDS = {"count": (F.count, _add), "sum": (F.sum, _add), "min": (F.min, F.least
 
 
 def with_trailing(
-    rows: DataFrame, keys: Sequence[str], time: str, seconds: int, value: str, statistics: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], time: str, seconds: int, statistics: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
-    """Add statistics of `value` over the key's rows from `seconds` before each row up to it, both ends included.
+    """Add statistics over the key's rows from `seconds` before each row up to it, both ends included.
 
-    `statistics` maps each new column to `count`, `sum`, `min` or `max`. Rows with a null value get statistics
-    but contribute to none. `time` must not be null.
+    `statistics` maps each new column to its kind, one of `count`, `sum`, `min` and `max`, and the column that it
+    measures. `time` must not be null. Rows of one key and instant share a task, so aggregate those beforehand.
     """
-    shifts = F.when(F.col(value).isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
-    entries = rows.withColumn("_shift", F.explode(shifts)).withColumns(
+    entries = rows.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
         {
             SLICE: time_slice(time, seconds) + F.col("_shift"),
             "_offset": F.pmod(F.unix_micros(time), F.lit(seconds * MICROS_PER_SECOND)),
@@ -41,12 +40,12 @@ def with_trailing(
     block = slice_window(*keys)
     up_to_here, from_here_on = block.orderBy("_offset"), block.orderBy(F.desc("_offset"))
 
-    def over_period(kind: str) -> Column:
+    def over_period(kind: str, value: str) -> Column:
         aggregate, combine = _KINDS[kind]
         return combine(
             aggregate(F.when(is_own, F.col(value))).over(up_to_here),
             aggregate(F.when(~is_own, F.col(value))).over(from_here_on),
         )
 
-    measured = entries.withColumns({name: over_period(kind) for name, kind in statistics.items()})
+    measured = entries.withColumns({name: over_period(*statistic) for name, statistic in statistics.items()})
     return measured.where(is_own).select(*rows.columns, *statistics)

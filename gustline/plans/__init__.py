@@ -1,4 +1,4 @@
-"""Named queries: functions of `(spark, data_dir)` that run one report or job over an archive of tables.
+"""Named queries: functions of `(spark, inputs)` that run one report or job over an archive or a lake.
 
 Jobs that store something run to completion in a temporary lake and return what they stored. Where SQL can state
 a query's result, `sql/` holds that statement, in DuckDB's dialect, and the tests compare the two.

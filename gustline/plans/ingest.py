@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.schemas import MESSAGE_KEY, READING_FIELDS
-from gustline.sources.archive import stream_table
+from gustline.sources.inputs import Inputs, stream_table
 from gustline.storage import specs
 from gustline.storage.lake import Lake
 from gustline.storage.table import TableSpec
@@ -21,62 +21,62 @@ def stacked(lake: Lake, tables: Iterable[TableSpec] = (specs.TURBINE_RAW, specs.
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def _bronze_from(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+def _bronze_from(spark: SparkSession, inputs: Inputs, source: str) -> DataFrame:
     lake = Lake.temporary(spark, "bronze")
-    ingest.start_bronze_ingest(stream_table(spark, data_dir, source), lake).awaitTermination()
+    ingest.start_bronze_ingest(stream_table(spark, inputs, source), lake).awaitTermination()
     return stacked(lake).select("target", "date", *READING_FIELDS)
 
 
-def hub_ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_ingest_to_bronze(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Both bronze tables after ingesting the event-hub messages. `gustline stream bronze` does this live."""
-    return _bronze_from(spark, data_dir, "hub_events")
+    return _bronze_from(spark, inputs, "hub_events")
 
 
-def kafka_ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_ingest_to_bronze(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Both bronze tables after ingesting the Kafka messages. `gustline stream bronze` does this live."""
-    return _bronze_from(spark, data_dir, "kafka_messages")
+    return _bronze_from(spark, inputs, "kafka_messages")
 
 
-def batched_ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def batched_ingest_to_bronze(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Both bronze tables after unpacking the batched messages."""
     lake = Lake.temporary(spark, "batched")
-    ingest.start_batched_ingest(stream_table(spark, data_dir, "batched_messages"), lake).awaitTermination()
+    ingest.start_batched_ingest(stream_table(spark, inputs, "batched_messages"), lake).awaitTermination()
     stored = stacked(lake, (specs.BATCHED_TURBINE_RAW, specs.BATCHED_WEATHER_RAW))
     return stored.select(*MESSAGE_KEY, "position", "target", "date", *READING_FIELDS)
 
 
-def schema_routed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_routed_ingest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The device tables and the quarantine after routing the Kafka messages by schema."""
     lake = Lake.temporary(spark, "routed")
-    ingest.start_routed_ingest(stream_table(spark, data_dir, "kafka_messages"), lake).awaitTermination()
+    ingest.start_routed_ingest(stream_table(spark, inputs, "kafka_messages"), lake).awaitTermination()
     stored = stacked(lake, (*ingest.routed_tables(), specs.QUARANTINE))
     return stored.select(*MESSAGE_KEY, "target", "deviceType", *READING_FIELDS)
 
 
-def raw_landing_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_landing_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rows per date of the landing table, and of the bronze tables that a second stream made from it."""
     lake = Lake.temporary(spark, "landing")
-    flows.run_landing_and_split(stream_table(spark, data_dir, "kafka_messages"), lake)
+    flows.run_landing_and_split(stream_table(spark, inputs, "kafka_messages"), lake)
     stored = stacked(lake, (specs.IOT_RAW, specs.TURBINE_RAW, specs.WEATHER_RAW))
     return stored.groupBy("target", "date").agg(F.count("*").alias("n"))
 
 
-def hub_to_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_to_live_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The running count by device of a stream that followed the turbine table during the event-hub ingest."""
     lake = Lake.temporary(spark, "live_counts")
-    flows.run_live_counts(stream_table(spark, data_dir, "hub_events"), lake)
+    flows.run_live_counts(stream_table(spark, inputs, "hub_events"), lake)
     return running_counts(lake)
 
 
-def stream_decoded_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_decoded_bodies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The preview of the event-hub stream, bodies as text."""
     lake = Lake.temporary(spark, "preview")
-    ingest.start_hub_preview(stream_table(spark, data_dir, "hub_events"), lake).awaitTermination()
+    ingest.start_hub_preview(stream_table(spark, inputs, "hub_events"), lake).awaitTermination()
     return spark.table(f"{lake.database}.hub_preview")
 
 
-def kafka_envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_envelope_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The preview of the Kafka stream, payloads as text and the enqueued time decoded."""
     lake = Lake.temporary(spark, "preview")
-    ingest.start_kafka_preview(stream_table(spark, data_dir, "kafka_messages"), lake).awaitTermination()
+    ingest.start_kafka_preview(stream_table(spark, inputs, "kafka_messages"), lake).awaitTermination()
     return spark.table(f"{lake.database}.kafka_preview")

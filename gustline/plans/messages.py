@@ -5,76 +5,76 @@ from pyspark.sql import DataFrame, SparkSession
 from gustline.analytics import alerts, messages
 from gustline.operators import decode, reshape, route
 from gustline.schemas import MESSAGE_KEY, READING_FIELDS
-from gustline.sources.archive import read_table
+from gustline.sources.inputs import Inputs, read_table
 
 
-def parse_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_telemetry(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every Kafka message parsed against the wide schema, with the reading's UTC date."""
-    readings = decode.with_reading(read_table(spark, data_dir, "kafka_messages"))
+    readings = decode.with_reading(read_table(spark, inputs, "kafka_messages"))
     return readings.select(*MESSAGE_KEY, *READING_FIELDS, "date")
 
 
-def split_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_turbine(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rows that the Kafka archive yields for the bronze turbine table, without running a stream."""
-    return route.turbine_rows(decode.with_reading(read_table(spark, data_dir, "kafka_messages")))
+    return route.turbine_rows(decode.with_reading(read_table(spark, inputs, "kafka_messages")))
 
 
-def split_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rows that the Kafka archive yields for the bronze weather table, without running a stream."""
-    return route.weather_rows(decode.with_reading(read_table(spark, data_dir, "kafka_messages")))
+    return route.weather_rows(decode.with_reading(read_table(spark, inputs, "kafka_messages")))
 
 
-def key_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_value(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The Kafka archive as key-value rows, one per signal."""
-    return reshape.to_key_value(decode.with_reading(read_table(spark, data_dir, "kafka_messages")))
+    return reshape.to_key_value(decode.with_reading(read_table(spark, inputs, "kafka_messages")))
 
 
-def explode_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_batch(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The device messages inside the archived batches, each with all of its signals."""
-    elements = decode.explode_batches(read_table(spark, data_dir, "batched_messages"))
+    elements = decode.explode_batches(read_table(spark, inputs, "batched_messages"))
     return elements.select(*MESSAGE_KEY, "position", *READING_FIELDS)
 
 
-def header_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def header_lookup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The enqueued-time header of each message, found by key and by its customary position."""
-    return messages.header_positions(read_table(spark, data_dir, "kafka_messages"))
+    return messages.header_positions(read_table(spark, inputs, "kafka_messages"))
 
 
-def enqueued_time_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def enqueued_time_sql(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each message's enqueued time, decoded in SQL."""
-    return messages.enqueued_times(read_table(spark, data_dir, "kafka_messages"))
+    return messages.enqueued_times(read_table(spark, inputs, "kafka_messages"))
 
 
-def message_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_properties(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each message's alert flags and hub properties as columns."""
-    return decode.message_properties(read_table(spark, data_dir, "kafka_messages"))
+    return decode.message_properties(read_table(spark, inputs, "kafka_messages"))
 
 
-def payload_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_discovery(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The fields and JSON types that each type of device really sends."""
-    return messages.observed_fields(read_table(spark, data_dir, "kafka_messages"))
+    return messages.observed_fields(read_table(spark, inputs, "kafka_messages"))
 
 
-def split_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where the three ways of telling a message's kind disagree."""
-    return messages.split_agreement(read_table(spark, data_dir, "kafka_messages"))
+    return messages.split_agreement(read_table(spark, inputs, "kafka_messages"))
 
 
-def ingest_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_quality_daily(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Faulty, late and repeated event-hub messages per gateway and day."""
-    return messages.daily_quality(read_table(spark, data_dir, "hub_events"))
+    return messages.daily_quality(read_table(spark, inputs, "hub_events"))
 
 
-def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Size, contents and waiting time of each batched message."""
-    return messages.batch_profiles(read_table(spark, data_dir, "batched_messages"))
+    return messages.batch_profiles(read_table(spark, inputs, "batched_messages"))
 
 
-def alert_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_flag_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How well each device's weather flag follows its own temperature."""
-    return alerts.weather_flag_audit(read_table(spark, data_dir, "kafka_messages"))
+    return alerts.weather_flag_audit(read_table(spark, inputs, "kafka_messages"))
 
 
-def equipment_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def equipment_alert_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each turbine's daily equipment alerts."""
-    return alerts.daily_equipment_alerts(read_table(spark, data_dir, "kafka_messages"))
+    return alerts.daily_equipment_alerts(read_table(spark, inputs, "kafka_messages"))

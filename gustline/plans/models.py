@@ -5,37 +5,37 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.models import anomalies, equipment_alerts, regimes, rotor_speed, wear, wind_forecast
-from gustline.sources.archive import read_fleet, read_table
+from gustline.sources.inputs import Inputs, read_fleet, read_table
 
 HISTORY_CUTOFF = datetime(2025, 7, 3, tzinfo=UTC)
 MESSAGE_CUTOFF = datetime(2025, 7, 11, tzinfo=UTC)
 
 
-def rpm_from_wind_model(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
+def rpm_from_wind_model(spark: SparkSession, inputs: Inputs, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
     """Each turbine's predicted and actual rotor speed per minute."""
-    return rotor_speed.predict_rpm(rotor_speed.minute_examples(*read_fleet(spark, data_dir)), cutoff)
+    return rotor_speed.predict_rpm(rotor_speed.minute_examples(*read_fleet(spark, inputs)), cutoff)
 
 
-def windspeed_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
+def windspeed_forecast(spark: SparkSession, inputs: Inputs, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
     """Each station's forecast and actual wind speed per minute."""
-    return wind_forecast.forecast_wind(read_table(spark, data_dir, "weather_history"), cutoff)
+    return wind_forecast.forecast_wind(read_table(spark, inputs, "weather_history"), cutoff)
 
 
-def turbine_anomaly_scores(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
+def turbine_anomaly_scores(spark: SparkSession, inputs: Inputs, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
     """How far each turbine reading departs from that turbine's habits."""
-    return anomalies.anomaly_scores(read_table(spark, data_dir, "turbine_history"), cutoff)
+    return anomalies.anomaly_scores(read_table(spark, inputs, "turbine_history"), cutoff)
 
 
-def equipment_alert_model(spark: SparkSession, data_dir: str, cutoff: datetime = MESSAGE_CUTOFF) -> DataFrame:
+def equipment_alert_model(spark: SparkSession, inputs: Inputs, cutoff: datetime = MESSAGE_CUTOFF) -> DataFrame:
     """The chance of an equipment alert for each turbine message."""
-    return equipment_alerts.score_alerts(read_table(spark, data_dir, "kafka_messages"), cutoff)
+    return equipment_alerts.score_alerts(read_table(spark, inputs, "kafka_messages"), cutoff)
 
 
-def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_regimes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every sound weather reading with one of four typical conditions."""
-    return regimes.assign_regimes(read_table(spark, data_dir, "weather_history"))
+    return regimes.assign_regimes(read_table(spark, inputs, "weather_history"))
 
 
-def turbine_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def turbine_change_points(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The turbines that lastingly slowed down relative to the wind, and when."""
-    return wear.lasting_drops(wear.hourly_ratios(*read_fleet(spark, data_dir)))
+    return wear.lasting_drops(wear.hourly_ratios(*read_fleet(spark, inputs)))

@@ -4,105 +4,105 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.analytics import signals, sites, turbines, weather
 from gustline.operators import encode, reshape
-from gustline.sources.archive import read_fleet, read_table
+from gustline.sources.inputs import Inputs, read_fleet, read_table
 
 
-def derive_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_signals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The turbine signals that gateways compute from their sensor samples."""
-    return encode.derive_signals(read_table(spark, data_dir, "sensor_samples"))
+    return encode.derive_signals(read_table(spark, inputs, "sensor_samples"))
 
 
-def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Both histories as device messages again."""
-    fleet = read_fleet(spark, data_dir)
+    fleet = read_fleet(spark, inputs)
     return encode.encode_messages(fleet.turbines, fleet.weather)
 
 
-def key_value_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_value_to_wide(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Key-value rows turned back into typed readings."""
-    return reshape.to_wide(read_table(spark, data_dir, "signal_history"))
+    return reshape.to_wide(read_table(spark, inputs, "signal_history"))
 
 
-def signal_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_daily_stats(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Daily statistics of every signal of every device."""
-    return signals.daily_signal_statistics(read_table(spark, data_dir, "signal_history"))
+    return signals.daily_signal_statistics(read_table(spark, inputs, "signal_history"))
 
 
-def weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every weather reading with its alert flag."""
-    return weather.flag_alerts(read_table(spark, data_dir, "weather_history"))
+    return weather.flag_alerts(read_table(spark, inputs, "weather_history"))
 
 
-def weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_hourly(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each station's weather by hour."""
-    return weather.hourly_summary(read_table(spark, data_dir, "weather_history"))
+    return weather.hourly_summary(read_table(spark, inputs, "weather_history"))
 
 
-def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_rose(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each station's wind by direction and speed band."""
-    return weather.wind_rose(read_table(spark, data_dir, "weather_history"))
+    return weather.wind_rose(read_table(spark, inputs, "weather_history"))
 
 
-def heat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def heat_episodes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each station's hot spells."""
-    return weather.heat_episodes(read_table(spark, data_dir, "weather_history"))
+    return weather.heat_episodes(read_table(spark, inputs, "weather_history"))
 
 
-def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_temperature(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each station's temperature, smoothed over its whole history."""
-    return weather.smoothed_temperature(read_table(spark, data_dir, "weather_history"))
+    return weather.smoothed_temperature(read_table(spark, inputs, "weather_history"))
 
 
-def windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turbine rows per device and ten seconds, without running a stream."""
-    return turbines.window_counts(read_table(spark, data_dir, "turbine_history"))
+    return turbines.window_counts(read_table(spark, inputs, "turbine_history"))
 
 
-def rolling_rpm(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_rpm(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each turbine reading with the rotor speed statistics of the last five minutes."""
-    return turbines.rolling_rpm(read_table(spark, data_dir, "turbine_history"))
+    return turbines.rolling_rpm(read_table(spark, inputs, "turbine_history"))
 
 
-def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_sensors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stretches of frozen rotor speed."""
-    return turbines.stuck_sensors(read_table(spark, data_dir, "turbine_history"))
+    return turbines.stuck_sensors(read_table(spark, inputs, "turbine_history"))
 
 
-def resample_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_turbine(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rotor speeds on a ten-second grid."""
-    return turbines.regular_rpm(read_table(spark, data_dir, "turbine_history"))
+    return turbines.regular_rpm(read_table(spark, inputs, "turbine_history"))
 
 
-def sample_per_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_per_turbine(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A repeatable sample of twenty readings per turbine."""
-    return turbines.even_sample(read_table(spark, data_dir, "turbine_history"))
+    return turbines.even_sample(read_table(spark, inputs, "turbine_history"))
 
 
-def clipped_rpm_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_rpm_baseline(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each turbine's normal rotor speed, spikes discarded."""
-    return turbines.normal_rpm(read_table(spark, data_dir, "turbine_history"))
+    return turbines.normal_rpm(read_table(spark, inputs, "turbine_history"))
 
 
-def device_roll_call(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_roll_call(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The device register compared with who really sends."""
-    return sites.roll_call(*read_fleet(spark, data_dir))
+    return sites.roll_call(*read_fleet(spark, inputs))
 
 
-def turbine_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def turbine_weather_asof(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every turbine reading with the latest weather of its site."""
-    return sites.with_latest_weather(*read_fleet(spark, data_dir))
+    return sites.with_latest_weather(*read_fleet(spark, inputs))
 
 
-def site_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_daily_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The daily report per site, with totals per site and for the fleet."""
-    return sites.daily_report(*read_fleet(spark, data_dir))
+    return sites.daily_report(*read_fleet(spark, inputs))
 
 
-def rpm_wind_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def rpm_wind_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rotor speed against wind speed for each turbine model."""
-    return sites.rpm_wind_curve(*read_fleet(spark, data_dir))
+    return sites.rpm_wind_curve(*read_fleet(spark, inputs))
 
 
-def underperforming_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
+def underperforming_turbines(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The three turbines of each site that turn slowest for their wind."""
-    return sites.slowest_turbines(*read_fleet(spark, data_dir))
+    return sites.slowest_turbines(*read_fleet(spark, inputs))

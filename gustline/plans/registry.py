@@ -2,19 +2,27 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.plans import ingest, messages, models, readings, streams, tables, traffic
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of `(spark, data_dir)` in this package, by name."""
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions of the modules whose first argument is a session, by name."""
     return {
         name: function
-        for module in (ingest, streams, tables, messages, traffic, readings, models)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
+        and next(iter(inspect.signature(function).parameters)) == "spark"
     }
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    return queries_of(ingest, streams, tables, messages, traffic, readings, models)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.sources.archive import stream_table
+from gustline.sources.inputs import Inputs, stream_table
 from gustline.storage import specs
 from gustline.storage.lake import Lake
 from gustline.streaming import alerts, counts, sessions, signals, statistics
@@ -18,72 +18,72 @@ def _caught_up(start: Callable[[DataFrame, Lake], StreamingQuery], stream: DataF
     return lake
 
 
-def stream_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_key_value(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The Kafka stream as key-value rows."""
-    lake = _caught_up(signals.start_key_value, stream_table(spark, data_dir, "kafka_messages"))
+    lake = _caught_up(signals.start_key_value, stream_table(spark, inputs, "kafka_messages"))
     return lake.read(specs.SIGNAL_ROWS).drop("date")
 
 
-def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_resends(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The event-hub stream's readings without resent copies."""
-    lake = _caught_up(signals.start_unique_readings, stream_table(spark, data_dir, "hub_events"))
+    lake = _caught_up(signals.start_unique_readings, stream_table(spark, inputs, "hub_events"))
     return lake.read(specs.UNIQUE_READINGS).drop("digest", "date")
 
 
-def stream_latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_signals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every device's last known value per signal."""
-    lake = _caught_up(signals.start_latest_signals, stream_table(spark, data_dir, "signal_history"))
+    lake = _caught_up(signals.start_latest_signals, stream_table(spark, inputs, "signal_history"))
     return lake.read(specs.LATEST_SIGNALS).drop("shard")
 
 
-def stream_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The running count of turbine rows, sorted by device."""
-    lake = _caught_up(counts.start_device_counts, stream_table(spark, data_dir, "turbine_history"))
+    lake = _caught_up(counts.start_device_counts, stream_table(spark, inputs, "turbine_history"))
     return counts.running_counts(lake)
 
 
-def stream_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_windowed_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turbine rows per device and ten seconds, newest windows included, sorted by window."""
-    lake = _caught_up(counts.start_window_counts, stream_table(spark, data_dir, "turbine_history"))
-    return lake.read(specs.WINDOW_COUNTS).drop("date").orderBy("window_start")
+    lake = _caught_up(counts.start_window_counts, stream_table(spark, inputs, "turbine_history"))
+    return counts.running_window_counts(lake)
 
 
-def stream_windowed_counts_final(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_windowed_counts_final(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The same counts for closed windows only. The archive is taken in one batch, so none of its rows is late."""
-    stream = stream_table(spark, data_dir, "turbine_history", batch_bytes=None)
+    stream = stream_table(spark, inputs, "turbine_history", batch_bytes=None)
     return _caught_up(counts.start_closed_window_counts, stream).read(specs.CLOSED_WINDOW_COUNTS).drop("date")
 
 
-def stream_turbine_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_turbine_hourly(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The maintained table of hourly turbine statistics."""
-    lake = _caught_up(statistics.start_turbine_hourly, stream_table(spark, data_dir, "turbine_history"))
+    lake = _caught_up(statistics.start_turbine_hourly, stream_table(spark, inputs, "turbine_history"))
     return lake.read(specs.TURBINE_HOURLY).drop("sum_rpm", "n_angle", "sum_angle", "date")
 
 
-def stream_sliding_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_wind(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each station's ten-minute mean wind and gust, minute by minute."""
-    lake = _caught_up(statistics.start_sliding_wind, stream_table(spark, data_dir, "weather_history"))
-    return lake.read(specs.SLIDING_WIND).drop("sum_windspeed", "date")
+    lake = _caught_up(statistics.start_sliding_wind, stream_table(spark, inputs, "weather_history"))
+    return statistics.sliding_wind(lake)
 
 
-def stream_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latency_monitor(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Message rate and delay per minute of the Kafka log."""
-    lake = _caught_up(statistics.start_latency_monitor, stream_table(spark, data_dir, "kafka_messages"))
+    lake = _caught_up(statistics.start_latency_monitor, stream_table(spark, inputs, "kafka_messages"))
     return lake.read(specs.LATENCY_BY_MINUTE).drop("date")
 
 
-def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_sessions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The periods in which each device was sending."""
-    return sessions.device_sessions(_caught_up(sessions.start_sessions, stream_table(spark, data_dir, "hub_events")))
+    return sessions.device_sessions(_caught_up(sessions.start_sessions, stream_table(spark, inputs, "hub_events")))
 
 
-def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_transitions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Alerts raised and cleared. The archive is taken in one batch, since its files need not be in log order."""
-    stream = stream_table(spark, data_dir, "kafka_messages", batch_bytes=None)
+    stream = stream_table(spark, inputs, "kafka_messages", batch_bytes=None)
     return _caught_up(alerts.start_alert_transitions, stream).read(specs.ALERT_TRANSITIONS).drop("date")
 
 
-def stream_alert_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_confirmation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each equipment alert checked against its gateway's weather."""
-    lake = _caught_up(alerts.start_alert_confirmation, stream_table(spark, data_dir, "kafka_messages"))
-    return lake.read(specs.ALERT_CONFIRMATIONS).drop("logged_at", "date")
+    lake = _caught_up(alerts.start_alert_confirmation, stream_table(spark, inputs, "kafka_messages"))
+    return alerts.alert_confirmations(lake)

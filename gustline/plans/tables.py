@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gustline.maintenance.backfill import READING_KEY, merge_uploads
 from gustline.maintenance.cleaning import clean_turbines, quarantine_nameless
+from gustline.operators.joins import join_summary
 from gustline.plans.ingest import stacked
-from gustline.sources.archive import read_table
+from gustline.sources.inputs import Inputs, read_table
 from gustline.storage import specs
 from gustline.storage.lake import Lake
 from gustline.storage.table import Table, TableSpec
@@ -22,23 +23,23 @@ def _load(lake: Lake, spec: TableSpec, rows: DataFrame) -> Table:
 
 def bronze_date_scan(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     first: datetime.date = datetime.date(2025, 6, 28),
     last: datetime.date = datetime.date(2025, 7, 2),
 ) -> DataFrame:
     """A range of dates of the registered weather table, by SQL that opens no file of any other date."""
-    table = _load(Lake.temporary(spark, "scan"), specs.WEATHER_RAW, read_table(spark, data_dir, "weather_history"))
+    table = _load(Lake.temporary(spark, "scan"), specs.WEATHER_RAW, read_table(spark, inputs, "weather_history"))
     return spark.sql(
         f"SELECT {', '.join(table.schema.names)} FROM {table.name} WHERE date BETWEEN :first AND :last",
         args={"first": first, "last": last},
     )
 
 
-def bronze_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_catalog(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What SQL users see once both histories are registered: catalog, tables, dates and row counts."""
     lake = Lake.temporary(spark, "catalog")
-    _load(lake, specs.TURBINE_RAW, read_table(spark, data_dir, "turbine_history"))
-    _load(lake, specs.WEATHER_RAW, read_table(spark, data_dir, "weather_history"))
+    _load(lake, specs.TURBINE_RAW, read_table(spark, inputs, "turbine_history"))
+    _load(lake, specs.WEATHER_RAW, read_table(spark, inputs, "weather_history"))
     return (
         stacked(lake)
         .groupBy(F.col("target").alias("table_name"), "date")
@@ -47,23 +48,23 @@ def bronze_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantined_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The quarantine table after setting aside the event-hub messages that name no device."""
     lake = Lake.temporary(spark, "quarantine")
-    quarantine_nameless(read_table(spark, data_dir, "hub_events"), lake)
+    quarantine_nameless(read_table(spark, inputs, "hub_events"), lake)
     return lake.read(specs.QUARANTINE).drop("date")
 
 
-def clean_turbine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_turbine_readings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The checked turbine table made from the turbine history."""
     lake = Lake.temporary(spark, "clean")
-    clean_turbines(read_table(spark, data_dir, "turbine_history"), lake)
+    clean_turbines(read_table(spark, inputs, "turbine_history"), lake)
     return lake.read(specs.TURBINE_CLEAN)
 
 
-def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The turbine table after merging the batched uploads, each row marked `kept`, `replaced` or `inserted`."""
-    table = _load(Lake.temporary(spark, "backfill"), specs.TURBINE_RAW, read_table(spark, data_dir, "turbine_history"))
-    changes = merge_uploads(table, read_table(spark, data_dir, "batched_messages"))
-    marked = table.read().join(changes, READING_KEY, "left").fillna({"change": "kept"})
+    table = _load(Lake.temporary(spark, "backfill"), specs.TURBINE_RAW, read_table(spark, inputs, "turbine_history"))
+    changes = merge_uploads(table, read_table(spark, inputs, "batched_messages"))
+    marked = join_summary(table.read(), changes, READING_KEY, "left").fillna({"change": "kept"})
     return marked.select(*table.schema.names, "change")

@@ -5,59 +5,59 @@ from pyspark.sql import DataFrame, SparkSession
 from gustline.analytics import latency, traffic, turbines
 from gustline.operators.decode import with_reading
 from gustline.operators.route import turbine_rows
-from gustline.sources.archive import read_table
+from gustline.sources.inputs import Inputs, read_table
 
 
-def device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Decode, split and count in one batch: the turbine table's rows per device, straight from the messages."""
-    return turbines.device_counts(turbine_rows(with_reading(read_table(spark, data_dir, "kafka_messages"))))
+    return turbines.device_counts(turbine_rows(with_reading(read_table(spark, inputs, "kafka_messages"))))
 
 
-def message_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_latency(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each message's delay from device to hub and from hub to log."""
-    return latency.latency_by_message(read_table(spark, data_dir, "kafka_messages"))
+    return latency.latency_by_message(read_table(spark, inputs, "kafka_messages"))
 
 
-def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Latency by device."""
-    return latency.latency_by_device(read_table(spark, data_dir, "kafka_messages"))
+    return latency.latency_by_device(read_table(spark, inputs, "kafka_messages"))
 
 
-def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_latency_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimated median and tail latency per day."""
-    return latency.daily_latency_quantiles(read_table(spark, data_dir, "kafka_messages"))
+    return latency.daily_latency_quantiles(read_table(spark, inputs, "kafka_messages"))
 
 
-def sender_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_clock_offsets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How far each gateway's clock is off."""
-    return latency.clock_offsets(read_table(spark, data_dir, "kafka_messages"))
+    return latency.clock_offsets(read_table(spark, inputs, "kafka_messages"))
 
 
-def out_of_order_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_order_readings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Readings that arrived after a newer one of the same device."""
-    return latency.out_of_order(read_table(spark, data_dir, "kafka_messages"))
+    return latency.out_of_order(read_table(spark, inputs, "kafka_messages"))
 
 
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Holes in the log's offsets."""
-    return traffic.offset_gaps(read_table(spark, data_dir, "kafka_messages"))
+    return traffic.offset_gaps(read_table(spark, inputs, "kafka_messages"))
 
 
-def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_throughput(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Hourly load of each partition of the log."""
-    return traffic.hourly_throughput(read_table(spark, data_dir, "kafka_messages"))
+    return traffic.hourly_throughput(read_table(spark, inputs, "kafka_messages"))
 
 
-def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_devices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimated active devices per day and per trailing week."""
-    return traffic.active_devices(read_table(spark, data_dir, "kafka_messages"))
+    return traffic.active_devices(read_table(spark, inputs, "kafka_messages"))
 
 
-def approx_chatty_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_chatty_devices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The devices that send more than one percent of all messages."""
-    return traffic.chatty_devices(read_table(spark, data_dir, "kafka_messages"))
+    return traffic.chatty_devices(read_table(spark, inputs, "kafka_messages"))
 
 
-def device_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_link_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Groups of gateways that stand in for each other."""
-    return traffic.gateway_groups(read_table(spark, data_dir, "kafka_messages"), read_table(spark, data_dir, "devices"))
+    return traffic.gateway_groups(read_table(spark, inputs, "kafka_messages"), read_table(spark, inputs, "devices"))

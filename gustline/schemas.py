@@ -22,8 +22,9 @@ SIGNALS = WEATHER_SIGNALS + TURBINE_SIGNALS
 MESSAGE_KEY = ("partition_id", "msg_offset")
 MESSAGE_KEY_DDL = "partition_id bigint, msg_offset bigint"
 
+HEADERS_TYPE = "array<struct<key: string, value: binary>>"
 BATCH_ENVELOPE = f"{MESSAGE_KEY_DDL}, timestamp timestamp, sender string, value binary"
-KAFKA_ENVELOPE = f"{BATCH_ENVELOPE}, headers array<struct<key: string, value: binary>>"
+KAFKA_ENVELOPE = f"{BATCH_ENVELOPE}, headers {HEADERS_TYPE}"
 HUB_ENVELOPE = f"{MESSAGE_KEY_DDL}, enqueued_at timestamp, sender string, body binary"
 
 INPUT_TABLES = {

@@ -1 +1 @@
-"""Readers for the hub's two endpoints and for archived tables. All deliver the envelopes of `schemas`."""
+"""Readers for the hub's two endpoints, for archives and for a lake's own tables, all in the shapes of `schemas`."""

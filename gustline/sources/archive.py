@@ -1,50 +1,35 @@
 """Archived tables: a folder with one Parquet file or directory `NAME.parquet` per table of `INPUT_TABLES`."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.schemas import INPUT_TABLES
 from gustline.storage.files import FileSystem, glob_escape
 
 # Archives carry lower-case column names; the library spells them as the payloads do.
-_PAYLOAD_SPELLING = {"deviceid": "deviceId", "devicetype": "deviceType"}
+PAYLOAD_SPELLING = {"deviceid": "deviceId", "devicetype": "deviceType"}
 
 # A backlog is worked off in micro-batches of this size, which bounds what a failure makes a job redo.
 BATCH_BYTES = 256 * 1024**3
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(folder: str, name: str) -> str:
     """Where an archive keeps the named table."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_archived(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An archived table, read with its declared schema so that no job is spent on inferring one."""
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
-    return rows.withColumnsRenamed(_PAYLOAD_SPELLING)
-
-
-class Fleet(NamedTuple):
-    """The three tables that reports on whole sites take."""
-
-    turbines: DataFrame
-    weather: DataFrame
-    devices: DataFrame
-
-
-def read_fleet(spark: SparkSession, data_dir: str) -> Fleet:
-    """Both histories and the device register."""
-    return Fleet(*(read_table(spark, data_dir, name) for name in ("turbine_history", "weather_history", "devices")))
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(folder, name))
+    return rows.withColumnsRenamed(PAYLOAD_SPELLING)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def stream_archived(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """An archived table as a stream of its present and future files.
 
     Files come in no particular order. A job that cares about order or lateness should pass
     `batch_bytes=None`, which puts all waiting files into one micro-batch.
     """
-    path = table_path(data_dir, name)
+    path = table_path(folder, name)
     if FileSystem(spark, path).is_file(path):
         # The file source follows directories and patterns but no single file, so give it a pattern of one.
         parent, file_name = path.rsplit("/", 1)
@@ -52,4 +37,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path).withColumnsRenamed(_PAYLOAD_SPELLING)
+    return reader.parquet(path).withColumnsRenamed(PAYLOAD_SPELLING)

@@ -4,6 +4,7 @@ Each needs its Spark connector package on the class path. Secrets come from the
 of `repr`, and are never written to checkpoints or tables.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -23,6 +24,12 @@ PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 # A backlog is worked off in micro-batches of this many messages.
 BATCH_MESSAGES = 500_000_000
 
+# A hub has few partitions and one may carry much of the load, so each is read by several tasks of this size.
+TASK_MESSAGES = 500_000
+
+# The event-hub connector's notation for the oldest message that a partition still holds.
+START_OF_STREAM = {"offset": "-1", "seqNo": -1, "enqueuedTime": None, "isInclusive": True}
+
 
 def _jaas_quote(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace('"', '\\"')
@@ -66,6 +73,7 @@ class KafkaSource:
             "includeHeaders": "true",
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": str(BATCH_MESSAGES),
+            "maxRecordsPerPartition": str(TASK_MESSAGES),
             **self.extra_options,
         }
 
@@ -92,17 +100,22 @@ def _encrypt_for_connector(spark: SparkSession, connection_string: str) -> str:
 
 @dataclass(frozen=True)
 class EventHubSource:
-    """One consumer group of an event hub."""
+    """One consumer group of an event hub.
+
+    This connector reads each partition in one task. Under heavy or uneven load prefer the hub's Kafka endpoint,
+    `KafkaSource.from_connection_string`.
+    """
 
     connection_string: str = field(repr=False)
     consumer_group: str = "$Default"
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self, spark: SparkSession) -> dict[str, str]:
-        """The connector's options."""
+        """The connector's options. A new checkpoint starts at the oldest message that the hub still holds."""
         return {
             "eventhubs.connectionString": _encrypt_for_connector(spark, self.connection_string),
             "eventhubs.consumerGroup": self.consumer_group,
+            "eventhubs.startingPosition": json.dumps(START_OF_STREAM),
             "maxEventsPerTrigger": str(BATCH_MESSAGES),
             **self.extra_options,
         }

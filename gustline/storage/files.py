@@ -12,11 +12,6 @@ def glob_escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def parent_of(path: str) -> str:
-    """The folder that holds a path."""
-    return path.rsplit("/", 1)[0]
-
-
 def name_of(path: str) -> str:
     """The last part of a path."""
     return path.rsplit("/", 1)[-1]
@@ -43,6 +38,10 @@ class FileSystem:
         """The sorted paths below `folder` that match."""
         return sorted(status.getPath().toString() for status in self._matches(folder, pattern))
 
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The last parts of those paths."""
+        return [name_of(path) for path in self.glob(folder, pattern)]
+
     def count(self, folder: str, pattern: str) -> int:
         """How many paths below `folder` match."""
         return len(self._matches(folder, pattern))
@@ -62,8 +61,7 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
-        """Rename in one step; never over or into something that exists."""
-        self.make_folder(parent_of(target))
+        """Rename in one step, to a free name in an existing folder."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 

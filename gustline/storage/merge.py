@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from gustline.operators.joins import join_null_safe
 from gustline.storage.table import Table
 
 
@@ -31,12 +32,13 @@ def touched_partitions(table: Table, rows: DataFrame) -> list[str | None] | None
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
     """Append the rows whose keys are not stored yet. Nulls match, and a key must always fall in the same partition."""
     if table.is_empty():
-        table.append(table.clustered(rows), label)
+        table.append(rows, label)
         return
     with cached(rows):
-        stored = table.read(touched_partitions(table, rows))
-        unseen = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-        table.append(table.clustered(unseen), label)
+        # Narrowing the stored keys to those of the rows first spares them a shuffle whenever the rows are few.
+        stored = table.read(touched_partitions(table, rows)).select(*keys)
+        seen = join_null_safe(stored, rows.select(*keys), keys, "left_semi")
+        table.append(join_null_safe(rows, seen, keys, "left_anti"), label)
 
 
 def overwrite(table: Table, rows: DataFrame, partitions: Collection | None = None, label: str | None = None) -> None:

@@ -25,6 +25,7 @@ BATCHED_TURBINE_RAW = replace(TURBINE_RAW, columns=f"{MESSAGE_KEY_DDL}, position
 BATCHED_WEATHER_RAW = replace(WEATHER_RAW, columns=f"{MESSAGE_KEY_DDL}, position int, {_WEATHER}")
 QUARANTINE = TableSpec("bronze", "quarantine", f"{HUB_ENVELOPE}, reason string, date date")
 
+DEVICES = TableSpec("silver", "devices", "deviceId string, site_id bigint, model string", partition=None)
 TURBINE_CLEAN = TableSpec(
     "silver",
     "turbine_clean",
@@ -61,7 +62,7 @@ ALERT_EVIDENCE = TableSpec(
 )
 
 DEVICE_COUNTS = TableSpec("gold", "device_counts", "deviceId string, n bigint", partition=None)
-WINDOW_COUNTS = TableSpec("gold", "window_counts", f"{_WINDOW_COUNT}, date date")
+WINDOW_COUNT_PARTS = TableSpec("gold", "window_count_parts", f"{_WINDOW_COUNT}, date date")
 CLOSED_WINDOW_COUNTS = TableSpec("gold", "closed_window_counts", f"{_WINDOW_COUNT}, date date", file_sink=True)
 ON_TIME_COUNTS = TableSpec("gold", "on_time_counts", f"{_WINDOW_COUNT}, date date")
 OPEN_WINDOWS = TableSpec("gold", "open_windows", f"{_WINDOW_COUNT}, newest timestamp", partition=None)
@@ -71,8 +72,10 @@ TURBINE_HOURLY = TableSpec(
     "deviceId string, hour_start timestamp, n bigint, n_rpm bigint, min_rpm double, avg_rpm double, "
     "max_rpm double, avg_angle double, sum_rpm double, n_angle bigint, sum_angle double, date date",
 )
-SLIDING_WIND = TableSpec(
-    "gold", "sliding_wind", f"{_WINDOW_COUNT}, avg_windspeed double, gust double, sum_windspeed double, date date"
+WIND_PARTS = TableSpec(
+    "gold",
+    "wind_parts",
+    "deviceId string, minute_start timestamp, n bigint, sum_windspeed double, gust double, date date",
 )
 LATENCY_BY_MINUTE = TableSpec(
     "gold",
@@ -85,9 +88,9 @@ ALERT_TRANSITIONS = TableSpec(
     "alert_transitions",
     f"{MESSAGE_KEY_DDL}, alert string, deviceId string, timestamp timestamp, raised boolean, date date",
 )
-ALERT_CONFIRMATIONS = TableSpec(
+ALERT_VERDICTS = TableSpec(
     "gold",
-    "alert_confirmations",
+    "alert_verdicts",
     f"{MESSAGE_KEY_DDL}, sender string, deviceId string, n_weather bigint, max_temperature double, "
     "confirmed boolean, logged_at timestamp, date date",
 )

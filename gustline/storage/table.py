@@ -1,33 +1,33 @@
-"""External Parquet tables whose writes can be repeated safely after a failure.
+"""External Parquet tables that a job can write to again after a failure.
 
-Spark writes every change to a staging folder first, and a rename then makes it count:
+A Parquet folder has no transactions, so Spark writes each change to a staging folder and renames bring it in:
 
-    turbine_raw/date=2025-07-09/                      appended files
-    turbine_raw/_revisions/0000000001-*/date=.../     a rewritten date; the catalog's partition points here
-    turbine_raw/_staging/                             unfinished writes, which no reader looks at
+    turbine_raw/date=2025-07-09/                        a date's files
+    turbine_raw/_versions/date=2025-07-09/0000000001/   its files after a rewrite; the catalog then points here
+    turbine_raw/_staging/                               writes on their way in, which no reader looks at
 
-Rewriting a date leaves its old files in place, so running queries finish undisturbed. The newest revision that
-holds a date is its current folder, which lets any catalog be rebuilt from the folders alone. Like streaming
-checkpoints, this needs a file system that renames atomically.
+A rewrite leaves the old files in place, so running queries finish undisturbed. Like streaming checkpoints, this
+needs a file system that renames atomically.
 """
 
+import json
 import time
 import uuid
-from collections.abc import Callable, Collection
+from collections import deque
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustline.storage.files import FileSystem, glob_escape, name_of, parent_of
+from gustline.storage.files import FileSystem, glob_escape, name_of
 
-# How long a running job keeps a revision of its own after replacing it, for the sake of slow readers.
-REVISION_GRACE_SECONDS = 3600
+# How long a running job keeps a folder of its own after replacing it, for the sake of slow readers.
+GRACE_SECONDS = 3600
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNPARTITIONED = "rows"
-_HOME_PROPERTY = "gustline.home"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -56,7 +56,11 @@ def sql_text(value: str) -> str:
 
 
 class Table:
-    """One writer's handle on a table; get it from `Lake.create` or `Lake.open`."""
+    """One writer's handle on a table; get it from `Lake.create` or `Lake.open`.
+
+    A write may carry a `label`. Repeating the last label writes nothing new and only finishes what the earlier
+    call left undone, which is how a redone micro-batch is stored exactly once.
+    """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, name: str, path: str):
         self.spark = spark
@@ -65,32 +69,27 @@ class Table:
         self.schema = StructType.fromDDL(spec.columns)
         self._files = FileSystem(spark, path)
         self.path = self._files.qualified(path)
-        self._in_catalog: dict[str, str] = {}
-        self._own_receipt: str | None = None
-        self._own_revisions: dict[str, float] = {}
+        self._pattern = f"{spec.partition}=*" if spec.partition else _UNPARTITIONED
+        self._published: dict[str, str] = {}
+        self._own_folders: set[str] = set()
+        self._retired: deque[tuple[float, str]] = deque()
 
     def register(self) -> None:
         """Make the table and all its partitions known to SQL. Doing so again changes nothing."""
         if not self._files.exists(self.path):
             raise FileNotFoundError(f"cannot register {self.name}: there is no folder {self.path}")
-        partition = self.spec.partition
-        known = [] if partition else [_UNPARTITIONED]
-        if self.spark.catalog.tableExists(self.name):
-            home = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_HOME_PROPERTY}')").first()["value"]
-            if home != self.path:
-                raise ValueError(f"cannot register {self.path}: the name {self.name} belongs to another table")
-            if partition:
-                known = [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        else:
-            partitioning = f"PARTITIONED BY ({partition})" if partition else ""
-            location = self.path if partition else f"{self.path}/{_UNPARTITIONED}"
+        if not self.spark.catalog.tableExists(self.name):
+            partitioning = f"PARTITIONED BY ({self.spec.partition})" if self.spec.partition else ""
+            location = self.path if self.spec.partition else f"{self.path}/{_UNPARTITIONED}"
             self._files.make_folder(location)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.columns}) USING parquet {partitioning} "
-                f"LOCATION {sql_text(location)} TBLPROPERTIES ('{_HOME_PROPERTY}' = {sql_text(self.path)})"
+                f"LOCATION {sql_text(location)}"
             )
-        self._in_catalog = {name: f"{self.path}/{name}" for name in known}
-        self._update_catalog()
+        elif not f"{self._registered_location()}/".startswith(f"{self.path}/"):
+            raise ValueError(f"cannot register {self.path}: the name {self.name} belongs to another table")
+        if not self.spec.file_sink:
+            self._publish(self._partition_names())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values, which may include None."""
@@ -103,7 +102,7 @@ class Table:
         return rows.where(wanted | column.isNull() if None in partitions else wanted)
 
     def follow(self) -> DataFrame:
-        """A stream of every row ever appended, without the partition column.
+        """A stream of the appended rows, without the partition column.
 
         Rewritten files are skipped, so a compaction never makes a follower see a row twice.
         """
@@ -113,39 +112,31 @@ class Table:
             schema = StructType([*stored, self.schema[partition]])
             return self.spark.readStream.schema(schema).parquet(self.path).drop(partition)
         reader = self.spark.readStream.schema(StructType(stored)).option("pathGlobFilter", "part-*")
-        return reader.parquet(f"{glob_escape(self.path)}/{{{self._pattern},_revisions/*/{self._pattern}}}")
+        return reader.parquet(f"{glob_escape(self.path)}/{{{self._pattern},_versions/*/*}}")
+
+    def folder(self, partition_name: str) -> str:
+        """Where the current files of a partition such as `date=2025-07-09` lie."""
+        return self._versions(partition_name)[-1]
 
-    def folders(self) -> dict[str, str]:
-        """Each partition's current folder, by the folder's name, such as `date=2025-07-09`."""
-        appended = self._files.glob(self.path, self._pattern)
-        rewritten = self._files.glob(self.path, f"_revisions/*/{self._pattern}")
-        return {name_of(folder): folder for folder in appended + rewritten}
+    def superseded(self) -> list[str]:
+        """The folders that rewrites have replaced. They can go once no query or follower needs them."""
+        replaced = (folder for name in self._partition_names() for folder in self._versions(name)[:-1])
+        return [folder for folder in replaced if self._files.exists(folder)]
 
     def is_empty(self) -> bool:
-        """Whether no data file has been written yet."""
-        return not any(self._files.count(folder, "*.parquet") for folder in self.folders().values())
+        """Whether the table has no data file."""
+        return not any(self._files.count(self.folder(name), "*.parquet") for name in self._partition_names())
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. A call that repeats the previous call's label only finishes what that one left undone.
+        """Add rows. Several writers may do so at the same time."""
 
-        The staged folder is the receipt: once it exists the rows are never written again, and whatever files
-        are still in it are those yet to be moved into the table.
-        """
-        receipt = f"{self.path}/_staging/{label or uuid.uuid4().hex}"
-        if not self._files.exists(receipt):
-            self._files.move(self._stage(rows, file_prefix="part"), receipt)
-            if self._own_receipt:
-                self._files.remove(self._own_receipt)
-            self._own_receipt = receipt
-        current = self.folders()
-        for staged in self._files.glob(receipt, self._pattern):
-            partition = name_of(staged)
-            if partition not in current:
-                self._files.move(staged, f"{self.path}/{partition}")
-                continue
-            for file in self._files.glob(staged, "*.parquet"):
-                self._files.move(file, f"{current[partition]}/{name_of(file)}")
-        self._update_catalog()
+        def move_in(staged: str, name: str) -> None:
+            folder = self.folder(name)
+            self._files.make_folder(folder)
+            for file in self._files.names(staged, "*.parquet"):
+                self._files.move(f"{staged}/{file}", f"{folder}/{file}")
+
+        self._apply(label, lambda folder: self._write(rows, folder, "part"), move_in)
 
     def rewrite(
         self,
@@ -157,83 +148,112 @@ class Table:
         """Replace the rows of the given partitions, or of all, by `change(those rows)`.
 
         Each partition switches from its old files to its new ones in one step, and other partitions are not
-        touched. A label that was applied before is not applied again. Nothing is locked: a writer that gets in
-        while the new files are being written is noticed, and the rewrite fails without effect.
+        touched. Nothing is locked, so keep other writers off these partitions meanwhile. One that gets in while
+        the new files are being written is noticed, and the rewrite then fails without effect.
         """
-        if not (label and self._files.count(self.path, f"_revisions/*-{label}")):
-            names = None if partitions is None else {self._folder_name(value) for value in partitions}
-            before = self._contents(names)
-            staged = self._stage(change(self.read(partitions)), "rewritten", rows_per_file)
-            written = {name_of(folder) for folder in self._files.glob(staged, self._pattern)}
-            if names is not None and not written <= names:
-                raise ValueError(f"rows for {sorted(written - names)} lie outside the partitions being rewritten")
-            for emptied in before.keys() - written:
-                self._files.make_folder(f"{staged}/{emptied}")
-            if self._contents(names) != before:
+        chosen = None if partitions is None else {self._partition_name(value) for value in partitions}
+
+        def write(folder: str) -> None:
+            before = self._contents(chosen)
+            self._publish(before)
+            self._write(change(self.read(partitions)), folder, "rewritten", rows_per_file)
+            written = set(self._files.names(folder, self._pattern))
+            if chosen is not None and not written <= chosen:
+                raise ValueError(f"rows for {sorted(written - chosen)} lie outside the partitions being rewritten")
+            if self._contents(chosen) != before:
                 raise ConcurrentWriteError(f"{self.name} changed during the rewrite; run it again")
-            self._commit_revision(staged, label or uuid.uuid4().hex)
-        self._update_catalog()
+            for emptied in before.keys() - written:
+                self._files.make_folder(f"{folder}/{emptied}")
+
+        self._apply(label, write, self._switch)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows shuffled for writing: small partitions get one file each, and large ones are split over tasks."""
         return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows
 
-    @property
-    def _pattern(self) -> str:
-        return f"{self.spec.partition}=*" if self.spec.partition else _UNPARTITIONED
+    def _registered_location(self) -> str:
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
+        return json.loads(description).get("location", "")
 
-    def _folder_name(self, value: object) -> str:
+    def _partition_name(self, value: object) -> str:
         return f"{self.spec.partition}={_NULL_PARTITION if value is None else value}"
 
-    def _contents(self, names: Collection[str] | None) -> dict[str, tuple[str, int]]:
-        """Folder and file count by partition. Files are only ever added, so this reveals any change."""
-        folders = {name: folder for name, folder in self.folders().items() if names is None or name in names}
-        return {name: (folder, self._files.count(folder, "*.parquet")) for name, folder in folders.items()}
+    def _partition_names(self) -> list[str]:
+        return sorted(set(self._files.names(self.path, f"{{{self._pattern},_versions/*}}")))
 
-    def _stage(self, rows: DataFrame, file_prefix: str, rows_per_file: int = 0) -> str:
-        if self.spec.file_sink:
-            raise ValueError(f"{self.name} belongs to a streaming file sink and takes no other writes")
-        staged = f"{self.path}/_staging/attempt-{uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names).write.option("mapreduce.output.basename", file_prefix)
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    def _versions(self, name: str) -> list[str]:
+        """A partition's folders, oldest first. The first need not exist."""
+        return [f"{self.path}/{name}", *self._files.glob(f"{self.path}/_versions/{name}", "*")]
+
+    def _contents(self, names: Iterable[str] | None) -> dict[str, tuple[str, int]]:
+        """Folder and file count of the filled partitions. Files are only ever added, so this reveals any change."""
+        folders = {name: self.folder(name) for name in (self._partition_names() if names is None else names)}
+        return {name: (folder, n) for name, folder in folders.items() if (n := self._files.count(folder, "*.parquet"))}
+
+    def _write(self, rows: DataFrame, folder: str, file_prefix: str, rows_per_file: int = 0) -> None:
+        options = {"mapreduce.output.basename": file_prefix, "maxRecordsPerFile": rows_per_file}
+        writer = rows.select(*self.schema.names).write.options(**options)
         if self.spec.partition:
-            writer.partitionBy(self.spec.partition).parquet(staged)
+            writer.partitionBy(self.spec.partition).parquet(folder)
         else:
-            writer.parquet(f"{staged}/{_UNPARTITIONED}")
-        return staged
-
-    def _commit_revision(self, staged: str, label: str) -> None:
-        earlier = self._files.glob(self.path, "_revisions/*")
-        number = int(name_of(earlier[-1]).split("-")[0]) + 1 if earlier else 1
-        in_use = {parent_of(folder) for folder in self.folders().values()}
-        revision = f"{self.path}/_revisions/{number:010d}-{label}"
-        self._files.move(staged, revision)
-
-        now = time.monotonic()
-        for own, last_used in list(self._own_revisions.items()):
-            if own in in_use:
-                self._own_revisions[own] = now
-            elif now - last_used >= REVISION_GRACE_SECONDS:
-                self._files.remove(own)
-                del self._own_revisions[own]
-        self._own_revisions[revision] = now
-
-    def _partition_clause(self, folder_name: str) -> str:
+            writer.parquet(f"{folder}/{_UNPARTITIONED}")
+
+    def _apply(self, label: str | None, write: Callable[[str], None], move_in: Callable[[str, str], None]) -> None:
+        """Write a change, unless its label shows that this was done, and move in the partitions still staged."""
+        if self.spec.file_sink:
+            raise ValueError(f"{self.name} belongs to a streaming file sink and takes no other writes")
+        staged = f"{self.path}/_staging/{label or uuid.uuid4().hex}"
+        if not self._files.exists(staged):
+            self._remove_retired()
+            attempt = f"{self.path}/_staging/attempt-{uuid.uuid4().hex}"
+            write(attempt)
+            self._move_own(attempt, staged)
+        names = self._files.names(staged, self._pattern)
+        for name in names:
+            move_in(f"{staged}/{name}", name)
+        self._publish(names)
+        self._retire(staged)
+
+    def _switch(self, staged: str, name: str) -> None:
+        """Make a staged folder the partition's newest version."""
+        first, *later = self._versions(name)
+        if not later and not self._files.exists(first):
+            self._files.move(staged, first)
+            return
+        number = int(name_of(later[-1])) + 1 if later else 1
+        self._files.make_folder(f"{self.path}/_versions/{name}")
+        self._move_own(staged, f"{self.path}/_versions/{name}/{number:010d}")
+        if later:
+            self._retire(later[-1])
+
+    def _publish(self, names: Iterable[str]) -> None:
+        """Point the catalog at the current folders of these partitions."""
+        changed = {name: folder for name in names if (folder := self.folder(name)) != self._published.get(name)}
+        if changed and self.spec.partition:
+            additions = (f"{self._clause(name)} LOCATION {sql_text(folder)}" for name, folder in changed.items())
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(additions)}")
+        for name, folder in changed.items():
+            if folder != f"{self.path}/{name}":
+                self.spark.sql(f"ALTER TABLE {self.name} {self._clause(name)} SET LOCATION {sql_text(folder)}")
+        self._published |= changed
+        self.spark.catalog.refreshTable(self.name)
+
+    def _clause(self, name: str) -> str:
         if not self.spec.partition:
             return ""
-        value = folder_name.split("=", 1)[1]
+        value = name.split("=", 1)[1]
         return f"PARTITION ({self.spec.partition} = {'null' if value == _NULL_PARTITION else sql_text(value)})"
 
-    def _update_catalog(self) -> None:
-        current = self.folders()
-        additions = []
-        for name, folder in current.items():
-            clause, location = self._partition_clause(name), f"LOCATION {sql_text(folder)}"
-            if name not in self._in_catalog:
-                additions.append(f"{clause} {location}")
-            elif self._in_catalog[name] != folder:
-                self.spark.sql(f"ALTER TABLE {self.name} {clause} SET {location}")
-        if additions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(additions)}")
-        self._in_catalog = current
-        self.spark.catalog.refreshTable(self.name)
+    def _move_own(self, source: str, target: str) -> None:
+        self._files.move(source, target)
+        self._own_folders.add(target)
+
+    def _retire(self, folder: str) -> None:
+        """Note a folder for later removal, but only if this very handle made it."""
+        if folder in self._own_folders:
+            self._own_folders.remove(folder)
+            self._retired.append((time.monotonic(), folder))
+
+    def _remove_retired(self) -> None:
+        while self._retired and time.monotonic() - self._retired[0][0] >= GRACE_SECONDS:
+            self._files.remove(self._retired.popleft()[1])

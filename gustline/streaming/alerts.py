@@ -9,8 +9,8 @@ from gustline.functions.numbers import finite
 from gustline.functions.payloads import may_contain
 from gustline.functions.signals import ALERT_TEMPERATURE, is_station
 from gustline.functions.times import plus_seconds, utc_date
-from gustline.operators.decode import LOG_ORDER, with_reading
-from gustline.operators.sequences import with_previous
+from gustline.operators.decode import LOG_ORDER, with_log_slices, with_reading
+from gustline.operators.sequences import SLICE, with_previous
 from gustline.operators.trailing import with_trailing
 from gustline.schemas import MESSAGE_KEY
 from gustline.storage import specs
@@ -18,14 +18,18 @@ from gustline.storage.lake import Lake
 from gustline.storage.merge import cached, upsert
 from gustline.streaming.runner import start_batches
 
+# Weather bears on an alert if it was logged at most this many seconds before or after it.
+CONFIRMATION_REACH = 3
+
+_ALERTS = [WEATHER_ALERT, EQUIPMENT_ALERT]
 _ALERT_KEY = ["deviceId", "alert"]
 
 
-def _flags(messages: DataFrame) -> DataFrame:
-    """One row per message of a named device and flag that it carries."""
-    names = [WEATHER_ALERT, EQUIPMENT_ALERT]
-    flagged = with_reading(messages.withColumns({name: header_flag(name) for name in names}), ["deviceId"])
-    return flagged.unpivot([*LOG_ORDER, "deviceId"], names, "alert", "raised").dropna(subset=["deviceId", "raised"])
+def _turns(flagged: DataFrame) -> DataFrame:
+    """Per device and alert, the first flag and every one that differs from the flag `before` it."""
+    flags = with_log_slices(flagged).unpivot([SLICE, *LOG_ORDER, "deviceId"], _ALERTS, "alert", "raised")
+    ordered = with_previous(flags.dropna(subset="raised"), {"before": "raised"}, _ALERT_KEY, LOG_ORDER)
+    return ordered.where(~F.col("before").eqNullSafe(F.col("raised")))
 
 
 def start_alert_transitions(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -37,9 +41,8 @@ def start_alert_transitions(messages: DataFrame, lake: Lake, every: str | None =
     """
     transitions, states = lake.create(specs.ALERT_TRANSITIONS), lake.create(specs.ALERT_STATES)
 
-    def notify(flags: DataFrame, label: str) -> None:
-        ordered = with_previous(flags, {"before": "raised"}, _ALERT_KEY, LOG_ORDER)
-        with cached(ordered.where(~F.col("before").eqNullSafe(F.col("raised")))) as turns:
+    def notify(batch: DataFrame, label: str) -> None:
+        with cached(batch), cached(_turns(batch)) as turns:
             changes = (
                 turns.join(states.read().withColumnRenamed("raised", "stored"), _ALERT_KEY, "left")
                 .where(F.col("raised") != F.coalesce("before", "stored", F.lit(False)))
@@ -50,7 +53,9 @@ def start_alert_transitions(messages: DataFrame, lake: Lake, every: str | None =
             last = turns.groupBy(_ALERT_KEY).agg(F.max_by("raised", F.struct(*LOG_ORDER)).alias("raised"))
             upsert(states, last, _ALERT_KEY)
 
-    return start_batches(_flags(messages), notify, lake, transitions.spec.name, every)
+    flagged = with_reading(messages.withColumns({name: header_flag(name) for name in _ALERTS}), ["deviceId"])
+    named = flagged.select(*LOG_ORDER, "deviceId", *_ALERTS).dropna(subset="deviceId")
+    return start_batches(named, notify, lake, transitions.spec.name, every)
 
 
 def _evidence(messages: DataFrame) -> DataFrame:
@@ -72,41 +77,63 @@ def _evidence(messages: DataFrame) -> DataFrame:
     )
 
 
-def _confirm(evidence: DataFrame, reach: int) -> DataFrame:
-    """Each alert with the count and peak of its gateway's temperatures within `reach` seconds either way.
+def _logged_near(batch: DataFrame, seconds: int) -> Column:
+    """Whether a row was logged within so many seconds of the batch's period, in a form that prunes dates."""
+    bounds = batch.agg(F.min(F.unix_micros("logged_at")), F.max(F.unix_micros("logged_at"))).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in bounds)
+    first, last = plus_seconds(first, -seconds), plus_seconds(last, seconds)
+    return F.col("date").between(utc_date(first), utc_date(last)) & F.col("logged_at").between(first, last)
+
+
+def _new_verdicts(fresh: DataFrame, stored: DataFrame, reach: int) -> DataFrame:
+    """The count and peak of the weather around each fresh alert, and around each stored one with fresh weather.
 
-    An alert looks back from the far end of its period, which makes this a trailing aggregate and not a join.
+    An alert looks back from the far end of its period, which makes this a trailing aggregate over each
+    gateway's distinct instants. No alert is ever paired with a weather message.
     """
-    alerts = evidence.where("is_alert").drop("temperature").withColumn("at", plus_seconds("logged_at", reach))
-    temperatures = evidence.dropna(subset="temperature").select("sender", F.col("logged_at").alias("at"), "temperature")
-    timeline = alerts.unionByName(temperatures, allowMissingColumns=True)
-    statistics = {"n_weather": "count", "max_temperature": "max"}
-    measured = with_trailing(timeline, ["sender"], "at", 2 * reach, "temperature", statistics)
-    return measured.where("is_alert").withColumn("confirmed", F.col("max_temperature") > ALERT_TEMPERATURE)
-
-
-def _logged_near(first_micros: int, last_micros: int, seconds: int) -> Column:
-    """Whether a row was logged within so many seconds of a period, in a form that prunes dates."""
-    first = plus_seconds(F.timestamp_micros(F.lit(first_micros)), -seconds)
-    last = plus_seconds(F.timestamp_micros(F.lit(last_micros)), seconds)
-    return F.col("date").between(utc_date(first), utc_date(last)) & F.col("logged_at").between(first, last)
+    evidence = fresh.withColumn("is_fresh", F.lit(True)).unionByName(stored.withColumn("is_fresh", F.lit(False)))
+    alerts = evidence.where("is_alert").withColumn("at", plus_seconds("logged_at", reach))
+    weather = evidence.dropna(subset="temperature").withColumn("at", F.col("logged_at"))
+    instants = (
+        weather.select("sender", "at", "temperature", "is_fresh")
+        .unionByName(alerts.select("sender", "at", "is_alert"), allowMissingColumns=True)
+        .groupBy("sender", "at")
+        .agg(
+            F.count("temperature").alias("n"),
+            *(F.max(name).alias(name) for name in ("temperature", "is_fresh", "is_alert")),
+        )
+    )
+    statistics = {"n_weather": ("sum", "n"), "max_temperature": ("max", "temperature"), "has_news": ("max", "is_fresh")}
+    periods = with_trailing(instants, ["sender"], "at", 2 * reach, statistics).where("is_alert")
+    return (
+        alerts.join(periods.select("sender", "at", *statistics), ["sender", "at"], "left")
+        .where(F.col("is_fresh") | F.col("has_news"))
+        .fillna({"n_weather": 0})
+        .withColumn("confirmed", F.col("max_temperature") > ALERT_TEMPERATURE)
+    )
 
 
-def start_alert_confirmation(messages: DataFrame, lake: Lake, every: str | None = None, reach: int = 3) -> StreamingQuery:
-    """Maintain `alert_confirmations`: whether the weather that a gateway sent around an equipment alert was hot.
+def start_alert_confirmation(
+    messages: DataFrame, lake: Lake, every: str | None = None, reach: int = CONFIRMATION_REACH
+) -> StreamingQuery:
+    """Append to `alert_verdicts` whether the weather that a gateway sent around an equipment alert was hot.
 
-    An alert gets its verdict at once, and a new one if weather for it comes in a later batch. A stream-stream
+    An alert gets its verdict at once, and another one if weather for it comes in a later batch. A stream-stream
     join would hold back the newest alerts, and would compare each alert with all of its gateway's weather.
     """
-    evidence, verdicts = lake.create(specs.ALERT_EVIDENCE), lake.create(specs.ALERT_CONFIRMATIONS)
+    evidence, verdicts = lake.create(specs.ALERT_EVIDENCE), lake.create(specs.ALERT_VERDICTS)
 
     def check(batch: DataFrame, label: str) -> None:
         with cached(batch):
+            stored = evidence.read().where(_logged_near(batch, 2 * reach))
+            verdicts.append(_new_verdicts(batch, stored, reach), label)
+            # This comes last, so that a redone batch never finds itself among the stored evidence.
             evidence.append(batch, label)
-            first, last = batch.agg(F.min(F.unix_micros("logged_at")), F.max(F.unix_micros("logged_at"))).first()
-        if first is not None:
-            nearby = evidence.read().where(_logged_near(first, last, 2 * reach))
-            affected = _confirm(nearby, reach).where(_logged_near(first, last, reach))
-            upsert(verdicts, affected.select(*verdicts.schema.names), MESSAGE_KEY)
 
     return start_batches(_evidence(messages), check, lake, verdicts.spec.name, every)
+
+
+def alert_confirmations(lake: Lake) -> DataFrame:
+    """Each alert's latest verdict. Weather is only ever added, so the latest figures are the greatest."""
+    latest = (F.max(name).alias(name) for name in ("n_weather", "max_temperature", "confirmed"))
+    return lake.read(specs.ALERT_VERDICTS).groupBy(*MESSAGE_KEY, "sender", "deviceId").agg(*latest)

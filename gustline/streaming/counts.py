@@ -1,14 +1,16 @@
 """Counting a bronze stream by device and by window. The three windowed jobs differ in what a late row does."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.analytics.turbines import COUNT_WINDOW_SECONDS, with_window
+from gustline.analytics.turbines import COUNT_WINDOW_SECONDS, window_counts, with_window
 from gustline.functions.times import DAY, MINUTE, plus_seconds, utc_date
 from gustline.storage import specs
 from gustline.storage.lake import Lake
-from gustline.storage.merge import accumulate, cached, overwrite
+from gustline.storage.merge import cached, overwrite
 from gustline.streaming.runner import start_batches, start_file_sink, state_on_disk
 
 _WINDOW_KEY = ("deviceId", "window_start", "window_end")
@@ -29,20 +31,27 @@ def running_counts(lake: Lake) -> DataFrame:
 def start_window_counts(
     rows: DataFrame, lake: Lake, every: str | None = None, seconds: int = COUNT_WINDOW_SECONDS
 ) -> StreamingQuery:
-    """Keep `window_counts` up to date; a row corrects its window however late it comes.
+    """Count rows per device and window, to be read by `running_window_counts`; no row is ever too late.
 
-    No window ever closes, so a state store would grow without end. The totals live in the table instead.
+    No window ever closes, so a state store would grow without end, and correcting stored totals would rewrite
+    a whole date for each micro-batch. Each batch appends its own counts to `window_count_parts` instead.
     """
-    table = lake.create(specs.WINDOW_COUNTS)
-
-    def fold(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*_WINDOW_KEY).agg(F.sum("n").alias("n")).withColumn("date", utc_date("window_start"))
+    table = lake.create(specs.WINDOW_COUNT_PARTS)
 
     def count(batch: DataFrame, label: str) -> None:
-        accumulate(table, with_window(batch, seconds).withColumn("n", F.lit(1)), fold, label)
+        table.append(window_counts(batch, seconds).withColumn("date", utc_date("window_start")), label)
+
+    return start_batches(rows.select("deviceId", "timestamp"), count, lake, table.spec.name, every)
+
 
-    timed = rows.where(F.col("timestamp").isNotNull()).select("deviceId", "timestamp")
-    return start_batches(timed, count, lake, table.spec.name, every)
+def running_window_counts(lake: Lake, since: datetime.date | None = None) -> DataFrame:
+    """The counts so far, sorted by window: of all dates, or of those from `since` on."""
+    parts = lake.read(specs.WINDOW_COUNT_PARTS)
+    if since:
+        parts = parts.where(F.col("date") >= since)
+    # Ranges of windows serve the sum and the order with one shuffle.
+    totals = parts.repartitionByRange("window_start", "deviceId").groupBy(*_WINDOW_KEY).agg(F.sum("n").alias("n"))
+    return totals.orderBy("window_start", "deviceId")
 
 
 def start_closed_window_counts(

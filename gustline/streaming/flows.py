@@ -46,5 +46,5 @@ def run_live_counts(messages: DataFrame, lake: Lake, every: str | None = None) -
 
 
 def run_landing_and_split(messages: DataFrame, lake: Lake, every: str | None = None) -> None:
-    """Land Kafka messages in `iot_raw` while a second stream makes the bronze tables from that table alone."""
+    """Land messages in `iot_raw` while a second stream makes the bronze tables from that table alone."""
     _run_pair(messages, lake, start_raw_landing, IOT_RAW, start_bronze_ingest, every)

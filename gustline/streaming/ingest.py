@@ -22,7 +22,7 @@ from gustline.operators.route import (
     type_by_schema,
     weather_rows,
 )
-from gustline.schemas import MESSAGE_KEY, MESSAGE_KEY_DDL, READING_FIELDS, reading_ddl
+from gustline.schemas import HEADERS_TYPE, MESSAGE_KEY, MESSAGE_KEY_DDL, READING_FIELDS, reading_ddl
 from gustline.storage import specs
 from gustline.storage.lake import Lake
 from gustline.storage.merge import cached
@@ -104,8 +104,14 @@ def start_routed_ingest(
 
 
 def start_raw_landing(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep Kafka messages unchanged in `iot_raw`, by date of arrival, for replays and for further streams."""
-    return start_file_sink(messages.withColumn("date", utc_date("timestamp")), lake, specs.IOT_RAW, every)
+    """Keep messages unchanged in `iot_raw`, by date of arrival, for replays and for further streams.
+
+    The table has the Kafka envelope; messages from elsewhere have null `headers`.
+    """
+    landed = messages.withColumnsRenamed({"enqueued_at": "timestamp", "body": "value"})
+    if "headers" not in landed.columns:
+        landed = landed.withColumn("headers", F.lit(None).cast(HEADERS_TYPE))
+    return start_file_sink(landed.withColumn("date", utc_date("timestamp")), lake, specs.IOT_RAW, every)
 
 
 def start_preview(stream: DataFrame, lake: Lake, name: str, every: str | None = None) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Starting streams, and waiting for them."""
 
+import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gustline.storage.lake import Lake
 from gustline.storage.table import TableSpec
 
+_log = logging.getLogger(__name__)
+
 # Called with a micro-batch and a label that is the same whenever that batch is redone, and never otherwise.
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -18,6 +21,8 @@ _DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -34,7 +39,9 @@ def start_batches(
     def with_label(batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in its checkpoint: it survives restarts, and a new checkpoint gets a new one.
         query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        started = time.monotonic()
         handle(batch, f"{query_id}-{batch_id}")
+        _log.info("%s stored batch %d in %.1f s", name, batch_id, time.monotonic() - started)
 
     return _start(stream.writeStream.outputMode(mode).foreachBatch(with_label), lake, name, every)
 

@@ -1,16 +1,18 @@
 """Statistics that stay current while data arrives and for which no row is ever too late.
 
 Where the number of groups grows with both the fleet and time, each micro-batch is reduced to partial aggregates
-and added to the stored ones of its dates. Executors then hold no state, however long the job runs.
+and added to a table. Executors then hold no state, however long the job runs.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.analytics.latency import EXPECTED_LATENCY_MS
 from gustline.functions.signals import is_angle, is_speed, speed
-from gustline.functions.times import HOUR, MINUTE, period_start, plus_seconds, utc_date
+from gustline.functions.times import HOUR, MINUTE, period_start, utc_date
 from gustline.operators.decode import with_latency
 from gustline.storage import specs
 from gustline.storage.lake import Lake
@@ -46,37 +48,38 @@ def start_turbine_hourly(turbines: DataFrame, lake: Lake, every: str | None = No
     )
 
 
-def _fold_wind(partials: DataFrame) -> DataFrame:
-    totals = partials.groupBy("deviceId", "window_start", "window_end").agg(
-        F.sum("n").alias("n"), F.sum("sum_windspeed").alias("sum_windspeed"), F.max("gust").alias("gust")
-    )
-    return totals.withColumns({"avg_windspeed": F.col("sum_windspeed") / F.col("n"), "date": utc_date("window_start")})
-
-
-def start_sliding_wind(
-    weather: DataFrame, lake: Lake, every: str | None = None, slide: int = MINUTE, slides_per_window: int = 10
-) -> StreamingQuery:
-    """Maintain `sliding_wind`: each station's mean wind and strongest gust in overlapping windows.
+def start_sliding_wind(weather: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Track each station's mean wind and strongest gust, to be read at any time by `sliding_wind`.
 
-    Rows are summed per slide first, so only those sums, and not the rows, are repeated for every window.
+    Each batch appends its sums per minute to `wind_parts`. Windows of any length are made of those, so nothing
+    is stored once per overlapping window.
     """
-    table = lake.create(specs.SLIDING_WIND)
+    table = lake.create(specs.WIND_PARTS)
 
     def add(batch: DataFrame, label: str) -> None:
-        slides = batch.groupBy("deviceId", period_start("timestamp", slide).alias("slide_start")).agg(
+        minutes = batch.groupBy("deviceId", period_start("timestamp", MINUTE).alias("minute_start")).agg(
             F.count("*").alias("n"), F.sum("windspeed").alias("sum_windspeed"), F.max("windspeed").alias("gust")
         )
-        windows = (
-            slides.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(slides_per_window - 1))))
-            .withColumn("window_start", plus_seconds("slide_start", -F.col("age") * slide))
-            .withColumn("window_end", plus_seconds("window_start", slide * slides_per_window))
-        )
-        accumulate(table, windows, _fold_wind, label)
+        table.append(minutes.withColumn("date", utc_date("minute_start")), label)
 
     usable = weather.dropna(subset=["deviceId", "timestamp"]).where(is_speed("windspeed"))
     return start_batches(usable.select("deviceId", "timestamp", "windspeed"), add, lake, table.spec.name, every)
 
 
+def sliding_wind(lake: Lake, minutes: int = 10, since: datetime.date | None = None) -> DataFrame:
+    """Per station, the wind in windows of so many minutes, one starting each minute: all, or from `since` on."""
+    parts = lake.read(specs.WIND_PARTS)
+    windowed = parts.withColumn("window", F.window("minute_start", f"{minutes} minutes", "1 minute"))
+    if since:
+        windowed = windowed.where((F.col("date") >= since) & (utc_date("window.start") >= since))
+    edges = (F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
+    return windowed.groupBy("deviceId", *edges).agg(
+        F.sum("n").alias("n"),
+        (F.sum("sum_windspeed") / F.sum("n")).alias("avg_windspeed"),
+        F.max("gust").alias("gust"),
+    )
+
+
 def start_latency_monitor(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Maintain `latency_by_minute`: the rate and delay of Kafka messages. State is one row per minute of the log."""
     table = lake.create(specs.LATENCY_BY_MINUTE)

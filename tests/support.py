@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gustline.schemas import INPUT_TABLES
-from gustline.sources.archive import read_table, stream_table
+from gustline.sources.inputs import read_table, stream_table
 from gustline.storage.lake import Lake
 
 DAY = 86_400
@@ -66,7 +66,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over an archive."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in (name for name in INPUT_TABLES if name in statement):
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = connection.sql(statement).to_arrow_table()

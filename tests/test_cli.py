@@ -3,7 +3,7 @@
 import pytest
 
 from gustline import cli
-from gustline.sources.archive import read_table
+from gustline.sources.inputs import read_table
 from gustline.sources.brokers import KafkaSource
 from gustline.storage import specs
 from tests.support import in_new_catalog, kafka_message, payload

@@ -14,7 +14,7 @@ from gustline.functions.times import parse_device_time, utc_date, utc_text
 from gustline.operators.decode import envelope_view, explode_batches, with_reading
 from gustline.plans.readings import encode_messages
 from gustline.schemas import KAFKA_ENVELOPE, READING_FIELDS, SIGNALS
-from gustline.sources.archive import read_fleet
+from gustline.sources.inputs import read_fleet
 from tests.support import amqp_time, assert_same_rows, at, frame, kafka_message, payload, rows_of
 
 

@@ -11,7 +11,7 @@ from gustline.analytics.traffic import active_devices
 from gustline.analytics.turbines import even_sample
 from gustline.plans import readings, traffic
 from gustline.plans.expected import expand
-from gustline.sources.archive import read_table
+from gustline.sources.inputs import read_table
 from tests.support import assert_same_rows, rows_of, run_sql
 
 

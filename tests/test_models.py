@@ -12,7 +12,7 @@ from gustline.models import equipment_alerts, regimes, rotor_speed, wear, wind_f
 from gustline.plans import models
 from gustline.plans.expected import expand
 from gustline.plans.models import HISTORY_CUTOFF, MESSAGE_CUTOFF
-from gustline.sources.archive import read_fleet, read_table
+from gustline.sources.inputs import read_fleet, read_table
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, run_sql, turbine_row
 
 LONG_AGO = datetime.datetime(1960, 1, 1, tzinfo=datetime.UTC)

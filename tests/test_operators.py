@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
 import pytest
@@ -13,7 +13,7 @@ from gustline.operators.components import component_roots
 from gustline.operators.joins import asof_join
 from gustline.operators.medians import lower_median
 from gustline.operators.runs import RunRule, find_runs
-from gustline.operators.sequences import time_slice, with_greatest_before, with_previous
+from gustline.operators.sequences import SLICE, time_slice, with_even_slices, with_greatest_before, with_previous
 from gustline.operators.series import resample, smooth
 from gustline.operators.trailing import with_trailing
 from tests.support import assert_same_rows, at, frame
@@ -42,7 +42,8 @@ def points(spark, series):
 @pytest.mark.parametrize("operator, pick", [(with_previous, lambda values: values[-1]), (with_greatest_before, max)])
 def test_looking_back_crosses_slices_and_skips_nulls(series, points, operator, pick, slice_seconds):
     sparse = points.withColumn("value", F.nullif("value", F.lit(1.0)))
-    result = operator(sparse, {"found": "value"}, ["deviceId"], ["timestamp"], time_slice("timestamp", slice_seconds))
+    sliced = sparse.withColumn(SLICE, time_slice("timestamp", slice_seconds))
+    result = operator(sliced, {"found": "value"}, ["deviceId"], ["timestamp"])
     expected = []
     for device, own in series.items():
         for index, (seconds, _) in enumerate(own):
@@ -51,6 +52,14 @@ def test_looking_back_crosses_slices_and_skips_nulls(series, points, operator, p
     assert_same_rows(result.drop("value"), expected)
 
 
+def test_even_slices_follow_the_order_and_split_a_burst_at_one_instant(spark):
+    instant = F.when(F.col("id").between(2000, 6000), 2000).otherwise(F.col("id"))
+    rows = spark.range(10_000).select(instant.alias("instant"), (-F.col("id")).alias("tiebreak"))
+    slices = [row[-1] for row in sorted(with_even_slices(rows, F.array("instant", "tiebreak"), 500).collect())]
+    assert len(slices) == 10_000 and slices == sorted(slices)
+    assert max(Counter(slices).values()) < 2 * 500
+
+
 @pytest.mark.parametrize("slice_seconds", [1, 45, 10**9])
 def test_runs_do_not_depend_on_the_slices(series, points, slice_seconds):
     runs = find_runs(points, RunRule({}, level="value"), F.col("n_points") >= 3, slice_seconds)
@@ -71,13 +80,13 @@ def test_an_unwanted_run_still_separates_its_neighbours(spark):
 
 @pytest.mark.parametrize("seconds", [1, 30])
 def test_trailing_statistics_include_both_ends(series, points, seconds):
-    kinds = {kind: kind for kind in ("count", "sum", "min", "max")}
+    kinds = {kind: (kind, "value") for kind in ("count", "sum", "min", "max")}
     expected = []
     for device, own in series.items():
         for now, value in own:
             period = [other for then, other in own if now - seconds <= then <= now]
             expected.append((device, at(now), value, len(period), sum(period), min(period), max(period)))
-    assert_same_rows(with_trailing(points, ["deviceId"], "timestamp", seconds, "value", kinds), expected)
+    assert_same_rows(with_trailing(points, ["deviceId"], "timestamp", seconds, kinds), expected)
 
 
 @pytest.mark.parametrize("slice_seconds", [7, 600])

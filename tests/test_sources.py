@@ -6,7 +6,7 @@ import pytest
 
 from gustline.schemas import HUB_ENVELOPE, KAFKA_ENVELOPE
 from gustline.sources import brokers
-from gustline.sources.archive import stream_table
+from gustline.sources.inputs import stream_table
 from gustline.sources.brokers import EventHubSource, KafkaSource
 from gustline.streaming.counts import start_device_counts
 from tests.support import at, frame, rows_of, turbine_row

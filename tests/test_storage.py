@@ -1,5 +1,6 @@
 """Tables: registration, repeatable writes, and what a failure at each step leaves behind."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -58,10 +59,11 @@ def test_a_name_or_folder_that_belongs_to_another_table_is_refused(spark, lake,
 
 
 def test_odd_characters_in_the_root_do_no_harm(lake, rows, tmp_path):
-    table = replace(lake, root=str(tmp_path / "it's 100% Süd")).create(TURBINE_RAW)
+    odd_lake = replace(lake, root=str(tmp_path / "it's 100% Süd, hourly"))
+    table = odd_lake.create(TURBINE_RAW)
     table.append(rows)
     table.rewrite(lambda stored: stored.union(stored), [None])
-    assert_same_rows(table.read(), [*ROWS, ROWS[2]])
+    assert_same_rows(odd_lake.open(TURBINE_RAW).read(), [*ROWS, ROWS[2]])
 
 
 def test_an_append_with_the_same_label_is_not_repeated(lake, table, rows):
@@ -94,17 +96,39 @@ def test_a_rewrite_that_fails_before_its_commit_changes_nothing(lake, table, row
     assert_same_rows(in_new_catalog(lake).open(TURBINE_RAW).read(), ROWS)
 
 
-def test_a_rewrite_that_fails_after_its_commit_is_finished_and_not_applied_twice(lake, table):
+@pytest.mark.parametrize("moves_done", [1, 2, 3])
+def test_a_rewrite_that_fails_midway_is_finished_and_not_applied_twice(lake, table, moves_done):
     def double(stored):
         return stored.union(stored)
 
-    with failing(table_module.Table, "_update_catalog"), pytest.raises(OSError, match="staged"):
+    with failing(FileSystem, "move", after=moves_done), pytest.raises(OSError, match="staged"):
         table.rewrite(double, label="batch-1")
     assert_same_rows(table.read(), ROWS)
-    lake.open(TURBINE_RAW).rewrite(double, label="batch-1")
+    assert_same_rows(in_new_catalog(lake).open(TURBINE_RAW).read(), [*ROWS, *ROWS[: moves_done - 1]])
+    for _ in range(2):
+        lake.open(TURBINE_RAW).rewrite(double, label="batch-1")
+        assert_same_rows(table.read(), ROWS * 2)
+
+
+def test_a_rewrite_starts_from_what_another_catalog_wrote_meanwhile(lake, table):
+    in_new_catalog(lake).open(TURBINE_RAW).rewrite(lambda stored: stored.union(stored))
+    table.rewrite(lambda stored: stored)
     assert_same_rows(table.read(), ROWS * 2)
 
 
+def test_a_table_does_not_need_its_superseded_folders(lake, table, rows):
+    for _ in range(2):
+        table.rewrite(lambda stored: stored, [FIRST_DAY])
+    folders = table.superseded()
+    assert len(folders) == 2
+    for folder in folders:
+        shutil.rmtree(folder.removeprefix("file:"))
+    elsewhere = in_new_catalog(lake).open(TURBINE_RAW)
+    elsewhere.append(rows)
+    assert_same_rows(elsewhere.read(), ROWS * 2)
+    assert elsewhere.superseded() == []
+
+
 def test_a_rewrite_notices_an_append_that_came_in_between(lake, table, rows):
     def slow_change(stored):
         lake.open(TURBINE_RAW).append(rows)
@@ -126,14 +150,14 @@ def test_a_file_sink_table_takes_no_other_writer(lake):
         table.append(table.read())
 
 
-def test_a_writer_removes_only_superseded_revisions_of_its_own(spark, lake, monkeypatch):
-    monkeypatch.setattr(table_module, "REVISION_GRACE_SECONDS", 0)
+def test_a_writer_removes_only_superseded_versions_of_its_own(spark, lake, monkeypatch):
+    monkeypatch.setattr(table_module, "GRACE_SECONDS", 0)
     overwrite(lake.create(DEVICE_COUNTS), frame(spark, [("a", 0)], DEVICE_COUNTS.columns))
     table = lake.open(DEVICE_COUNTS)
     for n in range(1, 5):
         overwrite(table, frame(spark, [("a", n)], DEVICE_COUNTS.columns))
-    revisions = Path(lake.path("gold", "device_counts", "_revisions")).iterdir()
-    assert sorted(int(revision.name.split("-")[0]) for revision in revisions) == [1, 4, 5]
+    versions = Path(lake.path("gold", "device_counts", "_versions", "rows")).iterdir()
+    assert sorted(int(version.name) for version in versions) == [1, 4, 5]
     assert_same_rows(table.read(), [("a", 4)])
 
 

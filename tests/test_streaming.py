@@ -40,12 +40,12 @@ JOBS = {
     "stream_dedupe_resends": (signals.start_unique_readings, "hub_events", stored(specs.UNIQUE_READINGS)),
     "stream_latest_signals": (signals.start_latest_signals, "signal_history", stored(specs.LATEST_SIGNALS)),
     "stream_device_counts": (counts.start_device_counts, "turbine_history", counts.running_counts),
-    "stream_windowed_counts": (counts.start_window_counts, "turbine_history", stored(specs.WINDOW_COUNTS)),
+    "stream_windowed_counts": (counts.start_window_counts, "turbine_history", counts.running_window_counts),
     "stream_turbine_hourly": (statistics.start_turbine_hourly, "turbine_history", stored(specs.TURBINE_HOURLY)),
-    "stream_sliding_wind": (statistics.start_sliding_wind, "weather_history", stored(specs.SLIDING_WIND)),
+    "stream_sliding_wind": (statistics.start_sliding_wind, "weather_history", statistics.sliding_wind),
     "stream_latency_monitor": (statistics.start_latency_monitor, "kafka_messages", stored(specs.LATENCY_BY_MINUTE)),
     "stream_device_sessions": (sessions.start_sessions, "hub_events", sessions.device_sessions),
-    "stream_alert_confirmation": (alerts.start_alert_confirmation, "kafka_messages", stored(specs.ALERT_CONFIRMATIONS)),
+    "stream_alert_confirmation": (alerts.start_alert_confirmation, "kafka_messages", alerts.alert_confirmations),
 }
 
 
@@ -201,7 +201,7 @@ def test_weather_from_a_later_batch_revises_the_verdict_across_midnight(lake, ar
     for batch in batches:
         archive.add("kafka_messages", batch)
         alerts.start_alert_confirmation(archive.stream("kafka_messages"), lake).awaitTermination()
-        verdicts.append(rows_of(lake.read(specs.ALERT_CONFIRMATIONS).select("n_weather", "max_temperature", "confirmed")))
+        verdicts.append(rows_of(alerts.alert_confirmations(lake).select("n_weather", "max_temperature", "confirmed")))
     assert verdicts == [[], [(1, 25.0, False)], [(2, 31.0, True)], [(2, 31.0, True)]]
 
 
