@@ -9,9 +9,9 @@ from gustline.functions import headers
 from gustline.functions.payloads import MAX_MESSAGE_BYTES, json_elements, json_members, json_type, payload_digest
 from gustline.functions.signals import TURBINE_TYPE, type_by_name
 from gustline.functions.times import millis_between, parse_device_time, plus_seconds, utc_date
-from gustline.operators.decode import common_envelope, expand_once, with_reading
+from gustline.operators.decode import LOG_ORDER, common_envelope, expand_once, with_reading
 from gustline.operators.route import type_by_schema, type_by_temperature
-from gustline.schemas import MESSAGE_KEY, READING_FIELDS, TURBINE_SIGNALS, WEATHER_SIGNALS
+from gustline.schemas import MESSAGE_KEY, READING_FIELDS, READING_TYPES, TURBINE_SIGNALS, WEATHER_SIGNALS
 
 # Where the hub usually puts the enqueued time in the header list.
 CUSTOMARY_POSITION = 3
@@ -35,6 +35,20 @@ def header_positions(messages: DataFrame, index: int = CUSTOMARY_POSITION) -> Da
     )
 
 
+def observed_headers(messages: DataFrame) -> DataFrame:
+    """Every header key with the positions at which it occurs: how often, with values of what size, and when."""
+    entries = messages.select("timestamp", F.posexplode("headers").alias("position", "header"))
+    n_bytes = F.octet_length("header.value")
+    return entries.groupBy(F.col("header.key").alias("key"), "position").agg(
+        F.count("*").alias("n"),
+        F.count_if(n_bytes.isNull()).alias("n_null"),
+        F.min(n_bytes).alias("min_bytes"),
+        F.max(n_bytes).alias("max_bytes"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+
+
 def enqueued_times(messages: DataFrame) -> DataFrame:
     """Each message's enqueued time as a timestamp and as text, by the functions that SQL users get."""
     spark = messages.sparkSession
@@ -51,14 +65,19 @@ def enqueued_times(messages: DataFrame) -> DataFrame:
     )
 
 
+def _members(messages: DataFrame) -> DataFrame:
+    """One row per top-level `member` of each payload, with its name `field`, its `sql_type` and the `deviceId`."""
+    parsed = expand_once(common_envelope(messages), F.struct(json_members("payload").alias("members")))
+    named = parsed.withColumn("deviceId", F.try_element_at("members", F.lit("deviceId")).try_cast("string"))
+    members = named.select(*LOG_ORDER, "deviceId", F.explode("members").alias("field", "member"))
+    return members.withColumn("sql_type", F.substring(F.schema_of_variant("member"), 1, len("BOOLEAN")))
+
+
 def observed_fields(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON type seen per device type, to reveal what the declared schema drops."""
-    parsed = expand_once(common_envelope(messages), F.struct(json_members("payload").alias("members")))
-    device = F.try_element_at("members", F.lit("deviceId")).try_cast("string")
-    typed = parsed.select("logged_at", "members", F.coalesce(type_by_name(device), F.lit("unknown")).alias("deviceType"))
-    members = typed.select("logged_at", "deviceType", F.explode("members").alias("field", "member"))
     return (
-        members.groupBy("deviceType", "field", F.substring(F.schema_of_variant("member"), 1, 7).alias("sql_type"))
+        _members(messages)
+        .groupBy(F.coalesce(type_by_name("deviceId"), F.lit("unknown")).alias("deviceType"), "field", "sql_type")
         .agg(F.count("*").alias("n"), F.min("logged_at").alias("first"), F.max("logged_at").alias("last"))
         .groupBy("deviceType", "field", json_type(F.col("sql_type")).alias("json_type"))
         .agg(F.sum("n").alias("n"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
@@ -66,6 +85,27 @@ def observed_fields(messages: DataFrame) -> DataFrame:
     )
 
 
+def dropped_members(messages: DataFrame) -> DataFrame:
+    """The values that the declared schema loses, as key-value rows, so that a new sensor's data can be recovered.
+
+    `reason` is `undeclared` for a name that the schema lacks and `mistyped` for a value that its field cannot
+    take. `value` is the text of a string, and the JSON of anything else.
+    """
+    field, text, kind = F.col("field"), F.col("member").cast("string"), json_type(F.col("sql_type"))
+    numeric_fields = [name for name in READING_FIELDS if READING_TYPES[name] == "double"]
+    reason = (
+        F.when(~field.isin(*READING_FIELDS), "undeclared")
+        .when(field.isin(numeric_fields) & (kind != "number"), "mistyped")
+        .when((field == "timestamp") & parse_device_time(text).isNull(), "mistyped")
+    )
+    return (
+        _members(messages)
+        .withColumns({"key": field, "json_type": kind, "value": text, "reason": reason})
+        .where(F.col("reason").isNotNull() & (F.col("json_type") != "null"))
+        .select(*MESSAGE_KEY, "deviceId", "key", "json_type", "value", "reason")
+    )
+
+
 def split_agreement(messages: DataFrame) -> DataFrame:
     """How often temperature, schema and name agree on a message's kind, and how many lose signals in the split."""
     loses_signals = F.when(type_by_temperature() == TURBINE_TYPE, _any_present(WEATHER_SIGNALS)).otherwise(

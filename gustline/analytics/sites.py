@@ -16,17 +16,22 @@ from gustline.storage.scratch import materialize
 SITE_MINUTE = ["site_id", "minute_start"]
 
 
-def sited_speeds(rows: DataFrame, signal: str, devices: DataFrame) -> DataFrame:
-    """The usable values of a speed signal, with `deviceId`, `site_id`, `model` and `minute_start`."""
+def minute_speeds(rows: DataFrame, signal: str) -> DataFrame:
+    """The usable values of a speed signal, with `deviceId` and `minute_start`."""
     usable = rows.where(F.col("timestamp").isNotNull() & is_speed(signal))
-    timed = usable.select("deviceId", period_start("timestamp", MINUTE).alias("minute_start"), signal)
-    return timed.join(devices.where(F.col("site_id").isNotNull()), "deviceId")
+    return usable.select("deviceId", period_start("timestamp", MINUTE).alias("minute_start"), signal)
 
 
-def rpm_in_wind(turbines: DataFrame, weather: DataFrame, devices: DataFrame) -> DataFrame:
-    """Usable turbine rows with `wind`, the median wind speed of their site in their minute."""
-    winds = lower_median_of_slices(sited_speeds(weather, "windspeed", devices), SITE_MINUTE, "windspeed", "wind")
-    return join_summary(sited_speeds(turbines, "rpm", devices), winds.drop("n"), SITE_MINUTE)
+def with_site(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """The rows of devices that stand at a known site, with their `site_id` and `model`."""
+    return rows.join(devices.where(F.col("site_id").isNotNull()), "deviceId")
+
+
+def with_site_wind(rows: DataFrame, weather: DataFrame, devices: DataFrame) -> DataFrame:
+    """Like `with_site`, and add `wind`: the median wind speed of the site in the row's minute, if it has one."""
+    speeds = with_site(minute_speeds(weather, "windspeed"), devices)
+    winds = lower_median_of_slices(speeds, SITE_MINUTE, "windspeed", "wind").drop("n")
+    return join_summary(with_site(rows, devices), winds, SITE_MINUTE)
 
 
 def roll_call(turbines: DataFrame, weather: DataFrame, devices: DataFrame, silent_after: int = DAY) -> DataFrame:
@@ -87,7 +92,7 @@ def daily_report(turbines: DataFrame, weather: DataFrame, devices: DataFrame) ->
             *(F.sum(speed(name)).alias(f"sum_{name}") for name in ("rpm", "windspeed")),
             *(F.count(speed(name)).alias(f"n_{name}") for name in ("rpm", "windspeed")),
         )
-        .join(devices.where(F.col("site_id").isNotNull()).select("deviceId", "site_id"), "deviceId")
+        .transform(with_site, devices)
     )
     # A rollup of nothing has no rows at all; one blank row, removed again below, guarantees the fleet's.
     blank = turbines.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("bigint").alias("site_id"))
@@ -112,7 +117,8 @@ def daily_report(turbines: DataFrame, weather: DataFrame, devices: DataFrame) ->
 def rpm_wind_curve(turbines: DataFrame, weather: DataFrame, devices: DataFrame, band_width: float = 0.5) -> DataFrame:
     """Mean and exact median rotor speed per turbine model and band of wind speed."""
     cell = ["model", "wind_from"]
-    banded = rpm_in_wind(turbines, weather, devices).withColumn("wind_from", band_start("wind", band_width))
+    in_wind = with_site_wind(minute_speeds(turbines, "rpm"), weather, devices)
+    banded = in_wind.withColumn("wind_from", band_start("wind", band_width))
     rows = materialize(banded.select(*cell, "deviceId", "rpm"), "rpm_in_wind")
     means = rows.groupBy(*cell).agg(F.count_distinct("deviceId").alias("n_turbines"), F.avg("rpm").alias("avg_rpm"))
     medians = lower_median(rows, cell, "rpm", "median_rpm")
@@ -122,7 +128,7 @@ def rpm_wind_curve(turbines: DataFrame, weather: DataFrame, devices: DataFrame,
 def slowest_turbines(turbines: DataFrame, weather: DataFrame, devices: DataFrame, per_site: int = 3) -> DataFrame:
     """Each site's turbines with the lowest `ratio` of actual to expected rotor speed."""
     ratios = (
-        rpm_in_wind(turbines, weather, devices)
+        with_site_wind(minute_speeds(turbines, "rpm"), weather, devices)
         .where(F.col("wind") > 0)
         .groupBy("site_id", "deviceId")
         .agg(F.count("*").alias("n"), (F.sum("rpm") / F.sum(expected_rpm("wind"))).alias("ratio"))

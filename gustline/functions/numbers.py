@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 JSON_NUMBER = r"\A *-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
+_PADDED_EXPONENT = r"(\.\d+?)0*E\+?(-?)0*"
 
 
 def as_column(value: Column | str) -> Column:
@@ -38,3 +39,16 @@ def parse_number(text: Column | str) -> Column:
     """The finite number that the text spells as JSON would, outer spaces aside; else null."""
     text = as_column(text)
     return F.when(text.rlike(JSON_NUMBER), finite(text.try_cast("double")))
+
+
+def fewest_digits(text: Column | str) -> Column:
+    """Spark's text of a double, without the surplus digits that Java before 19 gives to some with an exponent."""
+    text = as_column(text)
+    number = text.try_cast("double")
+
+    def if_exact(digits: int) -> Column:
+        rounded = F.format_string(f"%.{digits - 1}E", number)
+        return F.when(rounded.try_cast("double") == number, F.regexp_replace(rounded, _PADDED_EXPONENT, "$1E$2"))
+
+    is_suspect = text.contains("E") & (F.length(text) > 17)
+    return F.when(is_suspect, F.coalesce(if_exact(15), if_exact(16), text)).otherwise(text)

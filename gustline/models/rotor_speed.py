@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.analytics.sites import SITE_MINUTE, sited_speeds
+from gustline.analytics.sites import SITE_MINUTE, minute_speeds, with_site
 from gustline.functions.numbers import band_start
 from gustline.functions.times import DAY, seconds_between
 from gustline.models.least_squares import fit_linear
@@ -25,8 +25,14 @@ PRIOR_MINUTES = 1.0
 
 def minute_examples(turbines: DataFrame, weather: DataFrame, devices: DataFrame) -> DataFrame:
     """Per turbine and minute: its mean `rpm` and its site's mean `windspeed`."""
-    winds = sited_speeds(weather, "windspeed", devices).groupBy(SITE_MINUTE).agg(F.avg("windspeed").alias("windspeed"))
-    speeds = sited_speeds(turbines, "rpm", devices).groupBy("deviceId", *SITE_MINUTE).agg(F.avg("rpm").alias("rpm"))
+
+    def sums(rows: DataFrame, signal: str) -> DataFrame:
+        # Summing before the register is joined leaves even the busiest device one row per minute.
+        minutes = minute_speeds(rows, signal).groupBy("deviceId", "minute_start")
+        return with_site(minutes.agg(F.sum(signal).alias("total"), F.count("*").alias("n")), devices)
+
+    winds = sums(weather, "windspeed").groupBy(SITE_MINUTE).agg((F.sum("total") / F.sum("n")).alias("windspeed"))
+    speeds = sums(turbines, "rpm").withColumn("rpm", F.col("total") / F.col("n"))
     return speeds.join(winds, SITE_MINUTE).select("deviceId", "minute_start", "windspeed", "rpm")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.analytics.sites import rpm_in_wind
+from gustline.analytics.sites import minute_speeds, with_site_wind
 from gustline.functions.signals import expected_rpm
 from gustline.functions.times import DAY, HOUR, period_start, seconds_between
 from gustline.operators.medians import lower_median_of_slices
@@ -20,7 +20,8 @@ MIN_NOISE = 0.005
 
 def hourly_ratios(turbines: DataFrame, weather: DataFrame, devices: DataFrame) -> DataFrame:
     """Per turning turbine and hour, the median `ratio` of actual to expected speed, which ignores spikes."""
-    turning = rpm_in_wind(turbines, weather, devices).where((F.col("wind") >= CUT_IN_WIND) & (F.col("rpm") > 0))
+    in_wind = with_site_wind(minute_speeds(turbines, "rpm"), weather, devices)
+    turning = in_wind.where((F.col("wind") >= CUT_IN_WIND) & (F.col("rpm") > 0))
     ratios = turning.select(
         "deviceId",
         "site_id",

@@ -7,7 +7,7 @@ from gustline.storage.scratch import materialize, materialize_and_measure
 
 # A group is large if it has more rows than this and also more than one part in MAX_LARGE_GROUPS of all rows.
 # That bounds their number, so their keys and statistics can be broadcast.
-TASK_ROWS = 100_000
+TASK_ROWS = 20_000
 MAX_LARGE_GROUPS = 10_000
 
 # A value that lies exactly on the limit stays; this margin keeps rounding errors from deciding otherwise.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.numbers import parse_number
+from gustline.functions.numbers import fewest_digits, parse_number
 from gustline.functions.signals import type_by_name
 from gustline.schemas import READING_TYPES, SIGNALS
 
@@ -17,7 +17,9 @@ def to_key_value(readings: DataFrame) -> DataFrame:
         *(F.col(signal).cast("string") for signal in SIGNALS),
     )
     rows = as_text.unpivot(["deviceType", "deviceId", "timestamp"], list(SIGNALS), "key", "value")
-    return rows.where(F.col("value").isNotNull())
+    is_number = F.col("key").isin([signal for signal in SIGNALS if READING_TYPES[signal] == "double"])
+    value = F.when(is_number, fewest_digits("value")).otherwise(F.col("value"))
+    return rows.where(F.col("value").isNotNull()).withColumn("value", value)
 
 
 def to_wide(signals: DataFrame) -> DataFrame:

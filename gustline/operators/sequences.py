@@ -16,7 +16,7 @@ SLICE = "_slice"
 SLICE_SECONDS = 10 * MINUTE
 
 # Even slices hold about this many rows, or more if there would otherwise be too many of them.
-SLICE_ROWS = 20_000
+SLICE_ROWS = 10_000
 MAX_SLICES = 2048
 _SAMPLES_PER_SLICE = 16
 

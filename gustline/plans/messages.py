@@ -40,6 +40,11 @@ def header_lookup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return messages.header_positions(read_table(spark, inputs, "kafka_messages"))
 
 
+def header_inventory(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Which headers the messages carry, and at which positions."""
+    return messages.observed_headers(read_table(spark, inputs, "kafka_messages"))
+
+
 def enqueued_time_sql(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each message's enqueued time, decoded in SQL."""
     return messages.enqueued_times(read_table(spark, inputs, "kafka_messages"))
@@ -55,6 +60,11 @@ def payload_schema_discovery(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return messages.observed_fields(read_table(spark, inputs, "kafka_messages"))
 
 
+def rescued_signals(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The undeclared and mistyped values that the bronze tables lose, as key-value rows."""
+    return messages.dropped_members(read_table(spark, inputs, "kafka_messages"))
+
+
 def split_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where the three ways of telling a message's kind disagree."""
     return messages.split_agreement(read_table(spark, inputs, "kafka_messages"))

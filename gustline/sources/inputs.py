@@ -59,7 +59,9 @@ Inputs = str | LakeInputs
 def _shaped(rows: DataFrame, name: str) -> DataFrame:
     if name == "hub_events":
         rows = rows.withColumnsRenamed({"timestamp": "enqueued_at", "value": "body"})
-    return rows.select([PAYLOAD_SPELLING.get(column, column) for column in StructType.fromDDL(INPUT_TABLES[name]).names])
+    columns = (PAYLOAD_SPELLING.get(column, column) for column in StructType.fromDDL(INPUT_TABLES[name]).names)
+    # A followed table comes without its partition column.
+    return rows.select([column for column in columns if column in rows.columns])
 
 
 def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:

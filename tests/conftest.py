@@ -17,12 +17,15 @@ def spark(tmp_path_factory):
     session = build_session(
         "gustline-tests",
         {
-            "spark.master": "local[*]",
+            # Every task may fail once, as when its executor is lost.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # Lets the many short streams of the tests share generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -6,7 +6,7 @@ from gustline import cli
 from gustline.sources.inputs import read_table
 from gustline.sources.brokers import KafkaSource
 from gustline.storage import specs
-from tests.support import in_new_catalog, kafka_message, payload
+from tests.support import DAY, at, in_new_catalog, kafka_message, payload, rows_of
 
 
 def test_ingest_maintain_and_query_a_lake(spark, lake, fleet_dir, tmp_path, capsys):
@@ -33,6 +33,11 @@ def test_ingest_maintain_and_query_a_lake(spark, lake, fleet_dir, tmp_path, caps
     run("sql", "SELECT sum(n) FROM device_counts", "--output", str(tmp_path / "total"), within=elsewhere)
     assert spark.read.parquet(str(tmp_path / "total")).first()[0] == n_turbine_rows
 
+    run("superseded", within=elsewhere)
+    assert "bronze/weather_raw/date=2025-07-09\n" in capsys.readouterr().out
+    run("query", "weather_hourly", "--first", "2025-07-10", "--output", str(tmp_path / "hours"), within=elsewhere)
+    assert min(row[1] for row in rows_of(spark.read.parquet(str(tmp_path / "hours")))) >= at(DAY)
+
 
 def test_the_kafka_login_comes_from_the_caller(spark, lake, archive, tmp_path, monkeypatch):
     def read_archive_instead(source, _):
@@ -55,7 +60,15 @@ def test_a_named_query_prints_its_rows(spark, fleet_dir, capsys):
     assert "speed_from" in capsys.readouterr().out
 
 
-def test_missing_source_options_are_named(capsys):
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        ("stream bronze --source kafka --topic fleet --root unused", "needs --servers, --username, --secret-file"),
+        ("query wind_rose", "either --archive or --root"),
+        ("query wind_rose --archive unused --first 2025-07-09", "apply to a lake"),
+    ],
+)
+def test_missing_and_clashing_options_are_named(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["stream", "bronze", "--source", "kafka", "--topic", "fleet", "--root", "unused"])
-    assert "needs --servers, --username, --secret-file" in capsys.readouterr().err
+        cli.main(arguments.split())
+    assert complaint in capsys.readouterr().err

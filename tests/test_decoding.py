@@ -3,18 +3,20 @@
 import datetime
 import json
 import math
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import functions as F
 
 from gustline.functions import headers
-from gustline.functions.numbers import floor_div, parse_number
+from gustline.functions.numbers import fewest_digits, floor_div, parse_number
 from gustline.functions.payloads import may_contain, payload_text
 from gustline.functions.times import parse_device_time, utc_date, utc_text
 from gustline.operators.decode import envelope_view, explode_batches, with_reading
+from gustline.plans.messages import rescued_signals
 from gustline.plans.readings import encode_messages
-from gustline.schemas import KAFKA_ENVELOPE, READING_FIELDS, SIGNALS
-from gustline.sources.inputs import read_fleet
+from gustline.schemas import KAFKA_ENVELOPE, MESSAGE_KEY, READING_FIELDS, SIGNALS
+from gustline.sources.inputs import read_fleet, read_table
 from tests.support import amqp_time, assert_same_rows, at, frame, kafka_message, payload, rows_of
 
 
@@ -56,6 +58,12 @@ def test_only_json_spellings_are_numbers(spark):
     assert evaluate(spark, parse_number("x"), cases, "string") == list(cases.values())
 
 
+def test_numbers_are_written_in_the_fewest_digits_that_read_back(spark):
+    cases = {8.0: "8.0", 0.0004: "4.0E-4", 1e7: "1.0E7", -8e23: "-8.0E23", 7.15154e20: "7.15154E20", math.nan: "NaN"}
+    cases |= {2.0**-44: "5.684341886080802E-14", 1.2345678901234568e-5: "1.2345678901234568E-5"}
+    assert evaluate(spark, fewest_digits(F.col("x").cast("string")), cases, "double") == list(cases.values())
+
+
 def test_stray_bytes_are_replaced(spark):
     cases = {b"a\xff\xfeb": "a��b", "Süd".encode(): "Süd", b"": "", None: None}
     assert evaluate(spark, payload_text("x"), cases, "binary") == list(cases.values())
@@ -86,6 +94,22 @@ def test_a_reading_is_the_same_alone_and_in_a_batch_of_the_largest_size(spark):
     assert_same_rows(elements.select("msg_offset", "position", *READING_FIELDS), expected)
 
 
+def test_rescued_signals_are_exactly_the_values_that_the_reading_lacks(spark, data_dir):
+    readings = with_reading(read_table(spark, data_dir, "kafka_messages"))
+    expected = {}
+    for partition, offset, value, *fields in rows_of(readings.select(*MESSAGE_KEY, "payload", *READING_FIELDS)):
+        reading = dict(zip(READING_FIELDS, fields, strict=True))
+        with suppress(ValueError, TypeError, AttributeError):
+            for key, member in json.loads(value).items():
+                if member is not None and reading.get(key) is None:
+                    reason = "mistyped" if key in reading else "undeclared"
+                    expected[partition, offset, key] = reading["deviceId"], member, reason
+    rescued = rows_of(rescued_signals(spark, data_dir))
+    assert len(rescued) == len(expected)
+    for partition, offset, device, key, kind, text, reason in rescued:
+        assert (device, text if kind == "string" else json.loads(text), reason) == expected[partition, offset, key]
+
+
 def test_the_enqueued_time_reads_the_same_in_python_and_in_sql(spark):
     encoded = amqp_time(at(3.789))
     message = frame(spark, [kafka_message(0, 0, b"", **{headers.ENQUEUED_TIME: encoded})], KAFKA_ENVELOPE)

@@ -1,26 +1,46 @@
 """Every named query that SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gustline.plans import expected
 from gustline.plans.registry import named_queries
 from tests.support import assert_matches_sql, rows_of
 
+QUERIES = named_queries()
 STATEMENTS = expected.statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running side by side: on small tables a query mostly waits for its jobs."""
+
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (kind, name): pool.submit(compare, name, request.getfixturevalue(f"{kind}_dir"))
+            for kind, name in ((case["kind"], case["name"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(named_queries()[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.mark.parametrize("kind", ["fleet", "awkward", "empty"])
+def test_query_matches_its_sql(comparisons, kind, name):
+    comparisons[kind, name].result()
 
 
 @pytest.mark.parametrize("name", ["device_counts", "stream_device_counts", "hub_to_live_counts"])
 def test_counts_are_in_code_point_order_with_null_first(spark, awkward_dir, name):
-    first, *names = (device for device, _ in rows_of(named_queries()[name](spark, awkward_dir)))
+    first, *names = (device for device, _ in rows_of(QUERIES[name](spark, awkward_dir)))
     assert first is None
     assert names == sorted(names)
 
 
 def test_windowed_counts_are_sorted_by_window(spark, awkward_dir):
-    starts = [row[1] for row in rows_of(named_queries()["stream_windowed_counts"](spark, awkward_dir))]
+    starts = [row[1] for row in rows_of(QUERIES["stream_windowed_counts"](spark, awkward_dir))]
     assert starts == sorted(starts)

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from gustline.storage import specs
 from gustline.storage.table import Table
 from gustline.streaming import alerts, counts, flows, ingest, sessions, signals, statistics
 from gustline.streaming.runner import await_all, await_first_data
+from gustline.streaming.views import register_views
 from tests.awkward import awkward_tables
 from tests.support import DAY, assert_same_rows, at, failing, kafka_message, payload, rows_of, run_sql, turbine_row
 
@@ -102,6 +104,35 @@ def test_a_failure_between_the_two_writes_loses_and_doubles_nothing(lake, archiv
     assert_as_stated(stacked(lake), "kafka_ingest_to_bronze", archive)
 
 
+@pytest.mark.parametrize("name", ["hub_ingest_to_bronze", "stream_decoded_bodies", "stream_key_value"])
+def test_tasks_that_die_midway_and_are_retried_change_nothing(lake, archive, tmp_path, name):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "died").touch()
+            raise OSError("staged failure")
+
+    start, table, read = JOBS[name]
+    archive.add(table, awkward_tables()[table])
+    stream = archive.stream(table)
+    start(stream.mapInArrow(die_on_first_attempt, stream.schema), lake).awaitTermination()
+    assert (tmp_path / "died").exists()
+    assert_as_stated(read(lake), name, archive)
+
+
+def test_results_kept_in_parts_have_views_and_can_be_read_from_a_date_on(spark, lake, archive):
+    for _ in range(2):
+        archive.add("turbine_history", [turbine_row("t", -1), turbine_row("t", 1)])
+        archive.add("weather_history", [(None, "w", at(second), 20.0, 50.0, 4.0, "W") for second in (-1, 61)])
+        counts.start_window_counts(archive.stream("turbine_history"), lake).awaitTermination()
+        statistics.start_sliding_wind(archive.stream("weather_history"), lake).awaitTermination()
+    register_views(lake)
+    assert_same_rows(spark.sql("SELECT window_start, n FROM window_counts"), [(at(-10), 2), (at(0), 2)])
+    assert_same_rows(counts.running_window_counts(lake, at(0).date()).select("window_start", "n"), [(at(0), 2)])
+    recent_wind = statistics.sliding_wind(lake, since=at(0).date())
+    assert_same_rows(recent_wind.select("window_start", "n"), [(at(0), 2), (at(60), 2)])
+
+
 def test_two_sources_can_feed_one_lake(lake, archive):
     sources = ("kafka_messages", "hub_events")
     for source in sources:
