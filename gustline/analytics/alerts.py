@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import present
 from gustline.functions.headers import EQUIPMENT_ALERT, WEATHER_ALERT, header_flag
 from gustline.functions.numbers import is_finite
 from gustline.functions.payloads import may_contain
@@ -31,10 +32,10 @@ def weather_flag_audit(messages: DataFrame) -> DataFrame:
 
 def daily_equipment_alerts(messages: DataFrame) -> DataFrame:
     """Each device's daily reports and equipment alerts. Messages of one device and time are a single report."""
-    flagged = messages.withColumn("flag", header_flag(EQUIPMENT_ALERT)).where(F.col("flag").isNotNull())
+    flagged = messages.withColumn("flag", header_flag(EQUIPMENT_ALERT)).where(present("flag"))
     reports = (
         with_reading(flagged, ["timestamp", "deviceId"])
-        .dropna(subset=["timestamp", "deviceId"])
+        .where(present("timestamp", "deviceId"))
         .groupBy("deviceId", "timestamp")
         .agg(F.bool_or("flag").alias("is_alert"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import present
 from gustline.functions.numbers import floor_div
 from gustline.functions.sketches import merge_lane
 from gustline.functions.times import HOUR, period_start, utc_date
@@ -59,7 +60,7 @@ def active_devices(messages: DataFrame, trailing_days: int = 7) -> DataFrame:
 
     The messages are read once; the trailing figure is a union of the daily HyperLogLog sketches.
     """
-    readings = with_reading(messages, ["timestamp", "deviceId"]).dropna(subset=["timestamp", "deviceId"])
+    readings = with_reading(messages, ["timestamp", "deviceId"]).where(present("timestamp", "deviceId"))
     # Names are hashed first because the sketch ignores empty text, which is a device name like any other.
     lanes = readings.groupBy(utc_date("logged_at").alias("day"), merge_lane()).agg(
         F.count("*").alias("n"),
@@ -76,7 +77,7 @@ def active_devices(messages: DataFrame, trailing_days: int = 7) -> DataFrame:
     return (
         contributions.groupBy(F.date_add("day", "age").alias("date"))
         .agg(F.sum(own("n")).alias("n"), *estimates)
-        .where(F.col("n").isNotNull())
+        .where(present("n"))
     )
 
 
@@ -85,7 +86,7 @@ def chatty_devices(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Partial aggregation already shrinks each task's output to one row per device, so the counts can be exact.
     """
-    named = with_reading(messages, ["deviceId"]).where(F.col("deviceId").isNotNull())
+    named = with_reading(messages, ["deviceId"]).where(present("deviceId"))
     counts = named.groupBy("deviceId").agg(F.count("*").alias("n_estimate"))
     with_total = counts.withColumn("total", counts.select(F.sum("n_estimate")).scalar())
     return with_total.where(F.col("n_estimate") > min_share * F.col("total"))
@@ -93,8 +94,8 @@ def chatty_devices(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def gateway_groups(messages: DataFrame, devices: DataFrame) -> DataFrame:
     """Groups of gateways joined by chains of registered devices that sent through more than one of them."""
-    seen = with_reading(messages, ["deviceId"]).select("sender", "deviceId").dropna().distinct()
-    links = materialize(seen.join(devices, "deviceId", "left_semi"), "links")
+    seen = with_reading(messages, ["deviceId"]).select("sender", "deviceId").where(present("sender", "deviceId"))
+    links = materialize(seen.distinct().join(devices, "deviceId", "left_semi"), "links")
 
     # Tying a device's gateways to the first of them connects them all without forming pairs.
     anchors = links.groupBy("deviceId").agg(F.min("sender").alias("anchor"))

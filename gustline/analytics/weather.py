@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import present
 from gustline.functions.headers import WEATHER_ALERT
 from gustline.functions.numbers import band_start, finite, is_finite
 from gustline.functions.signals import is_hot, is_humidity, is_speed, speed
@@ -28,7 +29,7 @@ def hourly_summary(weather: DataFrame) -> DataFrame:
         "windspeed": speed("windspeed"),
     }
     by_direction = (
-        weather.dropna(subset=["deviceId", "timestamp"])
+        weather.where(present("deviceId", "timestamp"))
         .withColumns(signals)
         .groupBy("deviceId", period_start("timestamp", HOUR).alias("hour_start"), "winddirection")
         .agg(
@@ -43,7 +44,7 @@ def hourly_summary(weather: DataFrame) -> DataFrame:
     def mean(name: str) -> Column:
         return F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(f"avg_{name}")
 
-    standing = F.when(F.col("winddirection").isNotNull(), F.struct(-F.col("n"), "winddirection"))
+    standing = F.when(present("winddirection"), F.struct(-F.col("n"), "winddirection"))
     return by_direction.groupBy("deviceId", "hour_start").agg(
         F.sum("n").alias("n"),
         mean("temperature"),
@@ -59,7 +60,7 @@ def wind_rose(weather: DataFrame, band_width: float = 2.0) -> DataFrame:
     """How each station's readings divide over directions and speed bands; case and padding don't matter."""
     direction = F.translate(F.trim("winddirection"), ascii_lowercase, ascii_uppercase)
     cells = (
-        weather.where(F.col("deviceId").isNotNull() & is_speed("windspeed") & (F.trim("winddirection") != ""))
+        weather.where(present("deviceId") & is_speed("windspeed") & (F.trim("winddirection") != ""))
         .groupBy("deviceId", direction.alias("direction"), band_start("windspeed", band_width).alias("speed_from"))
         .agg(F.count("*").alias("n"))
     )

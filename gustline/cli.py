@@ -5,6 +5,7 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,32 @@ SOURCE_OPTIONS = {
 }
 
 
+def _utc_time(text: str) -> datetime.datetime:
+    time = datetime.datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=datetime.UTC)
+
+
+# How `--set` reads a parameter, by the type of its default.
+PARAMETER_TYPES = {str: str, int: int, datetime.date: datetime.date.fromisoformat, datetime.datetime: _utc_time}
+
+
+def _defaults(function: Callable) -> dict[str, object]:
+    """The parameters of a job or query that `--set` can change."""
+    parameters = inspect.signature(function).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in PARAMETER_TYPES}
+
+
+def _configured(function: Callable, assignments: Sequence[str]) -> Callable:
+    """The function with the parameters given as `NAME=VALUE`."""
+    defaults = _defaults(function)
+    values = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise ValueError(f"there is no parameter {name} to set; choose from: {', '.join(defaults) or 'none'}")
+        values[name] = PARAMETER_TYPES[type(defaults[name])](text)
+    return partial(function, **values)
+
+
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     return Lake(spark, args.root, args.database)
 
@@ -92,7 +119,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job, without end or until it has caught up."""
     lake = _lake(spark, args)
-    if running := STREAMS[args.job](_source_stream(lake, args), lake, args.every):
+    if running := args.configured(_source_stream(lake, args), lake, args.every):
         running.awaitTermination()
 
 
@@ -156,7 +183,7 @@ def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over an archive or over a lake's tables."""
-    _deliver(named_queries()[args.name](spark, _inputs(spark, args)), args)
+    _deliver(args.configured(spark, _inputs(spark, args)), args)
 
 
 def _summary(function: Callable) -> str:
@@ -164,7 +191,11 @@ def _summary(function: Callable) -> str:
 
 
 def _listing(title: str, functions: dict[str, Callable]) -> str:
-    return "\n".join([f"{title}:", *(f"  {name:30}{_summary(function)}" for name, function in functions.items())])
+    lines = [f"{title}:"]
+    for name, function in functions.items():
+        lines.append(f"  {name:30}{_summary(function)}")
+        lines += [f"  {'':30}  --set {parameter}={default}" for parameter, default in _defaults(function).items()]
+    return "\n".join(lines)
 
 
 def _lake_options(required: bool) -> argparse.ArgumentParser:
@@ -220,13 +251,15 @@ def build_parser() -> argparse.ArgumentParser:
     in_lake = _lake_options(required=True)
     from_messages = _input_options()
     from_messages.add_argument("--table", choices=["kafka_messages", "hub_events"], default="kafka_messages")
+    tunable = argparse.ArgumentParser(add_help=False)
+    tunable.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter listed below")
 
-    add("stream", stream, _stream_options(), in_lake, epilog=_listing("jobs", STREAMS))
+    add("stream", stream, _stream_options(), in_lake, tunable, epilog=_listing("jobs", STREAMS))
     add("register", register, in_lake)
     add("sql", sql, in_lake, _result_options()).add_argument("statement")
 
     queries = named_queries()
-    anywhere = (_lake_options(required=False), _input_options(), _result_options())
+    anywhere = (_lake_options(required=False), _input_options(), _result_options(), tunable)
     command = add("query", query, *anywhere, epilog=_listing("queries", queries))
     command.add_argument("name", choices=queries, metavar="NAME")
 
@@ -244,23 +277,28 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _usage_error(args: argparse.Namespace) -> str | None:
-    """What is wrong with a combination of options, if anything."""
-    if args.run is stream and (missing := [name for name in SOURCE_OPTIONS[args.source] if not getattr(args, name)]):
-        return f"--source {args.source} needs " + ", ".join(f"--{name.replace('_', '-')}" for name in missing)
-    if args.run is query and bool(args.archive) == bool(args.root):
-        return "a query needs either --archive or --root"
+def _complete(args: argparse.Namespace) -> None:
+    """Check the combination of options, and add the chosen job or query as `configured`."""
+    if args.run is stream:
+        if missing := [f"--{name}".replace("_", "-") for name in SOURCE_OPTIONS[args.source] if not vars(args)[name]]:
+            raise ValueError(f"--source {args.source} needs {', '.join(missing)}")
+        args.configured = _configured(STREAMS[args.job], args.set)
+    if args.run is query:
+        if bool(args.archive) == bool(args.root):
+            raise ValueError("a query needs either --archive or --root")
+        args.configured = _configured(named_queries()[args.name], args.set)
     if "first" in args and args.archive and (args.first or args.last):
-        return "--first and --last apply to a lake, not to --archive"
-    return None
+        raise ValueError("--first and --last apply to a lake, not to --archive")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in a new one."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if error := _usage_error(args):
-        parser.error(error)
+    try:
+        _complete(args)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gustline").setLevel(logging.INFO)
     args.run(spark or build_session(), args)

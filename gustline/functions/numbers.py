@@ -3,15 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import as_column
+
 JSON_NUMBER = r"\A *-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 _PADDED_EXPONENT = r"(\.\d+?)0*E\+?(-?)0*"
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, given either itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def is_finite(value: Column | str) -> Column:
     """True for ordinary numbers. Spark sorts NaN above infinity, so two comparisons exclude it too."""
     value = as_column(value)
@@ -23,6 +20,11 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def clamp(value: Column | str, limit: float) -> Column:
+    """A non-null value, cut to the range from `-limit` to `limit`."""
+    return F.greatest(F.least(as_column(value), F.lit(limit)), F.lit(-limit))
+
+
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Integer division that rounds down and, unlike `/`, stays exact beyond 2^53."""
     value = as_column(value)

@@ -7,7 +7,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gustline.functions.numbers import as_column, finite
+from gustline.functions.columns import as_column
+from gustline.functions.numbers import finite
 from gustline.functions.times import utc_text
 from gustline.schemas import READING_TYPES
 

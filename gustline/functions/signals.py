@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gustline.functions.numbers import as_column
+from gustline.functions.columns import as_column
 
 # Device types, and how the names of such devices begin.
 TURBINE_TYPE = "turbine_v1"

@@ -7,7 +7,8 @@ epoch offsets instead, so that a table's partitions never depend on who wrote th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gustline.functions.numbers import as_column, floor_div
+from gustline.functions.columns import as_column
+from gustline.functions.numbers import floor_div
 
 MINUTE = 60
 HOUR = 60 * MINUTE

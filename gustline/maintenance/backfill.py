@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import present
 from gustline.operators.decode import LOG_ORDER, explode_batches
 from gustline.operators.route import turbine_rows
 from gustline.schemas import TURBINE_SIGNALS
@@ -19,7 +20,7 @@ def latest_uploads(batches: DataFrame) -> DataFrame:
     elements = explode_batches(batches, (*READING_KEY, "temperature", *TURBINE_SIGNALS))
     return (
         turbine_rows(elements, keep=upload_order)
-        .dropna(subset=READING_KEY)
+        .where(present(*READING_KEY))
         .groupBy("date", *READING_KEY)
         .agg(F.max_by(F.struct(*TURBINE_SIGNALS), F.struct(*upload_order)).alias("signals"))
         .select("date", *READING_KEY, "signals.*")
@@ -33,13 +34,14 @@ def merge_uploads(table: Table, batches: DataFrame) -> DataFrame:
     are rewritten. Those are looked up, since an old row's `date` need not agree with its timestamp.
     """
     uploads = materialize(latest_uploads(batches), "uploads")
-    # Stored before the copies are dropped: Spark splits no hot key in a join whose partitioning is used again.
-    matching = materialize(table.read().select("date", *READING_KEY).join(uploads, READING_KEY, "left_semi"), "matching")
+    stored_keys = table.read().select("date", *READING_KEY)
+    # Written out before the copies are dropped: Spark splits no hot key in a join whose partitioning is used again.
+    matching = materialize(stored_keys.join(uploads, READING_KEY, "left_semi"), "matching")
     replaced = materialize(matching.select(READING_KEY).distinct(), "replaced")
     dates = touched_partitions(table, uploads.select("date").union(matching.select("date")))
 
     def merge(stored: DataFrame) -> DataFrame:
-        return table.clustered(stored.join(replaced, READING_KEY, "left_anti").unionByName(uploads))
+        return stored.join(replaced, READING_KEY, "left_anti").unionByName(table.clustered(uploads))
 
     if dates:
         table.rewrite(merge, dates)

@@ -34,6 +34,17 @@ def compact(table: Table, partitions: Collection | None = None, rows_per_file: i
     table.rewrite(lambda rows: _pack(rows, partition, rows_per_task), partitions, rows_per_file=rows_per_file)
 
 
+def compact_crowded(table: Table, partitions: Collection, small_files: int) -> None:
+    """Compact those of the partitions that have gathered `small_files` appended files for each compacted one.
+
+    The larger a partition has grown, the rarer its rewrites become.
+    """
+    counts = {partition: table.file_counts(partition) for partition in partitions}
+    crowded = [partition for partition, (small, large) in counts.items() if small >= small_files * max(large, 1)]
+    if crowded:
+        compact(table, crowded)
+
+
 def file_report(table: Table, partitions: Collection | None = None) -> DataFrame:
     """Per partition: its rows, the number of files that hold them, and the rows in its largest file."""
     partition = table.spec.partition

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import present
 from gustline.functions.signals import is_angle, is_speed
 from gustline.operators.joins import join_summary
 
@@ -22,7 +23,7 @@ def anomaly_scores(turbines: DataFrame, cutoff: datetime.datetime) -> DataFrame:
 
     The score is null where the past is too short or too uniform to measure against.
     """
-    sound = turbines.dropna(subset=["deviceId"]).where(is_speed("rpm") & is_angle("angle"))
+    sound = turbines.where(present("deviceId")).where(is_speed("rpm") & is_angle("angle"))
 
     def deviation(signal: str) -> Column:
         return F.when(F.min(signal) < F.max(signal), F.stddev_samp(signal))

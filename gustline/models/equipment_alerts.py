@@ -7,65 +7,99 @@ weather messages do, so the model learns the chance of an alert from the last te
 import datetime
 
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import present
 from gustline.functions.headers import EQUIPMENT_ALERT, header_flag
+from gustline.functions.numbers import clamp, is_finite
 from gustline.functions.signals import is_turbine
 from gustline.operators.decode import LOG_ORDER, with_log_slices, with_reading
 from gustline.operators.sequences import SLICE, with_previous
 from gustline.schemas import MESSAGE_KEY
 from gustline.storage.scratch import materialize
 
-# Anything outside is a sensor's error code. In tenths of a degree, this also bounds the training table.
+# The candidates: a gateway's last temperature from any device, and its last plausible one from no turbine.
+FEATURES = ["any_temperature", "air_temperature"]
 AIR_TEMPERATURES = (-70.0, 70.0)
 
+# Temperatures are cut to this size and learned in tenths of a degree, which bounds the training table.
+MAX_TEMPERATURE = 1000.0
+
 
 def turbine_features(messages: DataFrame) -> DataFrame:
-    """Each turbine message with its flag as `label` and its gateway's `last_temperature`, if there was one."""
+    """Each turbine message with its flag as `label` and the `FEATURES` as of that message, if there are any."""
     from_turbine = F.coalesce(is_turbine("deviceId"), F.lit(False))
-    is_air = ~from_turbine & F.col("sender").isNotNull() & F.col("temperature").between(*AIR_TEMPERATURES)
+    is_measured = present("sender") & is_finite("temperature")
+    is_air = is_measured & ~from_turbine & F.col("temperature").between(*AIR_TEMPERATURES)
     labelled = with_log_slices(messages).withColumn("label", header_flag(EQUIPMENT_ALERT))
     log = (
         with_reading(labelled, ["deviceId", "temperature"])
-        .where(from_turbine | is_air)
+        .where(from_turbine | is_measured)
         .select(
             SLICE,
             *LOG_ORDER,
             F.coalesce("sender", F.lit("")).alias("gateway"),
             F.col("sender").isNull().alias("is_anonymous"),
             F.when(from_turbine, F.col("deviceId")).alias("deviceId"),
-            F.when(is_air, F.col("temperature")).alias("temperature"),
+            F.when(is_measured, clamp("temperature", MAX_TEMPERATURE)).alias("any_temperature"),
+            F.when(is_air, F.col("temperature")).alias("air_temperature"),
             "label",
         )
     )
-    warmed = with_previous(log, {"last_temperature": "temperature"}, ["gateway", "is_anonymous"], LOG_ORDER)
-    return warmed.where(F.col("deviceId").isNotNull()).select(*LOG_ORDER, "deviceId", "label", "last_temperature")
+    warmed = with_previous(log, {f"last_{name}": name for name in FEATURES}, ["gateway", "is_anonymous"], LOG_ORDER)
+    latest = (F.coalesce(name, f"last_{name}").alias(name) for name in FEATURES)
+    return warmed.where(present("deviceId")).select(*LOG_ORDER, "deviceId", "label", *latest)
+
+
+def _alert_counts(examples: DataFrame) -> DataFrame:
+    """Per `feature` and `temperature`, null included: the labelled messages `n` and their `n_alerts`."""
+    return (
+        examples.where(present("label"))
+        .unpivot("label", FEATURES, "feature", "exact")
+        .groupBy("feature", (F.rint(10 * F.col("exact")) / 10).alias("temperature"))
+        .agg(F.count("*").cast("double").alias("n"), F.count_if("label").cast("double").alias("n_alerts"))
+    )
+
+
+def _feature_summaries(counts: DataFrame) -> DataFrame:
+    """Per feature: its `merit`, its number of temperatures `n_steps`, and the chance of an alert `if_unknown`.
+
+    The merit counts how often an alert has the higher temperature than a quiet message, as the ROC area does.
+    """
+    n_quiet = F.col("n") - F.col("n_alerts")
+    quiet_below = F.sum(n_quiet).over(Window.partitionBy("feature").orderBy("temperature")) - n_quiet / 2
+    is_unknown = F.col("temperature").isNull().cast("int")
+    # One imagined message at the overall rate keeps the chance defined when all messages have a temperature.
+    overall = F.sum("n_alerts") / F.sum("n")
+    if_unknown = (F.sum(is_unknown * F.col("n_alerts")) + overall) / (F.sum(is_unknown * F.col("n")) + 1)
+    return (
+        counts.withColumn("quiet_below", quiet_below)
+        .groupBy("feature")
+        .agg(
+            F.sum(F.col("n_alerts") * F.col("quiet_below")).alias("merit"),
+            F.count("temperature").alias("n_steps"),
+            if_unknown.alias("if_unknown"),
+        )
+    )
 
 
 def score_alerts(messages: DataFrame, cutoff: datetime.datetime) -> DataFrame:
     """The turbine messages logged from `cutoff` on, with their `label` and the estimated chance of an alert.
 
-    The chance is an isotonic regression on the last temperature, so no threshold is built in. Without a
-    temperature it is the overall alert rate.
+    The chance is an isotonic regression on the feature that ranked the earlier alerts best, so no threshold is
+    built in. With nothing to learn from it is one half.
     """
     features = materialize(turbine_features(messages), "alert_features")
     is_past = F.col("logged_at") < F.lit(cutoff)
-    has_temperature = F.col("last_temperature").isNotNull()
-    rates = (
-        features.where(is_past & F.col("label").isNotNull())
-        .groupBy(F.round("last_temperature", 1).alias("last_temperature"))
-        .agg(F.count("*").cast("double").alias("n"), F.avg(F.col("label").cast("int")).alias("rate"))
-    )
-    rates = materialize(rates, "alert_rates")
-    n, n_alerts, n_steps = rates.agg(F.sum("n"), F.sum(F.col("n") * F.col("rate")), F.count("last_temperature")).first()
-    score = F.lit(((n_alerts or 0) + 1) / ((n or 0) + 2))
-
-    later = features.where(~is_past)
-    if n_steps:
-        regression = IsotonicRegression(featuresCol="input", labelCol="rate", weightCol="n")
-        as_input = {"input": F.coalesce("last_temperature", F.lit(0.0))}
-        model = regression.fit(rates.where(has_temperature).withColumns(as_input))
-        later = model.transform(later.withColumns(as_input))
-        score = F.when(has_temperature, F.least("prediction", F.lit(1.0))).otherwise(score)
+    counts = materialize(_alert_counts(features.where(is_past)), "alert_counts")
+    best = _feature_summaries(counts).orderBy(F.desc("merit"), "feature").first()
+
+    later, score = features.where(~is_past), F.lit(best.if_unknown if best else 0.5)
+    if best and best.n_steps:
+        steps = counts.where((F.col("feature") == best.feature) & present("temperature"))
+        regression = IsotonicRegression(featuresCol="temperature", labelCol="rate", weightCol="n")
+        model = regression.fit(steps.withColumn("rate", F.col("n_alerts") / F.col("n")))
+        later = model.transform(later.withColumn("temperature", F.coalesce(best.feature, F.lit(0.0))))
+        score = F.when(present(best.feature), F.least("prediction", F.lit(1.0))).otherwise(score)
     return later.select(*MESSAGE_KEY, "deviceId", "label", score.alias("score"))

@@ -5,6 +5,8 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import present
+from gustline.functions.numbers import clamp
 from gustline.functions.signals import is_speed
 from gustline.functions.times import DAY, MINUTE, period_start, plus_seconds, seconds_between
 from gustline.models.least_squares import fit_linear
@@ -24,7 +26,7 @@ def _examples(weather: DataFrame) -> DataFrame:
     minute_start = period_start("timestamp", MINUTE)
     weights = {f"recent_{tau}": F.exp(seconds_between(minute_start, "timestamp") / tau) for tau in RECENCY_SECONDS}
     minutes = (
-        weather.dropna(subset=["deviceId", "timestamp"])
+        weather.where(present("deviceId", "timestamp"))
         .where(is_speed("windspeed"))
         .groupBy("deviceId", minute_start.alias("minute_start"))
         .agg(
@@ -43,7 +45,7 @@ def _examples(weather: DataFrame) -> DataFrame:
     return (
         with_overlap(minutes, "minute_start", 2 * MINUTE, DAY)
         .withColumns(known)
-        .where((F.col(SLICE) == time_slice("minute_start", DAY)) & F.col("previous").isNotNull())
+        .where((F.col(SLICE) == time_slice("minute_start", DAY)) & present("previous"))
     )
 
 
@@ -54,8 +56,7 @@ def forecast_wind(weather: DataFrame, cutoff: datetime.datetime) -> DataFrame:
     """
 
     def change(name: str) -> Column:
-        difference = F.coalesce(F.col(name) - F.col("previous"), F.lit(0.0))
-        return F.greatest(F.least(difference, F.lit(MAX_CHANGE)), F.lit(-MAX_CHANGE))
+        return clamp(F.coalesce(F.col(name) - F.col("previous"), F.lit(0.0)), MAX_CHANGE)
 
     features = [change("before_previous"), *(change(f"previous_recent_{tau}") for tau in RECENCY_SECONDS)]
     past = _examples(weather.where(F.col("timestamp") < F.lit(cutoff)))

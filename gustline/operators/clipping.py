@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gustline.storage.scratch import materialize, materialize_and_measure
 
 # A group is large if it has more rows than this and also more than one part in MAX_LARGE_GROUPS of all rows.
-# That bounds their number, so their keys and statistics can be broadcast.
+# That bounds their number, so their statistics can be broadcast.
 TASK_ROWS = 20_000
 MAX_LARGE_GROUPS = 10_000
 
@@ -14,44 +14,48 @@ MAX_LARGE_GROUPS = 10_000
 _MARGIN = 1 + 1e-12
 
 
-def _statistics() -> dict[str, Column]:
-    return {"_mean": F.avg("_kept"), "_stddev": F.stddev_pop("_kept"), "_min": F.min("_kept"), "_max": F.max("_kept")}
+def _statistics() -> list[Column]:
+    """The figures of a group's kept values. Merging partial results can leave equal values a trace of deviation."""
+    stddev = F.when(F.min("_kept") < F.max("_kept"), F.stddev_pop("_kept")).otherwise(0.0)
+    figures = {"n_kept": F.count, "mean": F.avg, "_min": F.min, "_max": F.max}
+    return [stddev.alias("stddev"), *(aggregate("_kept").alias(name) for name, aggregate in figures.items())]
 
 
 def _is_outlier(value: str, sigmas: float) -> Column:
-    too_far = F.abs(F.col(value) - F.col("_mean")) > sigmas * _MARGIN * F.col("_stddev")
-    return too_far & (F.col("_min") < F.col("_max"))
+    too_far = F.abs(F.col(value) - F.col("mean")) > sigmas * _MARGIN * F.col("stddev")
+    return too_far & (F.col("stddev") > 0)
 
 
-def _discard(measured: DataFrame, key: str, sigmas: float, number: int) -> DataFrame:
-    """Null the outliers, and note in `_discarded_in` the pass that did so."""
-    outlier = _is_outlier("_kept", sigmas)
-    return measured.select(
-        key,
-        F.when(~outlier, F.col("_kept")).alias("_kept"),
-        F.when(outlier, number).otherwise(F.col("_discarded_in")).alias("_discarded_in"),
-    )
-
-
-def _clip_in_place(rows: DataFrame, key: str, sigmas: float, max_passes: int) -> DataFrame:
+def _clip_in_place(values: DataFrame, key: str, sigmas: float, max_passes: int) -> DataFrame:
     """For groups that fit a task: one shuffle, after which all passes are windows in the same stage."""
-    statistics = {name: column.over(Window.partitionBy(key)) for name, column in _statistics().items()}
+    group, outlier = Window.partitionBy(key), _is_outlier("_kept", sigmas)
+    moments = {"mean": F.avg("_kept").over(group), "stddev": F.stddev_pop("_kept").over(group)}
+    rows = values.withColumn("_discarded_in", F.lit(0))
     for number in range(1, max_passes + 1):
-        rows = _discard(rows.withColumns(statistics), key, sigmas, number)
-    return rows
+        rows = rows.withColumns(moments).select(
+            key,
+            F.when(~outlier, F.col("_kept")).alias("_kept"),
+            F.when(outlier, number).otherwise(F.col("_discarded_in")).alias("_discarded_in"),
+        )
+    return rows.groupBy(key).agg(F.count("*").alias("n"), F.max("_discarded_in").alias("passes"), *_statistics())
 
 
-def _clip_spread_out(rows: DataFrame, key: str, sigmas: float, max_passes: int) -> DataFrame:
-    """For the few large groups: the values stay spread over all tasks, and each pass is an aggregation."""
-    rows = materialize(rows, "large_groups")
-    unsettled = F.count_if(_is_outlier("_min", sigmas) | _is_outlier("_max", sigmas))
-    for number in range(1, max_passes + 1):
-        statistics = rows.groupBy(key).agg(*(column.alias(name) for name, column in _statistics().items()))
-        statistics, n_unsettled = materialize_and_measure(statistics, "clipping", unsettled)
+def _clip_spread_out(values: DataFrame, key: str, sigmas: float, max_passes: int) -> DataFrame:
+    """For the few large groups: the values stay spread over all tasks, and each pass is an aggregation.
+
+    Clipping only ever shortens the range of the kept values, so that range stands for all earlier passes.
+    """
+    values = materialize(values, "large_groups")
+    is_unsettled = _is_outlier("_min", sigmas) | _is_outlier("_max", sigmas)
+    stays = F.col("_kept").between(F.col("_min"), F.col("_max")) & ~_is_outlier("_kept", sigmas)
+    passes = (F.col("passes") + is_unsettled.cast("int")).alias("passes")
+    groups = values.groupBy(key).agg(F.count("*").alias("n"), F.lit(0).alias("passes"), *_statistics())
+    for _ in range(max_passes):
+        groups, n_unsettled = materialize_and_measure(groups, "clipping", F.count_if(is_unsettled))
         if not n_unsettled:
             break
-        rows = _discard(rows.join(F.broadcast(statistics), key), key, sigmas, number)
-    return rows
+        groups = values.join(F.broadcast(groups), key).where(stays).groupBy(key, "n", passes).agg(*_statistics())
+    return groups
 
 
 def clipped_statistics(
@@ -61,21 +65,14 @@ def clipped_statistics(
 
     A pass discards for good the values more than `sigmas` population deviations from the mean of those kept.
     """
-    values = rows.select(key, F.col(value).alias("_kept"), F.lit(0).alias("_discarded_in"))
+    values = rows.select(key, F.col(value).alias("_kept"))
     sizes = values.groupBy(key).count()
     limit = F.greatest(F.lit(task_rows), sizes.select(F.sum("count")).scalar() / MAX_LARGE_GROUPS)
     large, n_large = materialize_and_measure(sizes.where(F.col("count") > limit), "large_keys", F.count("*"))
     if n_large:
-        large = F.broadcast(large)
-        clipped = _clip_in_place(values.join(large, key, "left_anti"), key, sigmas, max_passes).unionByName(
-            _clip_spread_out(values.join(large, key, "left_semi"), key, sigmas, max_passes)
-        )
+        small_groups = _clip_in_place(values.join(F.broadcast(large), key, "left_anti"), key, sigmas, max_passes)
+        large_groups = _clip_spread_out(values.join(F.broadcast(large), key, "left_semi"), key, sigmas, max_passes)
+        groups = small_groups.unionByName(large_groups)
     else:
-        clipped = _clip_in_place(values, key, sigmas, max_passes)
-    return clipped.groupBy(key).agg(
-        F.count("*").alias("n"),
-        F.count("_kept").alias("n_kept"),
-        F.avg("_kept").alias("mean"),
-        F.when(F.min("_kept") < F.max("_kept"), F.stddev_pop("_kept")).otherwise(0.0).alias("stddev"),
-        F.max("_discarded_in").alias("passes"),
-    )
+        groups = _clip_in_place(values, key, sigmas, max_passes)
+    return groups.select(key, "n", "n_kept", "mean", "stddev", "passes")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import present
 from gustline.functions.times import plus_seconds
 from gustline.operators.sequences import SLICE, SLICE_SECONDS, slice_window, time_slice, with_overlap
 from gustline.storage.scratch import materialize
@@ -47,11 +48,11 @@ def asof_join(
     carried = [name for name in candidates.columns if name != key]
     ranking = F.struct(*(column.alias(f"_rank{i}") for i, column in enumerate(preference)))
     best = (
-        candidates.where(F.col(key).isNotNull() & F.col(candidate_time).isNotNull())
+        candidates.where(present(key, candidate_time))
         .groupBy(key, F.col(candidate_time).alias(time))
         .agg(F.min_by(F.struct(*carried), ranking).alias("_candidate"))
     )
-    instants = rows.select(key, time).where(F.col(key).isNotNull() & F.col(time).isNotNull()).distinct()
+    instants = rows.select(key, time).where(present(key, time)).distinct()
     timeline = with_overlap(best, time, tolerance, slice_seconds).unionByName(
         instants.withColumn(SLICE, time_slice(time, slice_seconds)), allowMissingColumns=True
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import present
 from gustline.functions.numbers import fewest_digits, parse_number
 from gustline.functions.signals import type_by_name
 from gustline.schemas import READING_TYPES, SIGNALS
@@ -19,12 +20,12 @@ def to_key_value(readings: DataFrame) -> DataFrame:
     rows = as_text.unpivot(["deviceType", "deviceId", "timestamp"], list(SIGNALS), "key", "value")
     is_number = F.col("key").isin([signal for signal in SIGNALS if READING_TYPES[signal] == "double"])
     value = F.when(is_number, fewest_digits("value")).otherwise(F.col("value"))
-    return rows.where(F.col("value").isNotNull()).withColumn("value", value)
+    return rows.where(present("value")).withColumn("value", value)
 
 
 def to_wide(signals: DataFrame) -> DataFrame:
     """One typed reading per device and time. Of conflicting values the greatest wins; unusable ones are null."""
-    known = signals.dropna(subset=["deviceId", "timestamp"]).where(F.col("key").isin(*SIGNALS))
+    known = signals.where(present("deviceId", "timestamp")).where(F.col("key").isin(*SIGNALS))
     typed_value = {"double": parse_number("value"), "string": F.col("value")}
     columns = (F.max(F.when(F.col("key") == name, typed_value[READING_TYPES[name]])).alias(name) for name in SIGNALS)
     return known.groupBy("deviceId", "timestamp").agg(*columns)

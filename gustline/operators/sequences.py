@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import present
 from gustline.functions.times import MINUTE, period_number, plus_seconds
 
 SLICE = "_slice"
@@ -68,7 +69,7 @@ def with_overlap(rows: DataFrame, time: str, reach: int, seconds: int = SLICE_SE
 
 def to_points(rows: DataFrame, value: str, usable: Column) -> DataFrame:
     """A series with one point per device and time: the greatest value among its usable rows."""
-    timed = rows.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull() & usable)
+    timed = rows.where(present("deviceId", "timestamp") & usable)
     return timed.groupBy("deviceId", "timestamp").agg(F.max(value).alias(value))
 
 
@@ -87,7 +88,8 @@ def _look_back(
     in_order = slice_window(*keys).orderBy(*order, *(name for name in columns if name not in (*keys, *order)))
     earlier = (Window.unboundedPreceding, -1)
     scanned = (
-        rows.withColumn(SLICE, _never_null(F.col(SLICE)))
+        rows.where(present(*keys))
+        .withColumn(SLICE, _never_null(F.col(SLICE)))
         .withColumns({name: aggregate(F.col(v)).over(in_order.rowsBetween(*earlier)) for name, v in values.items()})
         .withColumn("_ends_slice", F.lead(F.lit(True)).over(in_order).isNull())
     )
@@ -104,8 +106,8 @@ def _look_back(
 def with_previous(rows: DataFrame, values: Mapping[str, str], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a column's last non-null value among the key's earlier rows, however far back it lies.
 
-    `values` maps each new column to the one it looks at. `keys` and `order` must be free of nulls and together
-    identify a row. The rows need a `SLICE` that never falls as `order` rises; it is not returned.
+    `values` maps each new column to the one it looks at. `keys` and `order` must together identify a row;
+    rows with a null key are left out. The rows need a `SLICE` that never falls as `order` rises, which is dropped.
     """
     return _look_back(rows, values, keys, order, lambda value: F.last(value, ignorenulls=True), F.coalesce)
 

@@ -17,7 +17,7 @@ from gustline.storage.table import Table, TableSpec
 
 def _load(lake: Lake, spec: TableSpec, rows: DataFrame) -> Table:
     """Write rows to a plain date-partitioned folder of the lake, as any Spark job might, and register it."""
-    rows.hint("rebalance", "date").write.partitionBy("date").parquet(lake.path(spec.layer, spec.name))
+    rows.write.partitionBy("date").parquet(lake.path(spec.layer, spec.name))
     return lake.open(spec)
 
 

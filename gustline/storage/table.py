@@ -29,6 +29,10 @@ GRACE_SECONDS = 3600
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNPARTITIONED = "rows"
 
+# How the names of data files begin.
+_APPENDED = "part"
+_REWRITTEN = "rewritten"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a partition while it was being rewritten; the rewrite was not applied."""
@@ -55,6 +59,11 @@ def sql_text(value: str) -> str:
     return f"'{escaped}'"
 
 
+def _partition_value(name: str) -> str | None:
+    value = name.split("=", 1)[1]
+    return None if value == _NULL_PARTITION else value
+
+
 class Table:
     """One writer's handle on a table; get it from `Lake.create` or `Lake.open`.
 
@@ -71,6 +80,7 @@ class Table:
         self.path = self._files.qualified(path)
         self._pattern = f"{spec.partition}=*" if spec.partition else _UNPARTITIONED
         self._published: dict[str, str] = {}
+        self._last_labelled = ""
         self._own_folders: set[str] = set()
         self._retired: deque[tuple[float, str]] = deque()
 
@@ -111,7 +121,7 @@ class Table:
         if self.spec.file_sink:
             schema = StructType([*stored, self.schema[partition]])
             return self.spark.readStream.schema(schema).parquet(self.path).drop(partition)
-        reader = self.spark.readStream.schema(StructType(stored)).option("pathGlobFilter", "part-*")
+        reader = self.spark.readStream.schema(StructType(stored)).option("pathGlobFilter", f"{_APPENDED}-*")
         return reader.parquet(f"{glob_escape(self.path)}/{{{self._pattern},_versions/*/*}}")
 
     def folder(self, partition_name: str) -> str:
@@ -127,8 +137,13 @@ class Table:
         """Whether the table has no data file."""
         return not any(self._files.count(self.folder(name), "*.parquet") for name in self._partition_names())
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. Several writers may do so at the same time."""
+    def file_counts(self, partition: object) -> tuple[int, int]:
+        """How many of a partition's current files were appended, and how many come from its last rewrite."""
+        folder = self.folder(self._partition_name(partition))
+        return self._files.count(folder, f"{_APPENDED}-*"), self._files.count(folder, f"{_REWRITTEN}-*")
+
+    def append(self, rows: DataFrame, label: str | None = None) -> list[str | None]:
+        """Add rows, and return the partitions that they fall in. Several writers may append at the same time."""
 
         def move_in(staged: str, name: str) -> None:
             folder = self.folder(name)
@@ -136,7 +151,8 @@ class Table:
             for file in self._files.names(staged, "*.parquet"):
                 self._files.move(f"{staged}/{file}", f"{folder}/{file}")
 
-        self._apply(label, lambda folder: self._write(rows, folder, "part"), move_in)
+        names = self._apply(label, lambda folder: self._write(rows, folder, _APPENDED), move_in)
+        return [_partition_value(name) for name in names if self.spec.partition]
 
     def rewrite(
         self,
@@ -156,7 +172,7 @@ class Table:
         def write(folder: str) -> None:
             before = self._contents(chosen)
             self._publish(before)
-            self._write(change(self.read(partitions)), folder, "rewritten", rows_per_file)
+            self._write(change(self.read(partitions)), folder, _REWRITTEN, rows_per_file)
             written = set(self._files.names(folder, self._pattern))
             if chosen is not None and not written <= chosen:
                 raise ValueError(f"rows for {sorted(written - chosen)} lie outside the partitions being rewritten")
@@ -198,7 +214,7 @@ class Table:
         else:
             writer.parquet(f"{folder}/{_UNPARTITIONED}")
 
-    def _apply(self, label: str | None, write: Callable[[str], None], move_in: Callable[[str, str], None]) -> None:
+    def _apply(self, label: str | None, write: Callable[[str], None], move_in: Callable[[str, str], None]) -> list[str]:
         """Write a change, unless its label shows that this was done, and move in the partitions still staged."""
         if self.spec.file_sink:
             raise ValueError(f"{self.name} belongs to a streaming file sink and takes no other writes")
@@ -212,7 +228,12 @@ class Table:
         for name in names:
             move_in(f"{staged}/{name}", name)
         self._publish(names)
-        self._retire(staged)
+        # The emptied folder of the last label is the proof of that write, so it stays until another label comes.
+        if label:
+            staged, self._last_labelled = self._last_labelled, staged
+        if staged != self._last_labelled:
+            self._retire(staged)
+        return names
 
     def _switch(self, staged: str, name: str) -> None:
         """Make a staged folder the partition's newest version."""
@@ -223,7 +244,8 @@ class Table:
         number = int(name_of(later[-1])) + 1 if later else 1
         self._files.make_folder(f"{self.path}/_versions/{name}")
         self._move_own(staged, f"{self.path}/_versions/{name}/{number:010d}")
-        if later:
+        # A follower may not have read the appended files yet, so a version that holds any is kept.
+        if later and not self._files.count(later[-1], f"{_APPENDED}-*"):
             self._retire(later[-1])
 
     def _publish(self, names: Iterable[str]) -> None:
@@ -241,8 +263,8 @@ class Table:
     def _clause(self, name: str) -> str:
         if not self.spec.partition:
             return ""
-        value = name.split("=", 1)[1]
-        return f"PARTITION ({self.spec.partition} = {'null' if value == _NULL_PARTITION else sql_text(value)})"
+        value = _partition_value(name)
+        return f"PARTITION ({self.spec.partition} = {'null' if value is None else sql_text(value)})"
 
     def _move_own(self, source: str, target: str) -> None:
         self._files.move(source, target)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gustline.functions.columns import present
 from gustline.functions.headers import EQUIPMENT_ALERT, WEATHER_ALERT, header_flag
 from gustline.functions.numbers import finite
 from gustline.functions.payloads import may_contain
@@ -28,7 +29,7 @@ _ALERT_KEY = ["deviceId", "alert"]
 def _turns(flagged: DataFrame) -> DataFrame:
     """Per device and alert, the first flag and every one that differs from the flag `before` it."""
     flags = with_log_slices(flagged).unpivot([SLICE, *LOG_ORDER, "deviceId"], _ALERTS, "alert", "raised")
-    ordered = with_previous(flags.dropna(subset="raised"), {"before": "raised"}, _ALERT_KEY, LOG_ORDER)
+    ordered = with_previous(flags.where(present("raised")), {"before": "raised"}, _ALERT_KEY, LOG_ORDER)
     return ordered.where(~F.col("before").eqNullSafe(F.col("raised")))
 
 
@@ -54,13 +55,13 @@ def start_alert_transitions(messages: DataFrame, lake: Lake, every: str | None =
             upsert(states, last, _ALERT_KEY)
 
     flagged = with_reading(messages.withColumns({name: header_flag(name) for name in _ALERTS}), ["deviceId"])
-    named = flagged.select(*LOG_ORDER, "deviceId", *_ALERTS).dropna(subset="deviceId")
+    named = flagged.select(*LOG_ORDER, "deviceId", *_ALERTS).where(present("deviceId"))
     return start_batches(named, notify, lake, transitions.spec.name, every)
 
 
 def _evidence(messages: DataFrame) -> DataFrame:
     """The equipment alerts, and the station temperatures of known gateways, in the columns of `alert_evidence`."""
-    is_weather = is_station("deviceId") & F.col("sender").isNotNull()
+    is_weather = is_station("deviceId") & present("sender")
     flagged = messages.withColumn("is_alert", header_flag(EQUIPMENT_ALERT).eqNullSafe(True))
     candidates = flagged.where(may_contain("value", "temperature") | F.col("is_alert"))
     return (
@@ -73,7 +74,7 @@ def _evidence(messages: DataFrame) -> DataFrame:
             F.when(is_weather, finite("temperature")).alias("temperature"),
             utc_date("logged_at").alias("date"),
         )
-        .where(F.col("is_alert") | F.col("temperature").isNotNull())
+        .where(F.col("is_alert") | present("temperature"))
     )
 
 
@@ -93,7 +94,7 @@ def _new_verdicts(fresh: DataFrame, stored: DataFrame, reach: int) -> DataFrame:
     """
     evidence = fresh.withColumn("is_fresh", F.lit(True)).unionByName(stored.withColumn("is_fresh", F.lit(False)))
     alerts = evidence.where("is_alert").withColumn("at", plus_seconds("logged_at", reach))
-    weather = evidence.dropna(subset="temperature").withColumn("at", F.col("logged_at"))
+    weather = evidence.where(present("temperature")).withColumn("at", F.col("logged_at"))
     instants = (
         weather.select("sender", "at", "temperature", "is_fresh")
         .unionByName(alerts.select("sender", "at", "is_alert"), allowMissingColumns=True)

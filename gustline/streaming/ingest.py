@@ -3,6 +3,10 @@
 However many tables a job fills, it subscribes once and parses each payload once. Every table remembers the last
 micro-batch that it took, so after a failure between two writes the batch is redone for the other tables only.
 The jobs accept the envelope of either endpoint.
+
+Sources that feed the same lake each need a `name` of their own, which picks the checkpoint. A job that is its
+tables' only writer can also keep them tidy: with `compact_after` it compacts a date, between two micro-batches,
+once that has gathered so many small files.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions.times import utc_date
+from gustline.maintenance.compaction import compact_crowded
 from gustline.operators.decode import envelope_view, explode_batches, readable_bodies, with_reading
 from gustline.operators.route import (
     DEVICE_SCHEMAS,
@@ -33,33 +38,36 @@ from gustline.streaming.runner import start_batches, start_file_sink
 Routes = Mapping[TableSpec, Callable[[DataFrame], DataFrame]]
 
 
-def start_fan_out(stream: DataFrame, routes: Routes, lake: Lake, name: str, every: str | None) -> StreamingQuery:
+def start_fan_out(
+    stream: DataFrame, routes: Routes, lake: Lake, name: str, every: str | None, compact_after: int = 0
+) -> StreamingQuery:
     """Append one stream to several tables."""
     tables = {spec: lake.create(spec) for spec in routes}
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            for spec, pick_rows in routes.items():
-                tables[spec].append(pick_rows(batch), label)
+            dates = {spec: tables[spec].append(pick_rows(batch), label) for spec, pick_rows in routes.items()}
+        if compact_after:
+            for spec, table in tables.items():
+                compact_crowded(table, dates[spec], compact_after)
 
     return start_batches(stream, store, lake, name, every)
 
 
 def start_bronze_ingest(
-    messages: DataFrame, lake: Lake, every: str | None = None, name: str = "bronze_ingest"
+    messages: DataFrame, lake: Lake, every: str | None = None, name: str = "bronze_ingest", compact_after: int = 0
 ) -> StreamingQuery:
     """Split messages into `weather_raw` if they carry a temperature, and else into `turbine_raw`.
 
-    Every message is stored, an unreadable one as a turbine row of nulls. Sources that feed the same lake each
-    need a `name` of their own.
+    Every message is stored, an unreadable one as a turbine row of nulls.
     """
     readings = with_reading(messages).select("date", *READING_FIELDS)
     routes = {specs.TURBINE_RAW: turbine_rows, specs.WEATHER_RAW: weather_rows}
-    return start_fan_out(readings, routes, lake, name, every)
+    return start_fan_out(readings, routes, lake, name, every, compact_after)
 
 
 def start_batched_ingest(
-    batches: DataFrame, lake: Lake, every: str | None = None, name: str = "batched_ingest"
+    batches: DataFrame, lake: Lake, every: str | None = None, name: str = "batched_ingest", compact_after: int = 0
 ) -> StreamingQuery:
     """Unpack batched and single messages and split them likewise; each row keeps its message and position."""
     origin = (*MESSAGE_KEY, "position")
@@ -68,7 +76,7 @@ def start_batched_ingest(
         specs.BATCHED_TURBINE_RAW: partial(turbine_rows, keep=origin),
         specs.BATCHED_WEATHER_RAW: partial(weather_rows, keep=origin),
     }
-    return start_fan_out(readings, routes, lake, name, every)
+    return start_fan_out(readings, routes, lake, name, every, compact_after)
 
 
 def routed_tables(schemas: Sequence[DeviceSchema] = DEVICE_SCHEMAS) -> dict[TableSpec, list[str]]:
@@ -87,6 +95,7 @@ def start_routed_ingest(
     lake: Lake,
     every: str | None = None,
     name: str = "routed_ingest",
+    compact_after: int = 0,
     schemas: Sequence[DeviceSchema] = DEVICE_SCHEMAS,
 ) -> StreamingQuery:
     """Store each message in the table of the first schema that it matches, or with its bytes in `quarantine`."""
@@ -100,7 +109,7 @@ def start_routed_ingest(
 
     routes = {spec: partial(of_types, types=types) for spec, types in routed_tables(schemas).items()}
     routes[specs.QUARANTINE] = lambda batch: quarantine_rows(batch.where(unmatched), F.lit("no_schema"))
-    return start_fan_out(routed, routes, lake, name, every)
+    return start_fan_out(routed, routes, lake, name, every, compact_after)
 
 
 def start_raw_landing(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

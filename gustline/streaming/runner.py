@@ -26,9 +26,13 @@ _DISK_STATE = {
 }
 
 
+def _query_name(lake: Lake, name: str) -> str:
+    return f"{lake.database}.{name}"
+
+
 def _start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.queryName(f"{lake.database}.{name}").option("checkpointLocation", lake.checkpoint(name)).start()
+    return writer.queryName(_query_name(lake, name)).option("checkpointLocation", lake.checkpoint(name)).start()
 
 
 def start_batches(
@@ -38,7 +42,7 @@ def start_batches(
 
     def with_label(batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in its checkpoint: it survives restarts, and a new checkpoint gets a new one.
-        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = {query.name: query.id for query in stream.sparkSession.streams.active}[_query_name(lake, name)]
         started = time.monotonic()
         handle(batch, f"{query_id}-{batch_id}")
         _log.info("%s stored batch %d in %.1f s", name, batch_id, time.monotonic() - started)

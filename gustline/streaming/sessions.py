@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gustline.functions.columns import present
 from gustline.functions.times import MINUTE, period_number, plus_seconds, utc_date
 from gustline.operators.decode import with_reading
 from gustline.operators.runs import RunRule, merge_within, stitch
@@ -38,8 +39,8 @@ def start_sessions(messages: DataFrame, lake: Lake, every: str | None = None) ->
         )
         accumulate(table, spans, _fold_pieces, label)
 
-    readings = with_reading(messages, ["timestamp", "deviceId"]).select("deviceId", "timestamp", "date").dropna()
-    return start_batches(readings, add, lake, table.spec.name, every)
+    readings = with_reading(messages, ["timestamp", "deviceId"]).where(present("deviceId", "timestamp"))
+    return start_batches(readings.select("deviceId", "timestamp", "date"), add, lake, table.spec.name, every)
 
 
 def device_sessions(lake: Lake) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gustline.functions.columns import present
 from gustline.functions.payloads import payload_digest
 from gustline.functions.times import utc_date
 from gustline.operators.decode import with_reading
@@ -34,7 +35,7 @@ def start_unique_readings(messages: DataFrame, lake: Lake, every: str | None = N
     table = lake.create(specs.UNIQUE_READINGS)
     readings = (
         with_reading(messages)
-        .dropna(subset=["deviceId", "timestamp"])
+        .where(present("deviceId", "timestamp"))
         .select("sender", *READING_FIELDS, payload_digest("payload").alias("digest"), "date")
     )
 
@@ -53,7 +54,8 @@ def _fold_latest(signals: DataFrame) -> DataFrame:
 def start_latest_signals(signals: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Maintain `latest_signals`: each device's newest value per key. A late row never replaces a newer one."""
     table = lake.create(specs.LATEST_SIGNALS)
-    usable = signals.select("deviceId", "key", "timestamp", "value").dropna()
+    columns = ("deviceId", "key", "timestamp", "value")
+    usable = signals.select(*columns).where(present(*columns))
     return start_batches(
         usable, lambda batch, label: accumulate(table, batch, _fold_latest, label), lake, table.spec.name, every
     )

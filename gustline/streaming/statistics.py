@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.analytics.latency import EXPECTED_LATENCY_MS
+from gustline.functions.columns import present
 from gustline.functions.signals import is_angle, is_speed, speed
 from gustline.functions.times import HOUR, MINUTE, period_start, utc_date
 from gustline.operators.decode import with_latency
@@ -34,7 +35,7 @@ def start_turbine_hourly(turbines: DataFrame, lake: Lake, every: str | None = No
     """Maintain `turbine_hourly`: each turbine's rows, rotor speed range and mean blade angle per hour."""
     table = lake.create(specs.TURBINE_HOURLY)
     rpm, angle = speed("rpm"), F.when(is_angle("angle"), F.col("angle"))
-    partials = turbines.dropna(subset=["deviceId", "timestamp"]).select(
+    partials = turbines.where(present("deviceId", "timestamp")).select(
         "deviceId",
         period_start("timestamp", HOUR).alias("hour_start"),
         F.lit(1).alias("n"),
@@ -62,7 +63,7 @@ def start_sliding_wind(weather: DataFrame, lake: Lake, every: str | None = None)
         )
         table.append(minutes.withColumn("date", utc_date("minute_start")), label)
 
-    usable = weather.dropna(subset=["deviceId", "timestamp"]).where(is_speed("windspeed"))
+    usable = weather.where(present("deviceId", "timestamp")).where(is_speed("windspeed"))
     return start_batches(usable.select("deviceId", "timestamp", "windspeed"), add, lake, table.spec.name, every)
 
 

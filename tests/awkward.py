@@ -1,7 +1,6 @@
 """Small tables full of what real ones hold only rarely. All of it, broken payloads too, is made up for the tests."""
 
 import datetime
-import json
 import random
 from functools import cache
 
@@ -13,7 +12,8 @@ TURBINES = ["WindTurbine-0"] * 8 + ["WindTurbine-1", "WindTurbine-2", "WindTurbi
 STATIONS = ["WeatherCapture"] * 8 + ["WeatherCapture-1", "WeatherCapture-spare", "WeatherCapture-9"]
 ODD_NAMES = [None, "", " WindTurbine-0", "windturbine-0", "風車-7", "Ｗ", "\U0001f32c", "WindTurbine-1", "WeatherCapture"]
 DIRECTIONS = ["NW", "W", "SW", "W", " w ", "nw", "", " ", "Süd", "\tW", None]
-NUMBER_TEXTS = ["8.25", "-3", " 7 ", "4.0E-4", "1e999", "08", ".5", "5.", "+1", "1d", "8,2", "7\n", "NaN", "", "W", None]
+NUMBER_TEXTS = ["8.25", "-3", " 7 ", "4.0E-4"]
+NUMBER_TEXTS += ["1e999", "08", ".5", "5.", "+1", "1d", "8,2", "7\n", "NaN", "", "W", None]
 
 # A midnight, the models' cut-offs, the hour that the tests' time zone skips in spring, and the epoch.
 ORIGINS = [

@@ -143,9 +143,9 @@ def amqp_time(time: datetime.datetime) -> bytes:
     return b"\x83" + struct.pack(">Q", round(time.replace(tzinfo=datetime.UTC).timestamp() * 1000))
 
 
-def kafka_message(offset: int, seconds: float, value: bytes | None, sender: str | None = "gw", **headers: bytes) -> tuple:
+def kafka_message(offset: int, seconds: float, value: bytes | None, **headers: bytes) -> tuple:
     """A row of `kafka_messages` in partition 0."""
-    return 0, offset, at(seconds), sender, value, [{"key": key, "value": data} for key, data in headers.items()]
+    return 0, offset, at(seconds), "gw", value, [{"key": key, "value": data} for key, data in headers.items()]
 
 
 def turbine_row(device: str | None, seconds: float | None, rpm: float | None = 8.0, angle: float | None = 7.0) -> tuple:

@@ -18,7 +18,8 @@ def test_ingest_maintain_and_query_a_lake(spark, lake, fleet_dir, tmp_path, caps
     run("replay", "2025-07-09")
     run("stream", "device-counts", "--source", "lake", "--table", "turbine_raw")
     n_turbine_rows = lake.read(specs.TURBINE_RAW).count()
-    assert n_turbine_rows + lake.read(specs.WEATHER_RAW).count() == read_table(spark, fleet_dir, "kafka_messages").count()
+    n_messages = read_table(spark, fleet_dir, "kafka_messages").count()
+    assert n_turbine_rows + lake.read(specs.WEATHER_RAW).count() == n_messages
 
     run("backfill", "--archive", fleet_dir)
     run("clean")
@@ -60,12 +61,20 @@ def test_a_named_query_prints_its_rows(spark, fleet_dir, capsys):
     assert "speed_from" in capsys.readouterr().out
 
 
+def test_parameters_reach_the_query(spark, fleet_dir, tmp_path):
+    output = str(tmp_path / "scores")
+    options = ["--archive", fleet_dir, "--set", "cutoff=2025-07-06", "--output", output]
+    cli.main(["query", "turbine_anomaly_scores", *options], spark)
+    assert min(row[1] for row in rows_of(spark.read.parquet(output))) >= at(-3 * DAY)
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [
         ("stream bronze --source kafka --topic fleet --root unused", "needs --servers, --username, --secret-file"),
         ("query wind_rose", "either --archive or --root"),
         ("query wind_rose --archive unused --first 2025-07-09", "apply to a lake"),
+        ("stream bronze --source lake --table iot_raw --root unused --set delay=1", "choose from: name, compact_after"),
     ],
 )
 def test_missing_and_clashing_options_are_named(capsys, arguments, complaint):

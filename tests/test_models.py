@@ -110,6 +110,13 @@ def test_the_alert_model_ranks_as_well_as_the_last_temperature_and_is_calibrated
     assert both.score.mean() == pytest.approx(both.label.mean(), abs=0.03)
 
 
+def test_the_alert_model_copes_with_stations_that_send_under_a_turbines_name(spark, fleet_dir):
+    misnamed = F.replace(F.col("value").cast("string"), F.lit("WeatherCapture"), F.lit("WindTurbine-")).cast("binary")
+    messages = read_table(spark, fleet_dir, "kafka_messages").withColumn("value", misnamed)
+    labelled = equipment_alerts.score_alerts(messages, MESSAGE_CUTOFF).dropna().toPandas()
+    assert area_under_roc(labelled.score, labelled.label) > 0.9
+
+
 @pytest.mark.parametrize("cutoff", [MESSAGE_CUTOFF, LONG_AGO])
 def test_the_alert_model_reads_no_header_from_the_cutoff_on(spark, fleet_dir, cutoff):
     messages = read_table(spark, fleet_dir, "kafka_messages")

@@ -56,7 +56,8 @@ def test_hub_events_become_the_hub_envelope(spark, monkeypatch):
         "body binary, partition string, offset string, sequenceNumber bigint, enqueuedTime timestamp, "
         "systemProperties map<string, string>"
     )
-    reader = RecordingReader(frame(spark, [(b"{}", "3", "512", 9, at(0), {"iothub-connection-device-id": "gw"})], columns))
+    event = (b"{}", "3", "512", 9, at(0), {"iothub-connection-device-id": "gw"})
+    reader = RecordingReader(frame(spark, [event], columns))
     events = EventHubSource(CONNECTION_STRING, "analytics").stream(SimpleNamespace(readStream=reader))
     assert events.dtypes == frame(spark, [], HUB_ENVELOPE).dtypes
     assert rows_of(events) == [(3, 9, at(0), "gw", b"{}")]

@@ -9,10 +9,11 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from gustline.maintenance.compaction import compact
+from gustline.maintenance.compaction import compact, file_report
 from gustline.operators.route import DeviceSchema
 from gustline.plans import expected
 from gustline.plans.ingest import stacked
+from gustline.sources.inputs import stream_table
 from gustline.storage import specs
 from gustline.storage.table import Table
 from gustline.streaming import alerts, counts, flows, ingest, sessions, signals, statistics
@@ -169,6 +170,20 @@ def test_a_follower_sees_each_row_once_although_the_table_is_compacted(lake, arc
     assert_as_stated(stacked(lake), "hub_ingest_to_bronze", archive)
 
 
+def test_an_ingest_that_compacts_keeps_few_files_and_every_row_for_followers(lake, archive, monkeypatch):
+    monkeypatch.setattr("gustline.storage.table.GRACE_SECONDS", 0)
+    for offset in range(6):
+        archive.add("kafka_messages", [kafka_message(offset, 0, payload("t", offset, rpm=1.0))])
+    file_by_file = stream_table(lake.spark, archive.path, "kafka_messages", batch_bytes=1)
+    ingest.start_bronze_ingest(file_by_file, lake, compact_after=2).awaitTermination()
+    lose_last_commit(lake)
+    ingest.start_bronze_ingest(file_by_file, lake, compact_after=2).awaitTermination()
+    table = lake.open(specs.TURBINE_RAW)
+    assert rows_of(file_report(table)) == [(at(0).date(), 6, 1, 6)]
+    counts.start_device_counts(table.follow(), lake).awaitTermination()
+    assert rows_of(counts.running_counts(lake)) == [("t", 6)]
+
+
 def test_live_counts_can_be_queried_while_the_flow_runs(spark, lake, archive):
     with ThreadPoolExecutor(1) as background:
         flow = background.submit(flows.run_live_counts, archive.stream("kafka_messages"), lake, "100 milliseconds")
@@ -186,9 +201,10 @@ def test_live_counts_can_be_queried_while_the_flow_runs(spark, lake, archive):
 
 def test_a_preview_can_be_queried_by_name_while_it_runs(spark, lake, archive):
     query = ingest.start_kafka_preview(archive.stream("kafka_messages"), lake, every="100 milliseconds")
+    statement = f"SELECT value FROM {lake.database}.kafka_preview"
     for n in (1, 2):
         archive.add("kafka_messages", [kafka_message(n, 0, b"hello")])
-        eventually(lambda n=n: rows_of(spark.sql(f"SELECT value FROM {lake.database}.kafka_preview")) == [("hello",)] * n)
+        eventually(lambda n=n: rows_of(spark.sql(statement)) == [("hello",)] * n)
     assert query.isActive
 
 
