@@ -19,6 +19,7 @@ from gustline.maintenance.replay import replay_date
 from gustline.plans.registry import named_queries
 from gustline.schemas import INPUT_TABLES
 from gustline.session import build_session
+from gustline.sources.archive import BATCH_BYTES
 from gustline.sources.brokers import PLAIN_LOGIN_MODULE, EventHubSource, KafkaSource
 from gustline.sources.inputs import Inputs, LakeInputs, read_table, stream_table
 from gustline.storage import specs
@@ -92,7 +93,7 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
 
 def _source_stream(lake: Lake, args: argparse.Namespace) -> DataFrame:
     if args.source == "archive":
-        return stream_table(lake.spark, args.archive, args.table)
+        return stream_table(lake.spark, args.archive, args.table, args.batch_bytes or None)
     if args.source == "lake":
         return lake.find(args.table).follow()
     secret = args.secret_file.read_text(encoding="utf-8").strip()
@@ -148,7 +149,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that rewrites have replaced, for a retention job to remove."""
     for table in _lake(spark, args).open_all():
-        for folder in table.superseded():
+        for folder in table.layout.superseded():
             print(folder)
 
 
@@ -233,6 +234,7 @@ def _stream_options() -> argparse.ArgumentParser:
     options.add_argument("--consumer-group", default=EventHubSource.consumer_group, help="of the event hub")
     options.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="connector option")
     options.add_argument("--archive", help="folder of archived tables")
+    options.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="archive bytes per batch; 0 for all")
     options.add_argument("--table", help=f"table of the lake, or of the archive: {', '.join(INPUT_TABLES)}")
     return options
 

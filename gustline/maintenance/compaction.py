@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.storage.layout import APPENDED, REWRITTEN, Partition
 from gustline.storage.table import Table
 
 ROWS_PER_FILE = 10_000_000
@@ -34,14 +35,17 @@ def compact(table: Table, partitions: Collection | None = None, rows_per_file: i
     table.rewrite(lambda rows: _pack(rows, partition, rows_per_task), partitions, rows_per_file=rows_per_file)
 
 
-def compact_crowded(table: Table, partitions: Collection, small_files: int) -> None:
+def compact_crowded(table: Table, partitions: Collection[Partition], small_files: int) -> None:
     """Compact those of the partitions that have gathered `small_files` appended files for each compacted one.
 
     The larger a partition has grown, the rarer its rewrites become.
     """
-    counts = {partition: table.file_counts(partition) for partition in partitions}
-    crowded = [partition for partition, (small, large) in counts.items() if small >= small_files * max(large, 1)]
-    if crowded:
+
+    def is_crowded(partition: Partition) -> bool:
+        small, large = (table.layout.count_files(partition, kind) for kind in (APPENDED, REWRITTEN))
+        return small >= small_files * max(large, 1)
+
+    if crowded := list(filter(is_crowded, partitions)):
         compact(table, crowded)
 
 

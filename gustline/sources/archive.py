@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.schemas import INPUT_TABLES
-from gustline.storage.files import FileSystem, glob_escape
+from gustline.storage.files import FileSystem, glob_escape, name_of, parent_of
 
 # Archives carry lower-case column names; the library spells them as the payloads do.
 PAYLOAD_SPELLING = {"deviceid": "deviceId", "devicetype": "deviceType"}
@@ -32,8 +32,7 @@ def stream_archived(spark: SparkSession, folder: str, name: str, batch_bytes: in
     path = table_path(folder, name)
     if FileSystem(spark, path).is_file(path):
         # The file source follows directories and patterns but no single file, so give it a pattern of one.
-        parent, file_name = path.rsplit("/", 1)
-        path = f"{glob_escape(parent)}/{{{file_name}}}"
+        path = f"{glob_escape(parent_of(path))}/{{{name_of(path)}}}"
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

@@ -1,17 +1,27 @@
 """The few file operations that tables need, on any file system that Spark itself can write to."""
 
 import re
+import time
 import uuid
+from collections import deque
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# How long a running job keeps a folder of its own after it has done with it, for the sake of slow readers.
+GRACE_SECONDS = 3600
+
 
 def glob_escape(path: str) -> str:
     """A pattern that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def parent_of(path: str) -> str:
+    """The folder that holds a path."""
+    return path.rsplit("/", 1)[0]
+
+
 def name_of(path: str) -> str:
     """The last part of a path."""
     return path.rsplit("/", 1)[-1]
@@ -75,3 +85,34 @@ class FileSystem:
 
     def _matches(self, folder: str, pattern: str):
         return self._fs.globStatus(self._path(f"{glob_escape(folder)}/{pattern}")) or []
+
+
+class OwnFolders:
+    """Lets a long-running writer clear up after itself. It removes no folder that it did not make."""
+
+    def __init__(self, files: FileSystem):
+        self._files = files
+        self._in_use: set[str] = set()
+        self._retired: deque[tuple[float, str]] = deque()
+
+    def add(self, folder: str) -> None:
+        """Note a folder that the writer has just made."""
+        self._in_use.add(folder)
+
+    def move_out(self, source: str, target: str) -> None:
+        """Move a folder out of its parent. It is the writer's own if the parent is."""
+        self._files.make_folder(parent_of(target))
+        self._files.move(source, target)
+        if parent_of(source) in {*self._in_use, *(folder for _, folder in self._retired)}:
+            self.add(target)
+
+    def retire(self, folder: str) -> None:
+        """Start the grace period of a folder, if it is one of the writer's own."""
+        if folder in self._in_use:
+            self._in_use.remove(folder)
+            self._retired.append((time.monotonic(), folder))
+
+    def remove_retired(self) -> None:
+        """Delete the folders whose grace period is over."""
+        while self._retired and time.monotonic() - self._retired[0][0] >= GRACE_SECONDS:
+            self._files.remove(self._retired.popleft()[1])

@@ -7,9 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gustline.storage.catalog import create_database
 from gustline.storage.files import FileSystem, glob_escape, name_of
 from gustline.storage.scratch import scratch_folder
-from gustline.storage.table import Table, TableSpec, sql_text
+from gustline.storage.table import Table, TableSpec
 
 _SPEC_FILE = "_spec.json"
 
@@ -52,10 +53,8 @@ class Lake:
         spec_file = self.path(spec.layer, spec.name, _SPEC_FILE)
         if self._files.exists(spec_file) and (stored := self._read_spec(spec_file)) != spec:
             raise ValueError(f"{spec.name} was created with another definition: {stored}")
-        if not self.spark.catalog.databaseExists(self.database):
-            # Dropping a database deletes its folder, so that folder must not be the root itself.
-            location = sql_text(self._files.qualified(self.path("managed")))
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
+        # Dropping a database deletes its folder, so that folder must not be the root itself.
+        create_database(self.spark, self.database, self._files.qualified(self.path("managed")))
         table = Table(self.spark, spec, self.table_name(spec), self.path(spec.layer, spec.name))
         table.register()
         return table

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from gustline.operators.joins import join_null_safe
+from gustline.storage.layout import Partition
 from gustline.storage.table import Table
 
 
@@ -18,7 +19,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def touched_partitions(table: Table, rows: DataFrame) -> list[str | None] | None:
+def touched_partitions(table: Table, rows: DataFrame) -> list[Partition] | None:
     """The partitions of the table that the rows fall in; None, which stands for all, if it has no partitions.
 
     The values come as text, because a broken clock can produce dates that Python's calendar lacks.

@@ -1,19 +1,11 @@
 """External Parquet tables that a job can write to again after a failure.
 
-A Parquet folder has no transactions, so Spark writes each change to a staging folder and renames bring it in:
-
-    turbine_raw/date=2025-07-09/                        a date's files
-    turbine_raw/_versions/date=2025-07-09/0000000001/   its files after a rewrite; the catalog then points here
-    turbine_raw/_staging/                               writes on their way in, which no reader looks at
-
-A rewrite leaves the old files in place, so running queries finish undisturbed. Like streaming checkpoints, this
-needs a file system that renames atomically.
+A Parquet folder has no transactions, so Spark writes each change to a staging folder first. An append then moves
+the files in. A rewrite moves in a new folder for each partition and points the catalog at it; the old files stay,
+so running queries finish undisturbed. Like streaming checkpoints, this needs atomic renames.
 """
 
-import json
-import time
 import uuid
-from collections import deque
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
@@ -21,17 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustline.storage.files import FileSystem, glob_escape, name_of
-
-# How long a running job keeps a folder of its own after replacing it, for the sake of slow readers.
-GRACE_SECONDS = 3600
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_UNPARTITIONED = "rows"
-
-# How the names of data files begin.
-_APPENDED = "part"
-_REWRITTEN = "rewritten"
+from gustline.storage import catalog
+from gustline.storage.files import FileSystem, OwnFolders
+from gustline.storage.layout import APPENDED, REWRITTEN, Layout, Partition
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -53,15 +37,8 @@ class TableSpec:
     file_sink: bool = False
 
 
-def sql_text(value: str) -> str:
-    """A SQL string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
-def _partition_value(name: str) -> str | None:
-    value = name.split("=", 1)[1]
-    return None if value == _NULL_PARTITION else value
+def _as_partitions(values: Iterable) -> set[Partition]:
+    return {None if value is None else str(value) for value in values}
 
 
 class Table:
@@ -78,28 +55,23 @@ class Table:
         self.schema = StructType.fromDDL(spec.columns)
         self._files = FileSystem(spark, path)
         self.path = self._files.qualified(path)
-        self._pattern = f"{spec.partition}=*" if spec.partition else _UNPARTITIONED
-        self._published: dict[str, str] = {}
-        self._last_labelled = ""
-        self._own_folders: set[str] = set()
-        self._retired: deque[tuple[float, str]] = deque()
+        self.layout = Layout(self._files, self.path, spec.partition)
+        self._own = OwnFolders(self._files)
+        self._published: dict[Partition, str] = {}
+        self._last_label = ""
 
     def register(self) -> None:
         """Make the table and all its partitions known to SQL. Doing so again changes nothing."""
         if not self._files.exists(self.path):
             raise FileNotFoundError(f"cannot register {self.name}: there is no folder {self.path}")
         if not self.spark.catalog.tableExists(self.name):
-            partitioning = f"PARTITIONED BY ({self.spec.partition})" if self.spec.partition else ""
-            location = self.path if self.spec.partition else f"{self.path}/{_UNPARTITIONED}"
+            location = self.path if self.spec.partition else self.layout.first(None)
             self._files.make_folder(location)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.columns}) USING parquet {partitioning} "
-                f"LOCATION {sql_text(location)}"
-            )
-        elif not f"{self._registered_location()}/".startswith(f"{self.path}/"):
+            catalog.create_table(self.spark, self.name, self.spec.columns, self.spec.partition, location)
+        elif not f"{catalog.location_of(self.spark, self.name)}/".startswith(f"{self.path}/"):
             raise ValueError(f"cannot register {self.path}: the name {self.name} belongs to another table")
         if not self.spec.file_sink:
-            self._publish(self._partition_names())
+            self._publish(self.layout.partitions())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values, which may include None."""
@@ -108,7 +80,7 @@ class Table:
         if partitions is None:
             return rows
         column, column_type = F.col(self.spec.partition), self.schema[self.spec.partition].dataType
-        wanted = column.isin([F.lit(str(value)).cast(column_type) for value in partitions if value is not None])
+        wanted = column.isin([F.lit(text).cast(column_type) for text in _as_partitions(partitions) - {None}])
         return rows.where(wanted | column.isNull() if None in partitions else wanted)
 
     def follow(self) -> DataFrame:
@@ -121,38 +93,27 @@ class Table:
         if self.spec.file_sink:
             schema = StructType([*stored, self.schema[partition]])
             return self.spark.readStream.schema(schema).parquet(self.path).drop(partition)
-        reader = self.spark.readStream.schema(StructType(stored)).option("pathGlobFilter", f"{_APPENDED}-*")
-        return reader.parquet(f"{glob_escape(self.path)}/{{{self._pattern},_versions/*/*}}")
-
-    def folder(self, partition_name: str) -> str:
-        """Where the current files of a partition such as `date=2025-07-09` lie."""
-        return self._versions(partition_name)[-1]
-
-    def superseded(self) -> list[str]:
-        """The folders that rewrites have replaced. They can go once no query or follower needs them."""
-        replaced = (folder for name in self._partition_names() for folder in self._versions(name)[:-1])
-        return [folder for folder in replaced if self._files.exists(folder)]
+        reader = self.spark.readStream.schema(StructType(stored)).option("pathGlobFilter", f"{APPENDED}-*")
+        return reader.parquet(self.layout.all_folders())
 
     def is_empty(self) -> bool:
         """Whether the table has no data file."""
-        return not any(self._files.count(self.folder(name), "*.parquet") for name in self._partition_names())
+        return not any(map(self.layout.count_files, self.layout.partitions()))
 
-    def file_counts(self, partition: object) -> tuple[int, int]:
-        """How many of a partition's current files were appended, and how many come from its last rewrite."""
-        folder = self.folder(self._partition_name(partition))
-        return self._files.count(folder, f"{_APPENDED}-*"), self._files.count(folder, f"{_REWRITTEN}-*")
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled for writing: small partitions get one file each, and large ones are split over tasks."""
+        return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows
 
-    def append(self, rows: DataFrame, label: str | None = None) -> list[str | None]:
+    def append(self, rows: DataFrame, label: str | None = None) -> list[Partition]:
         """Add rows, and return the partitions that they fall in. Several writers may append at the same time."""
-
-        def move_in(staged: str, name: str) -> None:
-            folder = self.folder(name)
-            self._files.make_folder(folder)
-            for file in self._files.names(staged, "*.parquet"):
-                self._files.move(f"{staged}/{file}", f"{folder}/{file}")
-
-        names = self._apply(label, lambda folder: self._write(rows, folder, _APPENDED), move_in)
-        return [_partition_value(name) for name in names if self.spec.partition]
+        staged = self._stage(label, lambda folder: self._write(rows, folder, APPENDED))
+        for partition, source in staged.items():
+            target = self.layout.current(partition)
+            self._files.make_folder(target)
+            for file in self._files.names(source, "*.parquet"):
+                self._files.move(f"{source}/{file}", f"{target}/{file}")
+        self._publish(staged)
+        return list(staged)
 
     def rewrite(
         self,
@@ -167,44 +128,27 @@ class Table:
         touched. Nothing is locked, so keep other writers off these partitions meanwhile. One that gets in while
         the new files are being written is noticed, and the rewrite then fails without effect.
         """
-        chosen = None if partitions is None else {self._partition_name(value) for value in partitions}
 
         def write(folder: str) -> None:
-            before = self._contents(chosen)
+            before = self._contents(partitions)
             self._publish(before)
-            self._write(change(self.read(partitions)), folder, _REWRITTEN, rows_per_file)
-            written = set(self._files.names(folder, self._pattern))
-            if chosen is not None and not written <= chosen:
-                raise ValueError(f"rows for {sorted(written - chosen)} lie outside the partitions being rewritten")
-            if self._contents(chosen) != before:
+            self._write(change(self.read(partitions)), folder, REWRITTEN, rows_per_file)
+            written = set(self.layout.partitions(folder))
+            if partitions is not None and (strays := written - _as_partitions(partitions)):
+                raise ValueError(f"rows for {strays} lie outside the partitions being rewritten")
+            if self._contents(partitions) != before:
                 raise ConcurrentWriteError(f"{self.name} changed during the rewrite; run it again")
             for emptied in before.keys() - written:
-                self._files.make_folder(f"{folder}/{emptied}")
-
-        self._apply(label, write, self._switch)
+                self._files.make_folder(f"{folder}/{self.layout.name(emptied)}")
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows shuffled for writing: small partitions get one file each, and large ones are split over tasks."""
-        return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows
-
-    def _registered_location(self) -> str:
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
-        return json.loads(description).get("location", "")
-
-    def _partition_name(self, value: object) -> str:
-        return f"{self.spec.partition}={_NULL_PARTITION if value is None else value}"
-
-    def _partition_names(self) -> list[str]:
-        return sorted(set(self._files.names(self.path, f"{{{self._pattern},_versions/*}}")))
-
-    def _versions(self, name: str) -> list[str]:
-        """A partition's folders, oldest first. The first need not exist."""
-        return [f"{self.path}/{name}", *self._files.glob(f"{self.path}/_versions/{name}", "*")]
-
-    def _contents(self, names: Iterable[str] | None) -> dict[str, tuple[str, int]]:
-        """Folder and file count of the filled partitions. Files are only ever added, so this reveals any change."""
-        folders = {name: self.folder(name) for name in (self._partition_names() if names is None else names)}
-        return {name: (folder, n) for name, folder in folders.items() if (n := self._files.count(folder, "*.parquet"))}
+        staged = self._stage(label, write)
+        for partition, source in staged.items():
+            replaced, has_appends = self.layout.current(partition), self.layout.count_files(partition, APPENDED)
+            self._own.move_out(source, self.layout.next(partition))
+            # Appended files stay, since a follower may not have read them yet.
+            if not has_appends:
+                self._own.retire(replaced)
+        self._publish(staged)
 
     def _write(self, rows: DataFrame, folder: str, file_prefix: str, rows_per_file: int = 0) -> None:
         options = {"mapreduce.output.basename": file_prefix, "maxRecordsPerFile": rows_per_file}
@@ -212,70 +156,38 @@ class Table:
         if self.spec.partition:
             writer.partitionBy(self.spec.partition).parquet(folder)
         else:
-            writer.parquet(f"{folder}/{_UNPARTITIONED}")
+            writer.parquet(f"{folder}/{self.layout.name(None)}")
 
-    def _apply(self, label: str | None, write: Callable[[str], None], move_in: Callable[[str, str], None]) -> list[str]:
-        """Write a change, unless its label shows that this was done, and move in the partitions still staged."""
+    def _stage(self, label: str | None, write: Callable[[str], None]) -> dict[Partition, str]:
+        """Write a change unless that was done under this label, and return its folders that are still staged."""
         if self.spec.file_sink:
             raise ValueError(f"{self.name} belongs to a streaming file sink and takes no other writes")
-        staged = f"{self.path}/_staging/{label or uuid.uuid4().hex}"
+        staged = self.layout.staging(label or uuid.uuid4().hex)
         if not self._files.exists(staged):
-            self._remove_retired()
-            attempt = f"{self.path}/_staging/attempt-{uuid.uuid4().hex}"
+            self._own.remove_retired()
+            attempt = self.layout.staging(f"attempt-{uuid.uuid4().hex}")
             write(attempt)
-            self._move_own(attempt, staged)
-        names = self._files.names(staged, self._pattern)
-        for name in names:
-            move_in(f"{staged}/{name}", name)
-        self._publish(names)
-        # The emptied folder of the last label is the proof of that write, so it stays until another label comes.
-        if label:
-            staged, self._last_labelled = self._last_labelled, staged
-        if staged != self._last_labelled:
-            self._retire(staged)
-        return names
-
-    def _switch(self, staged: str, name: str) -> None:
-        """Make a staged folder the partition's newest version."""
-        first, *later = self._versions(name)
-        if not later and not self._files.exists(first):
-            self._files.move(staged, first)
-            return
-        number = int(name_of(later[-1])) + 1 if later else 1
-        self._files.make_folder(f"{self.path}/_versions/{name}")
-        self._move_own(staged, f"{self.path}/_versions/{name}/{number:010d}")
-        # A follower may not have read the appended files yet, so a version that holds any is kept.
-        if later and not self._files.count(later[-1], f"{_APPENDED}-*"):
-            self._retire(later[-1])
+            self._files.move(attempt, staged)
+            self._own.add(staged)
+            # Even emptied, a label's folder is the proof of its write, so it stays until the next label comes.
+            self._own.retire(self.layout.staging(self._last_label) if label else staged)
+            self._last_label = label or self._last_label
+        return {partition: f"{staged}/{self.layout.name(partition)}" for partition in self.layout.partitions(staged)}
+
+    def _contents(self, partitions: Collection | None) -> dict[Partition, tuple[str, int]]:
+        """Folder and file count of the filled partitions. Files are only ever added, so this reveals any change."""
+        chosen = self.layout.partitions() if partitions is None else _as_partitions(partitions)
+        counts = {partition: self.layout.count_files(partition) for partition in chosen}
+        return {partition: (self.layout.current(partition), count) for partition, count in counts.items() if count}
 
-    def _publish(self, names: Iterable[str]) -> None:
+    def _publish(self, partitions: Iterable[Partition]) -> None:
         """Point the catalog at the current folders of these partitions."""
-        changed = {name: folder for name in names if (folder := self.folder(name)) != self._published.get(name)}
+        folders = {partition: self.layout.current(partition) for partition in partitions}
+        changed = dict(folders.items() - self._published.items())
         if changed and self.spec.partition:
-            additions = (f"{self._clause(name)} LOCATION {sql_text(folder)}" for name, folder in changed.items())
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(additions)}")
-        for name, folder in changed.items():
-            if folder != f"{self.path}/{name}":
-                self.spark.sql(f"ALTER TABLE {self.name} {self._clause(name)} SET LOCATION {sql_text(folder)}")
+            catalog.add_partitions(self.spark, self.name, self.spec.partition, changed)
+        for partition, folder in changed.items():
+            if folder != self.layout.first(partition):
+                catalog.set_location(self.spark, self.name, self.spec.partition, partition, folder)
         self._published |= changed
         self.spark.catalog.refreshTable(self.name)
-
-    def _clause(self, name: str) -> str:
-        if not self.spec.partition:
-            return ""
-        value = _partition_value(name)
-        return f"PARTITION ({self.spec.partition} = {'null' if value is None else sql_text(value)})"
-
-    def _move_own(self, source: str, target: str) -> None:
-        self._files.move(source, target)
-        self._own_folders.add(target)
-
-    def _retire(self, folder: str) -> None:
-        """Note a folder for later removal, but only if this very handle made it."""
-        if folder in self._own_folders:
-            self._own_folders.remove(folder)
-            self._retired.append((time.monotonic(), folder))
-
-    def _remove_retired(self) -> None:
-        while self._retired and time.monotonic() - self._retired[0][0] >= GRACE_SECONDS:
-            self._files.remove(self._retired.popleft()[1])

@@ -46,14 +46,14 @@ def test_replay_takes_in_late_arrivals_of_its_date_only(lake, archive):
     zoned = b'{"timestamp":"2025-07-08T23:00:07-01:00","deviceId":"t","rpm":4}'
     late = [payload("t", 6, rpm=3.0), zoned, payload("t", -DAY, rpm=9.0)]
     archive.add("kafka_messages", [kafka_message(offset, 3 * DAY, value) for offset, value in enumerate(late, 10)])
-    untouched = lake.open(specs.TURBINE_RAW).folder("date=2025-07-08")
+    untouched = lake.open(specs.TURBINE_RAW).layout.current("2025-07-08")
     expected = [turbine_row("t", seconds, rpm, None) for seconds, rpm in [(5, 1.0), (-DAY, 2.0), (6, 3.0), (7, 4.0)]]
 
     for _ in range(2):
         replay_date(archive.read("kafka_messages").where("msg_offset != 2"), lake, at(0).date())
         assert_same_rows(lake.read(specs.TURBINE_RAW), [*expected, (None,) * 5])
         assert lake.read(specs.WEATHER_RAW).isEmpty()
-    assert lake.open(specs.TURBINE_RAW).folder("date=2025-07-08") == untouched
+    assert lake.open(specs.TURBINE_RAW).layout.current("2025-07-08") == untouched
 
 
 @pytest.mark.parametrize("broken_step", [(FileSystem, "move", 0), (FileSystem, "move", 2), (Table, "_publish", 1)])
@@ -62,7 +62,7 @@ def test_a_stopped_merge_can_be_run_again_and_spares_other_dates(spark, lake, ar
     kept = [turbine_row("a", 1), turbine_row("a", DAY), turbine_row(None, 0)]
     misfiled = (None, *turbine_row("a", 0)[1:])
     table.append(frame(spark, [*kept, turbine_row("a", 0), turbine_row("a", 0), misfiled], specs.TURBINE_RAW.columns))
-    untouched = table.folder("date=2025-07-10")
+    untouched = table.layout.current("2025-07-10")
     batch = b"[" + b",".join([payload("a", 0, rpm=1.0), payload("a", 0, rpm=2.0), payload("b", 2 * DAY)]) + b"]"
     archive.add("batched_messages", [kafka_message(0, 0, batch)[:-1]])
 
@@ -71,7 +71,7 @@ def test_a_stopped_merge_can_be_run_again_and_spares_other_dates(spark, lake, ar
     for _ in range(2):
         merge_uploads(lake.open(specs.TURBINE_RAW), archive.read("batched_messages"))
         assert_same_rows(table.read(), [*kept, turbine_row("a", 0, 2.0, None), turbine_row("b", 2 * DAY, None, None)])
-    assert table.folder("date=2025-07-10") == untouched
+    assert table.layout.current("2025-07-10") == untouched
 
 
 def test_clean_and_rejected_rows_add_up_to_the_input(spark, lake, awkward_dir):

@@ -8,7 +8,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.storage import table as table_module
 from gustline.storage.files import FileSystem
 from gustline.storage.lake import Lake
 from gustline.storage.merge import overwrite
@@ -119,14 +118,14 @@ def test_a_rewrite_starts_from_what_another_catalog_wrote_meanwhile(lake, table)
 def test_a_table_does_not_need_its_superseded_folders(lake, table, rows):
     for _ in range(2):
         table.rewrite(lambda stored: stored, [FIRST_DAY])
-    folders = table.superseded()
+    folders = table.layout.superseded()
     assert len(folders) == 2
     for folder in folders:
         shutil.rmtree(folder.removeprefix("file:"))
     elsewhere = in_new_catalog(lake).open(TURBINE_RAW)
     elsewhere.append(rows)
     assert_same_rows(elsewhere.read(), ROWS * 2)
-    assert elsewhere.superseded() == []
+    assert elsewhere.layout.superseded() == []
 
 
 def test_a_rewrite_notices_an_append_that_came_in_between(lake, table, rows):
@@ -151,7 +150,7 @@ def test_a_file_sink_table_takes_no_other_writer(lake):
 
 
 def test_a_writer_removes_only_superseded_versions_of_its_own(spark, lake, monkeypatch):
-    monkeypatch.setattr(table_module, "GRACE_SECONDS", 0)
+    monkeypatch.setattr("gustline.storage.files.GRACE_SECONDS", 0)
     overwrite(lake.create(DEVICE_COUNTS), frame(spark, [("a", 0)], DEVICE_COUNTS.columns))
     table = lake.open(DEVICE_COUNTS)
     for n in range(1, 5):

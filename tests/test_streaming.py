@@ -171,7 +171,7 @@ def test_a_follower_sees_each_row_once_although_the_table_is_compacted(lake, arc
 
 
 def test_an_ingest_that_compacts_keeps_few_files_and_every_row_for_followers(lake, archive, monkeypatch):
-    monkeypatch.setattr("gustline.storage.table.GRACE_SECONDS", 0)
+    monkeypatch.setattr("gustline.storage.files.GRACE_SECONDS", 0)
     for offset in range(6):
         archive.add("kafka_messages", [kafka_message(offset, 0, payload("t", offset, rpm=1.0))])
     file_by_file = stream_table(lake.spark, archive.path, "kafka_messages", batch_bytes=1)
