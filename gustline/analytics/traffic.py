@@ -9,6 +9,7 @@ from gustline.functions.sketches import merge_lane
 from gustline.functions.times import HOUR, period_start, utc_date
 from gustline.operators.components import component_roots
 from gustline.operators.decode import common_envelope, with_reading
+from gustline.operators.joins import splittable
 from gustline.operators.sequences import SLICE, with_previous
 from gustline.storage.scratch import materialize
 
@@ -98,7 +99,7 @@ def gateway_groups(messages: DataFrame, devices: DataFrame) -> DataFrame:
     links = materialize(seen.distinct().join(devices, "deviceId", "left_semi"), "links")
 
     # Tying a device's gateways to the first of them connects them all without forming pairs.
-    anchors = links.groupBy("deviceId").agg(F.min("sender").alias("anchor"))
+    anchors = splittable(links.groupBy("deviceId").agg(F.min("sender").alias("anchor")))
     ties = materialize(links.join(anchors, "deviceId").groupBy("sender", "anchor").count(), "ties")
     roots = component_roots(ties, "sender", "anchor").withColumnRenamed("node", "sender")
 
@@ -111,4 +112,4 @@ def gateway_groups(messages: DataFrame, devices: DataFrame) -> DataFrame:
         .select("sender", F.coalesce("root", "sender").alias("group_id"), "anchored")
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("n_senders"), F.sum("anchored").alias("n_devices"))
-    return members.join(sizes, "group_id").select("sender", "group_id", "n_senders", "n_devices")
+    return members.join(splittable(sizes), "group_id").select("sender", "group_id", "n_senders", "n_devices")

@@ -157,7 +157,7 @@ def compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table's small files into large ones."""
     table = _lake(spark, args).find(args.table)
     compact(table, args.date, args.rows_per_file)
-    file_report(table, args.date).orderBy(table.spec.partition).show(100)
+    file_report(table, args.date).orderBy(1).show(100)
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -45,7 +45,10 @@ def _wire_type(fields: Sequence[str]) -> str:
 
 
 def _from_json(payload: Column | str, ddl: str, **options: str) -> Column:
-    return F.from_json(as_column(payload).cast("string"), ddl, {**_STRICT_JSON, **options})
+    # Spark returns the leading fields of some payloads that break off in a nested value, so it never sees those.
+    text = as_column(payload).cast("string")
+    is_closed = text.endswith("}") | text.endswith("]") | text.rlike(r"[}\]]\s+\z")
+    return F.from_json(F.when(is_closed, text), ddl, {**_STRICT_JSON, **options})
 
 
 def json_fields(payload: Column | str, fields: Sequence[str]) -> Column:

@@ -1,8 +1,9 @@
 """Rewriting the many small files that a stream leaves behind into few large ones."""
 
 from collections.abc import Collection
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.storage.layout import APPENDED, REWRITTEN, Partition
@@ -14,25 +15,26 @@ ROWS_PER_FILE = 10_000_000
 FILES_PER_TASK = 4
 
 
-def _pack(rows: DataFrame, partition: str, rows_per_task: int) -> DataFrame:
+def _partition_of(table: Table) -> Column:
+    return F.col(table.spec.partition) if table.spec.partition else F.lit("all")
+
+
+def _pack(rows: DataFrame, partition: Column, rows_per_task: int) -> DataFrame:
     """Shuffle each partition's rows to as few tasks as its size allows."""
     # One row per partition folder, all of which the catalog holds in memory as well.
-    task_counts = rows.groupBy(F.col(partition).alias("_partition")).agg(
+    task_counts = rows.groupBy(partition.alias("_partition")).agg(
         F.ceil(F.count("*") / rows_per_task).alias("_tasks")
     )
     # A row's place in its file spreads even identical rows, and is the same when a task is retried.
     placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    sized = placed.join(F.broadcast(task_counts), F.col(partition).eqNullSafe(F.col("_partition")))
+    sized = placed.join(F.broadcast(task_counts), partition.eqNullSafe(F.col("_partition")))
     return sized.repartition(partition, F.pmod("_place", "_tasks"))
 
 
 def compact(table: Table, partitions: Collection | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Compact the given partitions, or all. One that fits a single file ends up with exactly one."""
-    partition = table.spec.partition
-    if not partition:
-        raise ValueError(f"{table.name} has no partitions to compact")
-    rows_per_task = rows_per_file * FILES_PER_TASK
-    table.rewrite(lambda rows: _pack(rows, partition, rows_per_task), partitions, rows_per_file=rows_per_file)
+    """Compact the given partitions, or the whole table. One that fits a single file ends up with exactly one."""
+    pack = partial(_pack, partition=_partition_of(table), rows_per_task=rows_per_file * FILES_PER_TASK)
+    table.rewrite(pack, partitions, rows_per_file=rows_per_file)
 
 
 def compact_crowded(table: Table, partitions: Collection[Partition], small_files: int) -> None:
@@ -51,8 +53,8 @@ def compact_crowded(table: Table, partitions: Collection[Partition], small_files
 
 def file_report(table: Table, partitions: Collection | None = None) -> DataFrame:
     """Per partition: its rows, the number of files that hold them, and the rows in its largest file."""
-    partition = table.spec.partition
-    files = table.read(partitions).groupBy(partition, F.col("_metadata.file_name")).count()
-    return files.groupBy(partition).agg(
+    name = table.spec.partition or "partition"
+    files = table.read(partitions).groupBy(_partition_of(table).alias(name), F.col("_metadata.file_name")).count()
+    return files.groupBy(name).agg(
         F.sum("count").alias("n"), F.count("*").alias("n_files"), F.max("count").alias("largest_file")
     )

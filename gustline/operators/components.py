@@ -7,11 +7,12 @@ neighbours are only ever aggregated, not gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.operators.joins import splittable
 from gustline.storage.scratch import materialize
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("_least"))
+    return splittable(edges.groupBy("node").agg(F.min("parent").alias("_least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

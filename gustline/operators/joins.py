@@ -18,12 +18,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """An aggregate with one row per key, made ready for a join with rows in which one key may be very frequent.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join, and an aggregate arrives
+    partitioned by its key already. Scattering it first restores that shuffle.
+    """
+    return summary.hint("rebalance")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate with one row per key, although one key may hold a large share of the rows.
+    """Join many rows to a much smaller aggregate, which is stored first.
 
-    Spark splits a hot key only if it shuffles both sides for the join, and an aggregate arrives partitioned by
-    its key already. Stored and read back it does not, and its true size is known: a small summary is broadcast,
-    which spares the rows their shuffle, and a large one gets a join that adaptive execution can split.
+    That does what `splittable` does, and also reveals the aggregate's true size. If it is small Spark broadcasts
+    it, which spares the rows their shuffle.
     """
     return rows.join(materialize(summary, "summary"), list(keys), how)
 

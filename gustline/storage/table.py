@@ -166,7 +166,11 @@ class Table:
         if not self._files.exists(staged):
             self._own.remove_retired()
             attempt = self.layout.staging(f"attempt-{uuid.uuid4().hex}")
-            write(attempt)
+            try:
+                write(attempt)
+            except Exception:
+                self._files.remove(attempt)
+                raise
             self._files.move(attempt, staged)
             self._own.add(staged)
             # Even emptied, a label's folder is the proof of its write, so it stays until the next label comes.

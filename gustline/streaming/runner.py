@@ -1,6 +1,7 @@
 """Starting streams, and waiting for them."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,21 @@ _DISK_STATE = {
     # Counting the state's rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB instead of the heap, unless the session chose a store."""
+    with _settings_lock:
+        unset = [key for key in _DISK_STATE if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _DISK_STATE[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def _query_name(lake: Lake, name: str) -> str:
@@ -32,7 +48,8 @@ def _query_name(lake: Lake, name: str) -> str:
 
 def _start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.queryName(_query_name(lake, name)).option("checkpointLocation", lake.checkpoint(name)).start()
+    with _state_on_disk(lake.spark):
+        return writer.queryName(_query_name(lake, name)).option("checkpointLocation", lake.checkpoint(name)).start()
 
 
 def start_batches(
@@ -42,7 +59,7 @@ def start_batches(
 
     def with_label(batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in its checkpoint: it survives restarts, and a new checkpoint gets a new one.
-        query_id = {query.name: query.id for query in stream.sparkSession.streams.active}[_query_name(lake, name)]
+        query_id = {query.name: query.id for query in lake.spark.streams.active}[_query_name(lake, name)]
         started = time.monotonic()
         handle(batch, f"{query_id}-{batch_id}")
         _log.info("%s stored batch %d in %.1f s", name, batch_id, time.monotonic() - started)
@@ -57,19 +74,6 @@ def start_file_sink(stream: DataFrame, lake: Lake, spec: TableSpec, every: str |
     return _start(writer.option("path", table.path), lake, spec.name, every)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB instead of the heap, unless the session chose a store."""
-    unset = [key for key in _DISK_STATE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _DISK_STATE[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def await_first_data(query: StreamingQuery, timeout: float) -> None:
     """Wait until a stream has stored rows or has ended; raise its error if it fails, or `TimeoutError`."""
     deadline = time.monotonic() + timeout

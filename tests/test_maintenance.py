@@ -39,6 +39,14 @@ def test_compaction_of_one_date_leaves_the_others_alone(spark, lake):
     assert_same_rows(file_report(table), [(at(0).date(), 3, 1, 3), (at(DAY).date(), 3, 3, 1)])
 
 
+def test_a_table_without_partitions_is_compacted_as_a_whole(spark, lake):
+    table = lake.create(specs.DEVICE_COUNTS)
+    for n in range(3):
+        table.append(frame(spark, [("a", n)], specs.DEVICE_COUNTS.columns))
+    compact(table)
+    assert rows_of(file_report(table)) == [("all", 3, 1, 3)]
+
+
 def test_replay_takes_in_late_arrivals_of_its_date_only(lake, archive):
     on_time = [payload("t", 5, rpm=1.0), payload("t", -DAY, rpm=2.0), payload("withdrawn", 5, temperature=20.0), None]
     archive.add("kafka_messages", [kafka_message(offset, 9, value) for offset, value in enumerate(on_time)])

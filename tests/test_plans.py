@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.operators.joins import join_summary
+from gustline.operators.joins import join_summary, splittable
 from gustline.plans import messages, readings, tables, traffic
 from gustline.plans.registry import named_queries, queries_of
 
@@ -57,12 +57,13 @@ def test_a_date_range_prunes_partitions(spark, fleet_dir):
     assert re.search("PartitionFilters: .*>= 2025-06-28.*<= 2025-07-02", plan)
 
 
-def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
+@pytest.mark.parametrize("join", [join_summary, lambda rows, summary, keys: rows.join(splittable(summary), keys)])
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, join):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = session.range(100_000, numPartitions=8).select(F.least("id", F.lit(10_000)).alias("key"), "id")
-    joined = join_summary(rows, rows.groupBy("key").count(), ["key"]).agg(F.count("*"), F.max("id"))
+    joined = join(rows, rows.groupBy("key").count(), ["key"]).agg(F.count("*"), F.max("id"))
     assert joined.collect() == [(100_000, 99_999)]
     assert "skew=true" in plan_of(joined)

@@ -131,11 +131,12 @@ def test_a_table_does_not_need_its_superseded_folders(lake, table, rows):
 def test_a_rewrite_notices_an_append_that_came_in_between(lake, table, rows):
     def slow_change(stored):
         lake.open(TURBINE_RAW).append(rows)
-        return stored.limit(0)
+        return stored.limit(1)
 
     with pytest.raises(ConcurrentWriteError):
         table.rewrite(slow_change)
     assert_same_rows(table.read(), ROWS * 2)
+    assert not data_files(table.layout.staging(""))
 
 
 def test_a_rewrite_refuses_rows_of_other_partitions(table, rows):
