@@ -5,21 +5,24 @@ device and slice of the order. What a slice needs from its past comes from a sec
 per slice, so that window's size depends on the number of slices and not on the number of rows.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import present
+from gustline.functions.numbers import floor_div
 from gustline.functions.times import MINUTE, period_number, plus_seconds
 
 SLICE = "_slice"
 SLICE_SECONDS = 10 * MINUTE
 
-# Even slices hold about this many rows, or more if there would otherwise be too many of them.
+# An even slice holds up to about SLICE_ROWS rows, or one part in MAX_SLICES of all rows if that is more.
 SLICE_ROWS = 10_000
-MAX_SLICES = 2048
-_SAMPLES_PER_SLICE = 16
+MAX_SLICES = 1024
+_SAMPLES_PER_SLICE = 24
 
 
 def _never_null(slice_number: Column) -> Column:
@@ -32,28 +35,35 @@ def time_slice(time: Column | str, seconds: int = SLICE_SECONDS) -> Column:
     return _never_null(period_number(time, seconds))
 
 
+def _with_rank(rows: DataFrame, place: Column, cuts: Sequence[Sequence[int]]) -> DataFrame:
+    """Add `_rank`, the number of the sorted cuts at or before the row's place, by binary search."""
+    as_array = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    ranked = rows.withColumns({"_place": place, "_rank": F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col("_rank") + 2**bit
+        is_passed = F.get(as_array, further - 1) <= F.col("_place")
+        ranked = ranked.withColumn("_rank", F.when(is_passed, further).otherwise(F.col("_rank")))
+    return ranked.drop("_place")
+
+
 def with_even_slices(rows: DataFrame, place: Column, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Add `SLICE`, cutting the order of `place`, an array of integers, into stretches of about equal size.
+    """Add `SLICE`, cutting the order of `place`, an array of a time and tie-breaking integers, into small stretches.
 
-    Unlike slices of time, these also split a burst of rows that share one instant. A sample only chooses where
-    to cut; every row is kept. That takes two passes over the columns of `place`, which should be cheap to read.
+    The time span is cut evenly, and wherever a sample shows a burst, that is cut further, even within one instant.
+    The sample, whose size `MAX_SLICES` bounds, only chooses where to cut; every row is kept. It takes two passes
+    over the columns of `place`, which should be cheap to read.
     """
     n_rows = rows.count()
     n_slices = min(n_rows // slice_rows, MAX_SLICES)
-    sliced = rows.withColumn(SLICE, F.lit(0))
     if n_slices < 2:
-        return sliced
-    sample = rows.select(place.alias("place")).sample(min(n_slices * _SAMPLES_PER_SLICE / n_rows, 1.0), seed=0)
-    spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % _SAMPLES_PER_SLICE == 0)
-    as_json, n_cuts = sample.agg(F.to_json(spaced), F.size(spaced)).first()
-    cuts = F.from_json(F.lit(as_json), "array<array<bigint>>")
-    # A binary search for the number of cuts at or before the row.
-    sliced = sliced.withColumn("_place", place)
-    for bit in reversed(range(n_cuts.bit_length())):
-        further = F.col(SLICE) + 2**bit
-        is_passed = F.get(cuts, further - 1) <= F.col("_place")
-        sliced = sliced.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
-    return sliced.drop("_place")
+        return rows.withColumn(SLICE, F.lit(0))
+    sampled = rows.select(place.alias("place")).sample(min(n_slices * _SAMPLES_PER_SLICE / n_rows, 1.0), seed=0)
+    sample = sampled.agg(F.sort_array(F.collect_list("place"))).first()[0]
+    # At a third of a slice per period, ordinary ups and downs need no further cuts.
+    period = (sample[-1][0] - sample[0][0]) // (3 * n_slices) + 1
+    periods = (list(members) for _, members in groupby(sample, lambda found: found[0] // period))
+    cuts = [cut for members in periods for cut in members[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+    return _with_rank(rows, place, cuts).withColumn(SLICE, floor_div(place[0], period) + F.col("_rank")).drop("_rank")
 
 
 def slice_window(*keys: str) -> WindowSpec:

@@ -4,6 +4,7 @@ import re
 import time
 import uuid
 from collections import deque
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 # How long a running job keeps a folder of its own after it has done with it, for the sake of slow readers.
 GRACE_SECONDS = 3600
 
+_FILES_PER_THREAD = 16
+_MAX_THREADS = 32
+
 
 def glob_escape(path: str) -> str:
     """A pattern that matches exactly this path."""
@@ -75,6 +79,13 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_files(self, source: str, target: str, pattern: str) -> None:
+        """Move the matching files of one folder into another; many at a time, as each rename is a remote call."""
+        names = self.names(source, pattern)
+        self.make_folder(target)
+        with ThreadPoolExecutor(min(len(names) // _FILES_PER_THREAD + 1, _MAX_THREADS)) as pool:
+            list(pool.map(lambda name: self.move(f"{source}/{name}", f"{target}/{name}"), names))
+
     def remove(self, path: str) -> None:
         """Delete a folder. Only for folders that the caller made itself in this run."""
         self._fs.delete(self._path(path), True)

@@ -108,10 +108,7 @@ class Table:
         """Add rows, and return the partitions that they fall in. Several writers may append at the same time."""
         staged = self._stage(label, lambda folder: self._write(rows, folder, APPENDED))
         for partition, source in staged.items():
-            target = self.layout.current(partition)
-            self._files.make_folder(target)
-            for file in self._files.names(source, "*.parquet"):
-                self._files.move(f"{source}/{file}", f"{target}/{file}")
+            self._files.move_files(source, self.layout.current(partition), "*.parquet")
         self._publish(staged)
         return list(staged)
 

@@ -71,6 +71,12 @@ def test_an_append_with_the_same_label_is_not_repeated(lake, table, rows):
     assert_same_rows(table.read(), ROWS * 2)
 
 
+def test_an_append_of_many_files_moves_them_all(spark, table):
+    columns = [F.lit(FIRST_DAY), F.lit(None).cast("timestamp"), F.lit("many"), F.lit(1.0), F.lit(2.0)]
+    table.append(spark.range(50, numPartitions=50).select(columns).toDF(*table.schema.names))
+    assert table.read([FIRST_DAY]).count() == table.layout.count_files(str(FIRST_DAY)) == 51
+
+
 @pytest.mark.parametrize("moves_done", [0, 1, 2, 3])
 def test_an_append_that_failed_at_any_step_is_completed_by_repeating_it(lake, table, rows, moves_done):
     with failing(FileSystem, "move", after=moves_done), pytest.raises(OSError, match="staged"):
