@@ -48,6 +48,9 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def size(self, file: str) -> int:
+        return self._fs.getFileStatus(self._path(file)).getLen()
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below `folder` that match."""
         return sorted(status.getPath().toString() for status in self._matches(folder, pattern))
