@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gustline.functions.columns import present
 from gustline.functions.headers import WEATHER_ALERT
 from gustline.functions.numbers import band_start, finite, is_finite
-from gustline.functions.signals import is_hot, is_humidity, is_speed, speed
-from gustline.functions.times import HOUR, MINUTE, period_start
+from gustline.functions.signals import STATION_INTERVAL, is_hot, is_humidity, is_speed, speed
+from gustline.functions.times import HOUR, MINUTE, period_start, seconds_between, utc_date
 from gustline.operators.encode import weather_alert
 from gustline.operators.runs import RunRule, find_runs
-from gustline.operators.sequences import to_points
+from gustline.operators.sequences import SLICE, slice_window, time_slice, to_points, with_overlap
 from gustline.operators.series import smooth
 
 
@@ -67,6 +67,28 @@ def wind_rose(weather: DataFrame, band_width: float = 2.0) -> DataFrame:
     return cells.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("deviceId")))
 
 
+def daily_completeness(weather: DataFrame, interval: int = STATION_INTERVAL, max_gap: int = MINUTE) -> DataFrame:
+    """Per station and day: the distinct readings received, those missed between them, and the share received.
+
+    A station sends every `interval` seconds while it is on. A pause of more than `max_gap` means that it was off,
+    and a shorter one that readings were lost; these count for the date of the reading that ends the pause.
+    """
+    times = weather.where(present("deviceId", "timestamp")).select("deviceId", "timestamp").distinct()
+    before = F.lag("timestamp").over(slice_window("deviceId").orderBy("timestamp"))
+    skipped = F.greatest(F.floor(F.col("pause") / interval + 0.5) - 1, F.lit(0))
+    return (
+        with_overlap(times, "timestamp", max_gap)
+        .withColumn("pause", seconds_between(before, "timestamp"))
+        .where(F.col(SLICE) == time_slice("timestamp"))
+        .groupBy("deviceId", utc_date("timestamp").alias("date"))
+        .agg(
+            F.count("*").alias("n_received"),
+            F.sum(F.when(F.col("pause") <= max_gap, skipped).otherwise(0)).alias("n_missed"),
+        )
+        .withColumn("completeness", F.col("n_received") / (F.col("n_received") + F.col("n_missed")))
+    )
+
+
 def _temperature_points(weather: DataFrame) -> DataFrame:
     return to_points(weather, "temperature", is_finite("temperature"))
 

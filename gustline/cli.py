@@ -24,7 +24,7 @@ from gustline.sources.brokers import PLAIN_LOGIN_MODULE, EventHubSource, KafkaSo
 from gustline.sources.inputs import Inputs, LakeInputs, read_table, stream_table
 from gustline.storage import specs
 from gustline.storage.lake import Lake
-from gustline.streaming import alerts, counts, flows, ingest, sessions, signals, statistics
+from gustline.streaming import alerts, anomalies, counts, flows, ingest, sessions, signals, statistics
 from gustline.streaming.views import register_views
 
 STREAMS = {
@@ -49,6 +49,7 @@ STREAMS = {
     "sessions": sessions.start_sessions,
     "alert-transitions": alerts.start_alert_transitions,
     "alert-confirmation": alerts.start_alert_confirmation,
+    "anomalies": anomalies.start_anomaly_watch,
 }
 
 # The options that each kind of source cannot do without.
@@ -182,6 +183,11 @@ def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     quarantine_nameless(read_table(spark, _inputs(spark, args), args.table), _lake(spark, args))
 
 
+def learn(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the turbines' habits, against which the `anomalies` job scores new readings."""
+    anomalies.store_habits(read_table(spark, _inputs(spark, args), "turbine_history"), _lake(spark, args))
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over an archive or over a lake's tables."""
     _deliver(args.configured(spark, _inputs(spark, args)), args)
@@ -274,6 +280,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("backfill", backfill, in_lake).add_argument("--archive", required=True)
     add("clean", clean, in_lake)
     add("quarantine", quarantine, in_lake, from_messages)
+    add("learn", learn, in_lake, _input_options())
     add("load", load, in_lake).add_argument("--archive", required=True)
     add("superseded", superseded, in_lake)
     return parser

@@ -14,6 +14,9 @@ STATION_PREFIX = "WeatherCapture"
 TURBINES_PER_SITE = 10
 ALERT_TEMPERATURE = 30
 
+# Seconds between a weather station's messages.
+STATION_INTERVAL = 3
+
 # Rotor constants: speed of the blade tips relative to the wind, and metres that a tip travels per turn.
 TIP_SPEED_RATIO = 6
 ROTOR_CIRCUMFERENCE = 315

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.columns import present
 from gustline.functions.signals import is_angle, is_speed
-from gustline.operators.joins import join_summary
+from gustline.storage.scratch import materialize
 
 MIN_HISTORY = 10
 
@@ -18,18 +18,18 @@ ANOMALOUS_SCORE = 16
 MIN_UNEXPLAINED = 1e-6
 
 
-def anomaly_scores(turbines: DataFrame, cutoff: datetime.datetime) -> DataFrame:
-    """The sound readings from `cutoff` on, scored by their squared Mahalanobis distance from the turbine's past.
+def _sound(turbines: DataFrame) -> DataFrame:
+    return turbines.where(present("deviceId", "timestamp") & is_speed("rpm") & is_angle("angle"))
 
-    The score is null where the past is too short or too uniform to measure against.
-    """
-    sound = turbines.where(present("deviceId")).where(is_speed("rpm") & is_angle("angle"))
+
+def learn_habits(turbines: DataFrame) -> DataFrame:
+    """Per turbine: its sound readings `n_train`, the means and deviations of both signals, and their correlation."""
 
     def deviation(signal: str) -> Column:
         return F.when(F.min(signal) < F.max(signal), F.stddev_samp(signal))
 
-    habits = (
-        sound.where(F.col("timestamp") < F.lit(cutoff))
+    return (
+        _sound(turbines)
         .groupBy("deviceId")
         .agg(
             F.count("*").alias("n_train"),
@@ -40,11 +40,19 @@ def anomaly_scores(turbines: DataFrame, cutoff: datetime.datetime) -> DataFrame:
             F.try_divide(F.covar_samp("rpm", "angle"), deviation("rpm") * deviation("angle")).alias("r"),
         )
     )
+
+
+def score_readings(turbines: DataFrame, habits: DataFrame) -> DataFrame:
+    """The sound readings, scored by their squared Mahalanobis distance from their turbine's stored habits.
+
+    The score is null where the past is too short or too uniform to measure against.
+    """
     x, y = (F.try_divide(F.col(signal) - F.col(f"mean_{signal}"), f"sd_{signal}") for signal in ("rpm", "angle"))
     r = F.col("r")
     measurable = (F.col("n_train") >= MIN_HISTORY) & (1 - r * r >= MIN_UNEXPLAINED)
     return (
-        join_summary(sound.where(F.col("timestamp") >= F.lit(cutoff)), habits, ["deviceId"], "left")
+        _sound(turbines)
+        .join(habits, "deviceId", "left")
         .select(
             "deviceId",
             "timestamp",
@@ -55,3 +63,9 @@ def anomaly_scores(turbines: DataFrame, cutoff: datetime.datetime) -> DataFrame:
         )
         .withColumn("anomalous", F.col("score") > ANOMALOUS_SCORE)
     )
+
+
+def anomaly_scores(turbines: DataFrame, cutoff: datetime.datetime) -> DataFrame:
+    """The readings from `cutoff` on, scored against the habits shown before it."""
+    is_past = F.col("timestamp") < F.lit(cutoff)
+    return score_readings(turbines.where(~is_past), materialize(learn_habits(turbines.where(is_past)), "habits"))

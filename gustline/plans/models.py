@@ -3,9 +3,13 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.models import anomalies, equipment_alerts, regimes, rotor_speed, wear, wind_forecast
-from gustline.sources.inputs import Inputs, read_fleet, read_table
+from gustline.sources.inputs import Inputs, read_fleet, read_table, stream_table
+from gustline.storage.lake import Lake
+from gustline.storage.specs import TURBINE_ANOMALIES
+from gustline.streaming.anomalies import start_anomaly_watch, store_habits
 
 HISTORY_CUTOFF = datetime(2025, 7, 3, tzinfo=UTC)
 MESSAGE_CUTOFF = datetime(2025, 7, 11, tzinfo=UTC)
@@ -39,3 +43,11 @@ def weather_regimes(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def turbine_change_points(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The turbines that lastingly slowed down relative to the wind, and when."""
     return wear.lasting_drops(wear.hourly_ratios(*read_fleet(spark, inputs)))
+
+
+def stream_turbine_anomalies(spark: SparkSession, inputs: Inputs, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
+    """The anomalous readings that a stream finds from the cut-off on, with habits stored at that time."""
+    lake, is_past = Lake.temporary(spark, "anomalies"), F.col("timestamp") < F.lit(cutoff)
+    store_habits(read_table(spark, inputs, "turbine_history").where(is_past), lake)
+    start_anomaly_watch(stream_table(spark, inputs, "turbine_history").where(~is_past), lake).awaitTermination()
+    return lake.read(TURBINE_ANOMALIES).drop("date")

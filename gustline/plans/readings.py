@@ -43,6 +43,11 @@ def wind_rose(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return weather.wind_rose(read_table(spark, inputs, "weather_history"))
 
 
+def weather_completeness(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How many of each station's readings arrived, day by day."""
+    return weather.daily_completeness(read_table(spark, inputs, "weather_history"))
+
+
 def heat_episodes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each station's hot spells."""
     return weather.heat_episodes(read_table(spark, inputs, "weather_history"))

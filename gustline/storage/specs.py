@@ -72,6 +72,15 @@ TURBINE_HOURLY = TableSpec(
     "deviceId string, hour_start timestamp, n bigint, n_rpm bigint, min_rpm double, avg_rpm double, "
     "max_rpm double, avg_angle double, sum_rpm double, n_angle bigint, sum_angle double, date date",
 )
+TURBINE_HABITS = TableSpec(
+    "gold",
+    "turbine_habits",
+    "deviceId string, n_train bigint, mean_rpm double, mean_angle double, sd_rpm double, sd_angle double, r double",
+    partition=None,
+)
+TURBINE_ANOMALIES = TableSpec(
+    "gold", "turbine_anomalies", f"{reading_ddl(('deviceId', 'timestamp', *TURBINE_SIGNALS))}, score double, date date"
+)
 WIND_PARTS = TableSpec(
     "gold",
     "wind_parts",

@@ -24,13 +24,14 @@ def test_ingest_maintain_and_query_a_lake(spark, lake, fleet_dir, tmp_path, caps
     run("backfill", "--archive", fleet_dir)
     run("clean")
     run("quarantine")
+    run("learn", "--last", "2025-07-09")
     assert lake.read(specs.TURBINE_RAW).count() > n_turbine_rows
     assert not lake.read(specs.TURBINE_CLEAN).isEmpty() and not lake.read(specs.QUARANTINE).isEmpty()
 
     capsys.readouterr()
     elsewhere = in_new_catalog(lake)
     run("register", within=elsewhere)
-    assert len(capsys.readouterr().out.splitlines()) == 7
+    assert len(capsys.readouterr().out.splitlines()) == 8
     run("sql", "SELECT sum(n) FROM device_counts", "--output", str(tmp_path / "total"), within=elsewhere)
     assert spark.read.parquet(str(tmp_path / "total")).first()[0] == n_turbine_rows
 

@@ -30,10 +30,12 @@ QUERIES = [
     "stream_alert_transitions",
     "stream_dedupe_resends",
     "stream_device_sessions",
+    "stream_turbine_anomalies",
     "stuck_sensors",
     "turbine_anomaly_scores",
     "turbine_weather_asof",
     "underperforming_turbines",
+    "weather_completeness",
 ]
 
 # A cluster in miniature: nothing is small enough to broadcast, and adaptive execution thinks in kilobytes.

@@ -16,11 +16,23 @@ from gustline.plans.ingest import stacked
 from gustline.sources.inputs import stream_table
 from gustline.storage import specs
 from gustline.storage.table import Table
-from gustline.streaming import alerts, counts, flows, ingest, sessions, signals, statistics
+from gustline.streaming import alerts, anomalies, counts, flows, ingest, sessions, signals, statistics
 from gustline.streaming.runner import await_all, await_first_data
 from gustline.streaming.views import register_views
 from tests.awkward import awkward_tables
-from tests.support import DAY, assert_same_rows, at, failing, kafka_message, payload, rows_of, run_sql, turbine_row
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    at,
+    failing,
+    frame,
+    in_new_catalog,
+    kafka_message,
+    payload,
+    rows_of,
+    run_sql,
+    turbine_row,
+)
 
 STATEMENTS = expected.statements()
 
@@ -252,6 +264,22 @@ def test_weather_from_a_later_batch_revises_the_verdict_across_midnight(lake, ar
     assert verdicts == [[], [(1, 25.0, False)], [(2, 31.0, True)], [(2, 31.0, True)]]
 
 
+def test_the_anomaly_watch_needs_habits_and_follows_new_ones_while_it_runs(spark, lake, archive):
+    def learn(usual_rpm):
+        past = [turbine_row("t", -n, usual_rpm + n % 2, 7.0 + n % 3) for n in range(12)]
+        anomalies.store_habits(frame(spark, past, specs.TURBINE_RAW.columns), in_new_catalog(lake))
+
+    with pytest.raises(FileNotFoundError, match="turbine_habits"):
+        anomalies.start_anomaly_watch(archive.stream("turbine_history"), lake)
+    learn(8.0)
+    anomalies.start_anomaly_watch(archive.stream("turbine_history"), lake, every="100 milliseconds")
+    for n in (1, 2):
+        archive.add("turbine_history", [turbine_row("t", n, 8.0), turbine_row("t", n, 20.0), turbine_row("new", n)])
+        eventually(lambda n=n: lake.read(specs.TURBINE_ANOMALIES).count() == n)
+        learn(20.0)
+    assert_same_rows(lake.read(specs.TURBINE_ANOMALIES).select("timestamp", "rpm"), [(at(1), 20.0), (at(2), 8.0)])
+
+
 def test_a_closed_window_is_appended_once_and_leaves_no_state(lake, archive):
     for seconds in ([1, 2, 11, 70], [3, 12, 200]):
         archive.add("turbine_history", [turbine_row("t", second) for second in seconds])
