@@ -91,7 +91,7 @@ def dropped_members(messages: DataFrame) -> DataFrame:
     `reason` is `undeclared` for a name that the schema lacks and `mistyped` for a value that its field cannot
     take. `value` is the text of a string, and the JSON of anything else.
     """
-    field, text, kind = F.col("field"), F.col("member").cast("string"), json_type(F.col("sql_type"))
+    field, text, kind = F.col("field"), F.col("member").cast("string"), F.col("json_type")
     numeric_fields = [name for name in READING_FIELDS if READING_TYPES[name] == "double"]
     reason = (
         F.when(~field.isin(*READING_FIELDS), "undeclared")
@@ -99,9 +99,9 @@ def dropped_members(messages: DataFrame) -> DataFrame:
         .when((field == "timestamp") & parse_device_time(text).isNull(), "mistyped")
     )
     return (
-        _members(messages)
-        .withColumns({"key": field, "json_type": kind, "value": text, "reason": reason})
-        .where(F.col("reason").isNotNull() & (F.col("json_type") != "null"))
+        expand_once(_members(messages), F.struct(json_type(F.col("sql_type")).alias("json_type")))
+        .withColumns({"key": field, "value": text, "reason": reason})
+        .where(F.col("reason").isNotNull() & (kind != "null"))
         .select(*MESSAGE_KEY, "deviceId", "key", "json_type", "value", "reason")
     )
 

@@ -1,4 +1,4 @@
-"""From envelopes to readable messages and typed readings. Nothing here shuffles or fails on a bad message."""
+"""From envelopes to readable messages and typed readings. Nothing here shuffles them or fails on a bad one."""
 
 from collections.abc import Sequence
 
