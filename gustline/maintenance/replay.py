@@ -19,7 +19,8 @@ def replay_date(messages: DataFrame, lake: Lake, date: datetime.date) -> None:
     """Replace one date of both bronze tables by the readings of that date among `messages`.
 
     Readings can arrive days late, or early from a wrong clock, so pass all messages and not only that day's.
-    A table for which there are none loses the date's rows.
+    Rows that came from elsewhere, such as a backfill, are replaced too. Let the ingest catch up first, or it will
+    add the messages that it had not reached a second time.
     """
     turbines, weather = lake.open(TURBINE_RAW), lake.open(WEATHER_RAW)
     # A time with a zone may be written with the date before or after its UTC date; other payloads need no parsing.

@@ -43,8 +43,8 @@ class LakeInputs:
 
     def stream(self, name: str) -> DataFrame:
         if self.first or self.last:
-            raise ValueError("a stream follows a whole table and takes no range of dates")
-        return _shaped(self._table(name).follow(), name)
+            raise ValueError("a streaming query takes a whole table and no range of dates")
+        return _shaped(self._table(name).stream_once(), name)
 
     def _table(self, name: str) -> Table:
         if name not in LAKE_TABLES:
@@ -60,7 +60,7 @@ def _shaped(rows: DataFrame, name: str) -> DataFrame:
     if name == "hub_events":
         rows = rows.withColumnsRenamed({"timestamp": "enqueued_at", "value": "body"})
     columns = (PAYLOAD_SPELLING.get(column, column) for column in StructType.fromDDL(INPUT_TABLES[name]).names)
-    # A followed table comes without its partition column.
+    # A streamed table comes without its partition column.
     return rows.select([column for column in columns if column in rows.columns])
 
 

@@ -64,6 +64,11 @@ class Layout:
         """A pattern for the current and the superseded folders."""
         return f"{glob_escape(self._path)}/{{{self.name('*')},_versions/*/*}}"
 
+    def current_folders(self) -> str:
+        """A pattern for the current folders alone."""
+        folders = (self.current(partition).removeprefix(f"{self._path}/") for partition in self.partitions() or [None])
+        return f"{glob_escape(self._path)}/{{{','.join(folders)}}}"
+
     def count_files(self, partition: Partition, prefix: str = "") -> int:
         """The number of a partition's present files, or of those that are `APPENDED` or `REWRITTEN`."""
         return self._files.count(self.current(partition), f"{prefix}*.parquet")

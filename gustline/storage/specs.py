@@ -15,7 +15,8 @@ from gustline.storage.table import TableSpec
 
 _TURBINE = f"date date, {reading_ddl(('timestamp', 'deviceId', *TURBINE_SIGNALS))}"
 _WEATHER = f"date date, {reading_ddl(('deviceId', 'timestamp', *WEATHER_SIGNALS))}"
-_WINDOW_COUNT = "deviceId string, window_start timestamp, window_end timestamp, n bigint"
+_WINDOW = "window_start timestamp, window_end timestamp"
+_WINDOW_COUNT = f"deviceId string, {_WINDOW}, n bigint"
 
 IOT_RAW = TableSpec("bronze", "iot_raw", f"{KAFKA_ENVELOPE}, date date", file_sink=True)
 TURBINE_RAW = TableSpec("bronze", "turbine_raw", _TURBINE)
@@ -35,7 +36,7 @@ TURBINE_REJECTED = TableSpec("silver", "turbine_rejected", f"{_TURBINE}, reason
 TURBINE_LATE = TableSpec(
     "silver",
     "turbine_late",
-    f"{reading_ddl(('timestamp', 'deviceId', *TURBINE_SIGNALS))}, watermark timestamp",
+    f"{reading_ddl(('timestamp', 'deviceId', *TURBINE_SIGNALS))}, {_WINDOW}, watermark timestamp",
     partition=None,
 )
 SIGNAL_ROWS = TableSpec(

@@ -88,13 +88,11 @@ class Table:
 
         Rewritten files are skipped, so a compaction never makes a follower see a row twice.
         """
-        partition = self.spec.partition
-        stored = [field for field in self.schema if field.name != partition]
-        if self.spec.file_sink:
-            schema = StructType([*stored, self.schema[partition]])
-            return self.spark.readStream.schema(schema).parquet(self.path).drop(partition)
-        reader = self.spark.readStream.schema(StructType(stored)).option("pathGlobFilter", f"{APPENDED}-*")
-        return reader.parquet(self.layout.all_folders())
+        return self._stream(self.layout.all_folders(), APPENDED)
+
+    def stream_once(self) -> DataFrame:
+        """The current rows, rewritten ones included, for a stream that runs once and is never resumed."""
+        return self._stream(self.layout.current_folders(), file_prefix="")
 
     def is_empty(self) -> bool:
         """Whether the table has no data file."""
@@ -147,6 +145,15 @@ class Table:
                 self._own.retire(replaced)
         self._publish(staged)
 
+    def _stream(self, folders: str, file_prefix: str) -> DataFrame:
+        partition = self.spec.partition
+        stored = [field for field in self.schema if field.name != partition]
+        if self.spec.file_sink:
+            schema = StructType([*stored, self.schema[partition]])
+            return self.spark.readStream.schema(schema).parquet(self.path).drop(partition)
+        reader = self.spark.readStream.schema(StructType(stored)).option("pathGlobFilter", f"{file_prefix}*.parquet")
+        return reader.parquet(folders)
+
     def _write(self, rows: DataFrame, folder: str, file_prefix: str, rows_per_file: int = 0) -> None:
         options = {"mapreduce.output.basename": file_prefix, "maxRecordsPerFile": rows_per_file}
         writer = rows.select(*self.schema.names).write.options(**options)

@@ -117,22 +117,18 @@ def start_counts_with_late_rows(
     return start_batches(stream, count, lake, closed.spec.name, every)
 
 
-def counted_and_late(lake: Lake, seconds: int = COUNT_WINDOW_SECONDS) -> DataFrame:
+def counted_and_late(lake: Lake) -> DataFrame:
     """Per device and window: the rows counted, the rows diverted, and whether the window is still open."""
-    parts = (
-        lake.read(specs.ON_TIME_COUNTS).select(*_WINDOW_KEY, "n", F.lit("closed").alias("kept_in")),
-        lake.read(specs.OPEN_WINDOWS).select(*_WINDOW_KEY, "n", F.lit("open")),
-        with_window(lake.read(specs.TURBINE_LATE), seconds).select(*_WINDOW_KEY, F.lit(1), F.lit("late")),
-    )
-    is_late = F.col("kept_in") == "late"
+    closed = lake.read(specs.ON_TIME_COUNTS).select(*_WINDOW_KEY, "n")
+    still_open = lake.read(specs.OPEN_WINDOWS).select(*_WINDOW_KEY, "n", F.lit(True).alias("is_open"))
+    late = lake.read(specs.TURBINE_LATE).select(*_WINDOW_KEY, F.lit(True).alias("is_late"))
     return (
-        parts[0]
-        .union(parts[1])
-        .union(parts[2])
+        closed.unionByName(still_open, allowMissingColumns=True)
+        .unionByName(late, allowMissingColumns=True)
         .groupBy(*_WINDOW_KEY)
         .agg(
-            F.sum(F.when(is_late, 0).otherwise(F.col("n"))).alias("n_counted"),
-            F.count_if(is_late).alias("n_diverted"),
-            F.bool_or(F.col("kept_in") == "open").alias("is_open"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_counted"),
+            F.count("is_late").alias("n_diverted"),
+            (F.count("is_open") > 0).alias("is_open"),
         )
     )

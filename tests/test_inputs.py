@@ -10,8 +10,10 @@ from gustline.plans import expected
 from gustline.plans.registry import named_queries
 from gustline.sources.inputs import LakeInputs, read_table, stream_table
 from gustline.storage.lake import Lake
+from gustline.storage.merge import overwrite
+from gustline.storage.specs import TURBINE_RAW
 from gustline.streaming.ingest import start_raw_landing
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, turbine_row
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,17 @@ def test_a_range_of_dates_narrows_the_readings_but_not_the_register(spark, fille
         inputs.stream("weather_history")
 
 
+def test_a_streaming_query_sees_a_lakes_table_as_it_is_now(spark, lake):
+    def counts():
+        return named_queries()["stream_device_counts"](spark, LakeInputs(lake))
+
+    table = lake.create(TURBINE_RAW)
+    assert counts().isEmpty()
+    table.append(frame(spark, [turbine_row("old", 0), turbine_row("kept", None)], TURBINE_RAW.columns))
+    overwrite(table, frame(spark, [turbine_row("new", 0)] * 2, TURBINE_RAW.columns), [at(0).date()])
+    assert_same_rows(counts(), [("kept", 1), ("new", 2)])
+
+
 def test_an_input_that_the_lake_lacks_is_named(filled_lake):
     with pytest.raises(ValueError, match="sensor_samples"):
         LakeInputs(filled_lake).read("sensor_samples")

@@ -304,7 +304,8 @@ def test_late_rows_are_diverted_once_and_future_clocks_close_nothing(lake, archi
     run()
     lose_last_commit(lake)
     run()
-    assert_same_rows(lake.read(specs.TURBINE_LATE), [(None, "t", 8.0, 7.0, None), (at(3), "t", 8.0, 7.0, at(10))])
+    diverted = [(None, "t", 8.0, 7.0, None, None, None), (at(3), "t", 8.0, 7.0, at(0), at(10), at(10))]
+    assert_same_rows(lake.read(specs.TURBINE_LATE), diverted)
     assert_same_rows(
         counts.counted_and_late(lake).select("window_start", "n_counted", "n_diverted", "is_open"),
         [
