@@ -11,7 +11,10 @@ WEATHER_TYPE = "atmospheric_v1"
 TURBINE_PREFIX = "WindTurbine-"
 STATION_PREFIX = "WeatherCapture"
 
+# How many turbines a gateway polls in turn.
 TURBINES_PER_SITE = 10
+
+# Above this many degrees Celsius a device raises its alert.
 ALERT_TEMPERATURE = 30
 
 # Seconds between a weather station's messages.

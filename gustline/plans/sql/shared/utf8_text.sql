@@ -1,4 +1,4 @@
--- `bytes` as text, with U+FFFD for each byte that is no part of a character.
-coalesce(try(decode(bytes)), decode(unhex(array_to_string(list_transform(
-    regexp_extract_all(hex(bytes), '(?:C[2-F]|D.)[89AB].|E.(?:[89AB].){2}|F[0-4](?:[89AB].){3}|..'),
-    lambda unit: CASE WHEN length(unit) = 2 AND unit >= '80' THEN 'EFBFBD' ELSE unit END), ''))))
+-- `bytes` as text, with U+FFFD for each stray byte and for each character that breaks off.
+coalesce(try(decode(bytes)), array_to_string(list_transform(
+    regexp_extract_all(hex(bytes), '(?:C[2-F]|D.)[89AB].|E.(?:[89AB].){1,2}|F[0-4](?:[89AB].){1,3}|..'),
+    lambda unit: coalesce(try(decode(unhex(unit))), chr(65533))), ''))

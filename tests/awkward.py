@@ -38,6 +38,7 @@ BROKEN_PAYLOADS = [
     b'"text"',
     b"boot ok",
     b"~\xff\xfe~",
+    '{"deviceId":"風車'.encode()[:-1],
     b'{"deviceId":"WindTurbine-0","rpm":"fast","ang',
     b'[{"deviceId":"WindTurbine-0","rpm":1}]',
     b'{"DeviceId":"WindTurbine-0","rpm":1}',
