@@ -68,10 +68,13 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, data: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}"
         with closing(self._fs.create(self._path(draft))) as stream:
-            stream.write(text.encode())
+            stream.write(data)
         self.move(draft, path)
 
     def make_folder(self, path: str) -> None:
