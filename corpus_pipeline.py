@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gustline.llm.decontamination import drop_contaminated
 from gustline.llm.language_id import fit_languages, identify_languages
 from gustline.llm.near_duplicates import drop_near_duplicates
-from gustline.llm.packing import cut_pieces, pack_pieces
+from gustline.llm.packing import pack_documents
 from gustline.llm.pii.redaction import redact_personal_data
 from gustline.llm.queries import END_OF_DOCUMENT, default_tokenizer, read_corpus_table
 from gustline.storage.scratch import materialize
@@ -49,8 +49,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token `ids` in pieces, each with its checksum and its place in a sequence of 4096 tokens."""
-    pieces = cut_pieces(docs, default_tokenizer(), END_OF_DOCUMENT)
-    placed = pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
+    placed = pack_documents(docs, default_tokenizer(), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 

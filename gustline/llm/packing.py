@@ -1,33 +1,43 @@
 """Packing documents into training sequences by bounded-space online best fit (Csirik and Johnson, 2001).
 
-Only documents longer than a sequence are cut. The pieces are dealt into independent streams, and each stream is
-packed in one pass with a fixed number of open sequences, so a task's memory does not depend on the corpus.
+Only documents longer than a sequence are cut. Each task tokenizes and packs its own stream of documents in one
+pass with a fixed number of open sequences, so nothing is shuffled and memory does not depend on the corpus.
 Token ids travel as bytes: unsigned 32-bit integers, little-endian.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.columns import whole_text
 from gustline.llm.tasks import Columns, map_batches, portions
 from gustline.llm.tokenizing import TOKENIZING_BYTES, read_definition, worker_tokenizer
-from gustline.llm.words import bounds_of
-from gustline.storage.scratch import materialize_and_measure
 
 SEQUENCE_TOKENS = 4096
 OPEN_BINS = 1024
-STREAM_PIECES = 16_384
+
+# Each stream ends with a sequence that is not full, so small partitions are joined into streams of this much text.
+STREAM_BYTES = 8 * 1024**2
 
 _ID_TYPE = np.dtype("<u4")
 
 
+class _Piece(NamedTuple):
+    doc_id: int | None
+    piece: int
+    start: int
+    length: int
+    ids: bytes
+
+
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
@@ -68,77 +78,60 @@ class BestFit:
         return bins.pop()
 
 
-def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int) -> Iterator[Columns]:
+def _pieces(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int) -> Iterator[_Piece]:
     for batch in batches:
-        done = 0
+        doc_ids = iter(batch["doc_id"].to_pylist())
         for texts in portions(batch["text"], TOKENIZING_BYTES):
             tokens = worker_tokenizer(definition).ids(texts)
-            ids = np.insert(tokens.values.to_numpy(), tokens.bounds[1:], end_id).astype(_ID_TYPE)
-            sizes = np.diff(tokens.bounds) + 1
-            n_pieces = -(-sizes // capacity)
-            owners = np.repeat(np.arange(len(texts)), n_pieces)
-            pieces = np.arange(len(owners)) - bounds_of(n_pieces)[owners]
-            lengths = np.minimum(sizes[owners] - pieces * capacity, capacity)
-            content = [part.tobytes() for part in np.split(ids, bounds_of(lengths)[1:-1])]
-            yield batch["doc_id"].take(done + owners), pieces, pieces * capacity, lengths, content
-            done += len(texts)
+            for own, doc_id in zip(np.split(tokens.values.to_numpy(), tokens.bounds[1:-1]), doc_ids):
+                ids = np.append(own, end_id).astype(_ID_TYPE)
+                for piece, start in enumerate(range(0, len(ids), capacity)):
+                    part = ids[start : start + capacity]
+                    yield _Piece(doc_id, piece, start, len(part), part.tobytes())
+
+
+def _pack_stream(
+    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int, open_bins: int
+) -> Iterator[Columns]:
+    pieces, bins = _pieces(batches, definition, end_id, capacity), BestFit(capacity, open_bins)
+    stream = TaskContext.get().partitionId()
+    while wave := sorted(islice(pieces, open_bins), key=lambda piece: -piece.length):
+        numbers, offsets = zip(*(bins.place(piece.length) for piece in wave), strict=True)
+        yield *zip(*wave, strict=True), [stream << 32 | number for number in numbers], offsets
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    open_bins: int = OPEN_BINS,
+    stream_bytes: int = STREAM_BYTES,
+) -> DataFrame:
+    """Tokenize each row's `text`, append `end_id`, cut what exceeds `capacity`, and pack the pieces into sequences.
 
+    Returns per piece: `doc_id`, its number `piece`, `start` (the document's ids before it), `length`, `ids`, its
+    `sequence_id`, and its `offset` there, gapless from 0.
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenize each row's `text`, append `end_id`, and cut what exceeds `capacity` into pieces of that many ids.
+    Pieces reach the bins in waves of `open_bins`, the longest first and ties in the order of the rows, which lets
+    short pieces fill the gaps. The packing thus depends on that order: give it a stored table, whose tasks read
+    the same rows again if they are retried.
 
-    Returns per piece `doc_id`, its number `piece`, `start` (the document's ids before it), `length` and `ids`.
     A null or empty text is the end id alone. Each row is a document, also one with a null or repeated id.
-    Other columns are ignored.
+    Other columns are ignored, and no rows give no rows.
     """
-    cut = partial(_cut, definition=read_definition(tokenizer_path), end_id=end_id, capacity=capacity)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return map_batches(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
-
-
-def _place(batches: Iterator[pa.RecordBatch], capacity: int, open_bins: int) -> Iterator[Columns]:
-    """Pack pieces that come stream after stream."""
-    current = bins = None
-    for batch in batches:
-        places = []
-        for stream, length in zip(batch["stream"].to_pylist(), batch["length"].to_pylist(), strict=True):
-            if stream != current:
-                current, bins = stream, BestFit(capacity, open_bins)
-            number, offset = bins.place(length)
-            places.append((stream << 32 | number, offset))
-        yield batch["row"], *zip(*places, strict=True)
-
-
-def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = OPEN_BINS, stream_pieces: int = STREAM_PIECES
-) -> DataFrame:
-    """Add to the rows of `cut_pieces` a `sequence_id` and the piece's `offset` there, gapless from 0.
-
-    Only `doc_id`, `piece` and `length` are read; other columns are carried along. No piece is dropped or merged
-    with its repeats, and one of more than `capacity` tokens fails the job. No rows give no rows.
-
-    A table has no order of arrival, so each stream of about `stream_pieces` is given one that suits best fit: waves
-    of about as many pieces as there are open bins, the longest first and ties by id. With unique ids the result
-    does not depend on how the input is partitioned.
-    """
-    lot = F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id()), "piece")
-    drawn = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length", lot.alias("lot"))
-    stored, n = materialize_and_measure(drawn, "pieces", F.count("*"))
-    n_streams = max(math.ceil(n / stream_pieces), 1)
-    n_waves = max(round(n / n_streams / open_bins), 1)
-    wave = F.pmod(F.shiftright("lot", 32), F.lit(n_waves))
-    arriving = (
-        stored.withColumn("stream", F.pmod("lot", F.lit(n_streams)))
-        .repartition("stream")
-        .sortWithinPartitions("stream", wave, F.desc("length"), "row.doc_id", "row.piece")
+    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    settings = {"end_id": end_id, "capacity": capacity, "open_bins": open_bins}
+    return map_batches(
+        texts.coalesce(max(n_bytes // stream_bytes, 1)),
+        partial(_pack_stream, definition=read_definition(tokenizer_path), **settings),
+        "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint",
     )
-    ddl = f"{stored.select('row').schema.toDDL()}, sequence_id bigint, offset bigint"
-    placed = map_batches(arriving, partial(_place, capacity=capacity, open_bins=open_bins), ddl)
-    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of `pack_pieces`: its `ids`, `n_tokens`, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per sequence of `pack_documents`: `ids`, `n_tokens`, and the `doc_ids` and `offsets` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id")))
     return placed.groupBy("sequence_id").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),

@@ -15,7 +15,7 @@ from gustline.llm.embedding_duplicates import find_similar_vectors
 from gustline.llm.language_id import fit_languages, identify_languages
 from gustline.llm.licenses import scan_licenses
 from gustline.llm.near_duplicates import ChosenPath, find_near_duplicates
-from gustline.llm.packing import cut_pieces, pack_pieces
+from gustline.llm.packing import pack_documents
 from gustline.llm.pii.patterns import CERTAIN, KINDS
 from gustline.llm.pii.redaction import find_personal_data
 from gustline.llm.token_counts import count_tokens
@@ -102,8 +102,8 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in sequences of 4096 tokens, with a checksum of its ids."""
-    pieces = cut_pieces(read_corpus_table(spark, folder, "documents"), default_tokenizer(), END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = pack_documents(read_corpus_table(spark, folder, "documents"), default_tokenizer(), END_OF_DOCUMENT)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

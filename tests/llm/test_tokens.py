@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from gustline.llm import queries, tokenizing
-from gustline.llm.packing import BestFit, assemble_sequences, cut_pieces, pack_pieces
+from gustline.llm.packing import BestFit, assemble_sequences, pack_documents
 from gustline.llm.token_counts import count_tokens
-from tests.llm.corpus import documents, stored, with_clashes
+from gustline.storage.scratch import materialize
+from tests.llm.corpus import documents, physical_plan, stored
 from tests.support import assert_same_rows, frame, rows_of
 
 PARTS = [*"aBé'stİΣς1٣.<|\u0301\u00a0\u2003\x85\x1c\x00😀中 \t\n\x0b\x0c\r"]
@@ -75,23 +76,23 @@ def test_the_packing_query_wastes_under_one_percent(spark, corpus_dir, productio
     pieces = pieces_of(production_tokenizer, stored(corpus_dir, "documents", "doc_id", "text"), 4096)
     assert_same_rows(placed.drop("sequence_id", "offset"), [(*piece, zlib.crc32(ids)) for *piece, ids in pieces])
     lengths = sequence_lengths(placed, 4096)
-    assert sum(lengths) > 0.99 * 4096 * len(lengths)
+    assert sum(lengths) > 0.99 * 4096 * len(lengths) and "Exchange" not in physical_plan(placed)
 
 
 def test_odd_texts_come_back_out_of_their_sequences(spark, tokenizer_path):
     rows = odd_rows()
-    pieces = cut_pieces(documents(spark, rows), tokenizer_path, end_id=1, capacity=16)
-    placed = pack_pieces(with_clashes(pieces), capacity=16, open_bins=4, stream_pieces=1000)
-    assert_same_rows(placed.select(pieces.columns), pieces_of(Tokenizer.from_file(tokenizer_path), rows, 16))
+    docs = materialize(documents(spark, rows), "documents")
+    placed = pack_documents(docs, tokenizer_path, end_id=1, capacity=16, open_bins=4, stream_bytes=1000)
+    assert_same_rows(placed.drop("sequence_id", "offset"), pieces_of(Tokenizer.from_file(tokenizer_path), rows, 16))
     assert len(sequence_lengths(placed, 16)) > 1000
     sequences = dict(rows_of(assemble_sequences(placed).select("sequence_id", "ids")))
     for sequence, offset, ids in rows_of(placed.select("sequence_id", "offset", "ids")):
         assert sequences[sequence][4 * offset :].startswith(ids)
 
 
-def test_packing_does_not_depend_on_partitions(spark):
-    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "id % 50 + 1 AS length")
-    assert_same_rows(*(pack_pieces(pieces.repartition(n), 64, 8, 700) for n in (1, 5)))
+def test_many_small_partitions_share_their_sequences(spark):
+    docs = spark.range(0, 100, 1, 50).selectExpr("id AS doc_id", "'one word' AS text")
+    assert sequence_lengths(pack_documents(docs, queries.default_tokenizer(), 1), 4096) == [300]
 
 
 @settings(deadline=None, database=None)
@@ -115,4 +116,4 @@ def test_a_piece_that_fits_no_sequence_is_refused():
 def test_tables_without_any_token(spark, rows):
     docs, path = frame(spark, rows, "doc_id bigint, text string"), queries.default_tokenizer()
     assert rows_of(count_tokens(docs, path)) == [(1, 0, 0)] * len(rows)
-    assert sequence_lengths(pack_pieces(cut_pieces(docs, path, 1)), 4096) == [1] * len(rows)
+    assert sequence_lengths(pack_documents(docs, path, 1), 4096) == [1] * len(rows)
