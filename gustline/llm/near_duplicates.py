@@ -182,6 +182,11 @@ def _leaf_cells(members: DataFrame, texts: DataFrame, search: ChosenPath) -> Ite
         members = _branch(mixed.where(is_crowded), texts, search)
 
 
+def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with ids that grow with the corpus. They are hashed, so the texts pass through unsorted."""
+    return docs.join(ids.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", how)
+
+
 def _links_between_sets(sets: DataFrame, docs: DataFrame, search: ChosenPath) -> DataFrame:
     """Links that connect the documents standing for similar sets."""
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
@@ -190,7 +195,7 @@ def _links_between_sets(sets: DataFrame, docs: DataFrame, search: ChosenPath) ->
         F.min("doc_id").alias("pivot"), F.count("*").alias("n"), F.sum("weight").alias("total")
     )
     members = materialize(join_summary(placed, nodes.where(F.col("n") > 1), ["node"]), "members")
-    texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct(), "texts")
+    texts = materialize(_by_id(docs, members, "left_semi").distinct(), "texts")
 
     by_pivots = component_roots(_links_in(_pivot_cells(members, search), texts, search), "one", "other")
     remaining = (
@@ -226,5 +231,5 @@ def find_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) ->
 
 def drop_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
     """The rows, with all their columns, that `find_near_duplicates` keeps; those equal in id and text only once."""
-    dropped = materialize(find_near_duplicates(docs, search).where(~F.col("kept")).select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).to(docs.schema.toNullable())
+    kept = _by_id(docs, find_near_duplicates(docs, search).where(~F.col("kept")), "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).to(docs.schema.toNullable())
