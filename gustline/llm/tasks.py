@@ -26,6 +26,8 @@ PORTION_BYTES = 4 * 1024**2
 # A task's result: for each column of its schema, anything from which Arrow can make an array.
 Columns = Sequence[Sequence]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied = weakref.WeakSet()
 _supply_lock = threading.Lock()
 
@@ -49,7 +51,11 @@ def _supply_library(spark: SparkSession) -> None:
 
 
 def _prepare(rows: DataFrame, ddl: str) -> tuple[StructType, pa.Schema]:
-    _supply_library(rows.sparkSession)
+    spark = rows.sparkSession
+    _supply_library(spark)
+    # The JVM and the worker each hold a batch more than once, so Spark's default costs hundreds of megabytes a core.
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * PORTION_BYTES)
     schema = StructType.fromDDL(ddl)
     return schema, to_arrow_schema(schema)
 
