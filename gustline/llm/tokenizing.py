@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gustline.llm.words import Runs, split_at_blanks
@@ -36,14 +37,19 @@ class _Remembered:
         self._words, self._results = pa.array([], pa.string()), pa.array([], pa.list_(element))
 
     def __call__(self, words: Runs) -> Runs:
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.values.cast(pa.string())]).dictionary_encode()
+        coded = words.values.cast(pa.string()).dictionary_encode()
+        # Looking up the many remembered words among the portion's few keeps the hash table small.
+        codes = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        unknown = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unknown))
         fresh = (
-            pa.array(self._compute(coded.dictionary[start : start + _WORDS_PER_CALL].to_pylist()), self._results.type)
-            for start in range(n_known, len(coded.dictionary), _WORDS_PER_CALL)
+            pa.array(self._compute(unknown[start : start + _WORDS_PER_CALL].to_pylist()), self._results.type)
+            for start in range(0, len(unknown), _WORDS_PER_CALL)
         )
-        self._words, self._results = coded.dictionary, pa.concat_arrays([self._results, *fresh])
-        lists = self._results.take(coded.indices[n_known:])
+        self._words, self._results = pa.concat_arrays([self._words, unknown]), pa.concat_arrays([self._results, *fresh])
+        lists = self._results.take(places[coded.indices.to_numpy()])
         # Frequent words are met early, so it is the later half that is forgotten.
         while self._words.nbytes + self._results.nbytes > _MEMORY_BYTES:
             half = len(self._words) // 2
