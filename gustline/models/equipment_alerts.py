@@ -25,13 +25,16 @@ AIR_TEMPERATURES = (-70.0, 70.0)
 
 # Temperatures are cut to this size and learned in tenths of a degree, which bounds the training table.
 MAX_TEMPERATURE = 1000.0
+STEPS_PER_DEGREE = 10
 
 
-def turbine_features(messages: DataFrame) -> DataFrame:
+def turbine_features(
+    messages: DataFrame, air: tuple[float, float] = AIR_TEMPERATURES, max_temperature: float = MAX_TEMPERATURE
+) -> DataFrame:
     """Each turbine message with its flag as `label` and the `FEATURES` as of that message, if there are any."""
     from_turbine = F.coalesce(is_turbine("deviceId"), F.lit(False))
     is_measured = present("sender") & is_finite("temperature")
-    is_air = is_measured & ~from_turbine & F.col("temperature").between(*AIR_TEMPERATURES)
+    is_air = is_measured & ~from_turbine & F.col("temperature").between(*air)
     labelled = with_log_slices(messages).withColumn("label", header_flag(EQUIPMENT_ALERT))
     log = (
         with_reading(labelled, ["deviceId", "temperature"])
@@ -42,7 +45,7 @@ def turbine_features(messages: DataFrame) -> DataFrame:
             F.coalesce("sender", F.lit("")).alias("gateway"),
             F.col("sender").isNull().alias("is_anonymous"),
             F.when(from_turbine, F.col("deviceId")).alias("deviceId"),
-            F.when(is_measured, clamp("temperature", MAX_TEMPERATURE)).alias("any_temperature"),
+            F.when(is_measured, clamp("temperature", max_temperature)).alias("any_temperature"),
             F.when(is_air, F.col("temperature")).alias("air_temperature"),
             "label",
         )
@@ -52,12 +55,12 @@ def turbine_features(messages: DataFrame) -> DataFrame:
     return warmed.where(present("deviceId")).select(*LOG_ORDER, "deviceId", "label", *latest)
 
 
-def _alert_counts(examples: DataFrame) -> DataFrame:
+def _alert_counts(examples: DataFrame, steps_per_degree: int) -> DataFrame:
     """Per `feature` and `temperature`, null included: the labelled messages `n` and their `n_alerts`."""
     return (
         examples.where(present("label"))
         .unpivot("label", FEATURES, "feature", "exact")
-        .groupBy("feature", (F.rint(10 * F.col("exact")) / 10).alias("temperature"))
+        .groupBy("feature", (F.rint(steps_per_degree * F.col("exact")) / steps_per_degree).alias("temperature"))
         .agg(F.count("*").cast("double").alias("n"), F.count_if("label").cast("double").alias("n_alerts"))
     )
 
@@ -84,15 +87,24 @@ def _feature_summaries(counts: DataFrame) -> DataFrame:
     )
 
 
-def score_alerts(messages: DataFrame, cutoff: datetime.datetime) -> DataFrame:
+def score_alerts(
+    messages: DataFrame,
+    cutoff: datetime.datetime,
+    air: tuple[float, float] = AIR_TEMPERATURES,
+    max_temperature: float = MAX_TEMPERATURE,
+    steps_per_degree: int = STEPS_PER_DEGREE,
+) -> DataFrame:
     """The turbine messages logged from `cutoff` on, with their `label` and the estimated chance of an alert.
 
     The chance is an isotonic regression on the feature that ranked the earlier alerts best, so no threshold is
     built in. With nothing to learn from it is one half.
+
+    `air` is the range of plausible air temperatures. Temperatures beyond `max_temperature` count as that much, and
+    are learned in `steps_per_degree`. None of these settings drops a row of the result.
     """
-    features = materialize(turbine_features(messages), "alert_features")
+    features = materialize(turbine_features(messages, air, max_temperature), "alert_features")
     is_past = F.col("logged_at") < F.lit(cutoff)
-    counts = materialize(_alert_counts(features.where(is_past)), "alert_counts")
+    counts = materialize(_alert_counts(features.where(is_past), steps_per_degree), "alert_counts")
     best = _feature_summaries(counts).orderBy(F.desc("merit"), "feature").first()
 
     later, score = features.where(~is_past), F.lit(best.if_unknown if best else 0.5)

@@ -4,6 +4,8 @@ The search starts from the cuts warm/cool and windy/calm instead of from random
 depend on how the rows are partitioned, and is never worse than those cuts. Each pass is one aggregation.
 """
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +58,8 @@ def _refilled(scored: DataFrame, centres: Centres) -> Centres:
 def assign_regimes(weather: DataFrame, settled_share: float = 0.98, max_passes: int = 100) -> DataFrame:
     """Every sound weather reading with its `regime`, from 0 to 3.
 
-    Stops once `settled_share` of the readings are nearest to the mean of their own regime.
+    Stops once `settled_share` of the readings are nearest to the mean of their own regime. If that takes
+    more than `max_passes`, the last grouping is returned with a `RuntimeWarning`.
     """
     sound = weather.where(is_finite("temperature") & is_humidity("humidity") & is_speed("windspeed"))
     scored = _with_standard_scores(sound)
@@ -76,4 +79,7 @@ def assign_regimes(weather: DataFrame, settled_share: float = 0.98, max_passes:
         if not was_refilled and sum(g.n_staying for g in groups) >= settled_share * sum(g.n for g in groups):
             break
         regime = _nearest(centres)
+    else:
+        if groups:
+            warnings.warn(f"the regimes did not settle within {max_passes} passes", RuntimeWarning, stacklevel=2)
     return scored.select("deviceId", "timestamp", *SIGNALS, regime.alias("regime"))

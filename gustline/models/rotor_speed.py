@@ -36,12 +36,20 @@ def minute_examples(turbines: DataFrame, weather: DataFrame, devices: DataFrame)
     return speeds.join(winds, SITE_MINUTE).select("deviceId", "minute_start", "windspeed", "rpm")
 
 
-def predict_rpm(examples: DataFrame, cutoff: datetime.datetime) -> DataFrame:
+def predict_rpm(
+    examples: DataFrame,
+    cutoff: datetime.datetime,
+    max_speed: float = MAX_SPEED,
+    ordinary_factors: tuple[float, float] = ORDINARY_FACTORS,
+) -> DataFrame:
     """The examples from `cutoff` on with `predicted_rpm`, which is null only if there are no earlier ones.
 
     The fleet's speed curve is a least-squares line, bent in each band of wind by the median residual. That
     takes out the pull of spikes, and learns that rotors stand still in a calm. The curve is then scaled by each
     turbine's own factor, which is 1 for a new turbine.
+
+    Speeds above `max_speed` count as that much. A minute counts towards its turbine's factor only if its ratio to
+    the curve lies within `ordinary_factors`. Neither setting drops a row of the result.
     """
     columns = examples.columns
     is_past = F.col("minute_start") < F.lit(cutoff)
@@ -49,7 +57,7 @@ def predict_rpm(examples: DataFrame, cutoff: datetime.datetime) -> DataFrame:
     if not n_past:
         return examples.withColumn("predicted_rpm", F.lit(None).cast("double"))
 
-    wind, rpm = F.least("windspeed", F.lit(MAX_SPEED)), F.least("rpm", F.lit(MAX_SPEED))
+    wind, rpm = F.least("windspeed", F.lit(max_speed)), F.least("rpm", F.lit(max_speed))
     banded = examples.withColumn("band", band_start(wind, WIND_BAND))
     line = fit_linear(banded.where(is_past), [F.lit(1.0), wind], rpm)
     bend = F.when(F.count("*") >= MIN_BAND_EXAMPLES, F.percentile_approx(rpm - line, 0.5))
@@ -60,7 +68,7 @@ def predict_rpm(examples: DataFrame, cutoff: datetime.datetime) -> DataFrame:
     ratio = F.try_divide("rpm", "curve")
     weight = F.pow(0.5, seconds_between("minute_start", F.lit(cutoff)) / FACTOR_HALF_LIFE)
     factors = (
-        on_curve.where(is_past & ratio.between(*ORDINARY_FACTORS))
+        on_curve.where(is_past & ratio.between(*ordinary_factors))
         .groupBy("deviceId")
         .agg(((F.sum(weight * ratio) + PRIOR_MINUTES) / (F.sum(weight) + PRIOR_MINUTES)).alias("factor"))
     )

@@ -49,14 +49,15 @@ def _examples(weather: DataFrame) -> DataFrame:
     )
 
 
-def forecast_wind(weather: DataFrame, cutoff: datetime.datetime) -> DataFrame:
+def forecast_wind(weather: DataFrame, cutoff: datetime.datetime, max_change: float = MAX_CHANGE) -> DataFrame:
     """Per station and minute from `cutoff` on: the `previous` minute's mean, the `actual` one and the `forecast`.
 
     A linear model predicts the change since the previous minute, so with nothing to learn from it predicts none.
+    Changes beyond `max_change` metres per second count as that much, in the fit and as inputs of a forecast.
     """
 
     def change(name: str) -> Column:
-        return clamp(F.coalesce(F.col(name) - F.col("previous"), F.lit(0.0)), MAX_CHANGE)
+        return clamp(F.coalesce(F.col(name) - F.col("previous"), F.lit(0.0)), max_change)
 
     features = [change("before_previous"), *(change(f"previous_recent_{tau}") for tau in RECENCY_SECONDS)]
     past = _examples(weather.where(F.col("timestamp") < F.lit(cutoff)))

@@ -186,3 +186,8 @@ def test_change_points_are_consistent_on_any_archive(spark, data_dir):
     found = models.turbine_change_points(spark, data_dir).collect()
     assert len({row.deviceId for row in found}) == len(found)
     assert all(row.ratio_after <= 0.9 * row.ratio_before and row.last_normal_at < row.changed_at for row in found)
+
+
+def test_regimes_that_do_not_settle_say_so(spark, fleet_dir):
+    with pytest.warns(RuntimeWarning, match="did not settle"):
+        regimes.assign_regimes(read_table(spark, fleet_dir, "weather_history"), settled_share=1.0, max_passes=1)
