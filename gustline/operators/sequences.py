@@ -6,6 +6,7 @@ per slice, so that window's size depends on the number of slices and not on the
 """
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import groupby
 
@@ -19,10 +20,13 @@ from gustline.functions.times import MINUTE, period_number, plus_seconds
 SLICE = "_slice"
 SLICE_SECONDS = 10 * MINUTE
 
-# An even slice holds up to about SLICE_ROWS rows, or one part in MAX_SLICES of all rows if that is more.
+# An even slice holds up to about SLICE_ROWS rows, or twice the square root of all rows if that is more. A key has a
+# summary row per slice, so this keeps both of its windows small: two million rows at most among a trillion.
 SLICE_ROWS = 10_000
-MAX_SLICES = 1024
+
+# Bursts are found in a sample of so many places per slice, but of MAX_SAMPLE at most.
 _SAMPLES_PER_SLICE = 24
+MAX_SAMPLE = 240_000
 
 
 def _never_null(slice_number: Column) -> Column:
@@ -49,15 +53,16 @@ def _with_rank(rows: DataFrame, place: Column, cuts: Sequence[Sequence[int]]) ->
 def with_even_slices(rows: DataFrame, place: Column, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add `SLICE`, cutting the order of `place`, an array of a time and tie-breaking integers, into small stretches.
 
-    The time span is cut evenly, and wherever a sample shows a burst, that is cut further, even within one instant.
-    The sample, whose size `MAX_SLICES` bounds, only chooses where to cut; every row is kept. It takes two passes
-    over the columns of `place`, which should be cheap to read.
+    The time span is cut evenly, into the more slices the more rows there are. Wherever a sample shows a burst, that
+    is cut further, even within one instant. The sample only chooses where to cut; every row is kept. This takes a
+    count and, unless the rows are few, one pass over the columns of `place`, which should be cheap to read.
     """
     n_rows = rows.count()
-    n_slices = min(n_rows // slice_rows, MAX_SLICES)
+    n_slices = n_rows // max(slice_rows, 2 * math.isqrt(n_rows))
     if n_slices < 2:
         return rows.withColumn(SLICE, F.lit(0))
-    sampled = rows.select(place.alias("place")).sample(min(n_slices * _SAMPLES_PER_SLICE / n_rows, 1.0), seed=0)
+    share = min(n_slices * _SAMPLES_PER_SLICE, MAX_SAMPLE, n_rows) / n_rows
+    sampled = rows.select(place.alias("place")).sample(share, seed=0)
     sample = sampled.agg(F.sort_array(F.collect_list("place"))).first()[0]
     # At a third of a slice per period, ordinary ups and downs need no further cuts.
     period = (sample[-1][0] - sample[0][0]) // (3 * n_slices) + 1

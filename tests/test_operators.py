@@ -60,6 +60,13 @@ def test_even_slices_follow_the_order_and_split_a_burst_at_one_instant(spark):
     assert max(Counter(slices).values()) < 2 * 500
 
 
+def test_even_slices_keep_multiplying_beyond_the_size_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr("gustline.operators.sequences.MAX_SAMPLE", 100)
+    for n_rows in (100_000, 1_000_000, 20_000_000):
+        sizes = with_even_slices(spark.range(n_rows), F.array("id")).groupBy(SLICE).count()
+        assert sizes.agg(F.max("count")).first()[0] <= 10_000
+
+
 @pytest.mark.parametrize("slice_seconds", [1, 45, 10**9])
 def test_runs_do_not_depend_on_the_slices(series, points, slice_seconds):
     runs = find_runs(points, RunRule({}, level="value"), F.col("n_points") >= 3, slice_seconds)
