@@ -48,12 +48,6 @@ def header_keys() -> Column:
     return F.sort_array(F.array_except(keys, F.array(F.lit(None).cast("string"))))
 
 
-def header_map() -> Column:
-    """All of `headers` as a map from key to bytes. The last of a repeated key wins, where Spark's own would fail."""
-    keys = header_keys()
-    return F.map_from_arrays(keys, F.transform(keys, header_value))
-
-
 def header_flag(key: str) -> Column:
     """A header that is exactly the text `true` or `false` as a boolean; null for anything else."""
     text = header_value(key).cast("string")

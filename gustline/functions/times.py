@@ -15,8 +15,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
-_DEVICE_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
-_ISO_TIME_WITH_ZONE = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_TIME_WITH_ZONE = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_DEVICE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d\z"
+_UP_TO_MINUTES_ONLY = r"\A.{16}(?!:)"
 
 
 def period_number(time: Column | str, seconds: int) -> Column:
@@ -63,7 +64,7 @@ def parse_device_time(text: Column | str) -> Column:
     text = as_column(text)
     zoned = (
         F.when(text < "0001", None)
-        .when(F.octet_length(text) == _DEVICE_TIME_LENGTH, F.concat(text, F.lit("Z")))
-        .when(text.rlike(_ISO_TIME_WITH_ZONE), text)
+        .when(text.rlike(_DEVICE_TIME), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ISO_TIME_WITH_ZONE), F.regexp_replace(text, _UP_TO_MINUTES_ONLY, "$0:00"))
     )
     return zoned.try_cast("timestamp")

@@ -35,6 +35,9 @@ def test_device_times(spark):
         "2025-07-09T00:00:05.25Z": at(5.25),
         "2025-07-09T02:00:05+02:00": at(5),
         "2025-07-08T20:30:05-0330": at(5),
+        "2025-07-09T10:00Z": at(36_000),
+        "2025-07-09T10:00+10:00": at(0),
+        "10:00:00.1234567890": None,
         "2025-03-09 02:30:00": datetime.datetime(2025, 3, 9, 2, 30),
     }
     cases |= dict.fromkeys(["2025-02-30 00:00:00", "2025-07-09 24:00:00", "0000-01-01 00:00:00", "2025", "12:30", ""])
@@ -119,12 +122,6 @@ def test_the_enqueued_time_reads_the_same_in_python_and_in_sql(spark):
     assert rows_of(in_sql) == [("2025-07-09 00:00:03", at(3.789))]
 
 
-def test_in_the_header_map_the_last_of_a_repeated_key_wins(spark):
-    entries = [{"key": key, "value": value} for key, value in [("b", b"1"), (None, b"2"), ("a", b"3"), ("b", None)]]
-    lists = frame(spark, [([*entries, None],), (None,)], "headers array<struct<key: string, value: binary>>")
-    assert rows_of(lists.select(headers.header_map())) == [([("a", b"3"), ("b", None)],), ([],)]
-
-
 def test_encoded_messages_decode_to_the_stored_readings(spark, data_dir):
     def as_sent(value):
         if isinstance(value, datetime.datetime):
