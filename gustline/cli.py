@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -10,19 +11,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline import routes
 from gustline.functions.headers import register_sql_functions
 from gustline.maintenance.backfill import merge_uploads
 from gustline.maintenance.cleaning import clean_turbines, quarantine_nameless
 from gustline.maintenance.compaction import ROWS_PER_FILE, compact, file_report
 from gustline.maintenance.loading import load_archive
-from gustline.maintenance.replay import replay_date
+from gustline.maintenance.migration import migrate
+from gustline.maintenance.release import release_quarantined
+from gustline.maintenance.replay import replay_sources
+from gustline.operators.route import DEVICE_SCHEMAS, DeviceSchema
 from gustline.plans.registry import named_queries
 from gustline.schemas import INPUT_TABLES
 from gustline.session import build_session
-from gustline.sources.archive import BATCH_BYTES
 from gustline.sources.brokers import PLAIN_LOGIN_MODULE, EventHubSource, KafkaSource
 from gustline.sources.inputs import Inputs, LakeInputs, read_table, stream_table
 from gustline.storage import specs
+from gustline.storage.definition import Storage
+from gustline.storage.files import BATCH_BYTES
 from gustline.storage.lake import Lake
 from gustline.streaming import alerts, anomalies, counts, flows, ingest, sessions, signals, statistics
 from gustline.streaming.views import register_views
@@ -33,6 +39,8 @@ STREAMS = {
     "routed": ingest.start_routed_ingest,
     "landing": ingest.start_raw_landing,
     "landing-and-split": flows.run_landing_and_split,
+    "self-compacting": ingest.start_self_compacting_ingest,
+    "messages-to-gold": flows.run_messages_to_gold,
     "live-counts": flows.run_live_counts,
     "hub-preview": ingest.start_hub_preview,
     "kafka-preview": ingest.start_kafka_preview,
@@ -47,11 +55,15 @@ STREAMS = {
     "sliding-wind": statistics.start_sliding_wind,
     "latency-monitor": statistics.start_latency_monitor,
     "sessions": sessions.start_sessions,
+    "raised-alerts": alerts.start_raised_alerts,
     "alert-transitions": alerts.start_alert_transitions,
     "alert-confirmation": alerts.start_alert_confirmation,
     "anomalies": anomalies.start_anomaly_watch,
 }
 
+# These judge lateness between micro-batches, so a backlog of files, which has no order, is not cut up for them.
+CLOSING_WINDOWS = ("closed-window-counts", "counts-with-late-rows")
+
 # The options that each kind of source cannot do without.
 SOURCE_OPTIONS = {
     "kafka": ("servers", "topic", "username", "secret_file"),
@@ -89,14 +101,20 @@ def _configured(function: Callable, assignments: Sequence[str]) -> Callable:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    return Lake(spark, args.root, args.database)
+    return Lake(spark, args.root, args.database, Storage(args.format, followable=not args.no_followers))
+
+
+def _device_schemas(path: str) -> list[DeviceSchema]:
+    """The schemas in a JSON file: a list of objects with the fields of `DeviceSchema`, in order of precedence."""
+    return [DeviceSchema(**entry) for entry in json.loads(Path(path).read_text(encoding="utf-8"))]
 
 
 def _source_stream(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    batch_bytes = None if args.job in CLOSING_WINDOWS else args.batch_bytes
     if args.source == "archive":
-        return stream_table(lake.spark, args.archive, args.table, args.batch_bytes or None)
+        return stream_table(lake.spark, args.archive, args.table, batch_bytes)
     if args.source == "lake":
-        return lake.find(args.table).follow()
+        return lake.find(args.table).follow(batch_bytes)
     secret = args.secret_file.read_text(encoding="utf-8").strip()
     extra = dict(option.split("=", 1) for option in args.option)
     if args.source == "event-hub":
@@ -163,7 +181,22 @@ def compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild one date of the bronze tables from stored messages."""
-    replay_date(read_table(spark, _inputs(spark, args), args.table), _lake(spark, args), args.date)
+    known = {"bronze": routes.BY_TEMPERATURE, "batched": routes.BATCHED, "routed": routes.by_schema(args.schemas)}
+    feeds = args.feed or [(args.table, "bronze")]
+    if unknown := {job for _, job in feeds} - known.keys():
+        raise ValueError(f"cannot replay {', '.join(sorted(unknown))}; choose from: {', '.join(known)}")
+    sources = [(read_table(spark, _inputs(spark, args), table), known[job]) for table, job in feeds]
+    replay_sources(sources, _lake(spark, args), args.date)
+
+
+def release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the quarantined messages that now match a device schema to its table."""
+    print(release_quarantined(_lake(spark, args), args.schemas), "messages released")
+
+
+def migrate_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move a table to another file format under the same name."""
+    print(migrate(_lake(spark, args), args.table, args.to).path)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -209,6 +242,8 @@ def _lake_options(required: bool) -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--root", required=required, help="storage root of the lake's tables and checkpoints")
     options.add_argument("--database", default="default", help="database in which the tables are registered")
+    options.add_argument("--format", default=Storage.format, help="file format of new tables, such as parquet or orc")
+    options.add_argument("--no-followers", action="store_true", help="new tables keep no compacted files for streams")
     return options
 
 
@@ -240,7 +275,7 @@ def _stream_options() -> argparse.ArgumentParser:
     options.add_argument("--consumer-group", default=EventHubSource.consumer_group, help="of the event hub")
     options.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="connector option")
     options.add_argument("--archive", help="folder of archived tables")
-    options.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="archive bytes per batch; 0 for all")
+    options.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="bytes of files per batch; 0 for all")
     options.add_argument("--table", help=f"table of the lake, or of the archive: {', '.join(INPUT_TABLES)}")
     return options
 
@@ -261,8 +296,10 @@ def build_parser() -> argparse.ArgumentParser:
     from_messages.add_argument("--table", choices=["kafka_messages", "hub_events"], default="kafka_messages")
     tunable = argparse.ArgumentParser(add_help=False)
     tunable.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter listed below")
+    described = argparse.ArgumentParser(add_help=False)
+    described.add_argument("--schemas", type=_device_schemas, default=DEVICE_SCHEMAS, help="device schemas, as JSON")
 
-    add("stream", stream, _stream_options(), in_lake, tunable, epilog=_listing("jobs", STREAMS))
+    add("stream", stream, _stream_options(), in_lake, tunable, described, epilog=_listing("jobs", STREAMS))
     add("register", register, in_lake)
     add("sql", sql, in_lake, _result_options()).add_argument("statement")
 
@@ -276,7 +313,15 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--date", action="append", type=datetime.date.fromisoformat, help="default: all dates")
     command.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
-    add("replay", replay, in_lake, from_messages).add_argument("date", type=datetime.date.fromisoformat)
+    command = add("replay", replay, in_lake, from_messages, described)
+    command.add_argument("date", type=datetime.date.fromisoformat)
+    command.add_argument("--feed", nargs=2, action="append", metavar=("TABLE", "JOB"), help="a source and its ingest")
+
+    command = add("migrate", migrate_table, in_lake)
+    command.add_argument("table")
+    command.add_argument("--to", required=True, metavar="FORMAT")
+
+    add("release", release, in_lake, described)
     add("backfill", backfill, in_lake).add_argument("--archive", required=True)
     add("clean", clean, in_lake)
     add("quarantine", quarantine, in_lake, from_messages)
@@ -292,6 +337,8 @@ def _complete(args: argparse.Namespace) -> None:
         if missing := [f"--{name}".replace("_", "-") for name in SOURCE_OPTIONS[args.source] if not vars(args)[name]]:
             raise ValueError(f"--source {args.source} needs {', '.join(missing)}")
         args.configured = _configured(STREAMS[args.job], args.set)
+        if args.job == "routed":
+            args.configured = partial(args.configured, schemas=args.schemas)
     if args.run is query:
         if bool(args.archive) == bool(args.root):
             raise ValueError("a query needs either --archive or --root")

@@ -1,6 +1,6 @@
 """Expressions over a message's payload: UTF-8 bytes that should, but need not, be JSON."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -38,9 +38,9 @@ def may_contain(payload: Column | str, *texts: str) -> Column:
     return reduce(or_, (raw.contains(text) for text in (*texts, "\\u")))
 
 
-def _wire_type(fields: Sequence[str]) -> str:
+def _wire_type(fields: Sequence[str], types: Mapping[str, str] = READING_TYPES) -> str:
     """The struct in which the fields travel: JSON has no time type, so the timestamp is text."""
-    types = {**READING_TYPES, "timestamp": "string"}
+    types = {**types, "timestamp": "string"}
     return f"struct<{', '.join(f'{field}: {types[field]}' for field in fields)}>"
 
 
@@ -51,9 +51,9 @@ def _from_json(payload: Column | str, ddl: str, **options: str) -> Column:
     return F.from_json(F.when(is_closed, text), ddl, {**_STRICT_JSON, **options})
 
 
-def json_fields(payload: Column | str, fields: Sequence[str]) -> Column:
+def json_fields(payload: Column | str, fields: Sequence[str], types: Mapping[str, str] = READING_TYPES) -> Column:
     """A struct of the named members of a JSON object; a missing or mistyped member is null."""
-    return _from_json(payload, _wire_type(fields))
+    return _from_json(payload, _wire_type(fields, types))
 
 
 def json_elements(payload: Column | str, fields: Sequence[str]) -> Column:

@@ -41,7 +41,8 @@ def merge_uploads(table: Table, batches: DataFrame) -> DataFrame:
     dates = touched_partitions(table, uploads.select("date").union(matching.select("date")))
 
     def merge(stored: DataFrame) -> DataFrame:
-        return stored.join(replaced, READING_KEY, "left_anti").unionByName(table.clustered(uploads))
+        kept = stored.join(replaced, READING_KEY, "left_anti")
+        return kept.unionByName(table.clustered(uploads), allowMissingColumns=True)
 
     if dates:
         table.rewrite(merge, dates)

@@ -1,14 +1,17 @@
 """Rewriting the many small files that a stream leaves behind into few large ones."""
 
+import logging
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.storage.layout import APPENDED, REWRITTEN, Partition
+from gustline.storage.layout import Partition
+from gustline.storage.lock import ConcurrentWriteError
 from gustline.storage.table import Table
 
+_log = logging.getLogger(__name__)
+
 ROWS_PER_FILE = 10_000_000
 
 # Every task leaves one file partly filled, so a task gets several files' worth of rows.
@@ -19,36 +22,42 @@ def _partition_of(table: Table) -> Column:
     return F.col(table.spec.partition) if table.spec.partition else F.lit("all")
 
 
-def _pack(rows: DataFrame, partition: Column, rows_per_task: int) -> DataFrame:
-    """Shuffle each partition's rows to as few tasks as its size allows."""
+def packed(table: Table, rows: DataFrame, rows_per_file: int) -> DataFrame:
+    """Rows from a scan, shuffled so that a partition that needs k files of this size gets fewer than 2k."""
+    partition = _partition_of(table)
     # One row per partition folder, all of which the catalog holds in memory as well.
     task_counts = rows.groupBy(partition.alias("_partition")).agg(
-        F.ceil(F.count("*") / rows_per_task).alias("_tasks")
+        F.ceil(F.count("*") / (rows_per_file * FILES_PER_TASK)).alias("_tasks")
     )
-    # A row's place in its file spreads even identical rows, and is the same when a task is retried.
-    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    # A row's place in its scan spreads even identical rows, and is the same when a task is retried.
+    placed = rows.withColumn("_place", F.xxhash64(F.monotonically_increasing_id()))
     sized = placed.join(F.broadcast(task_counts), partition.eqNullSafe(F.col("_partition")))
     return sized.repartition(partition, F.pmod("_place", "_tasks"))
 
 
 def compact(table: Table, partitions: Collection | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Compact the given partitions, or the whole table. One that fits a single file ends up with exactly one."""
-    pack = partial(_pack, partition=_partition_of(table), rows_per_task=rows_per_file * FILES_PER_TASK)
-    table.rewrite(pack, partitions, rows_per_file=rows_per_file)
+    table.rewrite(lambda stored: packed(table, stored, rows_per_file), partitions, rows_per_file=rows_per_file)
 
 
-def compact_crowded(table: Table, partitions: Collection[Partition], small_files: int) -> None:
-    """Compact those of the partitions that have gathered `small_files` appended files for each compacted one.
+def compact_crowded(
+    table: Table, partitions: Collection[Partition], small_files: int, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Compact those of the partitions that have `small_files` files, plus two for each further one that they need.
 
-    The larger a partition has grown, the rarer its rewrites become.
+    The larger a partition has grown, the rarer its rewrites become. If another writer gets in between, the
+    partitions stay as they are until the next call.
     """
-
-    def is_crowded(partition: Partition) -> bool:
-        small, large = (table.layout.count_files(partition, kind) for kind in (APPENDED, REWRITTEN))
-        return small >= small_files * max(large, 1)
-
-    if crowded := list(filter(is_crowded, partitions)):
-        compact(table, crowded)
+    n_files = {partition: table.layout.count_files(partition) for partition in partitions}
+    if not (candidates := [partition for partition, n in n_files.items() if n >= small_files]):
+        return
+    value = F.col(table.spec.partition) if table.spec.partition else F.lit(None)
+    sizes = table.read(candidates).groupBy(value.cast("string")).count().collect()
+    if crowded := [key for key, n in sizes if n_files[key] >= small_files + 2 * ((n - 1) // rows_per_file)]:
+        try:
+            compact(table, crowded, rows_per_file)
+        except ConcurrentWriteError as error:
+            _log.warning("compaction put off: %s", error)
 
 
 def file_report(table: Table, partitions: Collection | None = None) -> DataFrame:

@@ -2,20 +2,23 @@
 
 import hashlib
 
-from gustline.sources.inputs import read_fleet
+from gustline.sources.inputs import Inputs, read_table
 from gustline.storage.lake import Lake
 from gustline.storage.merge import overwrite
 from gustline.storage.specs import DEVICES, TURBINE_RAW, WEATHER_RAW
 
 
+def load_histories(inputs: Inputs, lake: Lake, label: str | None = None) -> None:
+    """Append the turbine and weather histories to the bronze tables, under their own dates; once per label."""
+    for spec, name in ((TURBINE_RAW, "turbine_history"), (WEATHER_RAW, "weather_history")):
+        table = lake.create(spec)
+        table.append(table.clustered(read_table(lake.spark, inputs, name)), label)
+
+
 def load_archive(folder: str, lake: Lake) -> None:
     """Add an archive's two histories to the bronze tables, and let its device register replace the lake's.
 
     The histories of one folder are added only once, so loading it again merely refreshes the register.
     """
-    fleet = read_fleet(lake.spark, folder)
-    label = f"archive-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()}"
-    for spec, rows in ((TURBINE_RAW, fleet.turbines), (WEATHER_RAW, fleet.weather)):
-        table = lake.create(spec)
-        table.append(table.clustered(rows), label)
-    overwrite(lake.create(DEVICES), fleet.devices)
+    load_histories(folder, lake, f"archive-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()}")
+    overwrite(lake.create(DEVICES), read_table(lake.spark, folder, "devices"))

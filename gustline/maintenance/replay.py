@@ -1,32 +1,48 @@
 """Rebuilding bronze dates from the kept raw messages."""
 
 import datetime
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.payloads import may_contain
-from gustline.operators.decode import common_envelope, with_reading
-from gustline.operators.route import turbine_rows, weather_rows
-from gustline.schemas import READING_FIELDS
+from gustline.operators.decode import common_envelope
+from gustline.routes import BY_TEMPERATURE, Route
 from gustline.storage.lake import Lake
 from gustline.storage.merge import overwrite
 from gustline.storage.scratch import materialize
-from gustline.storage.specs import TURBINE_RAW, WEATHER_RAW
+from gustline.storage.specs import IOT_RAW, QUARANTINE
 
+# These are partitioned by the date of arrival, and are not rebuilt.
+_MESSAGE_TABLES = (IOT_RAW, QUARANTINE)
 
-def replay_date(messages: DataFrame, lake: Lake, date: datetime.date) -> None:
-    """Replace one date of both bronze tables by the readings of that date among `messages`.
+
+def replay_sources(sources: Sequence[tuple[DataFrame, Route]], lake: Lake, date: datetime.date) -> None:
+    """Replace one date of the device tables by that date's readings among the messages, each source by its route.
 
     Readings can arrive days late, or early from a wrong clock, so pass all messages and not only that day's.
     Rows that came from elsewhere, such as a backfill, are replaced too. Let the ingest catch up first, or it will
-    add the messages that it had not reached a second time.
+    add the messages that it had not reached a second time. If it appends to the date meanwhile, the replay fails.
     """
-    turbines, weather = lake.open(TURBINE_RAW), lake.open(WEATHER_RAW)
+    specs = {spec.name: spec for _, route in sources for spec in route.tables if spec not in _MESSAGE_TABLES}
+    tables = {name: lake.open(spec) for name, spec in specs.items()}
+    before = {name: table.contents([date]) for name, table in tables.items()}
     # A time with a zone may be written with the date before or after its UTC date; other payloads need no parsing.
     spellings = [str(date + datetime.timedelta(days)) for days in (-1, 0, 1)]
-    candidates = common_envelope(messages).where(may_contain("payload", *spellings))
-    of_date = with_reading(candidates).where(F.col("date") == date)
-    readings = materialize(of_date.select("date", *READING_FIELDS), "replay")
-    overwrite(turbines, turbine_rows(readings), [date])
-    overwrite(weather, weather_rows(readings), [date])
+    parts = defaultdict(list)
+    for messages, route in sources:
+        candidates = common_envelope(messages).where(may_contain("payload", *spellings))
+        readings = materialize(route.decode(candidates).where(F.col("date") == date), "replay")
+        for spec, pick_rows in route.tables.items():
+            parts[spec.name].append(pick_rows(readings))
+    for name, table in tables.items():
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts[name])
+        overwrite(table, rows, [date], since=before[name])
+
+
+def replay_date(messages: DataFrame, lake: Lake, date: datetime.date, route: Route = BY_TEMPERATURE) -> None:
+    """`replay_sources` for a lake that one source feeds."""
+    replay_sources([(messages, route)], lake, date)

@@ -1,6 +1,6 @@
 """From envelopes to readable messages and typed readings. Nothing here shuffles them or fails on a bad one."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from gustline.functions import headers
 from gustline.functions.payloads import json_elements, json_fields, payload_text
 from gustline.functions.times import millis_between, parse_device_time, utc_date, utc_text
 from gustline.operators.sequences import with_even_slices
-from gustline.schemas import MESSAGE_KEY, READING_FIELDS
+from gustline.schemas import HEADERS_TYPE, MESSAGE_KEY, READING_FIELDS, READING_TYPES
 
 # The order in which the hub took its messages, in the names of `common_envelope`.
 LOG_ORDER = ("logged_at", *MESSAGE_KEY)
@@ -24,6 +24,14 @@ def common_envelope(messages: DataFrame) -> DataFrame:
     return messages.withColumnsRenamed({"value": "payload", "timestamp": "logged_at"})
 
 
+def with_headers(messages: DataFrame) -> DataFrame:
+    """Messages of either endpoint with `headers`: an event's properties become those, and without any they are null."""
+    if "headers" in messages.columns:
+        return messages
+    entries = F.map_entries("properties") if "properties" in messages.columns else F.lit(None)
+    return messages.withColumn("headers", entries.cast(HEADERS_TYPE)).drop("properties")
+
+
 def with_log_slices(messages: DataFrame) -> DataFrame:
     """Stored messages, cut into the slices that the operators of `sequences` need to follow `LOG_ORDER`."""
     return with_even_slices(common_envelope(messages), F.array(F.unix_micros("logged_at"), *MESSAGE_KEY))
@@ -46,14 +54,16 @@ def _with_typed_time(readings: DataFrame) -> DataFrame:
     return typed.drop("_time_text").withColumn("date", utc_date("timestamp"))
 
 
-def with_reading(messages: DataFrame, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
+def with_reading(
+    messages: DataFrame, fields: Sequence[str] = READING_FIELDS, types: Mapping[str, str] = READING_TYPES
+) -> DataFrame:
     """Add the payload's fields as columns and, if `timestamp` is among them, its UTC `date`.
 
     Names match exactly. A missing or mistyped field is null on its own, and anything but a complete JSON
     object gives nulls throughout. Ask only for the fields that you need: the parser skips the others. Take
     what you need from `headers` beforehand, so that the list is not copied along.
     """
-    return _with_typed_time(expand_once(common_envelope(messages), json_fields("payload", fields)))
+    return _with_typed_time(expand_once(common_envelope(messages), json_fields("payload", fields, types)))
 
 
 def explode_batches(messages: DataFrame, fields: Sequence[str] = READING_FIELDS) -> DataFrame:

@@ -1,13 +1,14 @@
 """Deciding where a message belongs: by its temperature field, or by matching device schemas."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import present
 from gustline.functions.numbers import is_finite
 from gustline.functions.payloads import is_json_object
 from gustline.functions.signals import TURBINE_TYPE, WEATHER_TYPE
@@ -16,38 +17,55 @@ from gustline.operators.decode import with_reading
 from gustline.schemas import MESSAGE_KEY, READING_TYPES, TURBINE_SIGNALS, WEATHER_SIGNALS
 
 
-def type_by_temperature() -> Column:
+def is_turbine_row() -> Column:
     """The cheap rule: only stations measure temperature. Unreadable messages thus pass for turbines."""
-    return F.when(F.col("temperature").isNull(), TURBINE_TYPE).otherwise(WEATHER_TYPE)
+    return F.col("temperature").isNull()
+
+
+def type_by_temperature() -> Column:
+    """The device type under that rule."""
+    return F.when(is_turbine_row(), TURBINE_TYPE).otherwise(WEATHER_TYPE)
 
 
 def turbine_rows(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The readings without a temperature, in the turbine table's columns after those in `keep`."""
-    rows = readings.where(F.col("temperature").isNull())
+    rows = readings.where(is_turbine_row())
     return rows.select(*keep, "date", "timestamp", "deviceId", *TURBINE_SIGNALS)
 
 
 def weather_rows(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The readings with a temperature, in the weather table's columns after those in `keep`."""
-    rows = readings.where(F.col("temperature").isNotNull())
+    rows = readings.where(~is_turbine_row())
     return rows.select(*keep, "date", "deviceId", "timestamp", *WEATHER_SIGNALS)
 
 
 @dataclass(frozen=True)
 class DeviceSchema:
-    """A device type, the signals that its messages must carry besides time and name, and its bronze table."""
+    """A device type, the `signals` that its messages must carry besides time and name, and its bronze table.
+
+    `optional` signals are stored if they are there. `types` gives the SQL type of each signal that is not built in.
+    """
 
     name: str
-    signals: tuple[str, ...]
+    signals: Sequence[str]
     table: str
+    optional: Sequence[str] = ()
+    types: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if untyped := {*self.signals, *self.optional} - READING_TYPES.keys() - self.types.keys():
+            raise ValueError(f"the schema {self.name} needs types for {', '.join(sorted(untyped))}")
 
     @property
-    def fields(self) -> tuple[str, ...]:
-        return ("timestamp", "deviceId", *self.signals)
+    def field_types(self) -> dict[str, str]:
+        """The type of each field that is stored."""
+        known = {**self.types, **READING_TYPES}
+        return {name: known[name] for name in ("timestamp", "deviceId", *self.signals, *self.optional)}
 
     def matches(self) -> Column:
-        """Whether a reading has all the fields, the numeric ones finite."""
-        checks = (is_finite(f) if READING_TYPES[f] == "double" else F.col(f).isNotNull() for f in self.fields)
+        """Whether a reading has time, name and the required signals, the floating-point ones finite."""
+        required = ((name, kind) for name, kind in self.field_types.items() if name not in self.optional)
+        checks = (is_finite(name) if kind in ("double", "float") else present(name) for name, kind in required)
         return reduce(and_, checks)
 
 

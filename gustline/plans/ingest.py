@@ -1,29 +1,37 @@
 """Queries that stream archived messages through an ingest and return the tables that it filled."""
 
+import datetime
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline import routes
+from gustline.maintenance.replay import replay_sources
 from gustline.schemas import MESSAGE_KEY, READING_FIELDS
-from gustline.sources.inputs import Inputs, stream_table
+from gustline.sources.inputs import Inputs, read_table, stream_in_batches
 from gustline.storage import specs
+from gustline.storage.definition import TableSpec
+from gustline.storage.files import BATCH_BYTES
 from gustline.storage.lake import Lake
-from gustline.storage.table import TableSpec
 from gustline.streaming import flows, ingest
-from gustline.streaming.counts import running_counts
+from gustline.streaming.counts import running_counts, start_device_counts
+from gustline.streaming.runner import await_all
 
 
-def stacked(lake: Lake, tables: Iterable[TableSpec] = (specs.TURBINE_RAW, specs.WEATHER_RAW)) -> DataFrame:
+def stacked(
+    lake: Lake, tables: Iterable[TableSpec] = (specs.TURBINE_RAW, specs.WEATHER_RAW), columns: str = "*"
+) -> DataFrame:
     """The rows of several tables, queried by name; `target` says which, and columns that it lacks are null."""
-    parts = (lake.spark.sql(f"SELECT '{spec.name}' AS target, * FROM {lake.table_name(spec)}") for spec in tables)
+    statements = (f"SELECT '{spec.name}' AS target, {columns} FROM {lake.table_name(spec)}" for spec in tables)
+    parts = map(lake.spark.sql, statements)
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
 def _bronze_from(spark: SparkSession, inputs: Inputs, source: str) -> DataFrame:
     lake = Lake.temporary(spark, "bronze")
-    ingest.start_bronze_ingest(stream_table(spark, inputs, source), lake).awaitTermination()
+    ingest.start_bronze_ingest(stream_in_batches(spark, inputs, source), lake).awaitTermination()
     return stacked(lake).select("target", "date", *READING_FIELDS)
 
 
@@ -40,7 +48,7 @@ def kafka_ingest_to_bronze(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def batched_ingest_to_bronze(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Both bronze tables after unpacking the batched messages."""
     lake = Lake.temporary(spark, "batched")
-    ingest.start_batched_ingest(stream_table(spark, inputs, "batched_messages"), lake).awaitTermination()
+    ingest.start_batched_ingest(stream_in_batches(spark, inputs, "batched_messages"), lake).awaitTermination()
     stored = stacked(lake, (specs.BATCHED_TURBINE_RAW, specs.BATCHED_WEATHER_RAW))
     return stored.select(*MESSAGE_KEY, "position", "target", "date", *READING_FIELDS)
 
@@ -48,15 +56,32 @@ def batched_ingest_to_bronze(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def schema_routed_ingest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The device tables and the quarantine after routing the Kafka messages by schema."""
     lake = Lake.temporary(spark, "routed")
-    ingest.start_routed_ingest(stream_table(spark, inputs, "kafka_messages"), lake).awaitTermination()
-    stored = stacked(lake, (*ingest.routed_tables(), specs.QUARANTINE))
+    ingest.start_routed_ingest(stream_in_batches(spark, inputs, "kafka_messages"), lake).awaitTermination()
+    stored = stacked(lake, routes.by_schema().tables)
     return stored.select(*MESSAGE_KEY, "target", "deviceType", *READING_FIELDS)
 
 
+def shared_bronze_ingest(
+    spark: SparkSession, inputs: Inputs, date: datetime.date = datetime.date(2025, 7, 9)
+) -> DataFrame:
+    """Both bronze tables after three routes fed them side by side, a stream counted them and a date was rebuilt."""
+    lake = Lake.temporary(spark, "shared")
+    feeds = {
+        "hub_events": routes.BY_TEMPERATURE,
+        "kafka_messages": routes.by_schema(),
+        "batched_messages": routes.BATCHED,
+    }
+    streams = {name: stream_in_batches(spark, inputs, name) for name in feeds}
+    await_all([ingest.start_fan_out(streams[name], route, lake, name, every=None) for name, route in feeds.items()])
+    start_device_counts(lake.open(specs.TURBINE_RAW).follow(BATCH_BYTES), lake).awaitTermination()
+    replay_sources([(read_table(spark, inputs, name), route) for name, route in feeds.items()], lake, date)
+    return stacked(lake).select("target", "date", *READING_FIELDS)
+
+
 def raw_landing_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rows per date of the landing table, and of the bronze tables that a second stream made from it."""
     lake = Lake.temporary(spark, "landing")
-    flows.run_landing_and_split(stream_table(spark, inputs, "kafka_messages"), lake)
+    flows.run_landing_and_split(stream_in_batches(spark, inputs, "kafka_messages"), lake)
     stored = stacked(lake, (specs.IOT_RAW, specs.TURBINE_RAW, specs.WEATHER_RAW))
     return stored.groupBy("target", "date").agg(F.count("*").alias("n"))
 
@@ -64,19 +89,19 @@ def raw_landing_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def hub_to_live_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The running count by device of a stream that followed the turbine table during the event-hub ingest."""
     lake = Lake.temporary(spark, "live_counts")
-    flows.run_live_counts(stream_table(spark, inputs, "hub_events"), lake)
+    flows.run_live_counts(stream_in_batches(spark, inputs, "hub_events"), lake)
     return running_counts(lake)
 
 
 def stream_decoded_bodies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The preview of the event-hub stream, bodies as text."""
     lake = Lake.temporary(spark, "preview")
-    ingest.start_hub_preview(stream_table(spark, inputs, "hub_events"), lake).awaitTermination()
+    ingest.start_hub_preview(stream_in_batches(spark, inputs, "hub_events"), lake).awaitTermination()
     return spark.table(f"{lake.database}.hub_preview")
 
 
 def kafka_envelope_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The preview of the Kafka stream, payloads as text and the enqueued time decoded."""
     lake = Lake.temporary(spark, "preview")
-    ingest.start_kafka_preview(stream_table(spark, inputs, "kafka_messages"), lake).awaitTermination()
+    ingest.start_kafka_preview(stream_in_batches(spark, inputs, "kafka_messages"), lake).awaitTermination()
     return spark.table(f"{lake.database}.kafka_preview")

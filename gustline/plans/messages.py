@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.analytics import alerts, messages
 from gustline.operators import decode, reshape, route
-from gustline.schemas import MESSAGE_KEY, READING_FIELDS
+from gustline.schemas import MESSAGE_KEY, READING_FIELDS, TURBINE_SIGNALS, WEATHER_SIGNALS
 from gustline.sources.inputs import Inputs, read_table
 
 
@@ -16,12 +16,14 @@ def parse_telemetry(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def split_turbine(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rows that the Kafka archive yields for the bronze turbine table, without running a stream."""
-    return route.turbine_rows(decode.with_reading(read_table(spark, inputs, "kafka_messages")))
+    fields = ("timestamp", "deviceId", "temperature", *TURBINE_SIGNALS)
+    return route.turbine_rows(decode.with_reading(read_table(spark, inputs, "kafka_messages"), fields))
 
 
 def split_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rows that the Kafka archive yields for the bronze weather table, without running a stream."""
-    return route.weather_rows(decode.with_reading(read_table(spark, inputs, "kafka_messages")))
+    fields = ("timestamp", "deviceId", *WEATHER_SIGNALS)
+    return route.weather_rows(decode.with_reading(read_table(spark, inputs, "kafka_messages"), fields))
 
 
 def key_value(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,7 +1,7 @@
 """Queries that run a streaming job over a table until it has caught up, and return its result.
 
-An archive's files come in no particular order. So jobs that care about order, or that consult what they stored
-for the same dates before, take all of them in one micro-batch. The others work them off in bounded batches.
+An archive's files come in no particular order, so the one job that closes windows takes all of them in one
+micro-batch. The others work them off in bounded batches.
 """
 
 from collections.abc import Callable
@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.sources.inputs import Inputs, stream_table
+from gustline.sources.inputs import Inputs, stream_in_batches, stream_table
 from gustline.storage import specs
 from gustline.storage.lake import Lake
 from gustline.streaming import alerts, counts, sessions, signals, statistics
@@ -24,72 +24,72 @@ def _caught_up(start: Callable[[DataFrame, Lake], StreamingQuery], stream: DataF
 
 def stream_key_value(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The Kafka stream as key-value rows."""
-    stream = stream_table(spark, inputs, "kafka_messages")
+    stream = stream_in_batches(spark, inputs, "kafka_messages")
     return _caught_up(signals.start_key_value, stream).read(specs.SIGNAL_ROWS).drop("date")
 
 
 def stream_dedupe_resends(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The event-hub stream's readings without resent copies."""
-    stream = stream_table(spark, inputs, "hub_events", batch_bytes=None)
+    stream = stream_in_batches(spark, inputs, "hub_events")
     return _caught_up(signals.start_unique_readings, stream).read(specs.UNIQUE_READINGS).drop("digest", "date")
 
 
 def stream_latest_signals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every device's last known value per signal."""
-    stream = stream_table(spark, inputs, "signal_history", batch_bytes=None)
-    return _caught_up(signals.start_latest_signals, stream).read(specs.LATEST_SIGNALS).drop("shard")
+    stream = stream_in_batches(spark, inputs, "signal_history")
+    return _caught_up(signals.start_latest_signals, stream).read(specs.LATEST_SIGNALS)
 
 
 def stream_device_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The running count of turbine rows, sorted by device."""
-    stream = stream_table(spark, inputs, "turbine_history")
+    stream = stream_in_batches(spark, inputs, "turbine_history")
     return counts.running_counts(_caught_up(counts.start_device_counts, stream))
 
 
 def stream_windowed_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turbine rows per device and ten seconds, newest windows included, sorted by window."""
-    stream = stream_table(spark, inputs, "turbine_history")
+    stream = stream_in_batches(spark, inputs, "turbine_history")
     return counts.running_window_counts(_caught_up(counts.start_window_counts, stream))
 
 
 def stream_windowed_counts_final(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turbine rows per device and ten seconds, for the windows that the watermark has closed."""
-    stream = stream_table(spark, inputs, "turbine_history", batch_bytes=None)
+    stream = stream_table(spark, inputs, "turbine_history")
     return _caught_up(counts.start_closed_window_counts, stream).read(specs.CLOSED_WINDOW_COUNTS).drop("date")
 
 
 def stream_turbine_hourly(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The maintained table of hourly turbine statistics."""
-    stream = stream_table(spark, inputs, "turbine_history", batch_bytes=None)
+    stream = stream_in_batches(spark, inputs, "turbine_history")
     hours = _caught_up(statistics.start_turbine_hourly, stream).read(specs.TURBINE_HOURLY)
-    return hours.drop("sum_rpm", "n_angle", "sum_angle", "date")
+    return hours.drop("sum_rpm", "n_angle", "sum_angle", "hour")
 
 
 def stream_sliding_wind(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each station's ten-minute mean wind and gust, minute by minute."""
-    stream = stream_table(spark, inputs, "weather_history")
+    stream = stream_in_batches(spark, inputs, "weather_history")
     return statistics.sliding_wind(_caught_up(statistics.start_sliding_wind, stream))
 
 
 def stream_latency_monitor(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Message rate and delay per minute of the Kafka log."""
-    stream = stream_table(spark, inputs, "kafka_messages")
+    stream = stream_in_batches(spark, inputs, "kafka_messages")
     return _caught_up(statistics.start_latency_monitor, stream).read(specs.LATENCY_BY_MINUTE).drop("date")
 
 
 def stream_device_sessions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The periods in which each device was sending."""
-    stream = stream_table(spark, inputs, "hub_events", batch_bytes=None)
+    stream = stream_in_batches(spark, inputs, "hub_events")
     return sessions.device_sessions(_caught_up(sessions.start_sessions, stream))
 
 
 def stream_alert_transitions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The messages that raised or cleared an alert."""
-    stream = stream_table(spark, inputs, "kafka_messages", batch_bytes=None)
+    stream = stream_in_batches(spark, inputs, "kafka_messages")
     return _caught_up(alerts.start_alert_transitions, stream).read(specs.ALERT_TRANSITIONS).drop("date")
 
 
 def stream_alert_confirmation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each equipment alert checked against its gateway's weather."""
-    stream = stream_table(spark, inputs, "kafka_messages", batch_bytes=None)
+    stream = stream_in_batches(spark, inputs, "kafka_messages")
     return alerts.alert_confirmations(_caught_up(alerts.start_alert_confirmation, stream))

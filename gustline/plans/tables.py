@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from gustline.maintenance.backfill import READING_KEY, merge_uploads
 from gustline.maintenance.cleaning import clean_turbines, quarantine_nameless
+from gustline.maintenance.loading import load_histories
+from gustline.maintenance.migration import migrate
 from gustline.operators.joins import join_summary
 from gustline.plans.ingest import stacked
-from gustline.sources.inputs import Inputs, read_table
+from gustline.schemas import READING_FIELDS
+from gustline.sources.inputs import Inputs, read_table, stream_in_batches
 from gustline.storage import specs
+from gustline.storage.definition import Storage, TableSpec
 from gustline.storage.lake import Lake
-from gustline.storage.table import Table, TableSpec
+from gustline.storage.table import Table
+from gustline.streaming.ingest import start_bronze_ingest
 
 
 def _load(lake: Lake, spec: TableSpec, rows: DataFrame) -> Table:
@@ -48,6 +53,19 @@ def bronze_catalog(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def bronze_format_migration(
+    spark: SparkSession, inputs: Inputs, old_format: str = "parquet", new_format: str = "orc"
+) -> DataFrame:
+    """Both bronze tables after a move to another format and a further ingest, each row with its file's format."""
+    lake = Lake.temporary(spark, "migration", Storage(old_format))
+    load_histories(inputs, lake)
+    for spec in (specs.TURBINE_RAW, specs.WEATHER_RAW):
+        migrate(lake, spec.name, new_format)
+    start_bronze_ingest(stream_in_batches(spark, inputs, "hub_events"), lake).awaitTermination()
+    stored = stacked(lake, columns="substring_index(_metadata.file_name, '.', -1) AS format, *")
+    return stored.select("target", "format", "date", *READING_FIELDS)
+
+
 def quarantined_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The quarantine table after setting aside the event-hub messages that name no device."""
     lake = Lake.temporary(spark, "quarantine")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.analytics import latency, traffic, turbines
 from gustline.operators.decode import with_reading
-from gustline.operators.route import turbine_rows
+from gustline.operators.route import is_turbine_row
 from gustline.sources.inputs import Inputs, read_table
 
 
 def device_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Decode, split and count in one batch: the turbine table's rows per device, straight from the messages."""
-    return turbines.device_counts(turbine_rows(with_reading(read_table(spark, inputs, "kafka_messages"))))
+    readings = with_reading(read_table(spark, inputs, "kafka_messages"), ["deviceId", "temperature"])
+    return turbines.device_counts(readings.where(is_turbine_row()))
 
 
 def message_latency(spark: SparkSession, inputs: Inputs) -> DataFrame:

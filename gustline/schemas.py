@@ -1,6 +1,6 @@
 """The declared shapes of device payloads and of the tables that the library reads."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 # One wide payload schema serves both kinds of device; a field that a device lacks is null.
 READING_TYPES = {
@@ -26,12 +26,17 @@ HEADERS_TYPE = "array<struct<key: string, value: binary>>"
 BATCH_ENVELOPE = f"{MESSAGE_KEY_DDL}, timestamp timestamp, sender string, value binary"
 KAFKA_ENVELOPE = f"{BATCH_ENVELOPE}, headers {HEADERS_TYPE}"
 HUB_ENVELOPE = f"{MESSAGE_KEY_DDL}, enqueued_at timestamp, sender string, body binary"
+# Live event-hub messages also have the properties that the device set; archived ones do not.
+LIVE_HUB_ENVELOPE = f"{HUB_ENVELOPE}, properties map<string, string>"
+
+_TURBINE_HISTORY = "date date, timestamp timestamp, deviceid string, rpm double, angle double"
 
 INPUT_TABLES = {
     "kafka_messages": KAFKA_ENVELOPE,
     "hub_events": HUB_ENVELOPE,
     "batched_messages": BATCH_ENVELOPE,
-    "turbine_history": "date date, timestamp timestamp, deviceid string, rpm double, angle double",
+    "turbine_history": _TURBINE_HISTORY,
+    "turbine_arrivals": f"arrived_at timestamp, {_TURBINE_HISTORY}",
     "weather_history": (
         "date date, deviceid string, timestamp timestamp, "
         "temperature double, humidity double, windspeed double, winddirection string"
@@ -45,6 +50,6 @@ INPUT_TABLES = {
 }
 
 
-def reading_ddl(fields: Iterable[str]) -> str:
+def reading_ddl(fields: Iterable[str], types: Mapping[str, str] = READING_TYPES) -> str:
     """The DDL of the given payload fields, in the given order."""
-    return ", ".join(f"{field} {READING_TYPES[field]}" for field in fields)
+    return ", ".join(f"{field} {types[field]}" for field in fields)

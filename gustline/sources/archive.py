@@ -2,19 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.schemas import INPUT_TABLES, MESSAGE_KEY
-from gustline.storage.files import FileSystem, glob_escape, name_of, parent_of
+from gustline.schemas import INPUT_TABLES
+from gustline.storage.files import FileSystem, file_stream, glob_escape, name_of, parent_of
 
 # Archives carry lower-case column names; the library spells them as the payloads do.
 PAYLOAD_SPELLING = {"deviceid": "deviceId", "devicetype": "deviceType"}
 
-# A backlog is worked off in micro-batches of this size, which bounds what a failure makes a job redo.
-BATCH_BYTES = 256 * 1024**3
-
-# Spark gives a task at least 4 MB of a file, but a tenth of that holds enough messages to keep a core busy.
-_SMALLEST_SPLIT = 4 * 1024**2
-_MESSAGE_BYTES_PER_TASK = _SMALLEST_SPLIT // 10
-
 
 def table_path(folder: str, name: str) -> str:
     """Where an archive keeps the named table."""
@@ -27,26 +20,10 @@ def read_archived(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.withColumnsRenamed(PAYLOAD_SPELLING)
 
 
-def _spread_if_unsplit(rows: DataFrame, file_bytes: int) -> DataFrame:
-    """Share out the messages of a file that is too small for Spark to split; other input is not shuffled."""
-    tasks = min(file_bytes // _MESSAGE_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    is_worthwhile = set(MESSAGE_KEY) <= set(rows.columns) and tasks > 1 and file_bytes < 2 * _SMALLEST_SPLIT
-    return rows.repartition(tasks, *MESSAGE_KEY) if is_worthwhile else rows
-
-
-def stream_archived(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """An archived table as a stream of its present and future files.
-
-    Files come in no particular order. A job that cares about order or lateness should pass
-    `batch_bytes=None`, which puts all waiting files into one micro-batch.
-    """
+def stream_archived(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """An archived table as a stream of its present and future files; `batch_bytes` is that of `file_stream`."""
     path = table_path(folder, name)
-    files = FileSystem(spark, path)
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    if not files.is_file(path):
-        return reader.parquet(path).withColumnsRenamed(PAYLOAD_SPELLING)
-    # The file source follows directories and patterns but no single file, so give it a pattern of one.
-    stream = reader.parquet(f"{glob_escape(parent_of(path))}/{{{name_of(path)}}}")
-    return _spread_if_unsplit(stream, files.size(path)).withColumnsRenamed(PAYLOAD_SPELLING)
+    if FileSystem(spark, path).is_file(path):
+        # The file source follows directories and patterns but no single file, so give it a pattern of one.
+        path = f"{glob_escape(parent_of(path))}/{{{name_of(path)}}}"
+    return file_stream(spark, INPUT_TABLES[name], batch_bytes).parquet(path).withColumnsRenamed(PAYLOAD_SPELLING)

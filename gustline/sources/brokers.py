@@ -21,7 +21,7 @@ HUB_KAFKA_USER = "$ConnectionString"
 
 PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
-# A backlog is worked off in micro-batches of this many messages.
+# A backlog is worked off in micro-batches of this many messages. No job on messages depends on where it is cut.
 BATCH_MESSAGES = 500_000_000
 
 # A hub has few partitions and one may carry much of the load, so each is read by several tasks of this size.
@@ -121,7 +121,7 @@ class EventHubSource:
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The hub's messages in the shape of `schemas.HUB_ENVELOPE`."""
+        """The hub's messages in the shape of `schemas.LIVE_HUB_ENVELOPE`."""
         events = spark.readStream.format("eventhubs").options(**self.options(spark)).load()
         return events.select(
             F.col("partition").cast("bigint").alias("partition_id"),
@@ -129,4 +129,5 @@ class EventHubSource:
             F.col("enqueuedTime").alias("enqueued_at"),
             F.try_element_at("systemProperties", F.lit(CONNECTION_DEVICE_ID)).alias("sender"),
             "body",
+            "properties",
         )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.schemas import INPUT_TABLES
-from gustline.sources.archive import BATCH_BYTES, PAYLOAD_SPELLING, read_archived, stream_archived
+from gustline.sources.archive import PAYLOAD_SPELLING, read_archived, stream_archived
 from gustline.storage import specs
+from gustline.storage.files import BATCH_BYTES
 from gustline.storage.lake import Lake
 from gustline.storage.table import Table
 
@@ -41,10 +42,10 @@ class LakeInputs:
             rows = rows.where(F.col("date") <= self.last) if self.last else rows
         return _shaped(rows, name)
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
         if self.first or self.last:
             raise ValueError("a streaming query takes a whole table and no range of dates")
-        return _shaped(self._table(name).stream_once(), name)
+        return _shaped(self._table(name).stream_once(batch_bytes), name)
 
     def _table(self, name: str) -> Table:
         if name not in LAKE_TABLES:
@@ -69,9 +70,16 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return inputs.read(name) if isinstance(inputs, LakeInputs) else read_archived(spark, inputs, name)
 
 
-def stream_table(spark: SparkSession, inputs: Inputs, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """An input table as a stream; `batch_bytes` applies to archives, as in `stream_archived`."""
-    return inputs.stream(name) if isinstance(inputs, LakeInputs) else stream_archived(spark, inputs, name, batch_bytes)
+def stream_table(spark: SparkSession, inputs: Inputs, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """An input table as a stream. Without `batch_bytes` all waiting files are one micro-batch, which suits any job."""
+    if isinstance(inputs, LakeInputs):
+        return inputs.stream(name, batch_bytes)
+    return stream_archived(spark, inputs, name, batch_bytes)
+
+
+def stream_in_batches(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """An input table as a stream of bounded micro-batches, for jobs to which the order of arrival does not matter."""
+    return stream_table(spark, inputs, name, BATCH_BYTES)
 
 
 class Fleet(NamedTuple):

@@ -1,9 +1,12 @@
-"""Giving folders of Parquet files names that SQL can query. Each statement is harmless when repeated."""
+"""Giving folders of data files names that SQL can query. Each statement is harmless when repeated."""
 
 import json
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from gustline.storage.definition import Definition
 
 
 def _literal(value: str | None) -> str:
@@ -19,16 +22,26 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(folder)}")
 
 
-def create_table(spark: SparkSession, table: str, columns: str, partition: str | None, folder: str) -> None:
-    """Create an external table over the folder."""
-    statement = f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {_literal(folder)}"
-    spark.sql(f"{statement} PARTITIONED BY ({partition})" if partition else statement)
-
-
-def location_of(spark: SparkSession, table: str) -> str:
-    """The folder of an existing table; empty for a view."""
-    description = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0]
-    return json.loads(description).get("location", "")
+def declare_table(spark: SparkSession, table: str, definition: Definition, home: str, folder: str) -> None:
+    """Create an external table over a folder in `home`, or bring it up to date with its definition."""
+    spec, file_format = definition.spec, definition.storage.format
+    if spark.catalog.tableExists(table):
+        known = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+        if not f"{known.get('location', '')}/".startswith(f"{home}/"):
+            raise ValueError(f"cannot register {home}: the name {table} belongs to another table")
+        if known["provider"] == file_format:
+            names = {column["name"] for column in known["columns"]}
+            if added := [field for field in StructType.fromDDL(spec.columns) if field.name not in names]:
+                spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
+            return
+        drop_table(spark, table)
+    statement = f"CREATE TABLE IF NOT EXISTS {table} ({spec.columns}) USING {file_format} LOCATION {_literal(folder)}"
+    spark.sql(f"{statement} PARTITIONED BY ({spec.partition})" if spec.partition else statement)
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Forget an external table. Its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def add_partitions(spark: SparkSession, table: str, column: str, folders: Mapping[str | None, str]) -> None:

@@ -1,19 +1,26 @@
 """The few file operations that tables need, on any file system that Spark itself can write to."""
 
 import re
-import time
 import uuid
-from collections import deque
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-# How long a running job keeps a folder of its own after it has done with it, for the sake of slow readers.
-GRACE_SECONDS = 3600
+# Jobs to which order does not matter work off a backlog in micro-batches of this size, so a failure redoes no more.
+BATCH_BYTES = 256 * 1024**3
 
-_FILES_PER_THREAD = 16
-_MAX_THREADS = 32
+
+def file_stream(spark: SparkSession, schema: StructType | str, batch_bytes: int | None) -> DataStreamReader:
+    """A reader of present and future files, in micro-batches of `batch_bytes` or else of all files that wait.
+
+    Files come in no particular order, so a job that closes windows must not have its backlog cut into batches.
+    """
+    # By default Spark passes over a new file that was last changed a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 def glob_escape(path: str) -> str:
@@ -35,8 +42,10 @@ class FileSystem:
     """The Hadoop file system that holds `location`, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(self._settings)
 
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme, in the form that `glob` returns."""
@@ -48,9 +57,6 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def size(self, file: str) -> int:
-        return self._fs.getFileStatus(self._path(file)).getLen()
-
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below `folder` that match."""
         return sorted(status.getPath().toString() for status in self._matches(folder, pattern))
@@ -85,16 +91,18 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def move_files(self, source: str, target: str, pattern: str) -> None:
-        """Move the matching files of one folder into another; many at a time, as each rename is a remote call."""
-        names = self.names(source, pattern)
-        self.make_folder(target)
-        with ThreadPoolExecutor(min(len(names) // _FILES_PER_THREAD + 1, _MAX_THREADS)) as pool:
-            list(pool.map(lambda name: self.move(f"{source}/{name}", f"{target}/{name}"), names))
+    def merge(self, source: str, target: str) -> None:
+        """Move a folder to `target` or, if that exists, have Spark's usual output committer add its files."""
+        if not self.exists(target):
+            self.move(source, target)
+            return
+        committer, context = self._committing
+        committer(self._path(target), context).commitTask(context, self._path(source))
 
     def remove(self, path: str) -> None:
         """Delete a folder. Only for folders that the caller made itself in this run."""
-        self._fs.delete(self._path(path), True)
+        self._fs.delete(doomed := self._path(path), True)
+        self._fs.cancelDeleteOnExit(doomed)
 
     def remove_at_exit(self, path: str) -> None:
         """Delete a folder when the application ends. Only for folders that the caller made itself."""
@@ -103,33 +111,10 @@ class FileSystem:
     def _matches(self, folder: str, pattern: str):
         return self._fs.globStatus(self._path(f"{glob_escape(folder)}/{pattern}")) or []
 
-
-class OwnFolders:
-    """Lets a long-running writer clear up after itself. It removes no folder that it did not make."""
-
-    def __init__(self, files: FileSystem):
-        self._files = files
-        self._in_use: set[str] = set()
-        self._retired: deque[tuple[float, str]] = deque()
-
-    def add(self, folder: str) -> None:
-        """Note a folder that the writer has just made."""
-        self._in_use.add(folder)
-
-    def move_out(self, source: str, target: str) -> None:
-        """Move a folder out of its parent. It is the writer's own if the parent is."""
-        self._files.make_folder(parent_of(target))
-        self._files.move(source, target)
-        if parent_of(source) in {*self._in_use, *(folder for _, folder in self._retired)}:
-            self.add(target)
-
-    def retire(self, folder: str) -> None:
-        """Start the grace period of a folder, if it is one of the writer's own."""
-        if folder in self._in_use:
-            self._in_use.remove(folder)
-            self._retired.append((time.monotonic(), folder))
-
-    def remove_retired(self) -> None:
-        """Delete the folders whose grace period is over."""
-        while self._retired and time.monotonic() - self._retired[0][0] >= GRACE_SECONDS:
-            self._files.remove(self._retired.popleft()[1])
+    @cached_property
+    def _committing(self) -> tuple:
+        """Hadoop's committer class, and a context in which it commits straight into the output folder."""
+        mapreduce = self._hadoop.mapreduce
+        self._settings.set("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        context = mapreduce.task.TaskAttemptContextImpl(self._settings, mapreduce.TaskAttemptID())
+        return mapreduce.lib.output.FileOutputCommitter, context

@@ -1,33 +1,35 @@
 """The storage layout: one root for tables and checkpoints, and one database that names the tables."""
 
-import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gustline.storage.catalog import create_database
-from gustline.storage.files import FileSystem, glob_escape, name_of
+from gustline.storage.definition import FIRST_DEFINITION, Definition, Storage, TableSpec
+from gustline.storage.files import FileSystem, glob_escape, name_of, parent_of
 from gustline.storage.scratch import scratch_folder
-from gustline.storage.table import Table, TableSpec
-
-_SPEC_FILE = "_spec.json"
+from gustline.storage.table import Table
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Tables lie in `ROOT/LAYER/NAME` and are called `DATABASE.NAME`; checkpoints lie in `ROOT/checkpoints`."""
+    """Tables lie in `ROOT/LAYER/NAME` and are called `DATABASE.NAME`; checkpoints lie in `ROOT/checkpoints`.
+
+    `storage` applies to the tables that are created; an existing table keeps its own.
+    """
 
     spark: SparkSession
     root: str
     database: str = "default"
+    storage: Storage = Storage()
 
     @classmethod
-    def temporary(cls, spark: SparkSession, purpose: str) -> "Lake":
+    def temporary(cls, spark: SparkSession, purpose: str, storage: Storage = Storage()) -> "Lake":
         """A new lake in scratch space, with a database of its own so that it never hides a real table."""
         root = scratch_folder(spark, purpose)
-        return cls(spark, root, name_of(root))
+        return cls(spark, root, name_of(root), storage)
 
     def path(self, *parts: str) -> str:
         """A path below the root."""
@@ -42,35 +44,44 @@ class Lake:
         return f"{self.database}.{spec.name}"
 
     def create(self, spec: TableSpec) -> Table:
-        """The table, made if need be. Its schema is declared, so it can be queried before any data arrives."""
-        spec_file = self.path(spec.layer, spec.name, _SPEC_FILE)
-        if not self._files.exists(spec_file):
-            self._files.write_text(spec_file, json.dumps(asdict(spec)))
+        """The table, made if need be, so that it can be queried before any data arrives.
+
+        An existing table gains the columns that it lacks, which are null in its earlier rows. So jobs that store
+        different further columns can share one table.
+        """
+
+        def is_outdated(definition: Definition) -> bool:
+            return not definition.number or definition.spec.widened(spec) != definition.spec
+
+        if is_outdated((table := self._table(spec)).definition):
+            with table.lock():
+                if is_outdated(stored := self._table(spec).definition):
+                    stored._replace(spec=stored.spec.widened(spec)).store_as_next(self._files, table.home)
         return self.open(spec)
 
     def open(self, spec: TableSpec) -> Table:
         """Register an existing folder as a table; a missing folder raises `FileNotFoundError`."""
-        spec_file = self.path(spec.layer, spec.name, _SPEC_FILE)
-        if self._files.exists(spec_file) and (stored := self._read_spec(spec_file)) != spec:
-            raise ValueError(f"{spec.name} was created with another definition: {stored}")
+        table = self._table(spec)
+        if table.spec.widened(spec) != table.spec:
+            raise ValueError(f"{spec.name} lacks columns of {spec.columns}")
         # Dropping a database deletes its folder, so that folder must not be the root itself.
         create_database(self.spark, self.database, self._files.qualified(self.path("managed")))
-        table = Table(self.spark, spec, self.table_name(spec), self.path(spec.layer, spec.name))
         table.register()
         return table
 
     def open_all(self, pattern: str = "*") -> list[Table]:
         """Register the tables that were created below the root, or those whose names match a pattern."""
-        return [self.open(self._read_spec(file)) for file in self._files.glob(self.path(), f"*/{pattern}/{_SPEC_FILE}")]
+        homes = map(parent_of, self._files.glob(self.path(), f"*/{pattern}/{FIRST_DEFINITION}"))
+        return [self.open(Definition.load(self._files, home).spec) for home in homes]
 
     def find(self, name: str) -> Table:
-        """Register the table of this name, with the definition that it was created with."""
+        """Register the table of this name, with the definition that it has."""
         if found := self.open_all(glob_escape(name)):
             return found[0]
         raise FileNotFoundError(f"there is no table {name} below {self.root}")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The present rows of a registered table, also while a stream writes to it."""
+        """The spec's columns of the present rows of a registered table, also while a stream writes to it."""
         self.spark.catalog.refreshTable(self.table_name(spec))
         return self.spark.table(self.table_name(spec)).select(*StructType.fromDDL(spec.columns).names)
 
@@ -78,5 +89,7 @@ class Lake:
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.root)
 
-    def _read_spec(self, spec_file: str) -> TableSpec:
-        return TableSpec(**json.loads(self._files.read_text(spec_file)))
+    def _table(self, spec: TableSpec) -> Table:
+        home = self.path(spec.layer, spec.name)
+        definition = Definition.load(self._files, home) or Definition(spec, self.storage)
+        return Table(self.spark, definition, self.table_name(spec), home)

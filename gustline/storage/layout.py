@@ -15,6 +15,7 @@ Partition = str | None
 # How the names of data files begin.
 APPENDED = "part"
 REWRITTEN = "rewritten"
+ANY_KIND = f"{{{APPENDED},{REWRITTEN}}}"
 
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,9 +36,9 @@ class Layout:
         values = sorted({name.partition("=")[2] for name in names})
         return [None if value in ("", _NULL_VALUE) else value for value in values]
 
-    def staging(self, label: str) -> str:
-        """Where a write waits until it is moved in."""
-        return f"{self._path}/_staging/{label}"
+    def staged(self, folder: str) -> dict[Partition, str]:
+        """The partitions in a staging folder, each with its own folder."""
+        return {partition: f"{folder}/{self.name(partition)}" for partition in self.partitions(folder)}
 
     def first(self, partition: Partition) -> str:
         """The folder of a partition that was never rewritten."""
@@ -69,9 +70,9 @@ class Layout:
         folders = (self.current(partition).removeprefix(f"{self._path}/") for partition in self.partitions() or [None])
         return f"{glob_escape(self._path)}/{{{','.join(folders)}}}"
 
-    def count_files(self, partition: Partition, prefix: str = "") -> int:
+    def count_files(self, partition: Partition, kind: str = ANY_KIND) -> int:
         """The number of a partition's present files, or of those that are `APPENDED` or `REWRITTEN`."""
-        return self._files.count(self.current(partition), f"{prefix}*.parquet")
+        return self._files.count(self.current(partition), f"{kind}*")
 
     def _versions(self, partition: Partition) -> list[str]:
         return self._files.glob(f"{self._path}/_versions/{self.name(partition)}", "*")

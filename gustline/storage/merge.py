@@ -2,12 +2,20 @@
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gustline.functions.times import HOUR, period_number
 from gustline.operators.joins import join_null_safe
 from gustline.storage.layout import Partition
-from gustline.storage.table import Table
+from gustline.storage.table import Contents, Table
+
+# A filter on times lists so many stretches at most; those nearest to each other are joined.
+_STRETCHES = 32
 
 
 @contextmanager
@@ -19,6 +27,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def device_shard(shards: int) -> Column:
+    """The shard that a row's device belongs to."""
+    return F.pmod(F.hash("deviceId"), F.lit(shards))
+
+
 def touched_partitions(table: Table, rows: DataFrame) -> list[Partition] | None:
     """The partitions of the table that the rows fall in; None, which stands for all, if it has no partitions.
 
@@ -30,27 +43,52 @@ def touched_partitions(table: Table, rows: DataFrame) -> list[Partition] | None:
     return [text for (text,) in values.select(values[0].cast("string")).collect()]
 
 
-def append_new(table: Table, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
-    """Append the rows whose keys are not stored yet. Nulls match, and a key must always fall in the same partition."""
+def _within_times_of(rows: DataFrame, time: str) -> Column:
+    """A filter that all the rows' times pass, and by which a scan can skip files and pages of other times."""
+    hours = rows.groupBy(period_number(time, HOUR)).agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time)))
+    stretches = sorted((first, last) for _, first, last in hours.collect())
+    gaps = sorted(((end, start) for (_, end), (start, _) in pairwise(stretches)), key=lambda gap: gap[0] - gap[1])
+    edges = sorted([stretches[0][0], *(edge for gap in gaps[: _STRETCHES - 1] for edge in gap), stretches[-1][1]])
+    times = [F.timestamp_micros(F.lit(edge)) for edge in edges]
+    return reduce(or_, map(F.col(time).between, times[::2], times[1::2]))
+
+
+def append_new(table: Table, rows: DataFrame, keys: Sequence[str], time: str, label: str | None = None) -> None:
+    """Append the rows whose keys are not stored yet; nulls match.
+
+    A key must always come with the same non-null `time` and partition. Files are sorted by that time, so that only
+    the stored rows near the times of the new ones are read.
+    """
+
+    def append(new: DataFrame) -> None:
+        table.append(table.clustered(new).sortWithinPartitions(table.spec.partition, time), label)
+
     if table.is_empty():
-        table.append(rows, label)
+        append(rows)
         return
     with cached(rows):
-        # Narrowing the stored keys to those of the rows first spares them a shuffle whenever the rows are few.
-        stored = table.read(touched_partitions(table, rows)).select(*keys)
-        seen = join_null_safe(stored, rows.select(*keys), keys, "left_semi")
-        table.append(join_null_safe(rows, seen, keys, "left_anti"), label)
+        if touched := touched_partitions(table, rows):
+            stored = table.read(touched).where(_within_times_of(rows, time)).select(*keys)
+            # Narrowing the stored keys to those of the rows first spares them a shuffle whenever the rows are few.
+            seen = join_null_safe(stored, rows.select(*keys), keys, "left_semi")
+            append(join_null_safe(rows, seen, keys, "left_anti"))
 
 
-def overwrite(table: Table, rows: DataFrame, partitions: Collection | None = None, label: str | None = None) -> None:
-    """Replace the rows of the given partitions, or of the whole table."""
-    table.rewrite(lambda stored: table.clustered(rows), partitions, label)
+def overwrite(
+    table: Table,
+    rows: DataFrame,
+    partitions: Collection | None = None,
+    label: str | None = None,
+    since: Contents | None = None,
+) -> None:
+    """Replace the rows of the given partitions, or of the whole table; the arguments are those of `Table.rewrite`."""
+    table.rewrite(lambda stored: table.clustered(rows), partitions, label, since=since)
 
 
 def _merge(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None) -> None:
     """Replace the stored rows of the partitions that `changes` touch by `combine(stored)`."""
     if table.is_empty():
-        overwrite(table, changes, label=label)
+        overwrite(table, changes, label=label, since={})
         return
     with cached(changes):
         touched = touched_partitions(table, changes)
@@ -63,10 +101,32 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     _merge(table, rows, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows), label=None)
 
 
-def accumulate(table: Table, partials: DataFrame, fold: Callable[[DataFrame], DataFrame], label: str) -> None:
-    """Add partial aggregates to the stored totals, once per label.
+def accumulate(
+    table: Table,
+    partials: DataFrame,
+    keys: list[str],
+    fold: Callable[[DataFrame], DataFrame],
+    label: str | None = None,
+) -> None:
+    """Add partial aggregates to the stored totals of their non-null keys, once per label.
 
-    `fold` reduces any mix of partials and stored rows to one row per key, in the table's columns.
+    `fold` reduces any mix of partials and stored rows to one row per key, in the table's columns. It sees only the
+    keys that change; the other rows of their partitions are copied.
     """
     changes = fold(partials)
-    _merge(table, changes, lambda stored: fold(stored.unionByName(changes)), label)
+
+    def combine(stored: DataFrame) -> DataFrame:
+        changing, others = (stored.join(changes.select(keys), keys, how) for how in ("left_semi", "left_anti"))
+        return others.unionByName(fold(changing.unionByName(changes)))
+
+    _merge(table, changes, combine, label)
+
+
+def keep_greatest(table: Table, rows: DataFrame, keys: list[str], ranking: Sequence[str], shards: int) -> None:
+    """Keep per key, in a table sharded by device, the stored or given row that is greatest by the `ranking` columns."""
+
+    def fold(candidates: DataFrame) -> DataFrame:
+        greatest = candidates.groupBy(keys).agg(F.max(F.struct(*ranking)).alias("greatest"))
+        return greatest.select(*keys, "greatest.*", device_shard(shards).alias(table.spec.partition))
+
+    accumulate(table, rows, keys, fold)

@@ -11,17 +11,29 @@ from gustline.schemas import (
     WEATHER_SIGNALS,
     reading_ddl,
 )
-from gustline.storage.table import TableSpec
+from gustline.storage.definition import TableSpec
 
 _TURBINE = f"date date, {reading_ddl(('timestamp', 'deviceId', *TURBINE_SIGNALS))}"
 _WEATHER = f"date date, {reading_ddl(('deviceId', 'timestamp', *WEATHER_SIGNALS))}"
 _WINDOW = "window_start timestamp, window_end timestamp"
 _WINDOW_COUNT = f"deviceId string, {_WINDOW}, n bigint"
+# A partition column that counts the hours since the epoch.
+_HOUR = "hour bigint"
 
-IOT_RAW = TableSpec("bronze", "iot_raw", f"{KAFKA_ENVELOPE}, date date", file_sink=True)
+# Tables with a row per device are cut into shards, of which a batch rewrites those that it has news for. Choose
+# about one per ten thousand devices. The number is part of the table's definition and cannot change later.
+DEVICE_SHARDS = 64
+
+
+def sharded(spec: TableSpec, shards: int) -> TableSpec:
+    """The table, partitioned into so many shards."""
+    return replace(spec, columns=f"{spec.columns}, shard_of_{shards} int", partition=f"shard_of_{shards}")
+
+
+IOT_RAW = TableSpec("bronze", "iot_raw", f"{KAFKA_ENVELOPE}, date date")
 TURBINE_RAW = TableSpec("bronze", "turbine_raw", _TURBINE)
 WEATHER_RAW = TableSpec("bronze", "weather_raw", _WEATHER)
-# The same two tables in a lake fed by batched messages, where rows also name the element that they came from.
+# The same two tables, with the further columns by which rows from batched messages name their element.
 BATCHED_TURBINE_RAW = replace(TURBINE_RAW, columns=f"{MESSAGE_KEY_DDL}, position int, {_TURBINE}")
 BATCHED_WEATHER_RAW = replace(WEATHER_RAW, columns=f"{MESSAGE_KEY_DDL}, position int, {_WEATHER}")
 QUARANTINE = TableSpec("bronze", "quarantine", f"{HUB_ENVELOPE}, reason string, date date")
@@ -40,21 +52,31 @@ TURBINE_LATE = TableSpec(
     partition=None,
 )
 SIGNAL_ROWS = TableSpec(
-    "silver",
-    "signals",
-    "deviceType string, deviceId string, timestamp timestamp, key string, value string, date date",
-    file_sink=True,
+    "silver", "signals", "deviceType string, deviceId string, timestamp timestamp, key string, value string, date date"
 )
 UNIQUE_READINGS = TableSpec(
     "silver", "unique_readings", f"sender string, {reading_ddl(READING_FIELDS)}, digest binary, date date"
 )
 LATEST_SIGNALS = TableSpec(
-    "silver", "latest_signals", "deviceId string, key string, timestamp timestamp, value string, shard int", "shard"
+    "silver", "latest_signals", "deviceId string, key string, timestamp timestamp, value string", partition=None
+)
+TURBINE_POINTS = TableSpec(
+    "silver", "turbine_points", f"{reading_ddl(('deviceId', 'timestamp', 'rpm'))}, {_HOUR}", "hour"
+)
+WEATHER_POINTS = TableSpec(
+    "silver", "weather_points", f"{reading_ddl(('deviceId', 'timestamp', 'temperature', 'windspeed'))}, {_HOUR}", "hour"
 )
 SESSION_PIECES = TableSpec(
     "silver", "session_pieces", "deviceId string, started_at timestamp, ended_at timestamp, n bigint, date date"
 )
-ALERT_STATES = TableSpec("silver", "alert_states", "deviceId string, alert string, raised boolean", partition=None)
+_FLAG = f"deviceId string, alert string, logged_at timestamp, {MESSAGE_KEY_DDL}, raised boolean"
+ALERT_FLAGS = TableSpec("silver", "alert_flags", f"{_FLAG}, date date")
+ALERT_STATES = TableSpec("silver", "alert_states", _FLAG, partition=None)
+RAISED_ALERTS = TableSpec(
+    "silver",
+    "raised_alerts",
+    f"{MESSAGE_KEY_DDL}, alert string, date date, enqueued_at timestamp, sender string, {reading_ddl(READING_FIELDS)}",
+)
 ALERT_EVIDENCE = TableSpec(
     "silver",
     "alert_evidence",
@@ -64,14 +86,22 @@ ALERT_EVIDENCE = TableSpec(
 
 DEVICE_COUNTS = TableSpec("gold", "device_counts", "deviceId string, n bigint", partition=None)
 WINDOW_COUNT_PARTS = TableSpec("gold", "window_count_parts", f"{_WINDOW_COUNT}, date date")
-CLOSED_WINDOW_COUNTS = TableSpec("gold", "closed_window_counts", f"{_WINDOW_COUNT}, date date", file_sink=True)
+CLOSED_WINDOW_COUNTS = TableSpec("gold", "closed_window_counts", f"{_WINDOW_COUNT}, date date")
 ON_TIME_COUNTS = TableSpec("gold", "on_time_counts", f"{_WINDOW_COUNT}, date date")
 OPEN_WINDOWS = TableSpec("gold", "open_windows", f"{_WINDOW_COUNT}, newest timestamp", partition=None)
 TURBINE_HOURLY = TableSpec(
     "gold",
     "turbine_hourly",
     "deviceId string, hour_start timestamp, n bigint, n_rpm bigint, min_rpm double, avg_rpm double, "
-    "max_rpm double, avg_angle double, sum_rpm double, n_angle bigint, sum_angle double, date date",
+    f"max_rpm double, avg_angle double, sum_rpm double, n_angle bigint, sum_angle double, {_HOUR}",
+    "hour",
+)
+TURBINE_SITE_HOURLY = TableSpec(
+    "gold",
+    "turbine_site_hourly",
+    "deviceId string, hour_start timestamp, site_id bigint, n_points bigint, avg_rpm double, "
+    f"n_weather bigint, avg_temperature double, avg_windspeed double, {_HOUR}",
+    "hour",
 )
 TURBINE_HABITS = TableSpec(
     "gold",

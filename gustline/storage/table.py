@@ -1,40 +1,31 @@
-"""External Parquet tables that a job can write to again after a failure.
+"""External tables that a job can write to again after a failure.
 
-A Parquet folder has no transactions, so Spark writes each change to a staging folder first. An append then moves
-the files in. A rewrite moves in a new folder for each partition and points the catalog at it; the old files stay,
-so running queries finish undisturbed. Like streaming checkpoints, this needs atomic renames.
+Spark writes each change to a staging folder. An append then moves it into the partitions' folders, and a rewrite
+swaps those folders and tells the catalog; both under the table's lock. Like checkpoints, this needs atomic renames.
 """
 
+import json
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.storage import catalog
-from gustline.storage.files import FileSystem, OwnFolders
-from gustline.storage.layout import APPENDED, REWRITTEN, Layout, Partition
+from gustline.storage.definition import Definition
+from gustline.storage.files import FileSystem, file_stream, parent_of
+from gustline.storage.layout import ANY_KIND, APPENDED, REWRITTEN, Layout, Partition
+from gustline.storage.lock import ConcurrentWriteError, WriteLock
 
+# Part of the name of every data file that this process writes. It removes no others.
+_RUN = uuid.uuid4().hex[:12]
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed a partition while it was being rewritten; the rewrite was not applied."""
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's layer, name, columns and partition column.
-
-    A `file_sink` table is filled by Spark's streaming file sink. That sink lists the table's files in a log of
-    its own, so such a table can only grow and takes no other writer.
-    """
-
-    layer: str
-    name: str
-    columns: str
-    partition: str | None = "date"
-    file_sink: bool = False
+# By partition, its folder and number of files. Files are only ever added to a folder, so this reveals any change.
+Contents = dict[Partition, tuple[str, int]]
 
 
 def _as_partitions(values: Iterable) -> set[Partition]:
@@ -42,36 +33,28 @@ def _as_partitions(values: Iterable) -> set[Partition]:
 
 
 class Table:
-    """One writer's handle on a table; get it from `Lake.create` or `Lake.open`.
+    """One writer's handle on the table in the folder `home`; get it from `Lake.create` or `Lake.open`.
 
     A write may carry a `label`. Repeating the last label writes nothing new and only finishes what the earlier
-    call left undone, which is how a redone micro-batch is stored exactly once.
+    call left undone, which is how a redone micro-batch is stored exactly once. Columns that rows lack are null.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, path: str):
-        self.spark = spark
-        self.spec = spec
-        self.name = name
-        self.schema = StructType.fromDDL(spec.columns)
-        self._files = FileSystem(spark, path)
-        self.path = self._files.qualified(path)
-        self.layout = Layout(self._files, self.path, spec.partition)
-        self._own = OwnFolders(self._files)
-        self._published: dict[Partition, str] = {}
-        self._last_label = ""
+    def __init__(self, spark: SparkSession, definition: Definition, name: str, home: str):
+        self.spark, self.name = spark, name
+        self._files = FileSystem(spark, home)
+        self.home = self._files.qualified(home)
+        self._adopt(definition)
+        self._replaced: deque[tuple[float, str]] = deque()
+        self._last_labelled: str | None = None
 
     def register(self) -> None:
         """Make the table and all its partitions known to SQL. Doing so again changes nothing."""
-        if not self._files.exists(self.path):
-            raise FileNotFoundError(f"cannot register {self.name}: there is no folder {self.path}")
-        if not self.spark.catalog.tableExists(self.name):
-            location = self.path if self.spec.partition else self.layout.first(None)
-            self._files.make_folder(location)
-            catalog.create_table(self.spark, self.name, self.spec.columns, self.spec.partition, location)
-        elif not f"{catalog.location_of(self.spark, self.name)}/".startswith(f"{self.path}/"):
-            raise ValueError(f"cannot register {self.path}: the name {self.name} belongs to another table")
-        if not self.spec.file_sink:
-            self._publish(self.layout.partitions())
+        if not self._files.exists(self.home):
+            raise FileNotFoundError(f"cannot register {self.name}: there is no folder {self.home}")
+        location = self.path if self.spec.partition else self.layout.current(None)
+        self._files.make_folder(location)
+        catalog.declare_table(self.spark, self.name, self.definition, self.home, location)
+        self._publish(self.layout.partitions())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values, which may include None."""
@@ -83,32 +66,52 @@ class Table:
         wanted = column.isin([F.lit(text).cast(column_type) for text in _as_partitions(partitions) - {None}])
         return rows.where(wanted | column.isNull() if None in partitions else wanted)
 
-    def follow(self) -> DataFrame:
-        """A stream of the appended rows, without the partition column.
+    def follow(self, batch_bytes: int | None = None) -> DataFrame:
+        """A stream of the appended rows, without the partition column; `batch_bytes` is that of `file_stream`.
 
         Rewritten files are skipped, so a compaction never makes a follower see a row twice.
         """
-        return self._stream(self.layout.all_folders(), APPENDED)
+        if not self.storage.followable:
+            raise ValueError(f"{self.name} does not keep its appended files, so a follower could miss rows")
+        return self._stream(self.layout.all_folders(), APPENDED, batch_bytes)
 
-    def stream_once(self) -> DataFrame:
+    def stream_once(self, batch_bytes: int | None = None) -> DataFrame:
         """The current rows, rewritten ones included, for a stream that runs once and is never resumed."""
-        return self._stream(self.layout.current_folders(), file_prefix="")
+        return self._stream(self.layout.current_folders(), ANY_KIND, batch_bytes)
+
+    def contents(self, partitions: Collection | None = None) -> Contents:
+        """The state of the filled partitions, all or the given ones."""
+        chosen = self.layout.partitions() if partitions is None else _as_partitions(partitions)
+        counts = {partition: self.layout.count_files(partition) for partition in chosen}
+        return {partition: (self.layout.current(partition), count) for partition, count in counts.items() if count}
 
     def is_empty(self) -> bool:
         """Whether the table has no data file."""
         return not any(map(self.layout.count_files, self.layout.partitions()))
 
+    def lock(self) -> WriteLock:
+        """The lock that a writer holds while it changes what the table's folders contain."""
+        return WriteLock(self._files, f"{self.home}/_lock")
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows shuffled for writing: small partitions get one file each, and large ones are split over tasks."""
         return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows
 
-    def append(self, rows: DataFrame, label: str | None = None) -> list[Partition]:
-        """Add rows, and return the partitions that they fall in. Several writers may append at the same time."""
-        staged = self._stage(label, lambda folder: self._write(rows, folder, APPENDED))
-        for partition, source in staged.items():
-            self._files.move_files(source, self.layout.current(partition), "*.parquet")
-        self._publish(staged)
-        return list(staged)
+    def append(self, rows: DataFrame, label: str | None = None, rows_per_file: int = 0) -> dict[Partition, int]:
+        """Add rows, and return the number of files added to each partition. Several writers may append at once."""
+        staged, is_new = self._stage(label, lambda folder: self._write(rows, folder, APPENDED, rows_per_file))
+        added = {}
+        with self.lock() as lock:
+            if self._stored_definition().storage != self.storage:
+                self._give_up(staged, is_new)
+            for partition, source in self.layout.staged(staged).items():
+                added[partition] = self._files.count(source, f"{ANY_KIND}*")
+                self._files.merge(source, self.layout.current(partition))
+                lock.renew()
+            self._publish(added)
+        if not label:
+            self._files.remove(staged)
+        return added
 
     def rewrite(
         self,
@@ -116,77 +119,96 @@ class Table:
         partitions: Collection | None = None,
         label: str | None = None,
         rows_per_file: int = 0,
+        since: Contents | None = None,
     ) -> None:
         """Replace the rows of the given partitions, or of all, by `change(those rows)`.
 
-        Each partition switches from its old files to its new ones in one step, and other partitions are not
-        touched. Nothing is locked, so keep other writers off these partitions meanwhile. One that gets in while
-        the new files are being written is noticed, and the rewrite then fails without effect.
+        Each partition switches from its old files to its new ones in one step, and others are not touched. If
+        another writer has changed one of them since the call, or `since` those contents were taken, nothing is
+        replaced and `ConcurrentWriteError` is raised.
         """
 
         def write(folder: str) -> None:
-            before = self._contents(partitions)
+            before = self.contents(partitions)
             self._publish(before)
             self._write(change(self.read(partitions)), folder, REWRITTEN, rows_per_file)
-            written = set(self.layout.partitions(folder))
+            written = self.layout.staged(folder).keys()
             if partitions is not None and (strays := written - _as_partitions(partitions)):
                 raise ValueError(f"rows for {strays} lie outside the partitions being rewritten")
-            if self._contents(partitions) != before:
-                raise ConcurrentWriteError(f"{self.name} changed during the rewrite; run it again")
             for emptied in before.keys() - written:
                 self._files.make_folder(f"{folder}/{self.layout.name(emptied)}")
+            self._files.write_text(f"{folder}/_before", json.dumps([*(before if since is None else since).items()]))
+
+        staged, is_new = self._stage(label, write)
+        if sources := self.layout.staged(staged):
+            self._swap(staged, sources, is_new)
+        if not label:
+            self._files.remove(staged)
+
+    def _swap(self, staged: str, sources: dict[Partition, str], is_own: bool) -> None:
+        before = json.loads(self._files.read_text(f"{staged}/_before"))
+        expected = {partition: tuple(state) for partition, state in before if partition in sources}
+        with self.lock() as lock:
+            if self.contents(sources) != expected or self._stored_definition() != self.definition:
+                self._give_up(staged, is_own)
+            for partition, source in sources.items():
+                target = self.layout.next(partition)
+                self._files.make_folder(parent_of(target))
+                self._files.move(source, target)
+                lock.renew()
+            self._publish(sources)
+        self._clear(folder for folder, _ in expected.values())
+
+    def _adopt(self, definition: Definition) -> None:
+        self.definition, self.spec, self.storage = definition, definition.spec, definition.storage
+        self.schema = StructType.fromDDL(self.spec.columns)
+        self.path = f"{self.home}/{self.storage.folder}".rstrip("/")
+        self.layout = Layout(self._files, self.path, self.spec.partition)
+        self._published: dict[Partition, str] = {}
+
+    def _stored_definition(self) -> Definition:
+        return Definition.load(self._files, self.home) or self.definition
+
+    def _stream(self, folders: str, kind: str, batch_bytes: int | None) -> DataFrame:
+        stored = StructType([field for field in self.schema if field.name != self.spec.partition])
+        reader = file_stream(self.spark, stored, batch_bytes).option("pathGlobFilter", f"{kind}*")
+        return reader.format(self.storage.format).load(folders)
 
-        staged = self._stage(label, write)
-        for partition, source in staged.items():
-            replaced, has_appends = self.layout.current(partition), self.layout.count_files(partition, APPENDED)
-            self._own.move_out(source, self.layout.next(partition))
-            # Appended files stay, since a follower may not have read them yet.
-            if not has_appends:
-                self._own.retire(replaced)
-        self._publish(staged)
-
-    def _stream(self, folders: str, file_prefix: str) -> DataFrame:
-        partition = self.spec.partition
-        stored = [field for field in self.schema if field.name != partition]
-        if self.spec.file_sink:
-            schema = StructType([*stored, self.schema[partition]])
-            return self.spark.readStream.schema(schema).parquet(self.path).drop(partition)
-        reader = self.spark.readStream.schema(StructType(stored)).option("pathGlobFilter", f"{file_prefix}*.parquet")
-        return reader.parquet(folders)
-
-    def _write(self, rows: DataFrame, folder: str, file_prefix: str, rows_per_file: int = 0) -> None:
-        options = {"mapreduce.output.basename": file_prefix, "maxRecordsPerFile": rows_per_file}
-        writer = rows.select(*self.schema.names).write.options(**options)
+    def _write(self, rows: DataFrame, folder: str, kind: str, rows_per_file: int) -> None:
+        given = {name.lower() for name in rows.columns}
+        columns = [F.col(f.name) if f.name.lower() in given else F.lit(None).cast(f.dataType) for f in self.schema]
+        options = {"mapreduce.output.basename": f"{kind}-{_RUN}", "maxRecordsPerFile": rows_per_file}
+        writer = rows.select(columns).toDF(*self.schema.names).write.format(self.storage.format).options(**options)
         if self.spec.partition:
-            writer.partitionBy(self.spec.partition).parquet(folder)
+            writer.partitionBy(self.spec.partition).save(folder)
         else:
-            writer.parquet(f"{folder}/{self.layout.name(None)}")
-
-    def _stage(self, label: str | None, write: Callable[[str], None]) -> dict[Partition, str]:
-        """Write a change unless that was done under this label, and return its folders that are still staged."""
-        if self.spec.file_sink:
-            raise ValueError(f"{self.name} belongs to a streaming file sink and takes no other writes")
-        staged = self.layout.staging(label or uuid.uuid4().hex)
-        if not self._files.exists(staged):
-            self._own.remove_retired()
-            attempt = self.layout.staging(f"attempt-{uuid.uuid4().hex}")
-            try:
-                write(attempt)
-            except Exception:
-                self._files.remove(attempt)
-                raise
+            writer.save(f"{folder}/{self.layout.name(None)}")
+
+    def _stage(self, label: str | None, write: Callable[[str], None]) -> tuple[str, bool]:
+        """Write a change unless that was done under this label; return its folder and whether it was written now."""
+        if (definition := self._stored_definition()) != self.definition:
+            self._adopt(definition)
+            self.register()
+        attempt = f"{self.home}/_staging/attempts/{uuid.uuid4().hex}"
+        staged = f"{self.home}/_staging/{label}" if label else f"{attempt}-complete"
+        if self._files.exists(staged):
+            return staged, False
+        try:
+            write(attempt)
             self._files.move(attempt, staged)
-            self._own.add(staged)
-            # Even emptied, a label's folder is the proof of its write, so it stays until the next label comes.
-            self._own.retire(self.layout.staging(self._last_label) if label else staged)
-            self._last_label = label or self._last_label
-        return {partition: f"{staged}/{self.layout.name(partition)}" for partition in self.layout.partitions(staged)}
-
-    def _contents(self, partitions: Collection | None) -> dict[Partition, tuple[str, int]]:
-        """Folder and file count of the filled partitions. Files are only ever added, so this reveals any change."""
-        chosen = self.layout.partitions() if partitions is None else _as_partitions(partitions)
-        counts = {partition: self.layout.count_files(partition) for partition in chosen}
-        return {partition: (self.layout.current(partition), count) for partition, count in counts.items() if count}
+        except Exception:
+            self._files.remove(attempt)
+            raise
+        # Even emptied, a label's folder is the proof of its write, so it stays until the next label comes.
+        if label and self._last_labelled not in (None, staged):
+            self._files.remove(self._last_labelled)
+        self._last_labelled = staged if label else self._last_labelled
+        return staged, True
+
+    def _give_up(self, staged: str, is_own: bool) -> NoReturn:
+        if is_own:
+            self._files.remove(staged)
+        raise ConcurrentWriteError(f"{self.name} changed during the write; run it again")
 
     def _publish(self, partitions: Iterable[Partition]) -> None:
         """Point the catalog at the current folders of these partitions."""
@@ -199,3 +221,13 @@ class Table:
                 catalog.set_location(self.spark, self.name, self.spec.partition, partition, folder)
         self._published |= changed
         self.spark.catalog.refreshTable(self.name)
+
+    def _clear(self, replaced_folders: Iterable[str]) -> None:
+        """Have this run's own files in these folders removed, as `Storage` describes."""
+        for folder in replaced_folders:
+            own = self._files.glob(folder, f"{REWRITTEN if self.storage.followable else ANY_KIND}-{_RUN}-*")
+            for path in [folder] if len(own) == self._files.count(folder, f"{ANY_KIND}*") else own:
+                self._files.remove_at_exit(path)
+                self._replaced.append((time.monotonic() + self.storage.grace_seconds, path))
+        while self._replaced and self._replaced[0][0] <= time.monotonic():
+            self._files.remove(self._replaced.popleft()[1])

@@ -1,4 +1,4 @@
-"""Acting on the alert flags of the Kafka stream."""
+"""Acting on the alert flags of a stream: headers of Kafka messages, or properties of event-hub messages."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,15 @@ from gustline.functions.numbers import finite
 from gustline.functions.payloads import may_contain
 from gustline.functions.signals import ALERT_TEMPERATURE, is_station
 from gustline.functions.times import plus_seconds, utc_date
-from gustline.operators.decode import LOG_ORDER, with_log_slices, with_reading
+from gustline.operators.decode import LOG_ORDER, common_envelope, with_headers, with_log_slices, with_reading
 from gustline.operators.sequences import SLICE, with_previous
 from gustline.operators.trailing import with_trailing
 from gustline.schemas import MESSAGE_KEY
 from gustline.storage import specs
 from gustline.storage.lake import Lake
-from gustline.storage.merge import cached, upsert
-from gustline.streaming.runner import start_batches
+from gustline.storage.merge import cached, device_shard, keep_greatest, touched_partitions
+from gustline.storage.table import Table
+from gustline.streaming.runner import start_appending, start_batches
 
 # Weather bears on an alert if it was logged at most this many seconds before or after it.
 CONFIRMATION_REACH = 3
@@ -26,44 +27,91 @@ _ALERTS = [WEATHER_ALERT, EQUIPMENT_ALERT]
 _ALERT_KEY = ["deviceId", "alert"]
 
 
-def _turns(flagged: DataFrame) -> DataFrame:
-    """Per device and alert, the first flag and every one that differs from the flag `before` it."""
-    flags = with_log_slices(flagged).unpivot([SLICE, *LOG_ORDER, "deviceId"], _ALERTS, "alert", "raised")
-    ordered = with_previous(flags.where(present("raised")), {"before": "raised"}, _ALERT_KEY, LOG_ORDER)
-    return ordered.where(~F.col("before").eqNullSafe(F.col("raised")))
+def _with_flags(messages: DataFrame) -> DataFrame:
+    return with_headers(messages).withColumns({name: header_flag(name) for name in _ALERTS}).drop("headers")
 
 
-def start_alert_transitions(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append to `alert_transitions` each message that raises or clears an alert of its device.
+def start_raised_alerts(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Append to `raised_alerts` each flag that is exactly `true`, with its message's reading, by date of arrival."""
+    raised = F.array_compact(F.array(*(F.when(F.col(name), name) for name in _ALERTS)))
+    alerts = with_reading(_with_flags(messages).withColumn("alert", F.explode(raised)))
+    rows = alerts.withColumns({"enqueued_at": F.col("logged_at"), "date": utc_date("logged_at")})
+    return start_appending(rows, lake, specs.RAISED_ALERTS, every)
 
-    Micro-batches count in the order of their arrival, and the messages within one in log order. The states
-    between batches are kept in `alert_states` rather than in per-key streaming state, which would hand all
-    messages of a busy device to one task.
+
+def _place(time: str = "logged_at") -> Column:
+    """A message's place in the log, as one value that compares in log order."""
+    return F.struct(F.col(time).alias("logged_at"), *MESSAGE_KEY)
+
+
+def _changes(flags: DataFrame, starts: DataFrame) -> DataFrame:
+    """The flags that differ from the one before them; a key's first, from its `start` state or else from false."""
+    sliced = with_log_slices(flags).select(SLICE, *_ALERT_KEY, *LOG_ORDER, "raised")
+    return (
+        with_previous(sliced, {"before": "raised"}, _ALERT_KEY, LOG_ORDER)
+        .where(~F.col("before").eqNullSafe(F.col("raised")))
+        .join(starts.select(*_ALERT_KEY, "start"), _ALERT_KEY, "left")
+        .where(F.col("raised") != F.coalesce("before", "start", F.lit(False)))
+        .withColumns({"timestamp": F.col("logged_at"), "date": utc_date("logged_at")})
+    )
+
+
+def _derive_again(transitions: Table, flags: Table, heads: DataFrame, label: str) -> None:
+    """Replace each key's transitions from its place `since` on by those that all its stored flags give."""
+    heads = heads.select(*_ALERT_KEY, "since")
+    first = F.timestamp_micros(F.lit(heads.agg(F.min(F.unix_micros("since.logged_at"))).first()[0]))
+    recent = flags.read().where((F.col("date") >= utc_date(first)) & (F.col("logged_at") >= first))
+    earlier = transitions.read().join(heads, _ALERT_KEY).where(_place("timestamp") < F.col("since"))
+    starts = earlier.groupBy(_ALERT_KEY).agg(F.max_by("raised", _place("timestamp")).alias("start"))
+
+    with cached(recent.join(heads, _ALERT_KEY).where(_place() >= F.col("since"))) as affected:
+
+        def correct(stored: DataFrame) -> DataFrame:
+            is_untouched = F.col("since").isNull() | (_place("timestamp") < F.col("since"))
+            kept = stored.join(heads, _ALERT_KEY, "left").where(is_untouched).select(stored.columns)
+            return transitions.clustered(kept.union(_changes(affected, starts).select(stored.columns)))
+
+        transitions.rewrite(correct, touched_partitions(transitions, affected), label)
+
+
+def start_alert_transitions(
+    messages: DataFrame, lake: Lake, every: str | None = None, shards: int = specs.DEVICE_SHARDS
+) -> StreamingQuery:
+    """Keep in `alert_transitions` each message that raises or clears an alert of its device, in log order.
+
+    `alert_states` holds each device's newest flag with its place in the log; per-key streaming state would hand all
+    messages of a busy device to one task. A micro-batch that lies after those places appends its transitions. One
+    with a message from before has its devices' transitions derived again from there on, out of `alert_flags`,
+    which may also withdraw one. So neither the order of arrival nor the cut into batches matters.
     """
-    transitions, states = lake.create(specs.ALERT_TRANSITIONS), lake.create(specs.ALERT_STATES)
+    transitions, flags = lake.create(specs.ALERT_TRANSITIONS), lake.create(specs.ALERT_FLAGS)
+    states = lake.create(specs.sharded(specs.ALERT_STATES, shards))
 
     def notify(batch: DataFrame, label: str) -> None:
-        with cached(batch), cached(_turns(batch)) as turns:
-            changes = (
-                turns.join(states.read().withColumnRenamed("raised", "stored"), _ALERT_KEY, "left")
-                .where(F.col("raised") != F.coalesce("before", "stored", F.lit(False)))
-                .withColumns({"timestamp": F.col("logged_at"), "date": utc_date("logged_at")})
-            )
-            transitions.append(transitions.clustered(changes), label)
+        with cached(batch):
+            flags.append(flags.clustered(batch), label)
+            touched = touched_partitions(states, batch.select(device_shard(shards).alias(states.spec.partition)))
+            known = states.read(touched).select(*_ALERT_KEY, F.col("raised").alias("start"), _place().alias("until"))
+            firsts = batch.groupBy(_ALERT_KEY).agg(F.min(_place()).alias("since"))
+            with cached(firsts.join(known, _ALERT_KEY, "left")) as heads:
+                if heads.where(F.col("since") < F.col("until")).count():
+                    _derive_again(transitions, flags, heads, label)
+                else:
+                    transitions.append(transitions.clustered(_changes(batch, heads)), label)
             # Only now may the states move on: until the changes are stored, a redone batch needs the old ones.
-            last = turns.groupBy(_ALERT_KEY).agg(F.max_by("raised", F.struct(*LOG_ORDER)).alias("raised"))
-            upsert(states, last, _ALERT_KEY)
+            keep_greatest(states, batch, _ALERT_KEY, [*LOG_ORDER, "raised"], shards)
 
-    flagged = with_reading(messages.withColumns({name: header_flag(name) for name in _ALERTS}), ["deviceId"])
-    named = flagged.select(*LOG_ORDER, "deviceId", *_ALERTS).where(present("deviceId"))
-    return start_batches(named, notify, lake, transitions.spec.name, every)
+    named = with_reading(_with_flags(messages), ["deviceId"]).where(present("deviceId"))
+    set_flags = named.unpivot([*LOG_ORDER, "deviceId"], _ALERTS, "alert", "raised").where(present("raised"))
+    stream = set_flags.withColumn("date", utc_date("logged_at"))
+    return start_batches(stream, notify, lake, transitions.spec.name, every)
 
 
 def _evidence(messages: DataFrame) -> DataFrame:
     """The equipment alerts, and the station temperatures of known gateways, in the columns of `alert_evidence`."""
     is_weather = is_station("deviceId") & present("sender")
-    flagged = messages.withColumn("is_alert", header_flag(EQUIPMENT_ALERT).eqNullSafe(True))
-    candidates = flagged.where(may_contain("value", "temperature") | F.col("is_alert"))
+    flagged = with_headers(messages).withColumn("is_alert", header_flag(EQUIPMENT_ALERT).eqNullSafe(True))
+    candidates = common_envelope(flagged).where(may_contain("payload", "temperature") | F.col("is_alert"))
     return (
         with_reading(candidates, ["deviceId", "temperature"])
         .select(
@@ -127,9 +175,9 @@ def start_alert_confirmation(
     def check(batch: DataFrame, label: str) -> None:
         with cached(batch):
             stored = evidence.read().where(_logged_near(batch, 2 * reach))
-            verdicts.append(_new_verdicts(batch, stored, reach), label)
+            verdicts.append(verdicts.clustered(_new_verdicts(batch, stored, reach)), label)
             # This comes last, so that a redone batch never finds itself among the stored evidence.
-            evidence.append(batch, label)
+            evidence.append(evidence.clustered(batch), label)
 
     return start_batches(_evidence(messages), check, lake, verdicts.spec.name, every)
 

@@ -11,7 +11,7 @@ from gustline.functions.times import DAY, MINUTE, plus_seconds, utc_date
 from gustline.storage import specs
 from gustline.storage.lake import Lake
 from gustline.storage.merge import cached, overwrite
-from gustline.streaming.runner import start_batches, start_file_sink
+from gustline.streaming.runner import start_batches
 
 _WINDOW_KEY = ("deviceId", "window_start", "window_end")
 
@@ -39,7 +39,8 @@ def start_window_counts(
     table = lake.create(specs.WINDOW_COUNT_PARTS)
 
     def count(batch: DataFrame, label: str) -> None:
-        table.append(window_counts(batch, seconds).withColumn("date", utc_date("window_start")), label)
+        counts = window_counts(batch, seconds).withColumn("date", utc_date("window_start"))
+        table.append(table.clustered(counts), label)
 
     return start_batches(rows.select("deviceId", "timestamp"), count, lake, table.spec.name, every)
 
@@ -60,8 +61,17 @@ def start_closed_window_counts(
     """Append each count to `closed_window_counts` once the newest time seen is `delay` seconds past its window.
 
     The window's state is then freed, and rows that come later still are dropped. One clock that jumps ahead
-    closes the windows of all devices; `start_counts_with_late_rows` is proof against both.
+    closes the windows of all devices; `start_counts_with_late_rows` is proof against both. Lateness is judged between
+    micro-batches, so do not cut a backlog of unordered files into several.
     """
+    table = lake.create(specs.CLOSED_WINDOW_COUNTS)
+
+    def store(closed: DataFrame, label: str) -> None:
+        with cached(closed):
+            # The state moves on only if the batch is computed, which a repeated append would not do.
+            closed.count()
+            table.append(table.clustered(closed), label)
+
     # Spark's watermark starts at 1970 and would drop older times unseen, so count two millennia further on.
     shift = 2000 * 365 * DAY // seconds * seconds
     counts = (
@@ -72,7 +82,7 @@ def start_closed_window_counts(
         .withColumns({f"window_{edge}": plus_seconds(f"window.{edge}", -shift) for edge in ("start", "end")})
         .withColumn("date", utc_date("window_start"))
     )
-    return start_file_sink(counts, lake, specs.CLOSED_WINDOW_COUNTS, every)
+    return start_batches(counts, store, lake, table.spec.name, every)
 
 
 def _watermark(rows: DataFrame, delay: int) -> Column:
@@ -82,13 +92,22 @@ def _watermark(rows: DataFrame, delay: int) -> Column:
 
 
 def start_counts_with_late_rows(
-    rows: DataFrame, lake: Lake, every: str | None = None, seconds: int = COUNT_WINDOW_SECONDS, delay: int = MINUTE
+    rows: DataFrame,
+    lake: Lake,
+    every: str | None = None,
+    seconds: int = COUNT_WINDOW_SECONDS,
+    delay: int = MINUTE,
+    credible_until: Column | datetime.datetime | None = None,
 ) -> StreamingQuery:
     """Count turbine rows in closing windows, and keep the rows that miss their window instead of dropping them.
 
     Every row ends up in exactly one of three tables: counted in `on_time_counts`, counted for now in
     `open_windows`, or whole in `turbine_late`, where rows without a time go too. Spark's own watermark does not
-    reveal what it drops, so this job derives one from `open_windows`. Times in the future don't advance it.
+    reveal what it drops, so this job derives one from `open_windows`.
+
+    Times after `credible_until` come from wrong clocks and don't advance the watermark. Give a fixed time or a
+    column such as the row's arrival to get the same result at every run; the default, for live data, is the time
+    at which the micro-batch began.
     """
     closed, still_open, late = map(lake.create, (specs.ON_TIME_COUNTS, specs.OPEN_WINDOWS, specs.TURBINE_LATE))
 
@@ -112,7 +131,8 @@ def start_counts_with_late_rows(
             # This moves the watermark, so it comes last: a batch redone before it sees the same rows as late.
             overwrite(still_open, totals.where(~closes), label=label)
 
-    credible_time = F.when(F.col("timestamp") <= F.current_timestamp(), F.col("timestamp"))
+    limit = F.current_timestamp() if credible_until is None else F.lit(credible_until)
+    credible_time = F.when(F.col("timestamp") <= limit, F.col("timestamp"))
     stream = rows.select("timestamp", "deviceId", "rpm", "angle", credible_time.alias("newest"))
     return start_batches(stream, count, lake, closed.spec.name, every)
 

@@ -1,40 +1,50 @@
-"""Flows of two streams, in which the second follows a table that the first one writes. Both calls block."""
+"""Flows of two streams, in which the second follows tables that the first one writes. All calls block."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions.times import HOUR
+from gustline.storage.definition import TableSpec
+from gustline.storage.files import BATCH_BYTES
 from gustline.storage.lake import Lake
-from gustline.storage.specs import IOT_RAW, TURBINE_RAW
-from gustline.storage.table import TableSpec
+from gustline.storage.specs import IOT_RAW, TURBINE_RAW, WEATHER_RAW
 from gustline.streaming.counts import start_device_counts
 from gustline.streaming.ingest import start_bronze_ingest, start_raw_landing
+from gustline.streaming.layers import start_silver_and_gold
 from gustline.streaming.runner import await_all, await_first_data
 
-Job = Callable[[DataFrame, Lake, str | None], StreamingQuery]
+# Takes its streams, a lake and the interval between micro-batches.
+Job = Callable[..., StreamingQuery]
 
 # A flow that runs without end gives up if its source stays silent this long after the start.
 FIRST_DATA_SECONDS = HOUR
 
-_FOLLOW_EVERY = "250 milliseconds"
+# While a flow that runs once works off a backlog, its follower catches up this often.
+CATCH_UP_SECONDS = 30
 
 
-def _run_pair(messages: DataFrame, lake: Lake, lead: Job, link: TableSpec, follow: Job, every: str | None) -> None:
-    """Run `lead` on the messages and, alongside, `follow` on the table `link` that joins the two."""
-    queries = [lead(messages, lake, every)]
+def _run_pair(
+    messages: DataFrame, lake: Lake, lead: Job, links: Sequence[TableSpec], follow: Job, every: str | None
+) -> None:
+    """Run `lead` on the messages and, alongside, `follow` on the tables `links` that join the two."""
+
+    def start_follower() -> StreamingQuery:
+        queries.append(follow(*(lake.open(link).follow(BATCH_BYTES) for link in links), lake, every))
+        return queries[-1]
+
+    leader = lead(messages, lake, every)
+    queries = [leader]
     try:
-        queries.append(follow(lake.open(link).follow(), lake, every or _FOLLOW_EVERY))
-        leader, follower = queries
         if every:
+            start_follower()
             await_first_data(leader, FIRST_DATA_SECONDS)
             await_all(queries)
         else:
-            leader.awaitTermination()
-            # The first call may be answered by a look for new files that began before the leader's last write.
-            follower.processAllAvailable()
-            follower.processAllAvailable()
+            while not leader.awaitTermination(CATCH_UP_SECONDS):
+                start_follower().awaitTermination()
+            start_follower().awaitTermination()
     finally:
         for query in queries:
             query.stop()
@@ -42,9 +52,14 @@ def _run_pair(messages: DataFrame, lake: Lake, lead: Job, link: TableSpec, follo
 
 def run_live_counts(messages: DataFrame, lake: Lake, every: str | None = None) -> None:
     """Ingest into bronze while a second stream counts the stored turbine rows by device."""
-    _run_pair(messages, lake, start_bronze_ingest, TURBINE_RAW, start_device_counts, every)
+    _run_pair(messages, lake, start_bronze_ingest, [TURBINE_RAW], start_device_counts, every)
 
 
 def run_landing_and_split(messages: DataFrame, lake: Lake, every: str | None = None) -> None:
     """Land messages in `iot_raw` while a second stream makes the bronze tables from that table alone."""
-    _run_pair(messages, lake, start_raw_landing, IOT_RAW, start_bronze_ingest, every)
+    _run_pair(messages, lake, start_raw_landing, [IOT_RAW], start_bronze_ingest, every)
+
+
+def run_messages_to_gold(messages: DataFrame, lake: Lake, every: str | None = None) -> None:
+    """Ingest into bronze while a second stream refines that into points and hourly figures with site weather."""
+    _run_pair(messages, lake, start_bronze_ingest, [TURBINE_RAW, WEATHER_RAW], start_silver_and_gold, every)

@@ -4,54 +4,56 @@ However many tables a job fills, it subscribes once and parses each payload once
 micro-batch that it took, so after a failure between two writes the batch is redone for the other tables only.
 The jobs accept the envelope of either endpoint.
 
-Sources that feed the same lake each need a `name` of their own, which picks the checkpoint. A job that is its
-tables' only writer can also keep them tidy: with `compact_after` it compacts a date, between two micro-batches,
-once that has gathered so many small files.
+Sources that feed the same lake each need a `name` of their own, which picks the checkpoint. A micro-batch adds one
+file to a date, or several if it brings many rows. With `compact_after` a job also compacts a date, between two
+micro-batches, once that has gathered so many small files.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.times import utc_date
-from gustline.maintenance.compaction import compact_crowded
-from gustline.operators.decode import envelope_view, explode_batches, readable_bodies, with_reading
-from gustline.operators.route import (
-    DEVICE_SCHEMAS,
-    DeviceSchema,
-    quarantine_rows,
-    turbine_rows,
-    type_by_schema,
-    weather_rows,
-)
-from gustline.schemas import HEADERS_TYPE, MESSAGE_KEY, MESSAGE_KEY_DDL, READING_FIELDS, reading_ddl
-from gustline.storage import specs
+from gustline import routes
+from gustline.maintenance.compaction import ROWS_PER_FILE, compact_crowded, packed
+from gustline.operators.decode import envelope_view, readable_bodies
+from gustline.operators.route import DEVICE_SCHEMAS, DeviceSchema
+from gustline.storage.definition import TableSpec
 from gustline.storage.lake import Lake
-from gustline.storage.merge import cached
-from gustline.storage.table import TableSpec
-from gustline.streaming.runner import start_batches, start_file_sink
+from gustline.storage.layout import Partition
+from gustline.storage.merge import cached, touched_partitions
+from gustline.streaming.runner import start_appending, start_batches
 
-# For each table, the function that picks its rows from a micro-batch.
-Routes = Mapping[TableSpec, Callable[[DataFrame], DataFrame]]
+# Is told a table's name and the number of files that a micro-batch added to each of its dates.
+WriteListener = Callable[[str, Mapping[Partition, int]], None]
 
 
 def start_fan_out(
-    stream: DataFrame, routes: Routes, lake: Lake, name: str, every: str | None, compact_after: int = 0
+    messages: DataFrame,
+    route: routes.Route,
+    lake: Lake,
+    name: str,
+    every: str | None,
+    compact_after: int = 0,
+    rows_per_file: int = ROWS_PER_FILE,
+    on_write: WriteListener | None = None,
 ) -> StreamingQuery:
-    """Append one stream to several tables."""
-    tables = {spec: lake.create(spec) for spec in routes}
+    """Append one stream to all tables of a route."""
+    tables = {spec: lake.create(spec) for spec in route.tables}
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            dates = {spec: tables[spec].append(pick_rows(batch), label) for spec, pick_rows in routes.items()}
-        if compact_after:
             for spec, table in tables.items():
-                compact_crowded(table, dates[spec], compact_after)
+                rows = route.tables[spec](batch)
+                # Compaction goes by numbers of rows, so its files must be cut by those and not by bytes.
+                grouped = packed(table, rows, rows_per_file) if compact_after else table.clustered(rows)
+                added = table.append(grouped, label, rows_per_file)
+                if on_write:
+                    on_write(spec.name, added)
+                if compact_after:
+                    compact_crowded(table, touched_partitions(table, rows), compact_after, rows_per_file)
 
-    return start_batches(stream, store, lake, name, every)
+    return start_batches(route.decode(messages), store, lake, name, every)
 
 
 def start_bronze_ingest(
@@ -61,33 +63,14 @@ def start_bronze_ingest(
 
     Every message is stored, an unreadable one as a turbine row of nulls.
     """
-    readings = with_reading(messages).select("date", *READING_FIELDS)
-    routes = {specs.TURBINE_RAW: turbine_rows, specs.WEATHER_RAW: weather_rows}
-    return start_fan_out(readings, routes, lake, name, every, compact_after)
+    return start_fan_out(messages, routes.BY_TEMPERATURE, lake, name, every, compact_after)
 
 
 def start_batched_ingest(
     batches: DataFrame, lake: Lake, every: str | None = None, name: str = "batched_ingest", compact_after: int = 0
 ) -> StreamingQuery:
     """Unpack batched and single messages and split them likewise; each row keeps its message and position."""
-    origin = (*MESSAGE_KEY, "position")
-    readings = explode_batches(batches).select(*origin, "date", *READING_FIELDS)
-    routes = {
-        specs.BATCHED_TURBINE_RAW: partial(turbine_rows, keep=origin),
-        specs.BATCHED_WEATHER_RAW: partial(weather_rows, keep=origin),
-    }
-    return start_fan_out(readings, routes, lake, name, every, compact_after)
-
-
-def routed_tables(schemas: Sequence[DeviceSchema] = DEVICE_SCHEMAS) -> dict[TableSpec, list[str]]:
-    """The tables that `start_routed_ingest` fills, each with the device types that go there."""
-    tables = {}
-    for table in dict.fromkeys(schema.table for schema in schemas):
-        members = [schema for schema in schemas if schema.table == table]
-        fields = dict.fromkeys(field for schema in members for field in schema.fields)
-        columns = f"{MESSAGE_KEY_DDL}, deviceType string, date date, {reading_ddl(fields)}"
-        tables[TableSpec("bronze", table, columns)] = [schema.name for schema in members]
-    return tables
+    return start_fan_out(batches, routes.BATCHED, lake, name, every, compact_after)
 
 
 def start_routed_ingest(
@@ -98,29 +81,36 @@ def start_routed_ingest(
     compact_after: int = 0,
     schemas: Sequence[DeviceSchema] = DEVICE_SCHEMAS,
 ) -> StreamingQuery:
-    """Store each message in the table of the first schema that it matches, or with its bytes in `quarantine`."""
-    unmatched = F.col("deviceType").isNull()
-    typed = with_reading(messages).withColumn("deviceType", type_by_schema(schemas))
-    # Only quarantined messages need their bytes, so the others travel without.
-    routed = typed.withColumn("payload", F.when(unmatched, F.col("payload"))).drop("headers")
-
-    def of_types(batch: DataFrame, types: list[str]) -> DataFrame:
-        return batch.where(F.col("deviceType").isin(types))
+    """Store each message in the table of the first schema that it matches, or with its bytes in `quarantine`.
 
-    routes = {spec: partial(of_types, types=types) for spec, types in routed_tables(schemas).items()}
-    routes[specs.QUARANTINE] = lambda batch: quarantine_rows(batch.where(unmatched), F.lit("no_schema"))
-    return start_fan_out(routed, routes, lake, name, every, compact_after)
+    A restart may bring new schemas and signals: tables gain the columns, and the stream goes on where it stopped.
+    """
+    return start_fan_out(messages, routes.by_schema(schemas), lake, name, every, compact_after)
 
 
-def start_raw_landing(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_raw_landing(
+    messages: DataFrame, lake: Lake, every: str | None = None, name: str = "iot_raw", compact_after: int = 0
+) -> StreamingQuery:
     """Keep messages unchanged in `iot_raw`, by date of arrival, for replays and for further streams.
 
-    The table has the Kafka envelope; messages from elsewhere have null `headers`.
+    The table has the Kafka envelope, in which an event-hub message's properties are its `headers`.
+    """
+    return start_fan_out(messages, routes.LANDING, lake, name, every, compact_after)
+
+
+def start_self_compacting_ingest(
+    messages: DataFrame,
+    lake: Lake,
+    every: str | None = None,
+    name: str = "self_compacting_ingest",
+    rows_per_file: int = 100_000,
+    on_write: WriteListener | None = None,
+) -> StreamingQuery:
+    """Fill `iot_raw` and both bronze tables from one read, and keep each date below twice the files that it needs.
+
+    In a lake whose storage is not `followable`, the small files that this run has compacted are removed as well.
     """
-    landed = messages.withColumnsRenamed({"enqueued_at": "timestamp", "body": "value"})
-    if "headers" not in landed.columns:
-        landed = landed.withColumn("headers", F.lit(None).cast(HEADERS_TYPE))
-    return start_file_sink(landed.withColumn("date", utc_date("timestamp")), lake, specs.IOT_RAW, every)
+    return start_fan_out(messages, routes.LANDING_AND_SPLIT, lake, name, every, 2, rows_per_file, on_write)
 
 
 def start_preview(stream: DataFrame, lake: Lake, name: str, every: str | None = None) -> StreamingQuery:
@@ -128,8 +118,8 @@ def start_preview(stream: DataFrame, lake: Lake, name: str, every: str | None =
 
     Spark's memory sink would do that by gathering all rows in one process; here the executors write them.
     """
-    table = lake.create(TableSpec("preview", name, stream.schema.toNullable().toDDL(), partition=None))
-    return start_batches(stream, table.append, lake, name, every)
+    spec = TableSpec("preview", name, stream.schema.toNullable().toDDL(), partition=None)
+    return start_appending(stream, lake, spec, every)
 
 
 def start_hub_preview(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

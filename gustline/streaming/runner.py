@@ -9,8 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gustline.storage.definition import TableSpec
 from gustline.storage.lake import Lake
-from gustline.storage.table import TableSpec
 
 _log = logging.getLogger(__name__)
 
@@ -67,11 +67,10 @@ def start_batches(
     return _start(stream.writeStream.outputMode(mode).foreachBatch(with_label), lake, name, every)
 
 
-def start_file_sink(stream: DataFrame, lake: Lake, spec: TableSpec, every: str | None) -> StreamingQuery:
-    """Append a stream to a `file_sink` table."""
+def start_appending(stream: DataFrame, lake: Lake, spec: TableSpec, every: str | None) -> StreamingQuery:
+    """Append a stream without state to a table, in few files per micro-batch."""
     table = lake.create(spec)
-    writer = stream.select(*table.schema.names).writeStream.format("parquet").partitionBy(spec.partition)
-    return _start(writer.option("path", table.path), lake, spec.name, every)
+    return start_batches(stream, lambda rows, label: table.append(table.clustered(rows), label), lake, spec.name, every)
 
 
 def await_first_data(query: StreamingQuery, timeout: float) -> None:

@@ -1,8 +1,8 @@
 """When each device was sending and when it was silent.
 
 Spark's session windows put all of a device's messages through one task and cannot update a stored result. Here
-sessions are stored cut at midnight. A micro-batch then changes only the dates that it has readings for, however
-late they are, and the pieces are joined up when they are read.
+each micro-batch appends the pieces of sessions that it shows, cut at midnight, and reads nothing that is stored.
+The pieces are joined up when they are read, so a reading may come however late.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,6 @@ from gustline.functions.times import MINUTE, period_number, plus_seconds, utc_da
 from gustline.operators.decode import with_reading
 from gustline.operators.runs import RunRule, merge_within, stitch
 from gustline.storage.lake import Lake
-from gustline.storage.merge import accumulate
 from gustline.storage.specs import SESSION_PIECES
 from gustline.streaming.runner import start_batches
 
@@ -37,7 +36,7 @@ def start_sessions(messages: DataFrame, lake: Lake, every: str | None = None) ->
         spans = batch.groupBy("deviceId", "date", period_number("timestamp", MAX_PAUSE)).agg(
             F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count("*").alias("n")
         )
-        accumulate(table, spans, _fold_pieces, label)
+        table.append(table.clustered(_fold_pieces(spans)), label)
 
     readings = with_reading(messages, ["timestamp", "deviceId"]).where(present("deviceId", "timestamp"))
     return start_batches(readings.select("deviceId", "timestamp", "date"), add, lake, table.spec.name, every)
@@ -46,4 +45,4 @@ def start_sessions(messages: DataFrame, lake: Lake, every: str | None = None) ->
 def device_sessions(lake: Lake) -> DataFrame:
     """All sessions so far, open ones included: `deviceId`, `started_at`, `ended_at` and `n` messages."""
     near_midnight = utc_date(plus_seconds("started_at", -MAX_PAUSE)) != utc_date(plus_seconds("ended_at", MAX_PAUSE))
-    return stitch(lake.read(SESSION_PIECES), "date", near_midnight, _SESSION)
+    return stitch(_fold_pieces(lake.read(SESSION_PIECES)), "date", near_midnight, _SESSION)

@@ -1,7 +1,6 @@
 """Streams that pass readings on: as key-value rows, without resent copies, or as last known values."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions.columns import present
@@ -12,24 +11,21 @@ from gustline.operators.reshape import to_key_value
 from gustline.schemas import READING_FIELDS
 from gustline.storage import specs
 from gustline.storage.lake import Lake
-from gustline.storage.merge import accumulate, append_new
-from gustline.streaming.runner import start_batches, start_file_sink
-
-# The table of last known values is cut into shards by device, so that a small batch rewrites only a part of it.
-LATEST_SIGNAL_SHARDS = 16
+from gustline.storage.merge import append_new, keep_greatest
+from gustline.streaming.runner import start_appending, start_batches
 
 
 def start_key_value(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append one row per signal of each message to `signals`, which other streams can follow."""
     rows = to_key_value(with_reading(messages)).withColumn("date", utc_date("timestamp"))
-    return start_file_sink(rows, lake, specs.SIGNAL_ROWS, every)
+    return start_appending(rows, lake, specs.SIGNAL_ROWS, every)
 
 
 def start_unique_readings(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each reading to `unique_readings` once, however often and however late its gateway resends it.
 
-    Copies have the same sender and the same bytes, and hence the same date. So the table itself is the memory:
-    a batch is checked against the digests stored under its dates. A state store would have to forget messages
+    Copies have the same sender and the same bytes, and hence the same time. So the table itself is the memory:
+    a batch is checked against the digests stored around its times. A state store would have to forget messages
     after a while, and would send all copies of one message through one task.
     """
     table = lake.create(specs.UNIQUE_READINGS)
@@ -40,22 +36,20 @@ def start_unique_readings(messages: DataFrame, lake: Lake, every: str | None = N
     )
 
     def store(batch: DataFrame, label: str) -> None:
-        append_new(table, batch.distinct(), ["sender", "digest"], label)
+        append_new(table, batch.distinct(), ["sender", "digest"], "timestamp", label)
 
     return start_batches(readings, store, lake, table.spec.name, every)
 
 
-def _fold_latest(signals: DataFrame) -> DataFrame:
-    latest = signals.groupBy("deviceId", "key").agg(F.max(F.struct("timestamp", "value")).alias("latest"))
-    shard = F.pmod(F.hash("deviceId"), F.lit(LATEST_SIGNAL_SHARDS))
-    return latest.select("deviceId", "key", "latest.*", shard.alias("shard"))
+def start_latest_signals(
+    signals: DataFrame, lake: Lake, every: str | None = None, shards: int = specs.DEVICE_SHARDS
+) -> StreamingQuery:
+    """Maintain `latest_signals`: each device's newest value per key. A late row never replaces a newer one."""
+    table = lake.create(specs.sharded(specs.LATEST_SIGNALS, shards))
+    keys, ranking = ["deviceId", "key"], ["timestamp", "value"]
+    usable = signals.select(*keys, *ranking).where(present(*keys, *ranking))
 
+    def store(batch: DataFrame, _: str) -> None:
+        keep_greatest(table, batch, keys, ranking, shards)
 
-def start_latest_signals(signals: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Maintain `latest_signals`: each device's newest value per key. A late row never replaces a newer one."""
-    table = lake.create(specs.LATEST_SIGNALS)
-    columns = ("deviceId", "key", "timestamp", "value")
-    usable = signals.select(*columns).where(present(*columns))
-    return start_batches(
-        usable, lambda batch, label: accumulate(table, batch, _fold_latest, label), lake, table.spec.name, every
-    )
+    return start_batches(usable, store, lake, table.spec.name, every)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gustline.analytics.latency import EXPECTED_LATENCY_MS
 from gustline.functions.columns import present
 from gustline.functions.signals import is_angle, is_speed, speed
-from gustline.functions.times import HOUR, MINUTE, period_start, utc_date
+from gustline.functions.times import HOUR, MINUTE, period_number, period_start, utc_date
 from gustline.operators.decode import with_latency
 from gustline.storage import specs
 from gustline.storage.lake import Lake
@@ -28,11 +28,14 @@ def _fold_hours(partials: DataFrame) -> DataFrame:
         F.max("max_rpm").alias("max_rpm"),
     )
     means = {f"avg_{name}": F.try_divide(f"sum_{name}", f"n_{name}") for name in ("rpm", "angle")}
-    return totals.withColumns({**means, "date": utc_date("hour_start")})
+    return totals.withColumns({**means, "hour": period_number("hour_start", HOUR)})
 
 
 def start_turbine_hourly(turbines: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Maintain `turbine_hourly`: each turbine's rows, rotor speed range and mean blade angle per hour."""
+    """Maintain `turbine_hourly`: each turbine's rows, rotor speed range and mean blade angle per hour.
+
+    Each hour is a partition, so a micro-batch reads and rewrites only the hours that it has rows for.
+    """
     table = lake.create(specs.TURBINE_HOURLY)
     rpm, angle = speed("rpm"), F.when(is_angle("angle"), F.col("angle"))
     partials = turbines.where(present("deviceId", "timestamp")).select(
@@ -44,9 +47,11 @@ def start_turbine_hourly(turbines: DataFrame, lake: Lake, every: str | None = No
         angle.isNotNull().cast("int").alias("n_angle"),
         angle.alias("sum_angle"),
     )
-    return start_batches(
-        partials, lambda batch, label: accumulate(table, batch, _fold_hours, label), lake, table.spec.name, every
-    )
+
+    def add(batch: DataFrame, label: str) -> None:
+        accumulate(table, batch, ["deviceId", "hour_start"], _fold_hours, label)
+
+    return start_batches(partials, add, lake, table.spec.name, every)
 
 
 def start_sliding_wind(weather: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -61,7 +66,7 @@ def start_sliding_wind(weather: DataFrame, lake: Lake, every: str | None = None)
         minutes = batch.groupBy("deviceId", period_start("timestamp", MINUTE).alias("minute_start")).agg(
             F.count("*").alias("n"), F.sum("windspeed").alias("sum_windspeed"), F.max("windspeed").alias("gust")
         )
-        table.append(minutes.withColumn("date", utc_date("minute_start")), label)
+        table.append(table.clustered(minutes.withColumn("date", utc_date("minute_start"))), label)
 
     usable = weather.where(present("deviceId", "timestamp")).where(is_speed("windspeed"))
     return start_batches(usable.select("deviceId", "timestamp", "windspeed"), add, lake, table.spec.name, every)

@@ -4,7 +4,7 @@ import datetime
 import random
 from functools import cache
 
-from tests.support import MIDNIGHT, amqp_time, at, payload
+from tests.support import DAY, MIDNIGHT, amqp_time, at, payload
 
 NAN, INF = float("nan"), float("inf")
 
@@ -185,4 +185,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         draw.shuffle(rows)
-    return tables
+    delays = [0] * 8 + [-3600, 3 * DAY]
+    arrivals = [(at(seconds + draw.choice(delays)), *row) for seconds, row in zip(turbine_times, turbines, strict=True)]
+    return {**tables, "turbine_arrivals": arrivals}

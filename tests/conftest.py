@@ -34,10 +34,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def given_archive(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the archive sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def fleet_dir():
     """An archive of a realistic fleet."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_archive("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A like archive with more nulls and repeats; None if the data folder has none."""
+    return given_archive("odd") if os.path.isdir(given_archive("odd")) else None
 
 
 @pytest.fixture(scope="session")

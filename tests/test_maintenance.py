@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import nullcontext
 
 import pytest
 
@@ -12,6 +14,8 @@ from gustline.maintenance.replay import replay_date
 from gustline.sources.inputs import read_table
 from gustline.storage import specs
 from gustline.storage.files import FileSystem
+from gustline.storage.layout import Layout
+from gustline.storage.lock import ConcurrentWriteError
 from gustline.storage.table import Table
 from gustline.streaming.ingest import start_bronze_ingest
 from tests.support import DAY, assert_same_rows, at, failing, frame, kafka_message, payload, rows_of, turbine_row
@@ -64,7 +68,7 @@ def test_replay_takes_in_late_arrivals_of_its_date_only(lake, archive):
     assert lake.open(specs.TURBINE_RAW).layout.current("2025-07-08") == untouched
 
 
-@pytest.mark.parametrize("broken_step", [(FileSystem, "move", 0), (FileSystem, "move", 2), (Table, "_publish", 1)])
+@pytest.mark.parametrize("broken_step", [(FileSystem, "move", 0), (Layout, "next", 1), (Table, "_publish", 1)])
 def test_a_stopped_merge_can_be_run_again_and_spares_other_dates(spark, lake, archive, broken_step):
     table = lake.create(specs.TURBINE_RAW)
     kept = [turbine_row("a", 1), turbine_row("a", DAY), turbine_row(None, 0)]
@@ -82,6 +86,33 @@ def test_a_stopped_merge_can_be_run_again_and_spares_other_dates(spark, lake, ar
     assert table.layout.current("2025-07-10") == untouched
 
 
+@pytest.mark.parametrize("moment", [(Table, "lock"), (Layout, "next")], ids=["before the check", "before the switch"])
+@pytest.mark.parametrize("job", ["compact", "replay", "backfill"])
+def test_a_row_appended_during_a_rewrite_is_kept(spark, lake, archive, monkeypatch, job, moment):
+    archive.add("batched_messages", [kafka_message(0, 0, payload("t", 0, rpm=1.0))[:-1]])
+    start_bronze_ingest(archive.stream("batched_messages"), lake).awaitTermination()
+    table, other = lake.open(specs.TURBINE_RAW), lake.open(specs.TURBINE_RAW)
+    messages = archive.read("batched_messages")
+    rewrites = {
+        "compact": lambda: compact(table),
+        "replay": lambda: replay_date(messages, lake, at(0).date()),
+        "backfill": lambda: merge_uploads(table, messages),
+    }
+
+    def let_an_append_in(*arguments):
+        monkeypatch.undo()
+        appends.append(pool.submit(other.append, frame(spark, [turbine_row("new", 1)], specs.TURBINE_RAW.columns)))
+        wait(appends, timeout=None if moment[1] == "lock" else 1)
+        return getattr(*moment)(*arguments)
+
+    appends = []
+    monkeypatch.setattr(*moment, let_an_append_in)
+    with ThreadPoolExecutor(1) as pool, pytest.raises(ConcurrentWriteError) if moment[1] == "lock" else nullcontext():
+        rewrites[job]()
+    appends[0].result()
+    assert_same_rows(lake.open(specs.TURBINE_RAW).read().select("deviceId"), [("t",), ("new",)])
+
+
 def test_clean_and_rejected_rows_add_up_to_the_input(spark, lake, awkward_dir):
     history = read_table(spark, awkward_dir, "turbine_history")
     for _ in range(2):

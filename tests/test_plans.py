@@ -52,6 +52,11 @@ def test_rows_and_their_summaries_share_one_scan(spark, fleet_dir, name):
     assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+@pytest.mark.parametrize("name, n_fields", [("device_counts", 2), ("split_turbine", 5), ("split_weather", 6)])
+def test_only_the_needed_payload_fields_are_parsed(spark, fleet_dir, name, n_fields):
+    assert plan_of(named_queries()[name](spark, fleet_dir)).count("StructField(") == n_fields
+
+
 def test_a_date_range_prunes_partitions(spark, fleet_dir):
     plan = plan_of(tables.bronze_date_scan(spark, fleet_dir), "formatted")
     assert re.search("PartitionFilters: .*>= 2025-06-28.*<= 2025-07-02", plan)

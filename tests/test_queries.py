@@ -29,8 +29,10 @@ def comparisons(request, spark):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("kind", ["fleet", "awkward", "empty"])
-def test_query_matches_its_sql(comparisons, kind, name):
+@pytest.mark.parametrize("kind", ["fleet", "odd", "awkward", "empty"])
+def test_query_matches_its_sql(request, comparisons, kind, name):
+    if not request.getfixturevalue(f"{kind}_dir"):
+        pytest.skip(f"the data folder has no archive {kind}")
     comparisons[kind, name].result()
 
 

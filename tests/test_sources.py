@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from gustline.schemas import HUB_ENVELOPE, KAFKA_ENVELOPE
+from gustline.schemas import KAFKA_ENVELOPE, LIVE_HUB_ENVELOPE
 from gustline.sources import brokers
 from gustline.sources.inputs import stream_table
 from gustline.sources.brokers import EventHubSource, KafkaSource
@@ -54,13 +54,13 @@ def test_hub_events_become_the_hub_envelope(spark, monkeypatch):
     monkeypatch.setattr(brokers, "_encrypt_for_connector", lambda _, text: f"encrypted {len(text)}")
     columns = (
         "body binary, partition string, offset string, sequenceNumber bigint, enqueuedTime timestamp, "
-        "systemProperties map<string, string>"
+        "properties map<string, string>, systemProperties map<string, string>"
     )
-    event = (b"{}", "3", "512", 9, at(0), {"iothub-connection-device-id": "gw"})
+    event = (b"{}", "3", "512", 9, at(0), {"weatherAlert": "true"}, {"iothub-connection-device-id": "gw"})
     reader = RecordingReader(frame(spark, [event], columns))
     events = EventHubSource(CONNECTION_STRING, "analytics").stream(SimpleNamespace(readStream=reader))
-    assert events.dtypes == frame(spark, [], HUB_ENVELOPE).dtypes
-    assert rows_of(events) == [(3, 9, at(0), "gw", b"{}")]
+    assert events.dtypes == frame(spark, [], LIVE_HUB_ENVELOPE).dtypes
+    assert rows_of(events) == [(3, 9, at(0), "gw", b"{}", [("weatherAlert", "true")])]
     assert (reader.format_name, reader.given["eventhubs.consumerGroup"]) == ("eventhubs", "analytics")
     assert CONNECTION_STRING not in reader.given.values()
 

@@ -1,6 +1,8 @@
 """Tables: registration, repeatable writes, and what a failure at each step leaves behind."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,12 +10,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.storage.definition import Storage
 from gustline.storage.files import FileSystem
 from gustline.storage.lake import Lake
+from gustline.storage.layout import Layout
+from gustline.storage.lock import ConcurrentWriteError
 from gustline.storage.merge import overwrite
 from gustline.storage.scratch import materialize, scratch_folder
-from gustline.storage.specs import DEVICE_COUNTS, IOT_RAW, TURBINE_RAW
-from gustline.storage.table import ConcurrentWriteError
+from gustline.storage.specs import DEVICE_COUNTS, TURBINE_RAW
 from tests.support import DAY, assert_same_rows, at, data_files, failing, frame, in_new_catalog, turbine_row
 
 ROWS = [turbine_row("a", 0), turbine_row("b", DAY), turbine_row("c", None)]
@@ -53,7 +57,7 @@ def test_a_name_or_folder_that_belongs_to_another_table_is_refused(spark, lake,
     with pytest.raises(ValueError, match="belongs to another table"):
         Lake(spark, str(tmp_path / "elsewhere"), lake.database).create(TURBINE_RAW)
     with pytest.raises(ValueError, match="another definition"):
-        lake.create(replace(TURBINE_RAW, columns="date date, rpm double"))
+        lake.create(replace(TURBINE_RAW, columns="date date, rpm string"))
     assert_same_rows(table.read(), ROWS)
 
 
@@ -77,9 +81,9 @@ def test_an_append_of_many_files_moves_them_all(spark, table):
     assert table.read([FIRST_DAY]).count() == table.layout.count_files(str(FIRST_DAY)) == 51
 
 
-@pytest.mark.parametrize("moves_done", [0, 1, 2, 3])
-def test_an_append_that_failed_at_any_step_is_completed_by_repeating_it(lake, table, rows, moves_done):
-    with failing(FileSystem, "move", after=moves_done), pytest.raises(OSError, match="staged"):
+@pytest.mark.parametrize("broken_step", [("move", 0), ("merge", 0), ("merge", 1), ("merge", 2)])
+def test_an_append_that_failed_at_any_step_is_completed_by_repeating_it(lake, table, rows, broken_step):
+    with failing(FileSystem, *broken_step), pytest.raises(OSError, match="staged"):
         table.append(rows, "batch-1")
     lake.open(TURBINE_RAW).append(rows, "batch-1")
     assert_same_rows(table.read(), ROWS * 2)
@@ -101,15 +105,15 @@ def test_a_rewrite_that_fails_before_its_commit_changes_nothing(lake, table, row
     assert_same_rows(in_new_catalog(lake).open(TURBINE_RAW).read(), ROWS)
 
 
-@pytest.mark.parametrize("moves_done", [1, 2, 3])
-def test_a_rewrite_that_fails_midway_is_finished_and_not_applied_twice(lake, table, moves_done):
+@pytest.mark.parametrize("dates_done", [0, 1, 2])
+def test_a_rewrite_that_fails_midway_is_finished_and_not_applied_twice(lake, table, dates_done):
     def double(stored):
         return stored.union(stored)
 
-    with failing(FileSystem, "move", after=moves_done), pytest.raises(OSError, match="staged"):
+    with failing(Layout, "next", after=dates_done), pytest.raises(OSError, match="staged"):
         table.rewrite(double, label="batch-1")
     assert_same_rows(table.read(), ROWS)
-    assert_same_rows(in_new_catalog(lake).open(TURBINE_RAW).read(), [*ROWS, *ROWS[: moves_done - 1]])
+    assert_same_rows(in_new_catalog(lake).open(TURBINE_RAW).read(), [*ROWS, *ROWS[:dates_done]])
     for _ in range(2):
         lake.open(TURBINE_RAW).rewrite(double, label="batch-1")
         assert_same_rows(table.read(), ROWS * 2)
@@ -142,7 +146,7 @@ def test_a_rewrite_notices_an_append_that_came_in_between(lake, table, rows):
     with pytest.raises(ConcurrentWriteError):
         table.rewrite(slow_change)
     assert_same_rows(table.read(), ROWS * 2)
-    assert not data_files(table.layout.staging(""))
+    assert not data_files(f"{table.home}/_staging")
 
 
 def test_a_rewrite_refuses_rows_of_other_partitions(table, rows):
@@ -150,23 +154,65 @@ def test_a_rewrite_refuses_rows_of_other_partitions(table, rows):
         overwrite(table, rows, [FIRST_DAY])
 
 
-def test_a_file_sink_table_takes_no_other_writer(lake):
-    table = lake.create(IOT_RAW)
-    with pytest.raises(ValueError, match="file sink"):
-        table.append(table.read())
+def test_a_stopped_rewrite_is_not_finished_over_a_later_append(lake, table, rows):
+    with failing(Layout, "next"), pytest.raises(OSError, match="staged"):
+        table.rewrite(lambda stored: stored, label="batch-1")
+    table.append(rows)
+    with pytest.raises(ConcurrentWriteError):
+        lake.open(TURBINE_RAW).rewrite(lambda stored: stored, label="batch-1")
+    assert_same_rows(table.read(), ROWS * 2)
+
+
+def test_one_writer_at_a_time_holds_the_lock(table):
+    def hold(_):
+        with table.lock():
+            holders.append(1)
+            time.sleep(0.02)
+            n_holders = len(holders)
+            holders.pop()
+        return n_holders
+
+    holders = []
+    with ThreadPoolExecutor(4) as pool:
+        assert set(pool.map(hold, range(12))) == {1}
 
 
-def test_a_writer_removes_only_superseded_versions_of_its_own(spark, lake, monkeypatch):
-    monkeypatch.setattr("gustline.storage.files.GRACE_SECONDS", 0)
-    overwrite(lake.create(DEVICE_COUNTS), frame(spark, [("a", 0)], DEVICE_COUNTS.columns))
-    table = lake.open(DEVICE_COUNTS)
-    for n in range(1, 5):
+def test_the_lock_of_a_dead_writer_runs_out(table, rows, monkeypatch):
+    monkeypatch.setattr("gustline.storage.lock.LEASE_SECONDS", 3)
+    abandoned = table.lock().__enter__()
+    table.append(rows)
+    with pytest.raises(TimeoutError):
+        abandoned.renew()
+
+
+@pytest.mark.parametrize("followable, files_left", [(True, 3), (False, 2)])
+def test_a_run_removes_only_replaced_files_of_its_own(spark, lake, monkeypatch, followable, files_left):
+    table = replace(lake, storage=Storage(followable=followable, grace_seconds=0)).create(DEVICE_COUNTS)
+    with monkeypatch.context() as earlier:
+        earlier.setattr("gustline.storage.table._RUN", "earlier")
+        table.append(frame(spark, [("a", 0)], DEVICE_COUNTS.columns))
+    foreign = data_files(table.home)
+    table.append(frame(spark, [("a", 1)], DEVICE_COUNTS.columns))
+    for n in range(2, 5):
         overwrite(table, frame(spark, [("a", n)], DEVICE_COUNTS.columns))
-    versions = Path(lake.path("gold", "device_counts", "_versions", "rows")).iterdir()
-    assert sorted(int(version.name) for version in versions) == [1, 4, 5]
+    assert foreign.items() <= data_files(table.home).items() and len(data_files(table.home)) == files_left
+    assert not list(Path(lake.root).glob("gold/*/_staging/*/*"))
     assert_same_rows(table.read(), [("a", 4)])
 
 
+def test_a_short_run_has_its_replaced_files_removed_when_it_ends(table, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(FileSystem, "remove_at_exit", lambda _, path: at_exit.append(path))
+    for _ in range(3):
+        table.rewrite(lambda stored: stored, [FIRST_DAY])
+    assert at_exit == table.layout.superseded()[1:] and len(at_exit) == 2
+
+
+def test_a_table_that_keeps_no_appended_files_refuses_followers(lake):
+    with pytest.raises(ValueError, match="follower"):
+        replace(lake, storage=Storage(followable=False)).create(TURBINE_RAW).follow()
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, rows):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     stored = materialize(rows, "test")

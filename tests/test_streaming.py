@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from gustline.plans import expected
 from gustline.plans.ingest import stacked
 from gustline.sources.inputs import stream_table
 from gustline.storage import specs
+from gustline.storage.definition import Storage
 from gustline.storage.table import Table
 from gustline.streaming import alerts, anomalies, counts, flows, ingest, sessions, signals, statistics
 from gustline.streaming.runner import await_all, await_first_data
@@ -60,6 +62,7 @@ JOBS = {
     "stream_sliding_wind": (statistics.start_sliding_wind, "weather_history", statistics.sliding_wind),
     "stream_latency_monitor": (statistics.start_latency_monitor, "kafka_messages", stored(specs.LATENCY_BY_MINUTE)),
     "stream_device_sessions": (sessions.start_sessions, "hub_events", sessions.device_sessions),
+    "stream_alert_transitions": (alerts.start_alert_transitions, "kafka_messages", stored(specs.ALERT_TRANSITIONS)),
     "stream_alert_confirmation": (alerts.start_alert_confirmation, "kafka_messages", alerts.alert_confirmations),
 }
 
@@ -182,8 +185,8 @@ def test_a_follower_sees_each_row_once_although_the_table_is_compacted(lake, arc
     assert_as_stated(stacked(lake), "hub_ingest_to_bronze", archive)
 
 
-def test_an_ingest_that_compacts_keeps_few_files_and_every_row_for_followers(lake, archive, monkeypatch):
-    monkeypatch.setattr("gustline.storage.files.GRACE_SECONDS", 0)
+def test_an_ingest_that_compacts_keeps_few_files_and_every_row_for_followers(lake, archive):
+    lake = replace(lake, storage=Storage(grace_seconds=0))
     for offset in range(6):
         archive.add("kafka_messages", [kafka_message(offset, 0, payload("t", offset, rpm=1.0))])
     file_by_file = stream_table(lake.spark, archive.path, "kafka_messages", batch_bytes=1)
@@ -249,6 +252,31 @@ def test_alert_states_survive_restarts_and_each_change_is_delivered_once(lake, a
     assert_as_stated(lake.read(specs.ALERT_TRANSITIONS), "stream_alert_transitions", archive)
 
 
+@pytest.mark.parametrize(
+    "late, expected",
+    [((DAY, b"false"), [(0, True), (DAY, False), (2 * DAY, True)]), ((-DAY, b"true"), [(-DAY, True)])],
+)
+def test_a_flag_from_earlier_in_the_log_adds_or_withdraws_transitions(lake, archive, late, expected):
+    for delivery in ([(0, b"true"), (2 * DAY, b"true")], [late]):
+        messages = [kafka_message(place, place, payload("t", 0), weatherAlert=flag) for place, flag in delivery]
+        archive.add("kafka_messages", messages)
+        alerts.start_alert_transitions(archive.stream("kafka_messages"), lake).awaitTermination()
+    assert_same_rows(lake.read(specs.ALERT_TRANSITIONS).select("msg_offset", "raised"), expected)
+    assert rows_of(lake.read(specs.ALERT_STATES).select("msg_offset", "raised")) == [(2 * DAY, True)]
+
+
+def test_the_properties_of_hub_messages_serve_as_headers(lake, archive):
+    archive.add("hub_events", [kafka_message(0, 0, payload("t", 0, rpm=1.0))[:-1]])
+    properties = F.expr("map('equipmentAlert', 'true', 'weatherAlert', 'True')")
+    events = archive.stream("hub_events").withColumn("properties", properties)
+    jobs = (alerts.start_raised_alerts, alerts.start_alert_transitions, alerts.start_alert_confirmation)
+    await_all([start(events, lake) for start in (*jobs, ingest.start_raw_landing)])
+    assert rows_of(lake.read(specs.RAISED_ALERTS).select("alert", "rpm")) == [("equipmentAlert", 1.0)]
+    assert rows_of(lake.read(specs.ALERT_TRANSITIONS).select("alert", "raised")) == [("equipmentAlert", True)]
+    assert alerts.alert_confirmations(lake).count() == 1
+    assert rows_of(lake.read(specs.IOT_RAW).select("headers.value")) == [([b"true", b"True"],)]
+
+
 def test_weather_from_a_later_batch_revises_the_verdict_across_midnight(lake, archive):
     batches = [
         [kafka_message(0, -5, payload("WeatherCapture", 0, temperature=25.0))],
@@ -285,6 +313,8 @@ def test_a_closed_window_is_appended_once_and_leaves_no_state(lake, archive):
         archive.add("turbine_history", [turbine_row("t", second) for second in seconds])
         query = counts.start_closed_window_counts(archive.stream("turbine_history"), lake)
         query.awaitTermination()
+        lose_last_commit(lake)
+    counts.start_closed_window_counts(archive.stream("turbine_history"), lake).awaitTermination()
     closed = lake.read(specs.CLOSED_WINDOW_COUNTS).select("window_start", "n")
     assert_same_rows(closed, [(at(0), 2), (at(10), 2), (at(70), 1)])
     assert lake.spark.read.format("statestore").load(lake.checkpoint("closed_window_counts")).count() == 1
