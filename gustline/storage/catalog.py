@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from gustline.storage.definition import Definition
 
@@ -22,23 +22,40 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(folder)}")
 
 
-def declare_table(spark: SparkSession, table: str, definition: Definition, home: str, folder: str) -> None:
-    """Create an external table over a folder in `home`, or bring it up to date with its definition."""
+def _describe(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+
+
+def _missing_columns(known: dict, definition: Definition) -> list[StructField]:
+    names = {column["name"] for column in known["columns"]}
+    return [field for field in StructType.fromDDL(definition.spec.columns) if field.name not in names]
+
+
+def create_table(spark: SparkSession, table: str, definition: Definition, folder: str) -> None:
+    """Create an external table over the folder."""
     spec, file_format = definition.spec, definition.storage.format
-    if spark.catalog.tableExists(table):
-        known = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
-        if not f"{known.get('location', '')}/".startswith(f"{home}/"):
-            raise ValueError(f"cannot register {home}: the name {table} belongs to another table")
-        if known["provider"] == file_format:
-            names = {column["name"] for column in known["columns"]}
-            if added := [field for field in StructType.fromDDL(spec.columns) if field.name not in names]:
-                spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
-            return
-        drop_table(spark, table)
     statement = f"CREATE TABLE IF NOT EXISTS {table} ({spec.columns}) USING {file_format} LOCATION {_literal(folder)}"
     spark.sql(f"{statement} PARTITIONED BY ({spec.partition})" if spec.partition else statement)
 
 
+def is_up_to_date(spark: SparkSession, table: str, definition: Definition, home: str) -> bool:
+    """Whether an existing table, which must lie in `home`, has the definition's format and columns."""
+    known = _describe(spark, table)
+    if not f"{known.get('location', '')}/".startswith(f"{home}/"):
+        raise ValueError(f"cannot register {home}: the name {table} belongs to another table")
+    return known["provider"] == definition.storage.format and not _missing_columns(known, definition)
+
+
+def update_table(spark: SparkSession, table: str, definition: Definition, folder: str) -> None:
+    """Give an existing table the definition's further columns, or its other format and folder."""
+    known = _describe(spark, table)
+    if known["provider"] != definition.storage.format:
+        drop_table(spark, table)
+        create_table(spark, table, definition, folder)
+    elif missing := _missing_columns(known, definition):
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(missing).toDDL()})")
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     """Forget an external table. Its files stay."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")

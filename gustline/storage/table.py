@@ -51,9 +51,15 @@ class Table:
         """Make the table and all its partitions known to SQL. Doing so again changes nothing."""
         if not self._files.exists(self.home):
             raise FileNotFoundError(f"cannot register {self.name}: there is no folder {self.home}")
+        if (definition := self._stored_definition()) != self.definition:
+            self._adopt(definition)
         location = self.path if self.spec.partition else self.layout.current(None)
-        self._files.make_folder(location)
-        catalog.declare_table(self.spark, self.name, self.definition, self.home, location)
+        if not self.spark.catalog.tableExists(self.name):
+            self._files.make_folder(location)
+            catalog.create_table(self.spark, self.name, definition, location)
+        elif not catalog.is_up_to_date(self.spark, self.name, definition, self.home):
+            with self.lock():
+                catalog.update_table(self.spark, self.name, definition, location)
         self._publish(self.layout.partitions())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
@@ -186,8 +192,7 @@ class Table:
 
     def _stage(self, label: str | None, write: Callable[[str], None]) -> tuple[str, bool]:
         """Write a change unless that was done under this label; return its folder and whether it was written now."""
-        if (definition := self._stored_definition()) != self.definition:
-            self._adopt(definition)
+        if self._stored_definition() != self.definition:
             self.register()
         attempt = f"{self.home}/_staging/attempts/{uuid.uuid4().hex}"
         staged = f"{self.home}/_staging/{label}" if label else f"{attempt}-complete"

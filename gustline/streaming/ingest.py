@@ -10,6 +10,7 @@ micro-batches, once that has gathered so many small files.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +23,7 @@ from gustline.storage.definition import TableSpec
 from gustline.storage.lake import Lake
 from gustline.storage.layout import Partition
 from gustline.storage.merge import cached, touched_partitions
-from gustline.streaming.runner import start_appending, start_batches
+from gustline.streaming.runner import side_by_side, start_appending, start_batches
 
 # Is told a table's name and the number of files that a micro-batch added to each of its dates.
 WriteListener = Callable[[str, Mapping[Partition, int]], None]
@@ -41,17 +42,24 @@ def start_fan_out(
     """Append one stream to all tables of a route."""
     tables = {spec: lake.create(spec) for spec in route.tables}
 
+    def store_in(spec: TableSpec, batch: DataFrame, label: str) -> None:
+        table, rows = tables[spec], route.tables[spec](batch)
+        # Compaction goes by numbers of rows, so its files must be cut by those and not by bytes.
+        grouped = packed(table, rows, rows_per_file) if compact_after else table.clustered(rows)
+        added = table.append(grouped, label, rows_per_file)
+        if on_write:
+            on_write(spec.name, added)
+        if compact_after:
+            compact_crowded(table, touched_partitions(table, rows), compact_after, rows_per_file)
+
     def store(batch: DataFrame, label: str) -> None:
+        if len(tables) == 1 and not compact_after:
+            store_in(*tables, batch, label)
+            return
         with cached(batch):
-            for spec, table in tables.items():
-                rows = route.tables[spec](batch)
-                # Compaction goes by numbers of rows, so its files must be cut by those and not by bytes.
-                grouped = packed(table, rows, rows_per_file) if compact_after else table.clustered(rows)
-                added = table.append(grouped, label, rows_per_file)
-                if on_write:
-                    on_write(spec.name, added)
-                if compact_after:
-                    compact_crowded(table, touched_partitions(table, rows), compact_after, rows_per_file)
+            # Filled beforehand, or writes that run side by side could each read the source.
+            batch.write.format("noop").mode("overwrite").save()
+            side_by_side(lake.spark, [partial(store_in, spec, batch, label) for spec in tables])
 
     return start_batches(route.decode(messages), store, lake, name, every)
 

@@ -4,8 +4,10 @@ import logging
 import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -73,6 +75,14 @@ def start_appending(stream: DataFrame, lake: Lake, spec: TableSpec, every: str |
     return start_batches(stream, lambda rows, label: table.append(table.clustered(rows), label), lake, spec.name, every)
 
 
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], None]]) -> None:
+    """Run the steps of a micro-batch at once, in jobs that stop with the stream; raise only when all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
 def await_first_data(query: StreamingQuery, timeout: float) -> None:
     """Wait until a stream has stored rows or has ended; raise its error if it fails, or `TimeoutError`."""
     deadline = time.monotonic() + timeout

@@ -1,5 +1,6 @@
 """A lake that changes while it is in use: further routes, new signals and devices, another file format."""
 
+import datetime
 import json
 from dataclasses import asdict, replace
 
@@ -12,14 +13,18 @@ from gustline.maintenance.compaction import compact
 from gustline.maintenance.release import release_quarantined
 from gustline.maintenance.replay import replay_date
 from gustline.operators.route import DEVICE_SCHEMAS, DeviceSchema
+from gustline.plans import expected
+from gustline.plans.tables import bronze_format_migration
 from gustline.storage import catalog, specs
 from gustline.storage.definition import Definition, Storage
 from gustline.storage.layout import Layout
 from gustline.storage.lock import ConcurrentWriteError
 from gustline.storage.table import Table
 from gustline.streaming import counts, flows, ingest
+from tests.awkward import awkward_tables
 from tests.support import (
     DAY,
+    assert_matches_sql,
     assert_same_rows,
     at,
     failing,
@@ -129,6 +134,18 @@ def test_a_format_that_changes_values_is_refused(lake, table):
     assert formats_of(lake.find("turbine_raw")) == {"parquet"}
 
 
+def test_orc_takes_all_awkward_rows_but_those_in_the_last_second_of_1969(spark, awkward_dir, archive):
+    def is_shifted_by_orc(value):
+        return isinstance(value, datetime.datetime) and f"{value}".startswith("1969-12-31 23:59:59.")
+
+    with pytest.raises(ValueError, match="does not keep"):
+        bronze_format_migration(spark, awkward_dir)
+    for name in ("turbine_history", "weather_history", "hub_events"):
+        archive.add(name, [row for row in awkward_tables()[name] if not any(map(is_shifted_by_orc, row))])
+    statement = expected.statements()["bronze_format_migration"]
+    assert_matches_sql(bronze_format_migration(spark, archive.path), statement, archive.path)
+
+
 def test_a_move_gives_way_to_an_append(spark, lake, table, monkeypatch):
     def append_meanwhile(_):
         monkeypatch.undo()

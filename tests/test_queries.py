@@ -10,6 +10,9 @@ from tests.support import assert_matches_sql, rows_of
 
 QUERIES = named_queries()
 STATEMENTS = expected.statements()
+CASES = [(kind, name) for kind in ("fleet", "odd", "awkward", "empty") for name in STATEMENTS]
+# The awkward archive has a time that ORC cannot hold; test_evolution.py runs this case with and without it.
+CASES.remove(("awkward", "bronze_format_migration"))
 
 
 @pytest.fixture(scope="module")
@@ -28,8 +31,7 @@ def comparisons(request, spark):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("kind", ["fleet", "odd", "awkward", "empty"])
+@pytest.mark.parametrize("kind, name", CASES)
 def test_query_matches_its_sql(request, comparisons, kind, name):
     if not request.getfixturevalue(f"{kind}_dir"):
         pytest.skip(f"the data folder has no archive {kind}")
