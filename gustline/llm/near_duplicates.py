@@ -7,8 +7,10 @@ a few minwise tokens, and documents that agree on them meet in a node. Then:
    group of near copies at a cost in proportion to its size.
 2. A node whose documents are all connected by now is finished. One with few documents outside its largest
    component is compared exhaustively. Any other branches again, down to a depth at which all are compared.
+3. Documents that keep meeting are too alike for branching to part them. Their nodes are pooled and compared once.
 
 Texts are compared in cells of bounded size, on their full sets, so a node of any size is shared among many tasks.
+The costly case is a large group whose members fall just short of being linked: its pairs must all be refuted.
 """
 
 import math
@@ -19,7 +21,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.clusters import unite, with_components
@@ -39,6 +41,9 @@ _MAX_TOKENS = 8
 # A node has enough branches for such a pair to stay together on this many, on average.
 _SHARED_BRANCHES = 1.6
 
+# Nodes are pooled if comparing them one by one would take this many times the comparisons of the pool.
+_POOLING_GAIN = 2
+
 
 @dataclass(frozen=True)
 class ChosenPath:
@@ -53,7 +58,7 @@ class ChosenPath:
     shingle_words: int = 5
     min_percent: int = 80
     recall: float = 0.999
-    depth: int = 3
+    depth: int = 5
     node_size: int = 256
     block_size: int = 64
 
@@ -125,14 +130,10 @@ def _links_in(cells: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFra
     return map_groups(filled, ["cell"], partial(_link_cell, search=search), "one bigint, other bigint")
 
 
-def _block_count(weight: str, search: ChosenPath) -> Column:
-    """A power of two, so that the much alike nodes of different trees are cut alike and can share their cells."""
-    return F.pow(2, F.ceil(F.log2(F.ceil(F.col(weight) / search.block_size)))).cast("bigint")
-
-
 def _pivot_cells(members: DataFrame, search: ChosenPath) -> DataFrame:
     """Cells that each hold a node's pivot and one block of its documents."""
-    blocks = _block_count("total", search)
+    # A power of two, so that the much alike nodes of different trees are cut alike and share their cells.
+    blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("total") / search.block_size)))).cast("bigint")
     cell = F.xxhash64("pivot", blocks, F.pmod(F.xxhash64("doc_id", "pivot"), blocks))
     others = members.where(F.col("doc_id") != F.col("pivot"))
     return others.select(cell.alias("cell"), F.explode(F.array("doc_id", "pivot")).alias("doc_id"))
@@ -140,24 +141,37 @@ def _pivot_cells(members: DataFrame, search: ChosenPath) -> DataFrame:
 
 def _in_mixed_nodes(members: DataFrame) -> DataFrame:
     """The members of nodes with several components, with the weights `inside` and `outside` the `largest` one."""
-    components = members.groupBy("node", "component").agg(
-        F.sum("weight").alias("inside"), F.min("doc_id").alias("leader")
-    )
+    components = members.groupBy("node", "component").agg(F.sum("weight").alias("inside"))
     nodes = components.groupBy("node").agg(
-        F.max(F.struct("inside", F.col("component").alias("largest"), "leader")).alias("top"),
+        F.max(F.struct("inside", F.col("component").alias("largest"))).alias("top"),
         (F.sum("inside") - F.max("inside")).alias("outside"),
     )
-    return join_summary(members, nodes.where(F.col("outside") > 0).select("node", "top.*", "outside"), ["node"])
+    mixed = nodes.where(F.col("outside") > 0).select("node", "top.*", "outside")
+    return materialize(join_summary(members, mixed, ["node"]), "nodes")
+
+
+def _with_pools(members: DataFrame) -> DataFrame:
+    """Make one node, marked `is_pool`, of the nodes around one largest component if they overlap enough."""
+    pairs = F.sum(F.col("weight") * F.col("outside").cast("double"))
+    documents = members.groupBy("largest", "doc_id", "weight", "component").agg(pairs.alias("pairs"))
+    is_inner = F.col("component") == F.col("largest")
+    inside, outside = F.sum(F.when(is_inner, F.col("weight"))), F.sum(F.when(~is_inner, F.col("weight")))
+    pool = F.struct(F.xxhash64("largest").alias("node"), inside.alias("inside"), outside.alias("outside"))
+    gain = F.sum("pairs") / outside / (inside + outside)
+    pools = documents.groupBy("largest").agg(F.when(gain >= _POOLING_GAIN, pool).alias("pool")).dropna()
+    regrouped = {name: F.coalesce(F.col("pool")[name], name) for name in ("node", "inside", "outside")}
+    pooled = join_summary(members, pools, ["largest"], "left")
+    return pooled.withColumns({**regrouped, "is_pool": F.col("pool").isNotNull()}).drop("pool").distinct()
 
 
-def _exhaustive_cells(members: DataFrame, shared_by: str, search: ChosenPath) -> DataFrame:
+def _exhaustive_cells(members: DataFrame, search: ChosenPath) -> DataFrame:
     """Cells of two blocks, in which any two documents of a node meet unless both are of its largest component."""
-    outer, inner = F.ceil(F.col("outside") / search.block_size), _block_count("inside", search)
+    outer, inner = (F.ceil(F.col(weight) / search.block_size) for weight in ("outside", "inside"))
     is_inner, lot = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
     block = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     paired = members.withColumn("partner", F.explode(partners)).where(F.col("partner") != block)
-    cell = F.xxhash64(shared_by, outer, inner, F.least(block, "partner"), F.greatest(block, "partner"))
+    cell = F.xxhash64("node", outer, inner, F.least(block, "partner"), F.greatest(block, "partner"))
     return paired.select(cell.alias("cell"), "doc_id")
 
 
@@ -173,10 +187,10 @@ def _branch(members: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFra
 def _leaf_cells(members: DataFrame, texts: DataFrame, search: ChosenPath) -> Iterator[DataFrame]:
     """Level by level, the cells of the nodes that do not branch."""
     for level in range(1, search.depth + 1):
-        is_crowded = (F.col("outside") > search.node_size) & F.lit(level < search.depth)
-        mixed, n_crowded = materialize_and_measure(_in_mixed_nodes(members), "nodes", F.count_if(is_crowded))
-        # A document leads one top node per tree at most, which bounds the cells that its nodes share.
-        yield _exhaustive_cells(mixed.where(~is_crowded), "leader" if level == 1 else "node", search)
+        is_crowded = (F.col("outside") > search.node_size) & ~F.col("is_pool") & F.lit(level < search.depth)
+        mixed = _with_pools(_in_mixed_nodes(members))
+        mixed, n_crowded = materialize_and_measure(mixed, "pools", F.count_if(is_crowded))
+        yield _exhaustive_cells(mixed.where(~is_crowded), search)
         if not n_crowded:
             return
         members = _branch(mixed.where(is_crowded), texts, search)

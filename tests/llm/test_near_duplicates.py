@@ -32,21 +32,33 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert_same_rows(result, near_duplicates_by_all_pairs(rows, width=2))
 
 
-def test_crowded_nodes_branch_and_lose_no_link(spark):
+@pytest.mark.parametrize("own_words, branches", [((60, 100), True), ((7, 25), False)], ids=["branched", "pooled"])
+def test_crowded_nodes_lose_no_link(spark, own_words, branches):
     chance = random.Random(2)
     template, chain = made_up_words(chance, 80), [made_up_words(chance, 100)]
     for _ in range(25):
         chain.append(edited(chance, chain[-1], 4))
-    texts = chain + [template + made_up_words(chance, chance.randint(7, 25)) for _ in range(200)]
+    crowd = [template + made_up_words(chance, chance.randint(*own_words)) for _ in range(200)]
+    texts = chain + crowd + [edited(chance, words, 6) for words in crowd[:60]]
     chance.shuffle(texts)
     rows = [(number, " ".join(words)) for number, words in enumerate(texts)]
-    search = ChosenPath(shingle_words=2, depth=2, node_size=24, block_size=24)
+    search = ChosenPath(shingle_words=2, depth=3, node_size=16, block_size=16)
     with mock.patch.object(near_duplicates, "_branch", wraps=near_duplicates._branch) as branch:
         result = find_near_duplicates(documents(spark, rows), search)
-    assert branch.called
+    assert branch.called or not branches
     assert_same_rows(result, near_duplicates_by_all_pairs(rows, width=2))
 
 
+def test_the_unlinked_fringe_of_a_large_group_is_compared_with_it_once(spark):
+    chance = random.Random(7)
+    template = made_up_words(chance, 200)
+    rows = [(number, " ".join(edited(chance, template, 1 if number % 5 else 14))) for number in range(2500)]
+    with mock.patch.object(near_duplicates, "_links_in", wraps=near_duplicates._links_in) as compare:
+        result = find_near_duplicates(documents(spark, rows), ChosenPath(shingle_words=2))
+    assert 490 < result.where("kept").count() <= 501
+    assert compare.call_args.args[0].count() < 2 * 8 * len(rows)
+
+
 def test_a_large_group_is_compared_in_few_small_cells(spark):
     chance = random.Random(3)
     template = made_up_words(chance, 200)
