@@ -6,6 +6,7 @@ n_chars), `pages` (page_id, url, html), `embeddings` (vec_id, embedding) and `be
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +50,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used: by the longest site `rule` that fits, and else by the blocked words."""
-    sites = [(SITE_ANCHOR + rule, verdict) for rule, verdict in SITE_RULES.items()]
-    words = [(pattern, BLOCK) for pattern in word_patterns(BLOCKED_WORDS)]
-    rules = spark.createDataFrame(sites + words, "pattern string, verdict string")
+    verdicts = {SITE_ANCHOR + rule: verdict for rule, verdict in SITE_RULES.items()}
+    verdicts |= dict.fromkeys(word_patterns(BLOCKED_WORDS), BLOCK)
+    rules = spark.createDataFrame(pa.table({"pattern": list(verdicts), "verdict": list(verdicts.values())}))
     judged = judge_urls(read_corpus_table(spark, folder, "pages").select("page_id", "url"), rules)
     pattern = F.col("pattern")
     rule = F.when(pattern.startswith(SITE_ANCHOR), F.substr(pattern, F.lit(len(SITE_ANCHOR) + 1)))
