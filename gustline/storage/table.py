@@ -183,7 +183,11 @@ class Table:
     def _write(self, rows: DataFrame, folder: str, kind: str, rows_per_file: int) -> None:
         given = {name.lower() for name in rows.columns}
         columns = [F.col(f.name) if f.name.lower() in given else F.lit(None).cast(f.dataType) for f in self.schema]
-        options = {"mapreduce.output.basename": f"{kind}-{_RUN}", "maxRecordsPerFile": rows_per_file}
+        options = {
+            "mapreduce.output.basename": f"{kind}-{_RUN}",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+            "maxRecordsPerFile": rows_per_file,
+        }
         writer = rows.select(columns).toDF(*self.schema.names).write.format(self.storage.format).options(**options)
         if self.spec.partition:
             writer.partitionBy(self.spec.partition).save(folder)
