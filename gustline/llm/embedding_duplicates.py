@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.numbers import is_finite
+from gustline.functions.numbers import floor_div, is_finite
 from gustline.llm.clusters import unite, with_components
 from gustline.llm.tasks import Columns, map_batches, map_groups
 from gustline.llm.words import bounds_of
@@ -30,7 +31,10 @@ from gustline.operators.joins import join_summary
 from gustline.storage.scratch import materialize, materialize_and_measure
 
 GRID_AXES = 8
-BLOCK_BYTES = 2 * 1024**2
+
+# A block is sent to every block near it, so larger blocks mean less shuffle. A task holds two, which travel in chunks.
+BLOCK_BYTES = 32 * 1024**2
+_CHUNK_BYTES = 1024**2
 
 # The axes are sought among this many leading components, which bounds their covariance matrix.
 _MAX_AXIS_COMPONENTS = 1024
@@ -82,37 +86,61 @@ def principal_axes(points: DataFrame, width: int, n_axes: int) -> tuple[np.ndarr
     return mean, np.linalg.eigh(products - np.outer(mean, mean)).eigenvectors[:, ::-1][:, :n_axes]
 
 
-def _project(batches: Iterator[pa.RecordBatch], mean: np.ndarray, axes: np.ndarray) -> Iterator[Columns]:
-    """Add grid coordinates. The first is the vector's size, scaled so that other sizes lie beyond any epsilon."""
+class _Grid(NamedTuple):
+    """Cells of width `epsilon` along the `axes` through the `mean`."""
+
+    mean: np.ndarray
+    axes: np.ndarray
+    epsilon: float
+
+    def positions(self, embeddings: pa.Array) -> np.ndarray:
+        """Each vector's coordinates. The first is its size, scaled so that other sizes lie beyond any epsilon."""
+        sizes = pc.list_value_length(embeddings).to_numpy()
+        return np.column_stack([4.0 * sizes, (_unit_rows(embeddings, len(self.mean)) - self.mean) @ self.axes])
+
+
+def _project(batches: Iterator[pa.RecordBatch], grid: _Grid) -> Iterator[Columns]:
     for batch in batches:
-        sizes = pc.list_value_length(batch["embedding"]).to_numpy()
-        positions = np.column_stack([4.0 * sizes, (_unit_rows(batch["embedding"], len(mean)) - mean) @ axes])
-        yield *batch.columns, list(positions)
+        yield *batch.columns, list(grid.positions(batch["embedding"]))
 
 
-def _cut_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Columns]:
-    """Pack a sorted partition into numbered blocks of equally long vectors, each with its bounding box."""
-    number = 0
+def _serialized(points: pa.RecordBatch) -> bytes:
+    data = pa.BufferOutputStream()
+    with pa.ipc.new_stream(data, points.schema) as writer:
+        writer.write(points)
+    return data.getvalue().to_pybytes()
+
+
+def _cut_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[Columns]:
+    """Pack a sorted partition into chunks of equally long vectors, each with the bytes up to its end and its box."""
+    part, n_bytes = TaskContext.get().partitionId(), 0
     for batch in batches:
         positions = batch["position"].flatten().to_numpy().reshape(len(batch), -1)
-        for start, end in pairwise([*np.flatnonzero(np.diff(positions[:, 0], prepend=0)), len(batch)]):
-            n_blocks = min(math.ceil(batch[start:end].nbytes / block_bytes), end - start)
-            for first, last in pairwise(start + (end - start) * np.arange(n_blocks + 1) // n_blocks):
-                data = pa.BufferOutputStream()
-                with pa.ipc.new_stream(data, batch.schema) as writer:
-                    writer.write(batch[first:last])
+        points, sizes = batch.drop_columns("position"), pc.list_value_length(batch["embedding"]).to_numpy()
+        for start, end in pairwise([*np.flatnonzero(np.diff(sizes, prepend=0)), len(batch)]):
+            n_chunks = min(math.ceil(points[start:end].nbytes / chunk_bytes), end - start)
+            for first, last in pairwise(start + (end - start) * np.arange(n_chunks + 1) // n_chunks):
+                n_bytes += points[first:last].nbytes
                 low, high = positions[first:last].min(axis=0), positions[first:last].max(axis=0)
-                yield [TaskContext.get().partitionId()], [number], [low], [high], [data.getvalue().to_pybytes()]
-                number += 1
+                yield [part], [n_bytes], [sizes[first]], [low], [high], [_serialized(points[first:last])]
 
 
-def _grid_blocks(points: DataFrame, mean: np.ndarray, axes: np.ndarray, epsilon: float, block_bytes: int) -> DataFrame:
+def _grid_blocks(points: DataFrame, grid: _Grid, block_bytes: int) -> tuple[DataFrame, int]:
+    """The points in grid `order` as chunks, each with the `place` of its block; and the number of places."""
     ddl = f"{points.schema.toNullable().toDDL()}, position array<double>"
-    placed = map_batches(points, partial(_project, mean=mean, axes=axes), ddl)
-    order = (F.transform("position", lambda value: F.floor(value / epsilon)), F.col("position")[1], "point")
+    placed = map_batches(points, partial(_project, grid=grid), ddl)
+    order = (F.transform("position", lambda value: F.floor(value / grid.epsilon)), F.col("position")[1], "point")
     in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    ddl = "part bigint, number bigint, low array<double>, high array<double>, data binary"
-    return materialize(map_batches(in_order, partial(_cut_blocks, block_bytes=block_bytes), ddl), "blocks")
+    ddl = "part bigint, end bigint, size int, low array<double>, high array<double>, data binary"
+    cut = partial(_cut_chunks, chunk_bytes=min(block_bytes, _CHUNK_BYTES))
+    chunks = materialize(map_batches(in_order, cut, ddl), "chunks")
+
+    n_parts, stride = chunks.agg(F.max("part") + 1, F.max("end")).first()
+    # So many blocks make two pairs for each core.
+    least_blocks = math.isqrt(4 * points.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = max(math.ceil(n_parts * stride / block_bytes), least_blocks)
+    ordered = chunks.withColumn("order", F.col("part") * stride + F.col("end") - 1)
+    return ordered.withColumn("place", floor_div(F.col("order"), math.ceil(n_parts * stride / n_blocks))), n_blocks
 
 
 def near_block_pairs(blocks: DataFrame, last_place: int, n_coordinates: int, epsilon: float) -> DataFrame:
@@ -158,30 +186,60 @@ def near_intervals(positions: np.ndarray, one: range, other: range, epsilon: flo
         yield from near_intervals(positions, *pair, epsilon)
 
 
-def _link_blocks(batches: Iterator[pa.RecordBatch], min_cosine: float, epsilon: float) -> Iterator[Columns]:
-    """Count the links within one block or between two, and name for each linked point one that it is connected to."""
-    blocks = [pa.ipc.open_stream(data.as_py()).read_next_batch() for batch in batches for data in batch["data"]]
-    points = pa.concat_batches(blocks)
-    n = len(points)
-    values, _, norms = _scaled(points["embedding"])
-    vectors, positions = values.reshape(n, -1), points["position"].flatten().to_numpy().reshape(n, -1)
-    rough = (vectors / norms[:, None]).astype(np.float32)
-    copies, n_links, roots = points["copies"].to_numpy(), np.zeros(n, np.int64), np.arange(n)
-    intervals = range(len(blocks[0])), range(n - len(blocks[-1]), n)
-    for left, right in near_intervals(np.asfortranarray(positions), *intervals, epsilon):
+def _cosines(ones: pa.Array, others: pa.Array) -> np.ndarray:
+    """The cosines, in double precision, between two lists of equally long vectors."""
+    (left, _, left_norms), (right, _, right_norms) = _scaled(ones), _scaled(others)
+    return left.reshape(len(ones), -1) @ right.reshape(len(others), -1).T / np.outer(left_norms, right_norms)
+
+
+def _similar_pairs(
+    embeddings: pa.Array, one: range, other: range, grid: _Grid, min_cosine: float
+) -> Iterator[np.ndarray]:
+    """The links between two intervals as two rows of indices, about as many at a time as there are vectors."""
+    n, size = len(embeddings), len(embeddings[0])
+    rough, positions = np.empty((n, size), np.float32), np.empty((n, grid.axes.shape[1] + 1), order="F")
+    for start in range(0, n, _LEAF_VECTORS):
+        leaf = slice(start, start + _LEAF_VECTORS)
+        rough[leaf], positions[leaf] = _unit_rows(embeddings[leaf], size), grid.positions(embeddings[leaf])
+    found, n_found = [], 0
+    for left, right in near_intervals(positions, one, other, grid.epsilon):
         is_close = rough[left] @ rough[right].T >= min_cosine - _SLACK
         if left == right:
             is_close = np.triu(is_close, 1)
         if not is_close.any():
             continue
         rows, columns = np.flatnonzero(is_close.any(axis=1)), np.flatnonzero(is_close.any(axis=0))
-        ones, others = left.start + rows, right.start + columns
-        cosines = vectors[ones] @ vectors[others].T / np.outer(norms[ones], norms[others])
-        one, other = np.nonzero(is_close[np.ix_(rows, columns)] & (cosines >= min_cosine))
-        one, other = ones[one], others[other]
-        np.add.at(n_links, one, copies[other])
-        np.add.at(n_links, other, copies[one])
-        unite(roots, one, other)
+        cosines = _cosines(embeddings[left].take(rows), embeddings[right].take(columns))
+        row, column = np.nonzero(is_close[np.ix_(rows, columns)] & (cosines >= min_cosine))
+        found.append([left.start + rows[row], right.start + columns[column]])
+        if (n_found := n_found + len(row)) >= n:
+            yield np.hstack(found)
+            found, n_found = [], 0
+    if found:
+        yield np.hstack(found)
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, range, range]:
+    """The points of a pair of blocks in grid order, and the intervals of the left and the right block."""
+    rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["order"])
+    chunks = [pa.ipc.open_stream(row["data"]).read_next_batch() for row in rows]
+    n_left, n_right = (
+        sum(len(chunk) for chunk, row in zip(chunks, rows, strict=True) if row["place"] == row[side])
+        for side in ("left", "right")
+    )
+    points = pa.concat_batches(chunks)
+    return points, range(n_left), range(len(points) - n_right, len(points))
+
+
+def _link_blocks(batches: Iterator[pa.RecordBatch], grid: _Grid, min_cosine: float) -> Iterator[Columns]:
+    """Count the links within one block or between two, and name for each linked point one that it is connected to."""
+    points, left, right = _read_blocks(batches)
+    copies, n_links, roots = points["copies"].to_numpy(), np.zeros(len(points), np.int64), np.arange(len(points))
+    if left and right:
+        for one, other in _similar_pairs(points["embedding"], left, right, grid, min_cosine):
+            np.add.at(n_links, one, copies[other])
+            np.add.at(n_links, other, copies[one])
+            unite(roots, one, other)
     linked, ids = np.flatnonzero(n_links), points["vec_id"].to_numpy()
     yield points["point"].take(linked), n_links[linked], ids[linked], ids[roots[linked]]
 
@@ -192,15 +250,19 @@ def _point_links(points: DataFrame, width: int, min_cosine: float, grid_axes: in
     if not width:
         return points.sparkSession.createDataFrame([], ddl)
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
-    mean, axes = principal_axes(points, min(width, _MAX_AXIS_COMPONENTS), grid_axes)
-    blocks = _grid_blocks(points, mean, axes, epsilon, block_bytes)
-    last_part, stride = blocks.agg(F.max("part"), F.max("number") + 1).first()
-    blocks = blocks.withColumn("place", F.col("part") * stride + F.col("number"))
-    pairs = near_block_pairs(blocks, (last_part + 1) * stride - 1, axes.shape[1] + 1, epsilon)
+    grid = _Grid(*principal_axes(points, min(width, _MAX_AXIS_COMPONENTS), grid_axes), epsilon)
+    blocks, n_blocks = _grid_blocks(points, grid, block_bytes)
+    pairs = near_block_pairs(blocks, n_blocks - 1, grid.axes.shape[1] + 1, epsilon)
     ends = pairs.withColumn("place", F.explode(F.array_distinct(F.array("left", "right"))))
-    filled = ends.join(blocks.select("place", "data"), "place")
-    link = partial(_link_blocks, min_cosine=min_cosine, epsilon=epsilon)
-    return materialize(map_groups(filled, ["left", "right"], link, ddl), "links")
+    filled = ends.join(blocks.select("place", "size", "order", "data"), "place")
+    link = partial(_link_blocks, grid=grid, min_cosine=min_cosine)
+    return materialize(map_groups(filled, ["left", "right", "size"], link, ddl), "links")
+
+
+def _digest(embedding: Column) -> Column:
+    """128 bits that stand for a vector in a join, so that its components need not be shuffled; null for null."""
+    halves = F.array(F.xxhash64(embedding), F.xxhash64(F.size(embedding), F.reverse(embedding)))
+    return F.when(embedding.isNotNull(), halves)
 
 
 def find_similar_vectors(
@@ -225,8 +287,9 @@ def find_similar_vectors(
     points, width = materialize_and_measure(numbered, "points", F.max(F.size("embedding")))
     links = _point_links(points, width, min_cosine, grid_axes, block_bytes)
 
-    matched = rows.join(points.withColumnRenamed("vec_id", "other"), "embedding", "left")
-    members = materialize(matched.drop("embedding"), "members")
+    digest = _digest(F.col("embedding")).alias("digest")
+    standing_for = points.select(digest, F.col("vec_id").alias("other"), "copies", "point")
+    members = materialize(rows.select("vec_id", digest).join(standing_for, "digest", "left").drop("digest"), "members")
     counted = join_summary(members, links.groupBy("point").agg(F.sum("n_links").alias("n_links")), ["point"], "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     edges = links.select("one", "other").union(members.select("vec_id", "other"))

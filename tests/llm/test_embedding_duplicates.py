@@ -43,6 +43,16 @@ def test_clusters_chains_and_copies_at_any_block_size(spark, block_bytes):
     assert_same_rows(find_similar_vectors(frame(spark, rows, DDL), block_bytes=block_bytes), by_all_pairs(rows))
 
 
+def test_blocks_that_span_partitions_and_vector_sizes(spark):
+    chance = np.random.default_rng(2)
+    vectors = [vector for size in (3, 4, 5) for vector in chance.normal(size=(300, size)).tolist()]
+    rows = list(enumerate(vectors))
+    scattered = spark.newSession()
+    scattered.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    scattered.conf.set("spark.sql.shuffle.partitions", 13)
+    assert_same_rows(find_similar_vectors(frame(scattered, rows, DDL), 0.99), by_all_pairs(rows, 0.99))
+
+
 def test_odd_vectors_and_the_exact_threshold(spark):
     nan, inf = float("nan"), float("inf")
     vectors = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, None], [1.0, nan], [inf, 1.0], [inf, 1.0]]
