@@ -118,7 +118,8 @@ def find_contamination(
 
     A null text has no words, and an item without words occurs nowhere. Benchmark rows that share an id are one
     item; one without an id makes hits but is not in `item_ids`. Each document row is judged on its own, repeated
-    ones too, and either table may be empty. The two sizes only affect speed and memory.
+    ones too, and either table may be empty. A text longer than a shard is searched whole, so the two sizes only
+    affect speed and memory. Other columns stay, unless an added one has their name.
     """
     fresh = spare_name(docs, "fresh")
     id_type = benchmark.select("item_id").schema[0].dataType.simpleString()

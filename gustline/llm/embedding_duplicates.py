@@ -275,7 +275,8 @@ def find_similar_vectors(
 
     A vector that is null, empty or zero or has a null or non-finite component is linked with nothing. So is a row
     without an id, which has no component and is kept. Vectors of different sizes are never linked. Repeated rows
-    count as links of each other, and rows that share an id share a component. Other columns are ignored.
+    count as links of each other, and rows that share an id share a component. Other columns are ignored, whatever
+    their names, and no rows give no rows.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")

@@ -207,7 +207,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A rejected text still has its nearest language; of equally near ones, the first by name. A text that is null or
     has no letter is `und` with score 0 and rejected. A model without languages calls every text `und` but rejects
-    only those. Each row is judged on its own and on its whole text, repeated rows too.
+    only those. Each row is judged on its own and on its whole text, however long, repeated rows too. Other columns
+    stay, unless an added one has their name, and no rows give no rows.
     """
     ddl = "lang_pred string, score double, rejected boolean"
     return with_text_fields(docs, partial(_per_text, judge=model.identify), ddl)

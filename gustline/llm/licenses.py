@@ -195,6 +195,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     A null or empty text has no findings. Each row is scanned on its own, repeated ones too. Of two templates that
     fit a stretch equally well, the first by identifier counts. A template without any of `CUES` raises `ValueError`.
+    A text is scanned whole, however long. Other columns stay, unless an added one has their name; no rows give none.
     """
     templates = tuple(templates)
     _scanner(templates)

@@ -50,7 +50,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     spans are e-mail addresses, IPv4 addresses, card numbers that pass Luhn's check and international phone numbers;
     they all stay, also where kinds overlap. The model adds the candidates that it selects and that no span covers.
 
-    A null or empty text has no spans. Each row is searched on its own, repeated ones too.
+    A null or empty text has no spans. Each row is searched on its own and to its end, however long, repeated ones
+    too. Other columns stay, but for one named `spans`, and no rows give no rows.
     """
     model = model or default_span_model(docs.sparkSession)
     return docs.withColumn("spans", let(whole_text(), lambda text: _spans(text, model)))

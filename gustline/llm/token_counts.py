@@ -79,7 +79,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMO
 
     The count is the library's own, without truncation, padding or begin and end tokens; the string of an added
     token counts as one. `common_bytes` only affects speed. A null text is empty. Each row is counted on its own,
-    also one with a null or repeated id. Other columns are ignored, and no rows give no rows.
+    also one with a null or repeated id, and whole, however long. Other columns are ignored, and no rows give no rows.
     """
     definition = read_definition(tokenizer_path)
     docs = docs.select("doc_id", whole_text().alias("text"))

@@ -84,7 +84,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     The host follows the first `://` up to `/`, `?`, `#` or the end, with A-Z in lower case, and the path goes on
     up to `?`, `#` or the end. A URL that is null or lacks `://` has an empty host and path and matches no rule.
-    Every row is returned, repeated ones too.
+    A URL is matched whole, however long. Every row is returned, repeated ones too, and either table may be empty.
+    Other columns stay, unless an added one has their name.
     """
     url = whole_text("url")
     host, path, rest = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3))
