@@ -8,9 +8,11 @@ a few minwise tokens, and documents that agree on them meet in a node. Then:
 2. A node whose documents are all connected by now is finished. One with few documents outside its largest
    component is compared exhaustively. Any other branches again, down to a depth at which all are compared.
 3. Documents that keep meeting are too alike for branching to part them. Their nodes are pooled and compared once.
+4. In a node that stays large, the shingles that only one document has are counted. Two documents with many of those
+   cannot be similar and are not compared, so the pages of one template cost in proportion to their number.
 
 Texts are compared in cells of bounded size, on their full sets, so a node of any size is shared among many tasks.
-The costly case is a large group whose members fall just short of being linked: its pairs must all be refuted.
+The costly case is a large group that falls just short of being linked although its members have little of their own.
 """
 
 import math
@@ -184,23 +186,57 @@ def _branch(members: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFra
     return children.select(*carried, F.explode("nodes").alias("node"))
 
 
+def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with ids that grow with the corpus. They are hashed, so the texts pass through unsorted."""
+    return docs.join(ids.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", how)
+
+
+def _list_shingles(texts: pa.Array, search: ChosenPath) -> Columns:
+    return [[shingles.view(np.int64) for shingles in shingle_sets(texts, search.shingle_words)]]
+
+
+def _distant_documents(texts: DataFrame, search: ChosenPath) -> DataFrame:
+    """Those of the documents that have so many shingles of their own that no two of them are similar.
+
+    The similarity of two sets is at most s / (s + a + b), where a and b count their own shingles and s is the
+    lesser number of their others. That is below the threshold if s / (s + 2a) is below it for each of the two.
+    """
+    listed = with_text_fields(texts, partial(_list_shingles, search=search), "shingles array<bigint>")
+    held = listed.withColumn("size", F.size("shingles")).select("doc_id", "size", F.explode("shingles").alias("value"))
+    holders = held.groupBy("value").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("doc_id", "size")))
+    documents = holders.where(F.col("n") == 1).groupBy("doc_id", "size").agg(F.count("*").alias("own"))
+    size, own = F.col("size"), F.col("own")
+    distant = documents.where(100 * (size - own) < search.min_percent * (size + own))
+    with_several_texts = texts.groupBy("doc_id").count().where(F.col("count") > 1)
+    return _by_id(distant.select("doc_id"), with_several_texts, "left_anti")
+
+
+def _with_distant_as_one(members: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFrame:
+    """The members, with the unconnected distant ones of these texts standing as one component, lest they meet."""
+    linked = members.where(F.col("component") != F.col("doc_id"))
+    connected = linked.select(F.explode(F.array("doc_id", "component")).alias("doc_id"))
+    distant = _by_id(_distant_documents(texts, search), connected, "left_anti")
+    distant, least = materialize_and_measure(distant, "distant", F.min("doc_id"))
+    marked = members.join(distant.withColumn("stand_in", F.lit(least)), "doc_id", "left")
+    return marked.select("node", "doc_id", "weight", F.coalesce("stand_in", "component").alias("component"))
+
+
 def _leaf_cells(members: DataFrame, texts: DataFrame, search: ChosenPath) -> Iterator[DataFrame]:
     """Level by level, the cells of the nodes that do not branch."""
+    is_large = F.col("outside") > search.node_size
     for level in range(1, search.depth + 1):
-        is_crowded = (F.col("outside") > search.node_size) & ~F.col("is_pool") & F.lit(level < search.depth)
-        mixed = _with_pools(_in_mixed_nodes(members))
-        mixed, n_crowded = materialize_and_measure(mixed, "pools", F.count_if(is_crowded))
+        is_crowded = is_large & ~F.col("is_pool") & F.lit(level < search.depth)
+        members = _in_mixed_nodes(members)
+        mixed, n_crowded = materialize_and_measure(_with_pools(members), "pools", F.count_if(is_crowded))
+        if not (stuck := mixed.where(is_large & ~is_crowded)).isEmpty():
+            members = _in_mixed_nodes(_with_distant_as_one(members, _by_id(texts, stuck, "left_semi"), search))
+            mixed, n_crowded = materialize_and_measure(_with_pools(members), "pools", F.count_if(is_crowded))
         yield _exhaustive_cells(mixed.where(~is_crowded), search)
         if not n_crowded:
             return
         members = _branch(mixed.where(is_crowded), texts, search)
 
 
-def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join with ids that grow with the corpus. They are hashed, so the texts pass through unsorted."""
-    return docs.join(ids.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", how)
-
-
 def _links_between_sets(sets: DataFrame, docs: DataFrame, search: ChosenPath) -> DataFrame:
     """Links that connect the documents standing for similar sets."""
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
@@ -229,7 +265,7 @@ def find_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) ->
 
     A null or blank text has no shingles and is linked with nothing. So is a row without an id, which has no
     component and is kept. Rows that share an id are one document, linked wherever one of their texts is.
-    Other columns are ignored, and no rows give no rows.
+    A text counts whole, however long. Other columns are ignored, whatever their names, and no rows give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     ddl = "n_shingles bigint, digest binary, nodes array<bigint>"

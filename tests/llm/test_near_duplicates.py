@@ -59,6 +59,20 @@ def test_the_unlinked_fringe_of_a_large_group_is_compared_with_it_once(spark):
     assert compare.call_args.args[0].count() < 2 * 8 * len(rows)
 
 
+def test_pages_of_one_template_that_fall_just_short_are_not_all_compared(spark):
+    chance = random.Random(8)
+    template = made_up_words(chance, 161)
+    # With 160 shingles in common, two pages are linked if they have at most 40 others between them.
+    own_words = {700: 20, 1200: 21, 1900: 20, 2500: 19}
+    pages = [template + [f"w{page}x{i}" for i in range(own_words.get(page, 22))] for page in range(3000)]
+    rows = [(number, " ".join(words)) for number, words in enumerate([*pages, pages[50][:-1]])]
+    with mock.patch.object(near_duplicates, "_links_in", wraps=near_duplicates._links_in) as compare:
+        result = find_near_duplicates(documents(spark, rows), ChosenPath(shingle_words=2))
+    dropped = result.where(~F.col("kept")).select("doc_id", "component_id")
+    assert_same_rows(dropped, [(doc_id, 50) for doc_id in (*own_words, 3000)])
+    assert compare.call_args.args[0].distinct().count() < 2 * len(rows)
+
+
 def test_a_large_group_is_compared_in_few_small_cells(spark):
     chance = random.Random(3)
     template = made_up_words(chance, 200)
