@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.columns import whole_text
-from gustline.llm.tasks import PORTION_BYTES, Columns, map_batches, map_groups
+from gustline.llm.tasks import PORTION_BYTES, Columns, map_batches
 from gustline.llm.warc_records import (
     PAGE_ID_FIELD,
     RESPONSE,
@@ -173,22 +173,22 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     return map_batches(_files(spark, folder), partial(_scan, payloads=payloads), _RECORD_DDL)
 
 
-def _draft_without_repeats(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
-    """Copy one file. Its rows are one without an offset, and one for each record that becomes a revisit."""
-    plan = pa.Table.from_batches(batches).sort_by("offset")
-    file = plan["file"][0].as_py()
-    changes = (change for batch in plan.to_batches(1024) for change in batch.to_pylist())
+def _changed_members(file: str, changes: Iterator[dict]) -> Iterator[bytes]:
+    """A file's members, given in order a change for each that becomes a revisit, and then one without an offset."""
+    change = next(changes)
+    for offset, record in _records_of(file):
+        if offset == change["offset"]:
+            yield revisit_record(record, change["payload_digest"], change["original"])
+            change = next(changes)
+        else:
+            yield record.member
 
-    def members() -> Iterator[bytes]:
-        change = next(changes)
-        for offset, record in _records_of(file):
-            if offset == change["offset"]:
-                yield revisit_record(record, change["payload_digest"], change["original"])
-                change = next(changes)
-            else:
-                yield record.member
 
-    yield _write_draft(folder, name_of(file), members())
+def _draft_without_repeats(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
+    """Copy files while their sorted changes stream by, so that a file may consist of repeats alone."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for file, changes in groupby(rows, lambda row: row["file"]):
+        yield _write_draft(folder, name_of(file), _changed_members(file, changes))
 
 
 def deduplicate_archives(spark: SparkSession, source: str, target: str, min_bytes: int = 0) -> int:
@@ -211,7 +211,8 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_byte
     changes, n_revisits = materialize_and_measure(repeats.where(~is_original), "revisits", F.count("*"))
     # A few rows stand for a whole file's work, so the number of tasks must not follow their size.
     plans = changes.unionByName(files, allowMissingColumns=True).repartition(max(files.count(), 1), "file")
-    _commit(map_groups(plans, ["file"], partial(_draft_without_repeats, folder=target), _DRAFT_DDL), target)
+    in_order = plans.sortWithinPartitions("file", F.col("offset").asc_nulls_last())
+    _commit(map_batches(in_order, partial(_draft_without_repeats, folder=target), _DRAFT_DDL), target)
     return n_revisits
 
 
