@@ -73,6 +73,19 @@ def test_pages_of_one_template_that_fall_just_short_are_not_all_compared(spark):
     assert compare.call_args.args[0].distinct().count() < 2 * len(rows)
 
 
+def test_odd_rows_among_the_pages_of_one_template_lose_no_link(spark):
+    chance = random.Random(11)
+    template = made_up_words(chance, 101)
+    own_words = [*(chance.randint(14, 17) for _ in range(150)), 11, 12, 13, 12]
+    *texts, second_text = (" ".join(template + made_up_words(chance, n)) for n in own_words)
+    rows = [*enumerate(texts, -20), (5, second_text), (None, texts[0]), (-20, texts[0]), (999, None)]
+    search, bound = ChosenPath(shingle_words=2, depth=2, node_size=16, block_size=16), "_distant_documents"
+    with mock.patch.object(near_duplicates, bound, wraps=getattr(near_duplicates, bound)) as set_apart:
+        result = find_near_duplicates(documents(spark, rows), search)
+    assert set_apart.called
+    assert_same_rows(result, near_duplicates_by_all_pairs(rows, width=2))
+
+
 def test_a_large_group_is_compared_in_few_small_cells(spark):
     chance = random.Random(3)
     template = made_up_words(chance, 200)
