@@ -5,6 +5,7 @@ n_chars), `pages` (page_id, url, html), `embeddings` (vec_id, embedding) and `be
 """
 
 import os
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,9 @@ from gustline.llm.url_filter import ALLOW, BLOCK, SITE_ANCHOR, judge_urls, word_
 from gustline.sources.archive import table_path
 from gustline.storage.scratch import scratch_folder
 
+# DuckDB SQL that states the results of those queries that need no model or tokenizer, for tables with unique ids.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 CONTEXT_TOKENS = 2048
