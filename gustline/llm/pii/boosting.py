@@ -52,11 +52,11 @@ def _values(tree: Split | float, features: np.ndarray) -> np.ndarray:
     return np.where(is_low, _values(tree.low, features), _values(tree.high, features))
 
 
-def _expression(tree: Split | float, features: Column) -> Column | float:
+def _sql(tree: Split | float) -> str:
+    """The tree's value for an array named `features`."""
     if not isinstance(tree, Split):
-        return tree
-    low, high = _expression(tree.low, features), _expression(tree.high, features)
-    return F.when(features[tree.feature] <= tree.threshold, low).otherwise(high)
+        return f"{tree}D"
+    return f"if(features[{tree.feature}] <= {tree.threshold}, {_sql(tree.low)}, {_sql(tree.high)})"
 
 
 @dataclass(frozen=True)
@@ -94,9 +94,10 @@ class BoostedTrees:
         return _sigmoid(self.scale * self._margins(features) + self.shift)
 
     def probability(self, features: Column) -> Column:
-        """The same for a column of feature arrays."""
-        values = F.array(*(F.lit(_expression(tree, features)) for tree in self.trees))
-        margin = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+        """The same for a column of feature arrays, which is computed once for all trees."""
+        # As text the trees reach the JVM in one call; as columns each split would take dozens.
+        total = F.expr(f"features -> {' + '.join(map(_sql, (0.0, *self.trees)))}")
+        margin = F.call_function("transform", F.array(features), total)[0]
         return 1 / (1 + F.exp(-self.scale * margin - self.shift))
 
     def _margins(self, features: np.ndarray) -> np.ndarray:

@@ -30,7 +30,7 @@ class SpanModel:
 
     def probability(self, candidate: Column) -> Column:
         """The probability that a candidate is personal data of its kind."""
-        return F.transform(F.array(features(candidate)), self.trees.probability)[0]
+        return self.trees.probability(features(candidate))
 
     def threshold(self, kind: Column) -> Column:
         """The threshold of a kind."""
