@@ -39,6 +39,15 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _with_wildcards(escaped: Column) -> Column:
+    """Each `*` as any text. A literal between two of them keeps its first occurrence, as no later one can do better.
+
+    Trying all combinations of occurrences would let one long, repetitive URL hold up a task for hours.
+    """
+    committed = F.regexp_replace(escaped, r"\*++([^*]++)(?=\*)", "(?>.{0,}?$1)")
+    return F.regexp_replace(committed, r"\*+", ".*")
+
+
 def _compiled(rules: DataFrame) -> DataFrame:
     """Each distinct rule with its `regex` and the `tokens` that every URL it matches must have."""
     pattern = F.col("pattern")
@@ -46,7 +55,9 @@ def _compiled(rules: DataFrame) -> DataFrame:
     bare = F.regexp_replace(pattern, r"\A\|\||\|\z", "")
     host, rest = (F.regexp_extract(bare, r"(?s)([^/?#^]*)(.*)", group) for group in (1, 2))
     escaped = F.regexp_replace(F.concat(_lower_ascii(host), rest), r"[\p{Punct}&&[^*^]]", r"\\$0")
-    body = F.replace(F.regexp_replace(escaped, r"\*+", ".*"), F.lit("^"), F.lit(r"(?:[^\w.%-]|\z)"))
+    # A leading wildcard stands in for the search from every place, which would repeat the work of the others.
+    lead = F.when(~is_site & bare.contains("*"), r"\A*").otherwise("")
+    body = F.replace(_with_wildcards(F.concat(lead, escaped)), F.lit("^"), F.lit(r"(?:[^\w.%-]|\z)"))
     opening = F.when(is_site, r"(?s)\A//(?:[^/?#]*\.)?").otherwise("(?si)")
     # A token beside a wildcard or at a loose end may be only a part of the URL's token.
     delimited = F.concat(F.when(is_site, "").otherwise("*"), bare, F.when(ends_url, "").otherwise("*"))

@@ -76,6 +76,27 @@ def test_the_index_loses_no_match_of_random_rules(spark):
     assert rows_of(judged.select("address", "token").distinct()) == [("extra", "extra")]
 
 
+def test_rules_with_several_wildcards_match_as_if_all_combinations_were_tried(spark):
+    chance = random.Random(2)
+
+    def pattern():
+        literals = ("".join(chance.choices("ab./^", k=chance.randint(1, 3))) for _ in range(chance.randint(3, 4)))
+        return chance.choice(["", "||", "*"]) + "*".join(literals) + chance.choice(["", "|", "**"])
+
+    patterns = sorted({pattern() for _ in range(60)}, key=lambda p: (p.startswith("||"), len(p), p), reverse=True)
+    urls = ["http://" + "".join(chance.choices("abB./", k=chance.randint(3, 14))) for _ in range(400)]
+    rules = frame(spark, [(p, "block") for p in patterns], RULES_DDL)
+    judged = judge_urls(frame(spark, enumerate(urls), PAGES_DDL), rules).select("url", "pattern")
+    assert_same_rows(judged, [(url, next((p for p in patterns if matches(p, url)), None)) for url in urls])
+
+
+def test_a_long_repetitive_url_does_not_stall_a_rule_with_several_wildcards(spark):
+    trap, pattern = "http://example.org" + "/a/" * 100_000, "/a/*/a/*/a/*.gif|"
+    pages = frame(spark, [(1, trap), (2, f"{trap}.gif")], PAGES_DDL)
+    judged = judge_urls(pages, frame(spark, [(pattern, "block")], RULES_DDL))
+    assert_same_rows(judged.select("page_id", "pattern"), [(1, None), (2, pattern)])
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     addresses = frame(spark, [(f"//shop.example.com/{n}",) for n in range(5)] + [("//rare.org/",)], "address string")
     rules = frame(spark, [(p, "block") for p in ("||rare.example.com/", "rare.shop.co*", "*rare*")], RULES_DDL)
