@@ -57,12 +57,23 @@ def _changes(flags: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _derive_again(transitions: Table, flags: Table, heads: DataFrame, label: str) -> None:
-    """Replace each key's transitions from its place `since` on by those that all its stored flags give."""
-    heads = heads.select(*_ALERT_KEY, "since")
+    """Replace each key's transitions from its place `since` on by those that all its stored flags give.
+
+    The state before that place is the opposite of the next stored transition or, without one, the key's newest
+    state `start`. So no earlier date is read.
+    """
+    heads = heads.select(*_ALERT_KEY, "since", "start")
     first = F.timestamp_micros(F.lit(heads.agg(F.min(F.unix_micros("since.logged_at"))).first()[0]))
     recent = flags.read().where((F.col("date") >= utc_date(first)) & (F.col("logged_at") >= first))
-    earlier = transitions.read().join(heads, _ALERT_KEY).where(_place("timestamp") < F.col("since"))
-    starts = earlier.groupBy(_ALERT_KEY).agg(F.max_by("raised", _place("timestamp")).alias("start"))
+    following = (
+        transitions.read()
+        .where(F.col("date") >= utc_date(first))
+        .join(heads, _ALERT_KEY)
+        .where(_place("timestamp") >= F.col("since"))
+        .groupBy(_ALERT_KEY)
+        .agg(F.min_by("raised", _place("timestamp")).alias("next"))
+    )
+    starts = heads.join(following, _ALERT_KEY, "left").withColumn("start", F.coalesce(~F.col("next"), "start"))
 
     with cached(recent.join(heads, _ALERT_KEY).where(_place() >= F.col("since"))) as affected:
 

@@ -14,7 +14,7 @@ from gustline.storage import merge, specs
 from gustline.storage.files import FileSystem
 from gustline.storage.lake import Lake
 from gustline.storage.table import Table
-from gustline.streaming import counts, ingest, sessions, signals, statistics
+from gustline.streaming import alerts, counts, ingest, sessions, signals, statistics
 from tests.support import DAY, assert_same_rows, at, data_files, kafka_message, payload, rows_of, turbine_row
 
 # For each input table, its row for a device and a second.
@@ -118,3 +118,19 @@ def test_ten_new_rows_of_which_one_is_late_touch_little_of_a_large_table(lake, a
     scans = [lookup.call_args_list[0].args[0]] if lookup.called else reads
     written = sum(pq.read_metadata(file).num_rows for file in data_files(lake.root).keys() - before.keys())
     assert sum(scan.count() for scan in scans) < 600 and 0 < written < 600
+
+
+def test_late_flags_read_no_transitions_of_earlier_dates(lake, archive):
+    def deliver(*flags):
+        messages = [kafka_message(n, n, payload(device, n), weatherAlert=flag) for device, n, flag in flags]
+        archive.add("kafka_messages", messages)
+        alerts.start_alert_transitions(archive.stream("kafka_messages"), lake).awaitTermination()
+
+    deliver(("ended", 0, b"true"), ("steady", 1, b"true"), ("ended", DAY + 8, b"false"), ("steady", DAY + 9, b"true"))
+    table = lake.open(specs.ALERT_TRANSITIONS)
+    # The first date's file is ruined on purpose, so that reading it would fail.
+    (file,) = data_files(table.layout.current(str(at(0).date())))
+    file.write_bytes(b"unreadable")
+    deliver(("ended", DAY, b"true"), ("ended", DAY + 1, b"false"), ("steady", DAY + 2, b"false"))
+    stored = table.read([at(DAY).date()]).select("deviceId", "msg_offset", "raised")
+    assert_same_rows(stored, [("ended", DAY + 1, False), ("steady", DAY + 2, False), ("steady", DAY + 9, True)])
